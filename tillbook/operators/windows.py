@@ -1,0 +1,17 @@
+"""Windows over calendar months.
+
+They are meant for tables with one row per series and month, where the calendar bounds the size of every group.
+"""
+
+from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import functions as F
+
+
+def by_month(*keys: str) -> WindowSpec:
+    """Each series (by default each category) in order of its ``month_no`` column."""
+    return Window.partitionBy(*(keys or ["category"])).orderBy("month_no")
+
+
+def months_earlier(column: Column | str, months: int, *keys: str) -> Column:
+    """The value exactly so many calendar months before; null if that month has no row."""
+    return F.first(column).over(by_month(*keys).rangeBetween(-months, -months))

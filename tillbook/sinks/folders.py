@@ -1,0 +1,98 @@
+"""Folders and small JSON notes on whichever file system a path names. Data never passes through here."""
+
+import json
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def is_file(spark: SparkSession, location: str) -> bool:
+    file_system, path = _resolve(spark, location)
+    return file_system.isFile(path)
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as a full URI, so that it means the same on every machine."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder unless something is there already."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.exists(path):
+        file_system.mkdirs(path)
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names of a folder's entries; none if it does not exist."""
+    file_system, path = _resolve(spark, folder)
+    if not file_system.exists(path):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder, never over an existing one."""
+    file_system, target_path = _resolve(spark, target)
+    if file_system.exists(target_path):
+        raise FileExistsError(target)
+    if not file_system.rename(_resolve(spark, source)[1], target_path):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def read_note(spark: SparkSession, location: str) -> Any:
+    file_system, path = _resolve(spark, location)
+    stream = file_system.open(path)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
+def write_note(spark: SparkSession, location: str, note: Any) -> None:
+    """Create a JSON file that appears whole or not at all. Fails if it exists."""
+    folder, name = location.rsplit("/", 1)
+    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    file_system, path = _resolve(spark, draft)
+    stream = file_system.create(path, False)
+    try:
+        stream.write(json.dumps(note).encode())
+    finally:
+        stream.close()
+    move(spark, draft, location)
+
+
+class Journal:
+    """Numbered JSON notes in a folder, of which the last one counts. It has one writer at a time."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+        names = [name for name in child_names(spark, folder) if name.endswith(".json")]
+        self._number = max((int(name.removesuffix(".json")) for name in names), default=0)
+
+    def last(self) -> Any:
+        """The newest note, or None."""
+        while exists(self._spark, self._location(self._number + 1)):
+            self._number += 1
+        return read_note(self._spark, self._location(self._number)) if self._number else None
+
+    def add(self, note: Any) -> None:
+        """Fails if someone else has added a note since :meth:`last` was called."""
+        write_note(self._spark, self._location(self._number + 1), note)
+        self._number += 1
+
+    def _location(self, number: int) -> str:
+        return f"{self._folder}/{number:010d}.json"
+
+
+def _resolve(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

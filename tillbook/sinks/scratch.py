@@ -1,0 +1,31 @@
+"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+SCRATCH_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A location that nobody has used yet and that every executor can reach."""
+    return f"{_scratch_root(spark).rstrip('/')}/tillbook/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and cut their lineage. The copy is a shared table, so it outlives any executor."""
+    folder = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
+    if root:
+        return root
+    if context.master.partition("[")[0] != "local":
+        raise ValueError(f"set {SCRATCH_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
+    return context.getCheckpointDir()
