@@ -1,0 +1,191 @@
+"""The command line: one subcommand for each job that a scheduler would start."""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import SparkSession
+
+from tillbook.operators.releases import SUFFIXES
+from tillbook.plans import curation, figures, landing, uploads, warehouse
+from tillbook.queries.registry import all_queries
+from tillbook.schemas import DOWNLOADS, FIGURES, MONTHLY_TOTALS
+from tillbook.session import build_session
+from tillbook.sinks.catalog import TableName, register_table
+from tillbook.sources.tables import read_parquet
+from tillbook.sources.text_files import stream_lines
+from tillbook.sources.topics import FolderTopic, KafkaTopic, Topic
+from tillbook.streaming import compaction, ingest
+from tillbook.streaming.revisions import CuratedOnArrival
+
+log = logging.getLogger(__name__)
+
+Arguments = argparse.Namespace
+
+
+def table_name(text: str) -> TableName:
+    """DATABASE.TABLE"""
+    database, table = text.split(".")
+    return TableName(database, table)
+
+
+def topic(text: str) -> Topic:
+    """kafka://SERVERS/NAME, or a folder of topic records"""
+    if text.startswith("kafka://"):
+        servers, name = text.removeprefix("kafka://").split("/")
+        return KafkaTopic(servers, name)
+    return FolderTopic(text)
+
+
+_ARGUMENTS = {
+    "uploads": {"help": "folder of sales CSV files, or a line archive (*.parquet)"},
+    "processed": {"help": "folder of monthly totals"},
+    "warehouse": {"help": "folder for the warehouse's tables"},
+    "downloads": {"help": "Parquet table of download attempts"},
+    "lake": {"help": "folder under which raw/retail_sales lies"},
+    "raw": {"help": "folder of ingest_date=DAY folders, or a line archive (*.parquet)"},
+    "curated": {"help": "folder of figures by year and month"},
+    "output": {"help": "folder to write to"},
+    "checkpoint": {"help": "folder in which the stream records its progress"},
+    "table": {"type": table_name, "help": table_name.__doc__},
+    "clean": {"type": table_name, "help": f"{table_name.__doc__} for the good records"},
+    "quarantine": {"type": table_name, "help": f"{table_name.__doc__} for the bad records"},
+    "topic": {"type": topic, "help": topic.__doc__},
+    "ingest_date": {"type": date.fromisoformat, "help": "YYYY-MM-DD"},
+    "name": {"choices": list(all_queries()), "metavar": "name", "help": "see the command 'list'"},
+    "data_dir": {"help": "folder of Parquet tables"},
+    "--ingest-date": {"type": date.fromisoformat, "help": "land this date's downloads only"},
+    "--dry-run": {"action": "store_true", "help": "report, but write nothing"},
+    "--min-months": {"type": int, "default": 12, "help": "keep year lines with at least this many values"},
+    "--start": {"choices": ["earliest", "latest"], "default": "latest", "help": "where to begin the first time"},
+    "--interval": {"help": "run for ever with a batch this often, such as '1 minute'; otherwise catch up and end"},
+    "--save": {"metavar": "FOLDER", "help": "write the result to a new Parquet folder instead of showing its top"},
+}
+
+
+def process_uploads(spark: SparkSession, args: Arguments) -> None:
+    """Sum sales CSV files to monthly totals per category."""
+    warehouse.process_uploads(spark, args.uploads, args.processed)
+
+
+def sales_flow(spark: SparkSession, args: Arguments) -> None:
+    """Take sales CSV files through the processed folder and the warehouse to both marts."""
+    warehouse.run_sales_flow(spark, args.uploads, args.processed, warehouse.Warehouse(args.warehouse)).show()
+
+
+def export_tiles(spark: SparkSession, args: Arguments) -> None:
+    """Register the processed folder and export both dashboard tiles as CSV."""
+    register_table(spark, args.table, args.processed, MONTHLY_TOTALS)
+    warehouse.export_tiles(spark, args.table, args.output)
+
+
+def screen_uploads(spark: SparkSession, args: Arguments) -> None:
+    """Split the records of sales CSV files into a clean table and a quarantine."""
+    uploads.screen_uploads(spark, args.uploads, uploads.Screening(args.output, args.clean, args.quarantine))
+
+
+def land(spark: SparkSession, args: Arguments) -> None:
+    """Land downloaded files in dated folders. Exits with 1 if a source failed."""
+    downloads = read_parquet(spark, args.downloads, DOWNLOADS)
+    result = landing.land_downloads(downloads, args.lake, args.ingest_date, args.dry_run)
+    result.manifest.groupBy("ingest_date", "status").count().orderBy("ingest_date", "status").show()
+    result.raise_on_failure()
+
+
+def curate(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild and register the curated table from all landed files."""
+    curation.curate(spark, args.raw, args.curated, args.table, args.min_months)
+
+
+def merge_release(spark: SparkSession, args: Arguments) -> None:
+    """Upsert one ingest date's figures into the curated folder."""
+    curation.merge_release(spark, args.raw, args.ingest_date, args.curated)
+
+
+def daily_run(spark: SparkSession, args: Arguments) -> None:
+    """Land, curate and refresh the views. Exits with 1 at the end if a source failed."""
+    downloads = read_parquet(spark, args.downloads, DOWNLOADS)
+    curation.daily_run(downloads, args.lake, args.curated, args.table, args.ingest_date).raise_on_failure()
+
+
+def curate_on_arrival(spark: SparkSession, args: Arguments) -> None:
+    """Upsert the figures of files that have landed since the last run."""
+    lines = stream_lines(spark, args.raw, SUFFIXES)
+    CuratedOnArrival(spark, args.output).start(lines, args.checkpoint, args.interval).awaitTermination()
+
+
+def publish(spark: SparkSession, args: Arguments) -> None:
+    """Send stored figures to a topic as JSON."""
+    figures.publish_figures(read_parquet(spark, args.curated, FIGURES), args.topic)
+
+
+def stream(spark: SparkSession, args: Arguments) -> None:
+    """Append a topic's valid messages to folders by year and month."""
+    query = ingest.start_message_job(spark, args.topic, args.start, args.output, args.checkpoint, args.interval)
+    query.awaitTermination()
+
+
+def backfill(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild a curated folder from all that a topic retains."""
+    figures.backfill_from_topic(spark, args.topic, args.curated)
+
+
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Publish a copy of a stream's output in few files."""
+    compaction.compact(spark, args.curated, args.output).show()
+
+
+def query(spark: SparkSession, args: Arguments) -> None:
+    """Run any query by name over a folder of tables."""
+    result = all_queries()[args.name](spark, args.data_dir)
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show()
+
+
+_COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
+    process_uploads: "uploads processed",
+    sales_flow: "uploads processed warehouse",
+    export_tiles: "processed table output",
+    screen_uploads: "uploads output clean quarantine",
+    land: "downloads lake --ingest-date --dry-run",
+    curate: "raw curated table --min-months",
+    merge_release: "raw ingest_date curated",
+    daily_run: "downloads lake curated table --ingest-date",
+    curate_on_arrival: "raw output checkpoint --interval",
+    publish: "curated topic",
+    stream: "topic output checkpoint --start --interval",
+    backfill: "topic curated",
+    compact: "curated output",
+    query: "name data_dir --save",
+}
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillbook", description="Retail sales analytics on Spark.")
+    commands = parser.add_subparsers(dest="command", metavar="command", required=True)
+    for run, arguments in _COMMANDS.items():
+        command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for argument in arguments.split():
+            command.add_argument(argument, **_ARGUMENTS[argument])
+    commands.add_parser("list", help="List the queries.")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    args = build_parser().parse_args(argv)
+    if args.command == "list":
+        for name, function in all_queries().items():
+            print(f"{name:32}{function.__doc__}")
+        return 0
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillbook").setLevel(logging.INFO)
+    try:
+        args.run(SparkSession.getActiveSession() or build_session(f"tillbook {args.command}"), args)
+    except landing.DownloadsFailed as failure:
+        log.error("%s", failure)
+        return 1
+    return 0

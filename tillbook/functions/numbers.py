@@ -28,6 +28,11 @@ def is_positive(number: Column) -> Column:
     return (number > 0) & (number < float("inf"))
 
 
+def clamp(number: Column, low: float, high: float) -> Column:
+    """The nearest value from ``low`` to ``high``. The number must not be null."""
+    return F.greatest(F.lit(low), F.least(number, F.lit(high)))
+
+
 def to_cents(amount: Column) -> Column:
     """Two decimals, halves away from zero."""
     return F.round(amount, 2)

@@ -8,9 +8,6 @@ from tillbook.functions.numbers import is_finite, is_positive
 from tillbook.operators.releases import as_curated, within_sales_bounds
 from tillbook.schemas import CATEGORY_MONTH, FIRST_YEAR, LAST_YEAR
 
-# The longest that a series of :func:`clean_figures` can be.
-MAX_SERIES_MONTHS = (LAST_YEAR - FIRST_YEAR + 1) * 12
-
 _MISSING_CELL = "(NA)"
 
 
@@ -31,12 +28,18 @@ def greatest_sales(rows: DataFrame) -> DataFrame:
 def clean_figures(rows: DataFrame) -> DataFrame:
     """The input of all series reports and models: one positive figure per category and month, with its ``month_no``.
 
-    However many rows a category had, it now has at most :data:`MAX_SERIES_MONTHS`. That bound is what makes it safe
-    to sort or gather a series in one task.
+    However many rows a category had, it now has at most 468, one for each published month. That bound is what makes it
+    safe to sort or gather a series in one task.
     """
     return greatest_sales(rows.where(is_figure())).withColumn("month_no", month_number())
 
 
+def as_series(figures: DataFrame) -> DataFrame:
+    """:func:`clean_figures` with one row per category: ``month_no`` and ``sales`` become arrays in month order."""
+    points = F.sort_array(F.collect_list(F.struct("month_no", "sales"))).alias("points")
+    return figures.groupBy("category").agg(points).select("category", "points.month_no", "points.sales")
+
+
 def finite_figures(rows: DataFrame) -> DataFrame:
     """The greatest finite value of each category and month, with no check of their ranges."""
     return greatest_sales(rows.dropna(subset=CATEGORY_MONTH).where(is_finite(F.col("sales"))))

@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import utc_midnight
+from tillbook.operators.downloads import RAW_PREFIX
+from tillbook.operators.releases import SUFFIXES
+from tillbook.plans.landing import land_downloads
 from tillbook.queries.workspace import Workspace
 from tillbook.schemas import MONTH_PARTITIONS
 from tillbook.sources.replay import replay, replay_scattered, replay_topic
 from tillbook.sources.tables import read_parquet, read_table, stream_table, table_location
+from tillbook.sources.text_files import stream_lines
 from tillbook.sources.topics import FolderTopic
 from tillbook.streaming import ingest
 from tillbook.streaming.compaction import compact
@@ -121,6 +125,20 @@ def survey_curate_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     return _catch_up(spark, CuratedOnArrival, files)
 
 
+def file_arrival_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures curated from real text files as they land: those of the newest ingest date first, then the rest."""
+    downloads = read_table(spark, data_dir, "survey_downloads")
+    is_newest = F.col("ingest_date") == downloads.agg(F.max("ingest_date")).first()[0]
+    lake = Workspace(spark).folder("lake")
+
+    def landings() -> Iterable[DataFrame]:
+        for part in (is_newest, ~is_newest):
+            land_downloads(downloads.where(part), lake)
+            yield stream_lines(spark, f"{lake}/{RAW_PREFIX}", SUFFIXES)
+
+    return _catch_up(spark, CuratedOnArrival, landings())
+
+
 def _catch_up(spark: SparkSession, job_class: type[TableJob], deliveries: Iterable[DataFrame]) -> DataFrame:
     work = Workspace(spark)
     job = job_class(spark, work.folder("tables"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.operators.lookups import as_lookup
-from tillbook.sinks.folders import exists
+from tillbook.sinks.folders import exists, make_folder
 from tillbook.sinks.scratch import materialize
 from tillbook.sources.tables import read_parquet
 
@@ -41,6 +41,7 @@ def read_lines(spark: SparkSession, location: str, suffixes: Sequence[str], subf
 
 def stream_lines(spark: SparkSession, folder: str, suffixes: Sequence[str]) -> DataFrame:
     """As :func:`read_lines`, but each file is read once, when it arrives, however old its modification time."""
+    make_folder(spark, folder)
     return _with_origin(spark.readStream.options(**_line_options(suffixes), maxFileAge="36500d").text(folder))
 
 
