@@ -4,39 +4,14 @@ import json
 import math
 import random
 from datetime import UTC, date, datetime, timedelta
-from pathlib import Path
-
-import pyarrow as pa
-import pyarrow.parquet as pq
-
-from tillbook.sources.tables import TABLES, table_location
 
 NAN, INF = math.nan, math.inf
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
-_ARROW_TYPES = {
-    "int": pa.int32(),
-    "bigint": pa.int64(),
-    "double": pa.float64(),
-    "string": pa.string(),
-    "binary": pa.binary(),
-    "date": pa.date32(),
-    "timestamp": pa.timestamp("us", "UTC"),
-}
 _BAD_DATES = [None, "", "2023-02-29", "2024-1-5", "0000-01-01", "05/01/2024", " 2024-01-05", "２０２４-01-05", "2024"]
 _ODD_DATES = ["2024-02-29T23:59", "2024-01-155", "0001-01-01", "9999-12-31", "1970-01-01", "1582-10-10"]
 
 
-def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
-    """Write a data folder. Tables that are not given are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
-    for name, ddl in TABLES.items():
-        schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in map(str.split, ddl.split(",")))
-        rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, schema), table_location(str(folder), name))
-    return str(folder)
-
-
 def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
     tables = {
@@ -77,7 +52,8 @@ def _sales(rng: random.Random) -> list[tuple]:
     instant = datetime(2025, 12, 1, tzinfo=UTC)
     rows += [(9000, "Kite", "Endless", 1, price, "2024-03-01", instant) for price in (NAN, INF, -INF, 1.0, None)]
     rows += [(None, "Kite", "Infinite", 2, INF, "2024-03-01", datetime(1969, 12, 31, 23, tzinfo=UTC))]
-    rows += [(None, "Dust", "Dust", units, price, "2024-03-01", instant) for units, price in ((1, 0.1), (1, 0.2), (-1, 0.3))]
+    cancelling = [(1, 0.1), (1, 0.2), (-1, 0.3)]
+    rows += [(None, "Dust", "Dust", units, price, "2024-03-01", instant) for units, price in cancelling]
     rows += [(None, "Bulk", "Bulk", INT_MAX, 0.0, "2024-03-01", instant)] * 3
     return rows + rows[:100]
 
@@ -113,14 +89,15 @@ def _uploads(rng: random.Random) -> list[tuple]:
     files["raw/z_twice.csv"] = [headers[0], "a", "a"]
     files["raw/z_other_twice.csv"] = [headers[0], "b", "b"]
     # Line numbers only have to be in order.
-    return [(path, len(path) % 3 + 2 * index, line) for path, lines in files.items() for index, line in enumerate(lines)]
+    return [(path, len(path) % 3 + 2 * at, line) for path, lines in files.items() for at, line in enumerate(lines)]
 
 
 def _release(rng: random.Random) -> list[str]:
     cells = ["(NA)", "NaN", "12,408", "4521r", "1000", "1000.01", "1e7", "9999999.99", "+2e3", "-5000", "0.98", "5 5"]
     lines = ["Monthly sales", "", "YEAR JAN FEB", "2024", "2023 was revised"]
     for year in ("1991", "1992", "2023", "2024", "2024", "2030", "2031", "02024", "２０２４"):
-        months = [_mostly(rng, rng.choice(["4000", "4000", "4001"]), cells) for _ in range(_mostly(rng, 12, [3, 11, 13]))]
+        count = _mostly(rng, 12, [3, 11, 13])
+        months = [_mostly(rng, rng.choice(["4000", "4000", "4001"]), cells) for _ in range(count)]
         lines.append(rng.choice(["", "\t "]) + rng.choice([" ", "   ", "\t", "\v", "\r"]).join([year, *months]) + "\r")
     return lines
 
@@ -159,7 +136,8 @@ def _figures(rng: random.Random) -> list[tuple]:
                 rows.append((category, sales, _mostly(rng, f"{year}-{month:02d}-01", [None, '"\n\\']), year, month))
     rows += rows[:30] + [(category, 4100.0, day, year, month) for category, _, day, year, month in rows[::50]]
     rows += [("s5", sales, None, 2024, month) for month, sales in enumerate([NAN, NAN, INF, -INF, 1e20, 0.2], 5)]
-    rows += [("s6", 5000.0, None, year, month) for year in (None, INT_MIN, INT_MAX, 1991, 2024) for month in (None, 0, 13)]
+    odd_years = [None, INT_MIN, INT_MAX, 1991, 2024]
+    rows += [("s6", 5000.0, None, year, month) for year in odd_years for month in (None, 0, 13)]
     rows += [("s1", 5000.0, None, 2022, 13), ("s1", 5000.0, None, 1992, 1), ("lonely", 0.2, None, 2024, 1)]
     return rows
 
@@ -172,6 +150,7 @@ def _tree() -> list[tuple]:
 
 def _messages(rng: random.Random) -> list[tuple]:
     broken = [None, b"", b" ", b"null", b"[]", b"{}", b"17", b'"text"', b"{'year': 2024}", b'{"a":1,"a":"1","":null}']
+    odd_categories = [None, "", 12, "12", True, ["s1"], 'crêpe "x"\\']
     rows = []
     for partition in (0, 1, -4):
         time = datetime(2025, 7, 28, tzinfo=UTC)
@@ -179,7 +158,7 @@ def _messages(rng: random.Random) -> list[tuple]:
             fields = {
                 "year": _mostly(rng, 2024, [None, "2024", 2024.0, 2**31, INT_MIN, 25, True]),
                 "month": _mostly(rng, rng.randint(1, 2), [0, 13, 1.5, [1]]),
-                "category": _mostly(rng, rng.choice(["s1", "s2"]), [None, "", 12, "12", True, ["s1"], 'crêpe "x"\\'], 0.3),
+                "category": _mostly(rng, rng.choice(["s1", "s2"]), odd_categories, 0.3),
                 "sales": _mostly(rng, rng.choice([4000, 4200.0, 4200.5, 4500]), [None, "4000", "NaN", NAN, 0, -5, 1e7]),
                 "date": _mostly(rng, "2024-01-01", [None, 20240101]),
                 _mostly(rng, "unit", ["Year", "_seal", "flawed", "a.b"]): rng.choice(["m", {"year": 1}, [{}], False]),

@@ -1,6 +1,8 @@
 """Running SQL in DuckDB and comparing its rows with Spark's."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -33,9 +35,21 @@ def one_row(sql: str, data_dir: str, **tables: DataFrame) -> dict:
     return row
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as sorted tuples with nulls first."""
-    return sorted((tuple(row) for row in frame.select(*columns or "*").collect()), key=_sort_key)
+    return sorted((tuple(row) for row in rows.select(*columns or "*").collect()), key=_sort_key)
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run the query, and return the physical plan that adaptive execution ended up with."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
+def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
+    assert_same_rows(actual.toArrow(), run_sql(sql, data_dir))
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:

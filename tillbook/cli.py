@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from tillbook.operators.releases import SUFFIXES
+from tillbook.operators.releases import SUFFIXES, CurationRules
 from tillbook.plans import curation, figures, landing, uploads, warehouse
 from tillbook.queries.registry import all_queries
 from tillbook.schemas import DOWNLOADS, FIGURES, MONTHLY_TOTALS
@@ -95,7 +95,7 @@ def land(spark: SparkSession, args: Arguments) -> None:
 
 def curate(spark: SparkSession, args: Arguments) -> None:
     """Rebuild and register the curated table from all landed files."""
-    curation.curate(spark, args.raw, args.curated, args.table, args.min_months)
+    curation.curate(spark, args.raw, args.curated, args.table, CurationRules(args.min_months))
 
 
 def merge_release(spark: SparkSession, args: Arguments) -> None:

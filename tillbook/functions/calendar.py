@@ -10,14 +10,18 @@ MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
-DATE_LENGTH = len("yyyy-MM-dd")
+_DATE_LENGTH = len("yyyy-MM-dd")
 _DATE_SHAPE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
 def leading_date(text: Column) -> Column:
     """The real yyyy-MM-dd date that the text starts with, else null."""
-    day = F.substring(text, 1, DATE_LENGTH)
-    return F.when(day.rlike(_DATE_SHAPE), day.try_cast("date"))
+    return F.when(text.rlike(_DATE_SHAPE), F.substring(text, 1, _DATE_LENGTH).try_cast("date"))
+
+
+def exact_date(text: Column) -> Column:
+    """The real yyyy-MM-dd date that is all of the text, else null."""
+    return F.when(F.octet_length(text) == _DATE_LENGTH, leading_date(text))
 
 
 def month_start() -> Column:

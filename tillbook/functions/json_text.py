@@ -1,9 +1,4 @@
-"""Strict reading of JSON objects from bytes.
-
-``from_json`` stops at the end of the first value, so it would accept ``{...} junk`` and ``{...}{...}``. The bytes are
-therefore parsed inside an envelope, followed by their own checksum: the parser finds that seal in its place only if
-the bytes are exactly one value.
-"""
+"""Strict reading of JSON objects from text."""
 
 from collections.abc import Mapping
 
@@ -11,49 +6,70 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+")'
+
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_PLAIN_STRING = r'(")[^"\\\x00-\x1f]*+(")'
+_PLAIN_NUMBER = r"(-?[1-9])[0-9]*+(?:\.[0-9]++(?!\.))?"
 _STRING_MARK = "s"
 
 # The first character of a JSON value tells its type; every other character starts a number.
 _TYPE_BY_FIRST_CHARACTER = {_STRING_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
-def parse_sealed(value: Column, fields: Mapping[str, str]) -> Column:
-    """Parse the bytes in their envelope. Pass the result to :func:`unsealed`."""
-    members = ", ".join(f"`{name}` {data_type}" for name, data_type in {**fields, "_seal": "string"}.items())
-    text = F.concat(F.lit('{"items":['), value.cast("string"), F.lit(',{"_seal":"'), _seal(value), F.lit('"}]}'))
-    return F.from_json(text, f"items array<struct<{members}>>, flawed string", _STRICT)
+def parse_fields(text: Column, fields: Mapping[str, str]) -> Column:
+    """A struct of the named fields, each null if absent or of another type. Check it with :func:`parsed_whole`."""
+    members = ", ".join(f"`{name}` {data_type}" for name, data_type in fields.items())
+    return F.from_json(text, f"{members}, flawed string", _STRICT)
+
+
+def parsed_whole(text: Column, parsed: Column) -> Column:
+    """:func:`is_object` for text that :func:`parse_fields` has read, which seldom needs a second parse.
+
+    An object that parsed cleanly cannot have ended early if its first closing brace is the text's last character.
+    """
+    flat = text.startswith("{") & (F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1)
+    return (parsed["flawed"].isNull() & flat & F.is_valid_utf8(text)) | is_object(text)
 
 
-def unsealed(envelope: Column, value: Column) -> Column:
-    """The fields as a struct, or null if the bytes are not one well-formed UTF-8 JSON object.
+def is_object(text: Column) -> Column:
+    """Whether the text is exactly one well-formed UTF-8 JSON object.
 
-    A field of the wrong type is null. The parser reports that as it does a syntax error, so those few messages are
-    parsed again without types to tell the two apart.
+    ``from_json`` stops at the end of the first value, so it would accept ``{...} junk``. The text is therefore parsed
+    inside an envelope, followed by its own checksum, which the parser finds in its place only after a single value.
     """
-    sound = F.when(envelope["flawed"].isNull(), _is_intact(envelope, value)).otherwise(is_object(value))
-    return F.when(sound, F.get(envelope["items"], 0))
+    seal = F.xxhash64(text).cast("string")
+    enveloped = F.concat(F.lit('{"items":['), text, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    parsed = F.from_json(enveloped, "items array<struct<seal string>>, flawed string", _STRICT)
 
+    def is_intact(envelope: Column) -> Column:
+        first, second = F.get(envelope["items"], 0), F.get(envelope["items"], 1)
+        return envelope["flawed"].isNull() & first.isNotNull() & second["seal"].eqNullSafe(seal)
 
-def is_object(value: Column) -> Column:
-    """Whether the bytes are one well-formed UTF-8 JSON object."""
-    parsed = F.array(parse_sealed(value, {}))
-    return F.exists(parsed, lambda envelope: envelope["flawed"].isNull() & _is_intact(envelope, value))
+    return F.exists(F.array(parsed), is_intact) & F.is_valid_utf8(text)
 
 
-def is_string_field(value: Column, name: str, text: Column) -> Column:
-    """Whether the field ``name``, which was read as ``text``, is a JSON string rather than another value's text."""
-    as_variant = F.from_json(value.cast("string"), f"`{name}` variant", _STRICT)[name]
-    ambiguous = text.rlike(r'^(?:[-0-9\[{"]|true\z|false\z)')
-    return F.when(ambiguous, F.schema_of_variant(as_variant).eqNullSafe("STRING")).otherwise(text.isNotNull())
+def is_string_field(text: Column, name: str, read_as: Column) -> Column:
+    """Whether the field ``name``, which was ``read_as`` some text, is a JSON string rather than another value."""
+    as_variant = F.from_json(text, f"`{name}` variant", _STRICT)[name]
+    ambiguous = read_as.rlike(r'^(?:[-0-9\[{"]|true\z|false\z)')
+    return F.when(ambiguous, F.schema_of_variant(as_variant).eqNullSafe("STRING")).otherwise(read_as.isNotNull())
 
 
-def field_types(value: Column) -> Column:
+def outline(text: Column) -> Column:
+    """The text with its fields' plain strings emptied and their plain numbers cut to one digit.
+
+    An outline has the same names, types and syntax errors as its text, and most texts share a few outlines.
+    """
+    string_and_its_value = rf'("{_STRING_CONTENT}"?)(?:(\s*+:\s*+)(?:{_PLAIN_STRING}|{_PLAIN_NUMBER}))?'
+    return F.regexp_replace(text, string_and_its_value, "$1$2$3$4$5")
+
+
+def field_types(text: Column) -> Column:
     """The top-level fields of a JSON object as ``(field_name, json_type)``; a repeated name keeps its last value.
 
     Every string is marked before parsing, because reading values as text would lose the difference between 1 and "1".
     """
-    marked = F.regexp_replace(value.cast("string"), _STRING_LITERAL, f'"{_STRING_MARK}$1')
+    marked = F.regexp_replace(text, f'"({_STRING_CONTENT}")', f'"{_STRING_MARK}$1')
     last_first = F.reverse(F.map_entries(F.from_json(marked, "map<string,string>", _STRICT)))
     return F.flatten(F.transform(F.array(last_first), _typed_entries))
 
@@ -74,16 +90,3 @@ def _json_type(marked_text: Column) -> Column:
     for character, name in _TYPE_BY_FIRST_CHARACTER.items():
         json_type = json_type.when(marked_text.startswith(character), name)
     return json_type.otherwise("number")
-
-
-def _seal(value: Column) -> Column:
-    return F.xxhash64(value).cast("string")
-
-
-def _is_intact(envelope: Column, value: Column) -> Column:
-    items = envelope["items"]
-    return (
-        F.get(items, 0).isNotNull()
-        & F.get(items, 1)["_seal"].eqNullSafe(_seal(value))
-        & F.is_valid_utf8(value.cast("string"))
-    )

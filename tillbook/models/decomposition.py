@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.windows import months_earlier
+from tillbook.functions.windows import months_earlier
 
 _POLISH_SWEEPS = 2
 

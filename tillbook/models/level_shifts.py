@@ -5,9 +5,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.windows import by_month
 from tillbook.models.decomposition import decompose
 from tillbook.operators.series import MAD_TO_SIGMA
-from tillbook.operators.windows import by_month
 from tillbook.schemas import CATEGORY_MONTH
 
 # Figures on each side of a month that measure its step, and that measure whether the step lasts.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import evaluated_once
 from tillbook.operators.figures import as_series
 from tillbook.operators.ordering import top_rows, with_position
-from tillbook.sinks.scratch import materialize
+from tillbook.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 

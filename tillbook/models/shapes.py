@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.sinks.scratch import materialize
+from tillbook.storage.scratch import materialize
 
 
 class ShapeClusters(NamedTuple):

@@ -1,12 +1,14 @@
 """Attempts to download released files: which to land, and how fresh each source is."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.paths import is_safe_key
 from tillbook.operators.lookups import as_lookup
 from tillbook.operators.ordering import top_rows
-from tillbook.sinks.named_files import is_safe_key
-from tillbook.sinks.scratch import materialize
+from tillbook.storage.scratch import materialize
 
 RAW_PREFIX = "raw/retail_sales"
 
@@ -16,11 +18,13 @@ def is_good() -> Column:
     return ((F.col("http_status") < 400) & (F.col("body") != "")).eqNullSafe(True)
 
 
-def landing_outcomes(downloads: DataFrame) -> DataFrame:
+def landing_outcomes(downloads: DataFrame, ingest_date: date | None = None) -> DataFrame:
     """Per ingest date and category, the ``body`` of the last good attempt and its ``file_key``, or else an ``error``.
 
     A category that cannot be part of a file's name is reported as an error too.
     """
+    if ingest_date is not None:
+        downloads = downloads.where(F.col("ingest_date") == ingest_date)
     attempt = F.struct(is_good().alias("good"), "fetch_id", F.when(is_good(), F.col("body")).alias("body"), "error")
     key = F.format_string(f"{RAW_PREFIX}/ingest_date=%s/%s.csv", F.col("ingest_date").cast("string"), "category")
     error = F.when(~F.col("last.good"), F.coalesce("last.error", F.lit("empty body")))

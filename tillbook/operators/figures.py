@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import month_label, month_number
 from tillbook.functions.numbers import is_finite, is_positive
-from tillbook.operators.releases import as_curated, within_sales_bounds
+from tillbook.operators.releases import PUBLISHED, as_curated
 from tillbook.schemas import CATEGORY_MONTH, FIRST_YEAR, LAST_YEAR
 
 _MISSING_CELL = "(NA)"
@@ -61,7 +61,7 @@ def repaired_figures(rows: DataFrame) -> DataFrame:
 
 def restated_year(rows: DataFrame, year: int) -> DataFrame:
     """One year's rows as curation would have left them: within the bounds, and one per category and month."""
-    usable = F.col("category").isNotNull() & F.col("month").between(1, 12) & within_sales_bounds()
+    usable = F.col("category").isNotNull() & F.col("month").between(1, 12) & PUBLISHED.allows_sales(F.col("sales"))
     return as_curated(greatest_sales(rows.where((F.col("year") == year) & usable)))
 
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillbook.functions.windows import months_earlier
 from tillbook.operators.lookups import as_lookup
-from tillbook.operators.windows import months_earlier
 from tillbook.schemas import CATEGORY_MONTH
-from tillbook.sinks.scratch import materialize
+from tillbook.storage.scratch import materialize
 
 
 def share_of_parent(figures: DataFrame, tree: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from tillbook.sinks.scratch import materialize
+from tillbook.storage.scratch import materialize
 
 BROADCAST_SETTING = "spark.tillbook.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 1024**2

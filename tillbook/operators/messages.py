@@ -13,12 +13,14 @@ from tillbook.functions.columns import evaluated_once, first_that_applies
 from tillbook.functions.numbers import is_finite
 from tillbook.operators.figures import finite_figures, greatest_sales, is_figure, names_a_month
 from tillbook.operators.ordering import with_preceding
-from tillbook.operators.releases import as_curated, within_sales_bounds
+from tillbook.operators.releases import PUBLISHED, as_curated
 from tillbook.schemas import CATEGORY_MONTH, MESSAGE_FIELDS
 
 # The order in which messages revise each other, whenever they happen to arrive.
 MESSAGE_ORDER = ["produced_at", "topic_partition", "msg_offset"]
 
+_REQUIRED_FIELDS = ["year", "month", "sales"]
+
 # Stored figures are whole millions, so a smaller difference is only rounding.
 _STORED_PRECISION = 0.5
 
@@ -30,34 +32,36 @@ def encode(figures: DataFrame) -> DataFrame:
 
 
 def decode(messages: DataFrame) -> DataFrame:
-    """Add the declared fields, and the ``reason`` why a message is not valid (null if it is)."""
-    value = F.col("value")
+    """Add the declared fields, and the ``reason`` why a message is not valid (null if it is).
+
+    The fields of a message that is not a JSON object are null.
+    """
+    body = F.col("body")
     reason = first_that_applies(
         {
             "empty": byte_count() == 0,
-            "not_an_object": F.col("body").isNull(),
-            **{f"bad_{name}": F.col("body")[name].isNull() for name in ("year", "month", "sales")},
+            "not_an_object": body.isNull(),
+            **{f"bad_{name}": body[name].isNull() for name in _REQUIRED_FIELDS},
         }
     )
-    return (
-        messages.withColumn("envelope", evaluated_once(json_text.parse_sealed(value, MESSAGE_FIELDS)))
-        .withColumn("body", evaluated_once(json_text.unsealed(F.col("envelope"), value)))
-        .select(*messages.columns, *(F.col("body")[name].alias(name) for name in MESSAGE_FIELDS), reason.alias("reason"))
-    )
+    whole = F.when(json_text.parsed_whole(_text(), body), body)
+    return _with_body(messages).withColumn("body", whole).select(*messages.columns, *_fields(), reason.alias("reason"))
 
 
 def byte_count() -> Column:
+    """The length of a message's value, 0 without one."""
     return F.zeroifnull(F.octet_length("value"))
 
 
 def valid_messages(messages: DataFrame) -> DataFrame:
     """The valid messages, decoded. No range is checked."""
-    return decode(messages).where(F.col("reason").isNull()).drop("reason")
+    complete = _with_body(messages).dropna(subset=[f"body.{name}" for name in _REQUIRED_FIELDS])
+    return complete.where(json_text.parsed_whole(_text(), F.col("body"))).select(*messages.columns, *_fields())
 
 
 def series_messages(messages: DataFrame) -> DataFrame:
     """The valid messages that name their series with a JSON string."""
-    return valid_messages(messages).where(json_text.is_string_field(F.col("value"), "category", F.col("category")))
+    return valid_messages(messages).where(json_text.is_string_field(_text(), "category", F.col("category")))
 
 
 def as_revisions(valid: DataFrame) -> DataFrame:
@@ -76,7 +80,8 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
 
 def curated_figures(messages: DataFrame) -> DataFrame:
     """The curated table that the messages amount to under the batch job's bounds."""
-    return as_curated(_latest_sales(series_messages(messages).where(names_a_month() & within_sales_bounds())))
+    kept = series_messages(messages).where(names_a_month() & PUBLISHED.allows_sales(F.col("sales")))
+    return as_curated(_latest_sales(kept))
 
 
 def reconcile(messages: DataFrame, stored: DataFrame) -> DataFrame:
@@ -103,16 +108,21 @@ def overlay(stored: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def discovered_fields(messages: DataFrame) -> DataFrame:
-    """Which fields the messages really carry, with which JSON types, how often and since when."""
-    value = F.col("value")
+    """Which fields the messages really carry, with which JSON types, how often and since when.
+
+    Messages are first counted by their outline, so that only one of each kind is parsed.
+    """
+    outline, time = F.col("outline"), F.col("produced_at")
     return (
-        messages.where(json_text.is_object(value))
-        .select("produced_at", F.inline(json_text.field_types(value)))
+        messages.where(F.is_valid_utf8(_text()))
+        .groupBy(json_text.outline(_text()).alias("outline"))
+        .agg(F.count("*").alias("messages"), F.min(time).alias("first_seen"), F.max(time).alias("last_seen"))
+        .select("*", F.inline(F.when(json_text.is_object(outline), json_text.field_types(outline))))
         .groupBy("field_name", "json_type")
         .agg(
-            F.count("*").alias("messages"),
-            F.min("produced_at").alias("first_seen"),
-            F.max("produced_at").alias("last_seen"),
+            F.sum("messages").alias("messages"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
             F.col("field_name").isin(*MESSAGE_FIELDS).alias("declared"),
         )
     )
@@ -135,3 +145,15 @@ def large_revisions(revisions: DataFrame, threshold: float) -> DataFrame:
 
 def _latest_sales(valid: DataFrame) -> DataFrame:
     return latest_revisions(as_revisions(valid)).select(*CATEGORY_MONTH, "sales")
+
+
+def _text() -> Column:
+    return F.col("value").cast("string")
+
+
+def _with_body(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("body", evaluated_once(json_text.parse_fields(_text(), MESSAGE_FIELDS)))
+
+
+def _fields() -> list[Column]:
+    return [F.col("body")[name].alias(name) for name in MESSAGE_FIELDS]

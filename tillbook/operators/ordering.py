@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.sinks.scratch import materialize
+from tillbook.storage.scratch import materialize
 
 
 def with_preceding(
@@ -52,7 +52,8 @@ def with_preceding(
     results |= {
         name: F.greatest(F.max(value).over(earlier_rows), F.col("_carried")[name]) for name, value in maxima.items()
     }
-    return rows.select("*", segment).join(offsets, "_segment").withColumns(results).drop("_segment", "_band", "_carried")
+    offset_rows = rows.select("*", segment).join(offsets, "_segment")
+    return offset_rows.withColumns(results).drop("_segment", "_band", "_carried")
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], keys: Sequence[str] = ()) -> DataFrame:

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import month_number, year_and_month
 from tillbook.functions.numbers import is_positive, snap_to_zero
+from tillbook.functions.windows import by_month, months_earlier
 from tillbook.operators.lookups import as_lookup
 from tillbook.operators.ordering import with_preceding
 from tillbook.operators.sales import dated_sales, purchases, revenue
-from tillbook.operators.windows import by_month, months_earlier
-from tillbook.sinks.scratch import materialize
+from tillbook.storage.scratch import materialize
 
 # Prices within a tenth of a percent of each other share a band when one product's prices are sorted in pieces.
 _BANDS_PER_LOG_UNIT = 1000

@@ -8,7 +8,7 @@ from tillbook.functions.numbers import to_cents
 from tillbook.operators.ordering import top_rows, with_preceding
 from tillbook.operators.sales import dated_sales, valued_sales
 from tillbook.schemas import CATEGORY_MONTH, FIRST_YEAR, LAST_YEAR
-from tillbook.sinks.scratch import materialize
+from tillbook.storage.scratch import materialize
 
 # A product is in the first class whose percentage of all revenue the products before it have not yet reached.
 _CLASS_LIMITS = {"A": 80, "B": 95}

@@ -1,7 +1,9 @@
 """Profiles, checks and repairs for typed sales."""
 
+from functools import reduce
+
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import utc_day
@@ -9,46 +11,22 @@ from tillbook.functions.numbers import is_finite, is_positive, to_cents
 from tillbook.operators.lookups import as_lookup
 from tillbook.operators.sales import revenue, with_sale_day
 from tillbook.schemas import MAX_CATEGORY_BYTES
-from tillbook.sinks.scratch import materialize
+from tillbook.storage.scratch import materialize
 
 
 def profile(rows: DataFrame) -> DataFrame:
-    """Per column: nulls, exact cardinality, the count of the commonest value and the longest text, in one scan.
+    """Per column: nulls, exact cardinality, the count of the commonest value and the longest text.
 
-    Cells are stacked with one slot per data type, so numbers are compared as numbers and never printed.
+    Each column is counted on its own. Parquet then reads every column once, and the shuffles have narrow keys.
     """
-    slots = {data_type: f"slot_{index}" for index, (_, data_type) in enumerate(rows.dtypes)} | {"string": "text"}
-    cells = [
-        F.struct(
-            F.lit(index).alias("column_no"),
-            rows[name].isNull().alias("is_null"),
-            *((rows[name] if own == other else F.lit(None).cast(other)).alias(slot) for other, slot in slots.items()),
-        )
-        for index, (name, own) in enumerate(rows.dtypes)
-    ]
-    stacked = rows.select(F.inline(F.array(*cells)))
-    is_null, count = F.col("is_null"), F.col("count")
-    return (
-        stacked.groupBy(stacked.columns)
-        .count()
-        .groupBy(F.lit(rows.columns)[F.col("column_no")].alias("column_name"))
-        .agg(
-            F.sum(count).alias("row_count"),
-            F.sum(F.when(is_null, count).otherwise(0)).alias("null_count"),
-            F.count_if(~is_null).alias("distinct_count"),
-            F.max(F.when(is_null, 0).otherwise(count)).alias("top_count"),
-            F.max(F.octet_length("text")).alias("max_bytes"),
-        )
-        .join(rows.sparkSession.tvf.explode(F.lit(rows.columns)).toDF("column_name"), "column_name", "right")
-        .fillna(0, ["row_count", "null_count", "distinct_count", "top_count"])
-    )
+    return reduce(DataFrame.unionByName, (_column_profile(rows, name, data_type) for name, data_type in rows.dtypes))
 
 
 def daily_checks(sales: DataFrame) -> DataFrame:
     """Per upload day, how many sales fail each check, and how many are clean.
 
-    The rows are first counted per id and day. A missing or much repeated id then has at most one row a day, and the
-    search for repeats needs neither a second scan nor a join.
+    Repeats are counted as what is left after the ids that occur once. An aggregate finds those, so no join or window
+    ever brings the rows of a much repeated id together.
     """
     passes = {
         "bad_category": F.octet_length("category").between(1, MAX_CATEGORY_BYTES),
@@ -56,22 +34,35 @@ def daily_checks(sales: DataFrame) -> DataFrame:
         "bad_price": is_positive(F.col("unit_price")),
         "bad_date": F.col("sale_day") <= F.col("upload_date"),
     }
-    has_id, rows = F.col("id").isNotNull(), F.col("rows")
-    counts = {
-        "row_count": rows,
-        "missing_id": F.when(~has_id, rows),
-        "repeated_id": F.when(has_id & F.col("repeated"), rows),
-        **{name: F.col(name) for name in passes},
-        "clean": F.when(has_id & ~F.col("repeated") & (F.greatest(*passes) == 0), rows),
-    }
-    return (
+    checked = (
         with_sale_day(sales)
         .withColumn("upload_date", utc_day(F.col("uploaded_at")))
-        .groupBy("id", "upload_date")
-        .agg(F.count("*").alias("rows"), *(F.count_if(~ok.eqNullSafe(True)).alias(name) for name, ok in passes.items()))
-        .withColumn("repeated", F.sum(rows).over(Window.partitionBy("id")) > 1)
+        .withColumns({name: ~condition.eqNullSafe(True) for name, condition in passes.items()})
+    )
+    days = checked.groupBy("upload_date").agg(
+        F.count("*").alias("row_count"),
+        F.count("id").alias("with_id"),
+        *(F.count_if(name).alias(name) for name in passes),
+    )
+    unrepeated = (
+        checked.where(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(
+            F.count("*").alias("rows"),
+            F.max("upload_date").alias("upload_date"),
+            F.bool_or(F.greatest(*passes)).alias("fails"),
+        )
+        .where(F.col("rows") == 1)
         .groupBy("upload_date")
-        .agg(*(F.zeroifnull(F.sum(count)).alias(name) for name, count in counts.items()))
+        .agg(F.count("*").alias("unrepeated"), F.count_if(~F.col("fails")).alias("clean"))
+    )
+    return days.join(unrepeated, "upload_date", "left").select(
+        "upload_date",
+        "row_count",
+        (F.col("row_count") - F.col("with_id")).alias("missing_id"),
+        (F.col("with_id") - F.zeroifnull("unrepeated")).alias("repeated_id"),
+        *passes,
+        F.zeroifnull("clean").alias("clean"),
     )
 
 
@@ -93,6 +84,20 @@ def category_spellings(sales: DataFrame) -> DataFrame:
     )
 
 
+def _column_profile(rows: DataFrame, name: str, data_type: str) -> DataFrame:
+    value, count = F.col("value"), F.col("count")
+    longest = F.max(F.octet_length(value)) if data_type == "string" else F.lit(None).cast("int")
+    counts = rows.groupBy(rows[name].alias("value")).count()
+    return counts.select(
+        F.lit(name).alias("column_name"),
+        F.zeroifnull(F.sum(count)).alias("row_count"),
+        F.zeroifnull(F.sum(F.when(value.isNull(), count))).alias("null_count"),
+        F.count(value).alias("distinct_count"),
+        F.zeroifnull(F.max(F.when(value.isNotNull(), count))).alias("top_count"),
+        longest.alias("max_bytes"),
+    )
+
+
 def _composed_lower_case(texts: pd.Series) -> pd.Series:
     """Spark has no Unicode normalisation. This sees each distinct spelling once."""
     return texts.str.normalize("NFC").map(str.lower)

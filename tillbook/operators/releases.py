@@ -5,44 +5,74 @@ some of it, and titles, notes and tables of seasonal factors lie between the fig
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillbook.functions.calendar import leading_date, month_label
+from tillbook.functions.calendar import exact_date, month_label
 from tillbook.functions.columns import evaluated_once, first_that_applies
 from tillbook.functions.numbers import decimal_number
+from tillbook.functions.paths import file_name, folder_name
 from tillbook.schemas import CATEGORY_MONTH, FIRST_YEAR, LAST_YEAR, SALES_CEILING, SALES_FLOOR
 
 SUFFIXES = ("csv", "txt")
+MONTH_COLUMNS = [f"m{month:02d}" for month in range(1, 13)]
 
-_IN_PARTITION = r"/ingest_date=([0-9-]{10})/[^/]++\z"
-_DATA_FILE_NAME = rf"(?s)^(.+)\.(?:{'|'.join(SUFFIXES)})\z"
+_PARTITION_PREFIX = "ingest_date="
 
 # Where several lines give a value for the same month, the greatest in this order wins.
 _PRECEDENCE = ["ingest_date", "file_path", "line"]
 
 
+@dataclass(frozen=True)
+class CurationRules:
+    """Which values of the released files become figures.
+
+    Lower ``min_months`` to keep years that are not over yet. With ``category``, all files count as that one series
+    instead of being named after their files.
+    """
+
+    min_months: int = 12
+    first_year: int = FIRST_YEAR
+    last_year: int = LAST_YEAR
+    sales_floor: float = SALES_FLOOR
+    sales_ceiling: float = SALES_CEILING
+    category: str | None = None
+
+    def allows_year(self, year: Column) -> Column:
+        return year.between(self.first_year, self.last_year)
+
+    def allows_sales(self, sales: Column) -> Column:
+        return (sales > self.sales_floor) & (sales < self.sales_ceiling)
+
+
+PUBLISHED = CurationRules()
+
+
 def ingest_date_of(path: Column) -> Column:
     """The date of the partition that a file lies in, else null."""
-    return leading_date(F.regexp_extract(path, _IN_PARTITION, 1))
+    folder = folder_name(path)
+    return F.when(folder.startswith(_PARTITION_PREFIX), exact_date(F.substr(folder, F.lit(len(_PARTITION_PREFIX) + 1))))
 
 
 def category_of(path: Column) -> Column:
     """A data file's name without its suffix; null for any other file."""
-    return F.nullif(F.regexp_extract(F.substring_index(path, "/", -1), _DATA_FILE_NAME, 1), F.lit(""))
+    name, suffix = file_name(path), F.substring_index(path, ".", -1)
+    stem_length = F.length(name) - F.length(suffix) - 1
+    return F.when(suffix.isin(*SUFFIXES) & (stem_length > 0), F.left(name, stem_length))
 
 
 def year_lines(lines: DataFrame, min_months: int = 12) -> DataFrame:
     """The lines that start with a four-digit year, with ``ingest_date``, ``category``, ``year`` and ``cells``.
 
-    ``cells`` holds the next tokens, twelve at most. Lower ``min_months`` to keep years that are not over yet.
+    ``cells`` holds the next tokens: at least ``min_months``, and twelve at most.
     """
     tokens = F.col("tokens")
     return (
         _in_partitions(lines.where(F.col("line").rlike(r"^\s*+[0-9]{4}\s")))
         .where(F.col("category").isNotNull())
-        .withColumn("tokens", evaluated_once(F.regexp_extract_all("line", F.lit(r"\S++"), 0)))
+        .withColumn("tokens", evaluated_once(F.array_remove(F.split("line", r"\s+"), "")))
         .where(F.size(tokens) > min_months)
         .withColumns({"year": tokens[0].cast("int"), "cells": F.slice(tokens, 2, 12)})
         .drop("tokens")
@@ -51,41 +81,74 @@ def year_lines(lines: DataFrame, min_months: int = 12) -> DataFrame:
 
 def wide_table(lines: DataFrame) -> DataFrame:
     """Each full year line with its origin and its twelve cells, as text, in ``m01`` to ``m12``."""
-    months = [F.col("cells")[index].alias(f"m{index + 1:02d}") for index in range(12)]
+    months = [F.col("cells")[index].alias(name) for index, name in enumerate(MONTH_COLUMNS)]
     return year_lines(lines).select("file_path", "line_no", "ingest_date", "category", "year", *months)
 
 
-def judged_cells(lines: DataFrame) -> DataFrame:
+def unpivot_months(wide: DataFrame, value: str) -> DataFrame:
+    """One row, with its ``month`` and the named ``value``, for each of ``m01`` to ``m12`` that is not null."""
+    missing = [name for name in MONTH_COLUMNS if name not in wide.columns]
+    if missing:
+        raise ValueError(f"a wide table needs a column for every month, but lacks {', '.join(missing)}")
+    return (
+        wide.select(*wide.drop(*MONTH_COLUMNS).columns, F.posexplode(F.array(*MONTH_COLUMNS)).alias("month", value))
+        .where(F.col(value).isNotNull())
+        .withColumn("month", F.col("month") + 1)
+    )
+
+
+def judged_cells(lines: DataFrame, rules: CurationRules = PUBLISHED) -> DataFrame:
     """Every cell of every year line, with the ``verdict`` that says whether curation keeps it."""
     sales = F.col("sales")
     verdict = first_that_applies(
         {
-            "bad_year": ~F.col("year").between(FIRST_YEAR, LAST_YEAR),
+            "bad_year": ~rules.allows_year(F.col("year")),
             "not_a_number": sales.isNull(),
-            "too_small": sales <= SALES_FLOOR,
-            "too_large": sales >= SALES_CEILING,
-            "short_year": F.col("months") < 12,
+            "too_small": sales <= rules.sales_floor,
+            "too_large": sales >= rules.sales_ceiling,
+            "short_year": F.col("months") < rules.min_months,
         }
     ).otherwise("ok")
-    cells = _unpivot(year_lines(lines, min_months=1).withColumn("months", F.size("cells")))
-    return cells.select("file_path", "line_no", "month", "category", "year", "cell", sales, verdict.alias("verdict"))
+    return (
+        year_lines(lines, min_months=1)
+        .withColumn("months", F.size("cells"))
+        .select("*", F.posexplode("cells").alias("index", "cell"))
+        .withColumns({"month": F.col("index") + 1, "sales": decimal_number(F.col("cell"))})
+        .select("file_path", "line_no", "month", "category", "year", "cell", sales, verdict.alias("verdict"))
+    )
 
 
-def valid_cells(lines: DataFrame, min_months: int = 12) -> DataFrame:
-    """The monthly values within the published bounds, each with what decides its precedence."""
-    plausible = year_lines(lines, min_months).where(F.col("year").between(FIRST_YEAR, LAST_YEAR))
-    return _unpivot(plausible).where(within_sales_bounds()).select(*CATEGORY_MONTH, *_PRECEDENCE, "sales")
+def valid_values(lines: DataFrame, rules: CurationRules = PUBLISHED) -> DataFrame:
+    """The year lines that the rules allow, with numbers in ``m01`` to ``m12``. A bad cell is null."""
+    numbers = {name: decimal_number(F.get("cells", index)) for index, name in enumerate(MONTH_COLUMNS)}
+    category = F.col("category") if rules.category is None else F.lit(rules.category).alias("category")
+    return (
+        year_lines(lines, rules.min_months)
+        .where(rules.allows_year(F.col("year")))
+        .withColumns(numbers)
+        .withColumns({name: F.when(rules.allows_sales(F.col(name)), F.col(name)) for name in MONTH_COLUMNS})
+        .select(category, "year", *_PRECEDENCE, *MONTH_COLUMNS)
+    )
 
 
-def within_sales_bounds() -> Column:
-    return (F.col("sales") > SALES_FLOOR) & (F.col("sales") < SALES_CEILING)
+def winning_cells(values: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Of :func:`valid_values`, one cell per category and month: that of the newest release, with its origin.
 
+    All twelve months are decided while a line is still one row, so there are twelve times fewer rows to sort.
+    """
+    origin = [name for name in _PRECEDENCE if name not in per]
+    winners = [
+        F.max(F.when(F.col(name).isNotNull(), F.struct(*origin, F.col(name).alias("sales")))).alias(name)
+        for name in MONTH_COLUMNS
+    ]
+    years = values.groupBy("category", "year", *per).agg(*winners)
+    return unpivot_months(years, "winner").select(*CATEGORY_MONTH, *per, "winner.*")
 
-def winning_cells(cells: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """One cell per category and month: that of the newest release. Earlier winners can be passed in again."""
-    ranked = F.struct(*(name for name in _PRECEDENCE if name not in per), "sales")
-    keys = [*CATEGORY_MONTH, *per]
-    return cells.groupBy(keys).agg(F.max(ranked).alias("winner")).select(*keys, "winner.*")
+
+def newest_cells(cells: DataFrame) -> DataFrame:
+    """Decide between the :func:`winning_cells` of separate sets of files, as if they had been read together."""
+    winner = F.max(F.struct(*_PRECEDENCE, "sales")).alias("winner")
+    return cells.groupBy(CATEGORY_MONTH).agg(winner).select(*CATEGORY_MONTH, "winner.*")
 
 
 def as_curated(figures: DataFrame, *extra: str) -> DataFrame:
@@ -173,20 +236,12 @@ def _in_partitions(rows: DataFrame) -> DataFrame:
     return located.where(F.col("ingest_date").isNotNull())
 
 
-def _unpivot(years: DataFrame) -> DataFrame:
-    return (
-        years.select("*", F.posexplode("cells").alias("index", "cell"))
-        .withColumn("month", F.col("index") + 1)
-        .withColumn("sales", evaluated_once(decimal_number(F.col("cell"))))
-    )
-
-
 def _by_release() -> WindowSpec:
     return Window.partitionBy(CATEGORY_MONTH).orderBy("ingest_date")
 
 
 def _release_values(lines: DataFrame) -> DataFrame:
     """Each release's value for each month, with the last earlier release that had one and what it said."""
-    return winning_cells(valid_cells(lines), per=["ingest_date"]).withColumns(
+    return winning_cells(valid_values(lines), per=["ingest_date"]).withColumns(
         {"last_seen": F.lag("ingest_date").over(_by_release()), "last_sales": F.lag("sales").over(_by_release())}
     )

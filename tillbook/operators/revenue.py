@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.calendar import month_number, utc_day
 from tillbook.functions.columns import first_that_applies
 from tillbook.functions.numbers import growth_pct, is_positive, to_cents
+from tillbook.functions.windows import months_earlier
 from tillbook.operators.sales import daily_revenue, dated_sales, monthly_revenue, monthly_totals, valued_sales
-from tillbook.operators.windows import months_earlier
 from tillbook.schemas import CATEGORY_MONTH
 
 

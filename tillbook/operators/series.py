@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import month_start, year_and_month
 from tillbook.functions.numbers import growth_pct
+from tillbook.functions.windows import by_month, months_earlier
 from tillbook.operators.lookups import as_lookup
 from tillbook.operators.ordering import with_preceding
-from tillbook.operators.windows import by_month, months_earlier
 from tillbook.schemas import CATEGORY_MONTH
-from tillbook.sinks.scratch import materialize
+from tillbook.storage.scratch import materialize
 
 # Turns the median absolute deviation of normal data into its standard deviation.
 MAD_TO_SIGMA = 1.4826

@@ -8,51 +8,56 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import month_number
 from tillbook.operators import releases
-from tillbook.operators.downloads import RAW_PREFIX
+from tillbook.operators.downloads import RAW_PREFIX, landing_outcomes
 from tillbook.operators.lookups import as_lookup
+from tillbook.operators.releases import PUBLISHED, CurationRules
 from tillbook.plans.figures import create_views, register_figures
 from tillbook.plans.landing import Landing, land_downloads
 from tillbook.schemas import CATEGORY_MONTH, FIGURES, MONTH_PARTITIONS
 from tillbook.sinks.catalog import TableName, replace_table
-from tillbook.sinks.folders import make_folder
 from tillbook.sinks.parquet import finish_replacement, replace_partitions, write_parquet
 from tillbook.sources.tables import read_parquet
 from tillbook.sources.text_files import read_lines, read_ordered_lines
+from tillbook.storage.folders import make_folder
 
 log = logging.getLogger(__name__)
 
 # Spark's listing hides names that start with a dot or an underscore, and Hadoop cannot open one with a colon.
-_UNLISTED_KEY = "/[._]|:"
+_UNLISTED_NAME = "^[._]|:"
 
 
-def curate(spark: SparkSession, raw_location: str, curated_folder: str, table: TableName, min_months: int = 12) -> int:
+def curate(
+    spark: SparkSession, raw_location: str, curated_folder: str, table: TableName, rules: CurationRules = PUBLISHED
+) -> int:
     """Rebuild the curated table from all landed files, register it, and return the number of records written.
 
     If the files hold no valid value, the job succeeds and the old table stays as it is.
     """
-    return curate_lines(read_lines(spark, raw_location, releases.SUFFIXES), curated_folder, table, min_months)
+    return curate_lines(read_lines(spark, raw_location, releases.SUFFIXES), curated_folder, table, rules)
 
 
-def curate_lines(lines: DataFrame, curated_folder: str, table: TableName, min_months: int = 12) -> int:
+def curate_lines(lines: DataFrame, curated_folder: str, table: TableName, rules: CurationRules = PUBLISHED) -> int:
     """:func:`curate` for lines that have been read already."""
-    cells = releases.valid_cells(lines, min_months)
-    if cells.isEmpty():
+    values = releases.valid_values(lines, rules)
+    if releases.unpivot_months(values, "sales").isEmpty():
         log.warning("no valid figures were found, so %s is left as it is", curated_folder)
         written = 0
     else:
-        written = write_parquet(releases.as_curated(releases.winning_cells(cells)), curated_folder, MONTH_PARTITIONS)
+        written = write_parquet(releases.as_curated(releases.winning_cells(values)), curated_folder, MONTH_PARTITIONS)
         log.info("wrote %d figures to %s", written, curated_folder)
     register_figures(lines.sparkSession, curated_folder, table)
     return written
 
 
-def merge_release(spark: SparkSession, raw_location: str, ingest_date: date, curated_folder: str) -> int:
+def merge_release(
+    spark: SparkSession, raw_location: str, ingest_date: date, curated_folder: str, rules: CurationRules = PUBLISHED
+) -> int:
     """Upsert the figures of one ingest date, rewriting only the months they fall in. Returns the rows written."""
     make_folder(spark, curated_folder)
     finish_replacement(spark, curated_folder)
     lines = read_lines(spark, raw_location, releases.SUFFIXES, subfolder=f"ingest_date={ingest_date}")
-    cells = releases.valid_cells(lines).where(F.col("ingest_date") == ingest_date)
-    fresh = as_lookup(releases.as_curated(releases.winning_cells(cells)))
+    values = releases.valid_values(lines, rules).where(F.col("ingest_date") == ingest_date)
+    fresh = as_lookup(releases.as_curated(releases.winning_cells(values)))
     # Valid cells lie within the published years, so this list is short.
     months = [row[0] for row in fresh.select(month_number()).distinct().collect()]
     if not months:
@@ -76,14 +81,14 @@ def daily_run(
     """
     spark = downloads.sparkSession
     landing = land_downloads(downloads, lake_folder, ingest_date)
-    unlisted = landing.files.where(F.col("file_key").rlike(_UNLISTED_KEY)).select(
+    unlisted = landing_outcomes(downloads.where(F.col("category").rlike(_UNLISTED_NAME)), ingest_date).select(
         F.col("file_key").alias("file_path"), F.explode(F.split("body", "\n")).alias("line")
     )
     in_folder = read_lines(spark, f"{lake_folder}/{RAW_PREFIX}", releases.SUFFIXES)
     key = F.concat(F.lit(f"{RAW_PREFIX}/"), F.substring_index("file_path", f"/{RAW_PREFIX}/", -1))
     lines = in_folder.withColumn("file_path", key).unionByName(unlisted)
     if archive is not None:
-        replaced = as_lookup(landing.files.select(F.col("file_key").alias("file_path")))
+        replaced = as_lookup(landing.manifest.select(F.col("file_key").alias("file_path")))
         lines = lines.unionByName(read_lines(spark, archive, releases.SUFFIXES).join(replaced, "file_path", "anti"))
     curate_lines(lines, curated_folder, table)
     create_views(spark, table)

@@ -9,11 +9,11 @@ from tillbook.operators.figures import clean_figures, restated_year, titled_tabl
 from tillbook.operators.views import VIEWS
 from tillbook.schemas import FIGURES, MONTH_PARTITIONS
 from tillbook.sinks.catalog import TableName, register_table, replace_view
-from tillbook.sinks.folders import exists
 from tillbook.sinks.parquet import finish_replacement, replace_partitions, write_parquet
-from tillbook.sinks.scratch import materialize
 from tillbook.sources.tables import read_parquet
 from tillbook.sources.topics import Topic
+from tillbook.storage.folders import exists
+from tillbook.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 

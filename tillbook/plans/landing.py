@@ -4,17 +4,18 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.paths import source_file_path
 from tillbook.operators.downloads import landing_outcomes
 from tillbook.operators.releases import ingest_date_of, partition_contents
 from tillbook.schemas import TEXT_LINES
 from tillbook.sinks.catalog import TableName, register_table
 from tillbook.sinks.named_files import write_named_files
 from tillbook.sinks.parquet import write_parquet
-from tillbook.sinks.scratch import materialize
-from tillbook.sources.text_files import is_line_archive, source_file_path
+from tillbook.sources.text_files import is_line_archive
+from tillbook.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -25,20 +26,11 @@ class DownloadsFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class Landing:
-    """What became of each source on each ingest date."""
+    """What became of each source on each ingest date, and how many of them failed."""
 
-    outcomes: DataFrame
+    manifest: DataFrame
     failures: int
 
-    @property
-    def manifest(self) -> DataFrame:
-        return self.outcomes.drop("body")
-
-    @property
-    def files(self) -> DataFrame:
-        """``file_key`` and ``body`` of the files that were written."""
-        return self.outcomes.where(F.col("status") == "ok").select("file_key", "body")
-
     def raise_on_failure(self) -> None:
         if self.failures:
             raise DownloadsFailed(f"{self.failures} downloads could not be landed")
@@ -52,19 +44,16 @@ def land_downloads(
     A failed source stops nothing. It is counted and logged at the end, and :meth:`Landing.raise_on_failure` makes it
     an error. A dry run writes nothing to the target folder.
     """
-    if ingest_date is not None:
-        downloads = downloads.where(F.col("ingest_date") == ingest_date)
-    outcomes = landing_outcomes(downloads)
+    outcomes = landing_outcomes(downloads, ingest_date)
     if dry_run:
-        outcomes = outcomes.replace("ok", "dry_run", subset="status")
-    failed = Observation()
-    outcomes = materialize(outcomes.observe(failed, F.count("error").alias("sources")))
-    landing = Landing(outcomes, failed.get["sources"])
-    if not dry_run:
-        log.info("landed %d files in %s", write_named_files(landing.files, target_folder), target_folder)
-    if landing.failures:
-        log.warning("%d downloads could not be landed", landing.failures)
-    return landing
+        manifest = materialize(outcomes.drop("body").replace("ok", "dry_run", subset="status"))
+    else:
+        manifest = write_named_files(outcomes, target_folder)
+    files, failures = manifest.agg(F.count("file_key"), F.count("error")).first()
+    log.info("%s %d files in %s", "would land" if dry_run else "landed", files, target_folder)
+    if failures:
+        log.warning("%d downloads could not be landed", failures)
+    return Landing(manifest, failures)
 
 
 def archive_by_ingest_date(lines: DataFrame, archive: str) -> int:

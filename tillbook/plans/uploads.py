@@ -1,22 +1,15 @@
-"""Jobs that guard the door for sales CSV files: quarantine for bad records, and a catalog that follows the headers."""
+"""Screening of sales CSV files: good records go to a typed table, and bad ones to a quarantine."""
 
-import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.uploads import checked_records, column_history
+from tillbook.operators.uploads import checked_records
 from tillbook.schemas import UPLOAD_FIELDS
-from tillbook.sinks.catalog import TableName, identifier, literal, point_table_at, register_table
-from tillbook.sinks.folders import make_folder
-from tillbook.sinks.scratch import materialize
+from tillbook.sinks.catalog import TableName, point_table_at
 from tillbook.sources.text_files import read_ordered_lines
-
-log = logging.getLogger(__name__)
-
-# More names than this mean that files without headers are arriving, which should stop the job.
-MAX_TABLE_COLUMNS = 10_000
+from tillbook.storage.folders import make_folder
 
 
 @dataclass(frozen=True)
@@ -41,42 +34,3 @@ def screen_uploads(spark: SparkSession, input_location: str, screening: Screenin
         folder = f"{screening.folder}/outcome={name}"
         make_folder(spark, folder)
         point_table_at(spark, table, folder, records.select("file_path", "line_no", *columns).schema)
-
-
-def sync_catalog_columns(spark: SparkSession, input_location: str, table: TableName, table_folder: str) -> DataFrame:
-    """Give the table a text column for every name that a header has ever had, and return each column's history.
-
-    Columns are only added: one that has vanished from the files is logged and kept. The catalog ignores case, so a
-    name that clashes with another is numbered, and each column's comment holds the header's exact text.
-    """
-    history = materialize(column_history(read_ordered_lines(spark, input_location, numbered=False)))
-    found = history.orderBy("first_file", "first_index").select("column_name", "vanished").take(MAX_TABLE_COLUMNS + 1)
-    if len(found) > MAX_TABLE_COLUMNS:
-        raise ValueError(f"the headers in {input_location} name more than {MAX_TABLE_COLUMNS} columns")
-    names = [column.column_name for column in found]
-    _add_columns(spark, table, table_folder, names)
-    for column in found:
-        if column.vanished:
-            log.warning("column %r of %s is missing from the newest file", column.column_name, table)
-    position = F.array_position(F.lit(names).cast("array<string>"), F.col("column_name")).cast("int").alias("position")
-    return history.select("column_name", position, "first_file", "last_file", "files_with", "files_missing", "vanished")
-
-
-def _add_columns(spark: SparkSession, table: TableName, folder: str, names: list[str]) -> None:
-    fields = table.read(spark).schema.fields if table.exists(spark) else []
-    known = {field.metadata.get("comment", field.name) for field in fields}
-    taken = {field.name.casefold() for field in fields}
-    definitions = []
-    for name in names:
-        if name in known:
-            continue
-        column, number = name, 1
-        while column.casefold() in taken:
-            number += 1
-            column = f"{name}_{number}"
-        taken.add(column.casefold())
-        definitions.append(f"{identifier(column)} string COMMENT {literal(name)}")
-    if definitions and fields:
-        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(definitions)})")
-    elif definitions:
-        register_table(spark, table, folder, ", ".join(definitions))

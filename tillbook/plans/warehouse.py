@@ -15,10 +15,11 @@ from tillbook.operators.sales import monthly_totals, revenue
 from tillbook.operators.uploads import typed_records
 from tillbook.schemas import MONTHLY_TOTALS
 from tillbook.sinks.catalog import TableName, create_database, replace_table
+from tillbook.sinks.csv import write_csv
 from tillbook.sinks.parquet import counted, write_parquet
-from tillbook.sinks.scratch import materialize
 from tillbook.sources.tables import read_parquet
 from tillbook.sources.text_files import read_ordered_lines
+from tillbook.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -81,12 +82,21 @@ def build_staging(spark: SparkSession, warehouse: Warehouse) -> None:
     replace_table(warehouse.totals.read(spark), warehouse.staging, warehouse.folder)
 
 
+def build_category_mart(spark: SparkSession, warehouse: Warehouse) -> None:
+    """Replace the mart of totals per category from staging."""
+    replace_table(marts.sales_by_category(warehouse.staging.read(spark)), warehouse.by_category, warehouse.folder)
+
+
+def build_time_mart(spark: SparkSession, warehouse: Warehouse) -> None:
+    """Replace the mart of totals per month from staging."""
+    replace_table(marts.sales_over_time(warehouse.staging.read(spark)), warehouse.over_time, warehouse.folder)
+
+
 def build_marts(spark: SparkSession, warehouse: Warehouse) -> None:
     """Rebuild staging, and both marts from it."""
     build_staging(spark, warehouse)
-    staging = warehouse.staging.read(spark)
-    replace_table(marts.sales_by_category(staging), warehouse.by_category, warehouse.folder)
-    replace_table(marts.sales_over_time(staging), warehouse.over_time, warehouse.folder)
+    build_category_mart(spark, warehouse)
+    build_time_mart(spark, warehouse)
 
 
 def run_sales_flow(spark: SparkSession, input_location: str, processed_folder: str, warehouse: Warehouse) -> DataFrame:
@@ -119,14 +129,7 @@ def export_tiles(spark: SparkSession, processed: TableName, export_folder: str)
     tiles = materialize(marts.in_display_order(marts.tiles_from_totals(processed.read(spark))))
     for tile, label in ((marts.OVER_TIME, "sale_month"), (marts.BY_CATEGORY, "category")):
         ordered = tiles.where(F.col("tile") == tile).orderBy("position").select("position", label, "total_revenue")
-        ordered.write.csv(
-            f"{export_folder}/{tile}",
-            mode="overwrite",
-            header=True,
-            escape='"',
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-        )
+        write_csv(ordered, f"{export_folder}/{tile}")
     return tiles
 
 

@@ -62,7 +62,9 @@ def figures_overwrite_months(spark: SparkSession, data_dir: str, year: int = 202
     replaced = (F.col("year") == year) & F.col("month").isin(restate_year(spark, folder, year))
     months = read_parquet(spark, folder, FIGURES).groupBy(MONTH_PARTITIONS)
     return months.agg(
-        F.count("*").alias("row_count"), F.sum("sales").alias("total_sales"), replaced.eqNullSafe(True).alias("replaced")
+        F.count("*").alias("row_count"),
+        F.sum("sales").alias("total_sales"),
+        replaced.eqNullSafe(True).alias("replaced"),
     )
 
 

@@ -11,8 +11,8 @@ from tillbook.models.structural import model_based_adjustment
 from tillbook.operators.figures import clean_figures
 from tillbook.queries.workspace import Workspace
 from tillbook.sinks.catalog import replace_table
-from tillbook.sinks.scratch import materialize
 from tillbook.sources.tables import read_table
+from tillbook.storage.scratch import materialize
 
 
 def series_trend_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,8 @@ WITH {SALES}, spellings AS (
            count(*) AS row_count, coalesce(sum(revenue) FILTER (isfinite(revenue)), 0) AS revenue
     FROM sales WHERE category IS NOT NULL GROUP BY category
 )
-SELECT category, match_key, first(category) OVER (PARTITION BY match_key ORDER BY row_count DESC, category) AS canonical,
+SELECT category, match_key,
+       first(category) OVER (PARTITION BY match_key ORDER BY row_count DESC, category) AS canonical,
        row_count, round(sum(revenue) OVER (PARTITION BY match_key), 2) AS merged_revenue
 FROM spellings
 """

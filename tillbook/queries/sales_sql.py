@@ -6,6 +6,8 @@ _REVENUE = f"{snapped('sum(revenue)')} AS total_revenue"
 
 AGG_CATEGORY_MONTH = f"WITH {SALES} {monthly_totals('sales')}"
 
+CRAWL_PROCESSED_FOLDER = AGG_CATEGORY_MONTH
+
 WAREHOUSE_RELOAD = f"""
 SELECT * REPLACE (year::SMALLINT AS year, month::SMALLINT AS month) FROM ({AGG_CATEGORY_MONTH}) WHERE {FITS_WAREHOUSE}
 """
@@ -24,7 +26,9 @@ SELECT year, month, make_date(year, month, 1) AS sale_month, {_REVENUE}, sum(qua
 FROM sales WHERE {FITS_WAREHOUSE} GROUP BY year, month
 """
 
-TILE_REVENUE_OVER_TIME = f"WITH {SALES} SELECT make_date(year, month, 1) AS sale_month, {_REVENUE} FROM sales GROUP BY 1"
+TILE_REVENUE_OVER_TIME = f"""
+WITH {SALES} SELECT make_date(year, month, 1) AS sale_month, {_REVENUE} FROM sales GROUP BY 1
+"""
 
 TILE_REVENUE_BY_CATEGORY = f"WITH {SALES} SELECT category, {_REVENUE} FROM sales GROUP BY 1"
 

@@ -1,7 +1,7 @@
 """The streaming jobs, run over stored tables until they have caught up.
 
-Where a job carries state, its table is replayed in several deliveries, and the job is stopped after each and started
-again from its checkpoint.
+Most read their table in place, as a file stream. Where the result is about what happens between batches, the table is
+replayed in several deliveries, and the job is stopped after each and started again from its checkpoint.
 """
 
 from collections.abc import Iterable
@@ -17,7 +17,7 @@ from tillbook.plans.landing import land_downloads
 from tillbook.queries.workspace import Workspace
 from tillbook.schemas import MONTH_PARTITIONS
 from tillbook.sources.replay import replay, replay_scattered, replay_topic
-from tillbook.sources.tables import read_parquet, read_table, stream_table, table_location
+from tillbook.sources.tables import BYTES_PER_BATCH, read_parquet, read_table, stream_table, table_location
 from tillbook.sources.text_files import stream_lines
 from tillbook.sources.topics import FolderTopic
 from tillbook.streaming import ingest
@@ -51,7 +51,7 @@ def stream_resume_after_stop(spark: SparkSession, data_dir: str, stopped_at: dat
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the stream rejected, and why."""
     work = Workspace(spark)
-    stream, dead_letters = stream_table(spark, data_dir, "topic_messages"), work.folder("dead_letters")
+    stream, dead_letters = _topic(spark, data_dir), work.folder("dead_letters")
     for query in ingest.start_with_dead_letters(stream, work.folder("main"), dead_letters, work.folder("checkpoint")):
         query.awaitTermination()
     return read_parquet(spark, dead_letters, ingest.DEAD_LETTERS).drop("value")
@@ -61,7 +61,7 @@ def stream_live_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid message with its parent series and its growth over the stored figure of a year before."""
     work = Workspace(spark)
     ingest.start_enrichment(
-        stream_table(spark, data_dir, "topic_messages"),
+        _topic(spark, data_dir),
         read_table(spark, data_dir, "monthly_figures"),
         read_table(spark, data_dir, "series_tree"),
         work.folder("enriched"),
@@ -80,43 +80,42 @@ def stream_output_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid messages without their resends."""
-    return _catch_up(spark, ingest.DistinctFigures, _scattered_messages(spark, data_dir))
+    return _catch_up(spark, ingest.DistinctFigures, [_topic(spark, data_dir)])
 
 
 def stream_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' current figure for each month."""
-    return _catch_up(spark, LatestFigures, _scattered_messages(spark, data_dir))
+    return _catch_up(spark, LatestFigures, [_topic(spark, data_dir)])
 
 
 def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that revise a figure by more than five percent."""
-    return _catch_up(spark, RevisionAlerts, _scattered_messages(spark, data_dir))
+    return _catch_up(spark, RevisionAlerts, [_topic(spark, data_dir)])
 
 
 def stream_hourly_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and rejections per hour."""
-    return _catch_up(spark, HourlyThroughput, _scattered_messages(spark, data_dir))
+    return _catch_up(spark, HourlyThroughput, [_topic(spark, data_dir)])
 
 
 def stream_producer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts of each partition."""
-    return _catch_up(spark, ProducerSessions, _scattered_messages(spark, data_dir))
+    return _catch_up(spark, ProducerSessions, [_topic(spark, data_dir)])
 
 
 def stream_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far out of order each partition's messages arrive."""
-    return _catch_up(spark, Lateness, replay_topic(_messages(spark, data_dir).drop("value"), deliveries=2))
+    return _catch_up(spark, Lateness, [_topic(spark, data_dir, in_order=True)])
 
 
 def stream_windows_with_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and series: the messages counted, those set aside as too late, and whether the count is final."""
-    return _catch_up(spark, DailyCounts, replay_topic(_messages(spark, data_dir), deliveries=2))
+    return _catch_up(spark, DailyCounts, [_topic(spark, data_dir, in_order=True)])
 
 
 def stream_transaction_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals, in cents, over the current version of every sale, with uploads arriving in any order."""
-    uploads = replay_scattered(read_table(spark, data_dir, "sale_transactions"), 2, "uploaded_at")
-    return _catch_up(spark, LiveTotals, uploads)
+    return _catch_up(spark, LiveTotals, [stream_table(spark, data_dir, "sale_transactions")])
 
 
 def survey_curate_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,8 +146,9 @@ def _catch_up(spark: SparkSession, job_class: type[TableJob], deliveries: Iterab
     return job.read()
 
 
-def _scattered_messages(spark: SparkSession, data_dir: str) -> Iterable[DataFrame]:
-    return replay_scattered(_messages(spark, data_dir), 2, "topic_partition", "msg_offset")
+def _topic(spark: SparkSession, data_dir: str, in_order: bool = False) -> DataFrame:
+    """The table's files need not follow the offsets, so a job that needs them in order gets them in one batch."""
+    return stream_table(spark, data_dir, "topic_messages", batch_bytes=None if in_order else BYTES_PER_BATCH)
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import uploads
-from tillbook.plans.uploads import Screening, screen_uploads, sync_catalog_columns
+from tillbook.plans.discovery import sync_catalog_columns
+from tillbook.plans.uploads import Screening, screen_uploads
 from tillbook.plans.warehouse import Warehouse, process_uploads, run_sales_flow
 from tillbook.queries.workspace import Workspace
 from tillbook.schemas import MONTHLY_TOTALS

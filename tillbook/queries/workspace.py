@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 from tillbook.sinks.catalog import TableName, create_database
-from tillbook.sinks.scratch import scratch_folder
+from tillbook.storage.scratch import scratch_folder
 
 
 class Workspace:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillbook.sinks.folders import make_folder
+from tillbook.storage.folders import make_folder
 
 
 def identifier(name: str) -> str:
@@ -67,6 +67,11 @@ def register_table(
         spark.catalog.refreshTable(str(name))
 
 
+def add_columns(spark: SparkSession, name: TableName, schema: str) -> None:
+    """Append columns to a table. Files that lack them read as null there."""
+    spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({schema})")
+
+
 def point_table_at(spark: SparkSession, name: TableName, folder: str, schema: StructType) -> None:
     """Make an unpartitioned external table show another folder, in one catalog step. Creates it if it is absent."""
     if name.exists(spark):
@@ -83,4 +88,5 @@ def replace_table(rows: DataFrame, name: TableName, parent_folder: str) -> None:
 
 
 def replace_view(spark: SparkSession, name: TableName, query: str) -> None:
+    """Create or replace a lasting view."""
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")

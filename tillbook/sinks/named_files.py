@@ -8,40 +8,36 @@ from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.sinks.folders import qualified
+from tillbook.functions.paths import is_safe_key
+from tillbook.storage.folders import qualified
+from tillbook.storage.scratch import materialize
 
-_MAX_NAME_BYTES = 255
 
+def write_named_files(files: DataFrame, folder: str) -> DataFrame:
+    """Write each row's ``body`` at ``folder/file_key``, and return the rows without their bodies.
 
-def is_safe_key(key: Column) -> Column:
-    """Whether a relative path can be created and stays inside the folder it is joined to."""
-    usable = F.forall(F.split(key, "/"), lambda name: (name != "..") & (F.octet_length(name) <= _MAX_NAME_BYTES))
-    return usable & ~key.contains("\0")
-
-
-def write_named_files(files: DataFrame, folder: str) -> int:
-    """Write each row's ``body`` at ``folder/file_key`` and return the number of files.
-
-    A file appears whole or not at all, so a lost or repeated task does no harm. An unsafe key fails the job.
+    A file appears whole or not at all, so a lost or repeated task does no harm. A row without a key writes nothing,
+    and an unsafe key fails the job.
     """
     key = F.col("file_key")
-    checked = F.when(is_safe_key(key), key).otherwise(F.raise_error(F.concat(F.lit("unsafe file key: "), key)))
+    checked = F.when(~is_safe_key(key), F.raise_error(F.concat(F.lit("unsafe file key: "), key))).otherwise(key)
     write = partial(_write_batches, qualified(files.sparkSession, folder))
-    written = files.select(checked.alias("file_key"), F.col("body").cast("binary")).mapInArrow(write, "files long")
-    return written.agg(F.sum("files")).first()[0] or 0
+    prepared = files.withColumns({"file_key": checked, "body": F.col("body").cast("binary")})
+    return materialize(prepared.mapInArrow(write, prepared.drop("body").schema))
 
 
 def _write_batches(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, root = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder_uri))
     for batch in batches:
-        for key, body in zip(batch["file_key"], batch["body"], strict=True):
+        files = batch.filter(batch["file_key"].is_valid())
+        for key, body in zip(files["file_key"], files["body"], strict=True):
             target = f"{root}/{key.as_py()}"
             draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}"
             file_system.create_dir(posixpath.dirname(target))
             with file_system.open_output_stream(draft, compression=None) as stream:
                 stream.write(body.as_buffer())
             file_system.move(draft, target)
-        yield pa.record_batch({"files": [batch.num_rows]})
+        yield batch.drop_columns("body")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.session import using_settings
-from tillbook.sinks.folders import Journal
-from tillbook.sinks.scratch import scratch_folder
+from tillbook.storage.folders import Journal
+from tillbook.storage.scratch import scratch_folder
 
 # Opening a file costs the same however few rows it gets, so a small write to many folders stays parallel.
 PARALLEL_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}

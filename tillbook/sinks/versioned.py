@@ -1,18 +1,20 @@
-"""Upserts into Parquet that are atomic and safe to repeat."""
+"""Upserts into Parquet folders that are atomic and safe to repeat. Spark reads, merges and writes all rows."""
 
-import uuid
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections import deque
+from collections.abc import Callable, Iterable
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.sinks.folders import Journal, child_names
 from tillbook.sinks.parquet import write_parquet
+from tillbook.storage.folders import Journal, OwnFolders, child_names
 
+# A bucket that appends have spread over this many folders is rewritten into one.
 _MAX_PARTS = 32
+# A DataFrame from ``read`` stays valid for at least this many later changes.
+_KEPT_VERSIONS = 10
 
 
 class Batch(NamedTuple):
@@ -22,22 +24,12 @@ class Batch(NamedTuple):
     number: int = 0
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that a block reads more than once. Lost partitions are computed again from their lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 class VersionedTable:
     """A Parquet table divided into a fixed number of buckets, of which a change rewrites only those it touches.
 
-    A change writes new folders and then adds one note that lists each bucket's current folders and the batches
-    applied so far. Until that note exists, readers see the table as it was. Replaced folders stay in place for
-    readers that still use them.
+    A change writes a new folder and then adds one note that lists each bucket's current parts and the batches applied
+    so far. Until that note exists, readers see the table as it was. The folders that this object wrote are removed
+    some changes after they were replaced; those of earlier runs are left alone.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: Column | None = None, buckets: int = 1):
@@ -47,6 +39,8 @@ class VersionedTable:
         self._schema = StructType.fromDDL(schema)
         self._buckets = buckets
         self._journal = Journal(spark, f"{folder}/_versions")
+        self._written = OwnFolders(spark, folder)
+        self._recently_used: deque[set[str]] = deque(maxlen=_KEPT_VERSIONS + 1)
         self.bucket = F.lit(0) if key is None else F.pmod(F.coalesce(key, F.lit(0)), buckets).cast("int")
 
     def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
@@ -72,8 +66,15 @@ class VersionedTable:
         return batch is not None and batch.source in applied and batch.number <= applied[batch.source]
 
     def buckets_of(self, rows: DataFrame) -> list[int]:
-        """The buckets that the rows fall in: never more than the table's fixed number."""
-        return [row[0] for row in rows.select(self.bucket).distinct().collect()]
+        """The filled buckets that the rows fall in. The rows are read only if there is a choice."""
+        filled = {int(bucket) for bucket in self._version()["parts"]}
+        if filled and self._buckets > 1:
+            filled &= {row[0] for row in rows.select(self.bucket).distinct().collect()}
+        return sorted(filled)
+
+    def last_written_buckets(self) -> list[int]:
+        """The buckets that got rows in the latest change."""
+        return self._version()["written"]
 
     def merge(
         self,
@@ -82,13 +83,11 @@ class VersionedTable:
         batch: Batch | None = None,
         **notes: Any,
     ) -> None:
-        """Upsert: ``combine`` reduces the changes, together with the stored rows of their buckets, to the new rows."""
-        if self.has_applied(batch):
-            return
-        if self._buckets == 1:
-            self.overwrite(combine(self.read().unionByName(changes)), batch, **notes)
-            return
-        with cached(changes):
+        """Upsert: ``combine`` reduces the changes, together with the stored rows of their buckets, to the new rows.
+
+        The changes may be read twice, so cache them if they are costly to compute.
+        """
+        if not self.has_applied(batch):
             touched = self.buckets_of(changes)
             self.replace(touched, combine(self.read(touched).unionByName(changes)), batch, **notes)
 
@@ -105,25 +104,28 @@ class VersionedTable:
         """Empty the given buckets and add the rows, in one step."""
         if self.has_applied(batch):
             return
-        version = self._version()
+        version, written = self._version(), self._write(rows)
+        parts = version["parts"]
         for bucket in buckets:
-            version["parts"].pop(str(bucket), None)
-        for bucket, part in self._write(rows).items():
-            version["parts"].setdefault(bucket, []).append(part)
+            parts.pop(str(bucket), None)
+        for bucket, part in written.items():
+            parts.setdefault(str(bucket), []).append(part)
         if batch is not None:
             version["batches"][batch.source] = batch.number
-        version["notes"].update(notes)
-        self._journal.add(version)
+        self._journal.add(version | {"written": sorted(written), "notes": version["notes"] | notes})
+
+        self._recently_used.append({part.partition("/")[0] for bucket in parts.values() for part in bucket})
+        self._written.remove_all(keep=set().union(*self._recently_used))
 
-    def _version(self) -> dict[str, dict]:
-        return self._journal.last() or {"parts": {}, "batches": {}, "notes": {}}
+    def _version(self) -> dict[str, Any]:
+        return self._journal.last() or {"parts": {}, "written": [], "batches": {}, "notes": {}}
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        name = f"rows-{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame) -> dict[int, str]:
+        name = self._written.new_name()
         folder = f"{self._folder}/{name}"
         rows = rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])
         if self._buckets == 1:
-            return {"0": name} if write_parquet(rows, folder) else {}
+            return {0: name} if write_parquet(rows, folder) else {}
         write_parquet(rows.withColumn("bucket", self.bucket), folder, ["bucket"])
-        written = [child for child in child_names(self._spark, folder) if child.startswith("bucket=")]
-        return {child.removeprefix("bucket="): f"{name}/{child}" for child in written}
+        children = [child for child in child_names(self._spark, folder) if child.startswith("bucket=")]
+        return {int(child.removeprefix("bucket=")): f"{name}/{child}" for child in children}

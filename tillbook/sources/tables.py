@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
-from tillbook.sinks.folders import is_file
+from tillbook.storage.folders import is_file
 
 TABLES = {
     "sale_transactions": schemas.SALE_TRANSACTIONS,
@@ -17,6 +17,8 @@ TABLES = {
 
 # A backlog is worked off in micro-batches of about this many bytes of files.
 BYTES_PER_BATCH = 256 * 1024**3
+# By default a file stream skips files that are a week older than the newest, as copied or moved ones can be.
+ANY_AGE = "36500d"
 
 
 def table_location(data_dir: str, name: str) -> str:
@@ -29,12 +31,20 @@ def read_parquet(spark: SparkSession, location: str, schema: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of :data:`TABLES`."""
     return read_parquet(spark, table_location(data_dir, name), TABLES[name])
 
 
-def stream_parquet(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    """The rows of a Parquet file, or of a folder and the files that arrive in it later, as a stream."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", maxBytesPerTrigger=BYTES_PER_BATCH)
+def stream_parquet(
+    spark: SparkSession, location: str, schema: str, batch_bytes: int | None = BYTES_PER_BATCH
+) -> DataFrame:
+    """The rows of a Parquet file, or of a folder and the files that arrive in it later, as a stream.
+
+    Without ``batch_bytes``, each batch takes all files that have arrived.
+    """
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", maxFileAge=ANY_AGE)
+    if batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     if is_file(spark, location):
         # The file source takes only folders and patterns.
         folder, _, name = location.rpartition("/")
@@ -42,5 +52,6 @@ def stream_parquet(spark: SparkSession, location: str, schema: str) -> DataFrame
     return reader.parquet(location)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_parquet(spark, table_location(data_dir, name), TABLES[name])
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = BYTES_PER_BATCH) -> DataFrame:
+    """One of :data:`TABLES` as a stream."""
+    return stream_parquet(spark, table_location(data_dir, name), TABLES[name], batch_bytes)

@@ -6,25 +6,21 @@ A location is either a folder of text files, or a *line archive*: a Parquet tabl
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook import schemas
+from tillbook.functions.paths import source_file_path
 from tillbook.operators.lookups import as_lookup
-from tillbook.sinks.folders import exists, make_folder
-from tillbook.sinks.scratch import materialize
-from tillbook.sources.tables import read_parquet
+from tillbook.sources.tables import ANY_AGE, read_parquet
+from tillbook.storage.folders import exists, make_folder
+from tillbook.storage.scratch import materialize
 
 
 def is_line_archive(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
-def source_file_path() -> Column:
-    """The path of the file that a row was read from, without URL escapes."""
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-
-
 def read_lines(spark: SparkSession, location: str, suffixes: Sequence[str], subfolder: str | None = None) -> DataFrame:
     """``file_path`` and ``line`` of all files with one of the suffixes, in one scan.
 
@@ -42,7 +38,7 @@ def read_lines(spark: SparkSession, location: str, suffixes: Sequence[str], subf
 def stream_lines(spark: SparkSession, folder: str, suffixes: Sequence[str]) -> DataFrame:
     """As :func:`read_lines`, but each file is read once, when it arrives, however old its modification time."""
     make_folder(spark, folder)
-    return _with_origin(spark.readStream.options(**_line_options(suffixes), maxFileAge="36500d").text(folder))
+    return _with_origin(spark.readStream.options(**_line_options(suffixes), maxFileAge=ANY_AGE).text(folder))
 
 
 def read_ordered_lines(spark: SparkSession, location: str, numbered: bool = True) -> DataFrame:

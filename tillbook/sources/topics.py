@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.schemas import TOPIC_MESSAGES
-from tillbook.sinks.folders import make_folder
 from tillbook.sinks.parquet import counted, write_parquet
 from tillbook.sinks.versioned import Batch, VersionedTable
 from tillbook.sources.tables import read_parquet, stream_parquet
+from tillbook.storage.folders import make_folder
 
 # Where a stream begins the first time. After that it continues from its checkpoint.
 Start = Literal["earliest", "latest"]
 
+_MESSAGES_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -40,7 +42,9 @@ class KafkaTopic:
         return observation.get["rows"]
 
     def source_options(self, start: Start) -> dict[str, str]:
-        return {"subscribe": self.name, "startingOffsets": start, **self._connection()}
+        """The connector would give each partition one task, however busy it is, unless told to split them."""
+        reading = {"subscribe": self.name, "startingOffsets": start, "maxRecordsPerPartition": str(_MESSAGES_PER_TASK)}
+        return reading | self._connection()
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options}

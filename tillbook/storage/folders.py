@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Set
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -69,6 +70,28 @@ def write_note(spark: SparkSession, location: str, note: Any) -> None:
     move(spark, draft, location)
 
 
+class OwnFolders:
+    """Names new folders under a parent, and can remove those again. Nothing else in the package removes files."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._spark = spark
+        self._names: set[str] = set()
+        self.parent = parent
+
+    def new_name(self) -> str:
+        """A name that no other run has used."""
+        name = f"rows-{uuid.uuid4().hex}"
+        self._names.add(name)
+        return name
+
+    def remove_all(self, keep: Set[str] = frozenset()) -> None:
+        """Remove the folders that this object has named, but for those to ``keep``."""
+        for name in self._names - keep:
+            file_system, path = _resolve(self._spark, f"{self.parent}/{name}")
+            file_system.delete(path, True)
+            self._names.remove(name)
+
+
 class Journal:
     """Numbered JSON notes in a folder, of which the last one counts. It has one writer at a time."""
 

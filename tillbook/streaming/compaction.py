@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tillbook.operators.lookups import as_lookup
 from tillbook.schemas import FIGURES, MONTH_PARTITIONS
 from tillbook.session import using_settings
-from tillbook.sinks.folders import Journal
 from tillbook.sinks.parquet import PARALLEL_WRITE
-from tillbook.sinks.scratch import materialize
 from tillbook.sources.tables import read_parquet
+from tillbook.storage.folders import Journal
+from tillbook.storage.scratch import materialize
 
 
 class CompactionMismatch(RuntimeError):

@@ -7,7 +7,8 @@ from tillbook.functions.calendar import utc_day
 from tillbook.operators.messages import decode
 from tillbook.operators.traffic import with_clock
 from tillbook.schemas import TOPIC_MESSAGES
-from tillbook.sinks.versioned import Batch, VersionedTable, cached
+from tillbook.sinks.versioned import Batch, VersionedTable
+from tillbook.storage.scratch import cached
 from tillbook.streaming.runs import TableJob
 
 _KEY = ["day", "category"]

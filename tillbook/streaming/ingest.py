@@ -10,9 +10,10 @@ from tillbook.operators.figures import finite_figures
 from tillbook.operators.lookups import as_lookup
 from tillbook.operators.messages import byte_count, decode, valid_messages
 from tillbook.schemas import CATEGORY_MONTH, FIGURES, MESSAGE_FIELDS, MONTH_PARTITIONS, TOPIC_MESSAGES
-from tillbook.sinks.versioned import Batch, VersionedTable, cached
+from tillbook.sinks.versioned import Batch, VersionedTable
 from tillbook.sources.tables import read_parquet
 from tillbook.sources.topics import Start, Topic
+from tillbook.storage.scratch import cached
 from tillbook.streaming.runs import TableJob, start_append
 
 DEAD_LETTERS = f"{TOPIC_MESSAGES}, byte_count int, reason string"

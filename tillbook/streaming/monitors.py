@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators import traffic
+from tillbook.session import using_settings
 from tillbook.sinks.versioned import Batch, VersionedTable
 from tillbook.streaming.runs import TableJob, start_batches
 
+# Every state partition commits a file in every batch, which a few thousand rows a year do not warrant.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 
 class HourlyThroughput(TableJob):
     """Messages, rejections and bytes per hour. Spark keeps the running sums, which take one row of state an hour."""
@@ -19,7 +23,8 @@ class HourlyThroughput(TableJob):
         self._table = VersionedTable(spark, folder, schema)
 
     def start(self, messages: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-        return start_batches(traffic.hourly_throughput(messages), self.apply, checkpoint, interval, "update")
+        with using_settings(messages.sparkSession, _SMALL_STATE):
+            return start_batches(traffic.hourly_throughput(messages), self.apply, checkpoint, interval, "update")
 
     def apply(self, updated_hours: DataFrame, _: Batch) -> None:
         """Sums only grow, so keeping an hour's fullest row is safe to repeat.

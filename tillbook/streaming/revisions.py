@@ -15,7 +15,8 @@ from tillbook.operators.messages import as_revisions, large_revisions, latest_re
 from tillbook.operators.sales import as_versions, current_versions, monthly_totals, summed_totals
 from tillbook.plans.transactions import current_sales_table
 from tillbook.schemas import CATEGORY_MONTH, MONTHLY_TOTALS
-from tillbook.sinks.versioned import Batch, VersionedTable, cached
+from tillbook.sinks.versioned import Batch, VersionedTable
+from tillbook.storage.scratch import cached
 from tillbook.streaming.runs import TableJob
 
 _MESSAGE = "topic_partition bigint, msg_offset bigint, produced_at timestamp"
@@ -34,7 +35,8 @@ class LatestFigures(TableJob):
         self._table = _monthly_table(spark, folder, f"{_MESSAGE}, {_FIGURE}, messages bigint")
 
     def apply(self, messages: DataFrame, batch: Batch) -> None:
-        self._table.merge(as_revisions(valid_messages(messages)), latest_revisions, batch)
+        with cached(latest_revisions(as_revisions(valid_messages(messages)))) as arrived:
+            self._table.merge(arrived, latest_revisions, batch)
 
     def read(self) -> DataFrame:
         return self._table.read().select(*CATEGORY_MONTH, "sales", "produced_at", "messages")
@@ -77,7 +79,10 @@ class CuratedOnArrival(TableJob):
         self._table = VersionedTable(spark, folder, schema, F.col("year"), _YEARS_OF_BUCKETS)
 
     def apply(self, lines: DataFrame, batch: Batch) -> None:
-        self._table.merge(releases.valid_cells(lines), releases.winning_cells, batch)
+        with cached(releases.valid_values(lines)) as arrived:
+            buckets = self._table.buckets_of(arrived)
+            cells = self._table.read(buckets).unionByName(releases.winning_cells(arrived))
+            self._table.replace(buckets, releases.newest_cells(cells), batch)
 
     def read(self) -> DataFrame:
         return releases.as_curated(self._table.read(), "ingest_date")
@@ -98,10 +103,9 @@ class LiveTotals(TableJob):
 
     def apply(self, sales: DataFrame, batch: Batch) -> None:
         has_id = F.col("id").isNotNull()
-        identified = as_versions(sales.where(has_id))
-        buckets = self._sales.buckets_of(identified)
-        self._sales.replace(buckets, current_versions(self._sales.read(buckets).unionByName(identified)), batch)
+        self._sales.merge(as_versions(sales.where(has_id)), current_versions, batch)
 
+        buckets = self._sales.last_written_buckets()
         to_count = self._sales.read(buckets).unionByName(as_versions(sales.where(~has_id)))
         recounted = monthly_totals(
             to_count.withColumn("sales_bucket", F.when(has_id, self._sales.bucket)), also_by=["sales_bucket"]

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillbook.session import using_settings
 from tillbook.sinks.parquet import PARALLEL_WRITE, clustered
 from tillbook.sinks.versioned import Batch
+from tillbook.storage.scratch import temporary_copies
 
 
 def start_append(
@@ -34,8 +35,10 @@ def start_batches(
     """Call ``apply`` for each micro-batch. After a stop, the last one may come again under the same ``Batch``."""
 
     def apply_batch(batch_rows: DataFrame, number: int) -> None:
-        query_id = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply(batch_rows, Batch(query_id or checkpoint, number))
+        spark = batch_rows.sparkSession
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with temporary_copies(spark):
+            apply(batch_rows, Batch(query_id or checkpoint, number))
 
     return _start(rows.writeStream.outputMode(output_mode).foreachBatch(apply_batch), checkpoint, interval)
 
