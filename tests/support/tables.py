@@ -1,7 +1,7 @@
 """DataFrames, data folders and text files from rows that a test writes out."""
 
 import json
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -62,3 +62,12 @@ def message(offset: int, hours: float = 0, partition: int = 0, **fields: object)
     """A topic record sent so many hours after :data:`NOON`. It is valid unless ``fields`` say otherwise."""
     figure = {"year": 2024, "month": 1, "category": "toys", "sales": 2000.0, "date": "2024-01-01", **fields}
     return partition, offset, NOON + timedelta(hours=hours), json.dumps(figure).encode()
+
+
+def downloads(*attempts: tuple) -> DataFrame:
+    """Download attempts in the given order, each as its day in March 2026, category, HTTP status and body."""
+    rows = [
+        (number, date(2026, 3, day), category, "https://figures.example/", status, body, None)
+        for number, (day, category, status, body) in enumerate(attempts)
+    ]
+    return frame(TABLES["survey_downloads"], rows)

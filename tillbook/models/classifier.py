@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import first_that_applies
 from tillbook.operators.lookups import as_lookup
 
-# Every name has this word, so its rule is the fallback: the commonest label.
+# Every name has this word, so its rule, the commonest label, is the fallback when no other word is known.
 _ANY_NAME = ""
 # Each word is treated as if it had been wrong this many more times, so that a rare one earns little trust.
 _DOUBT = 2
@@ -36,12 +36,13 @@ def labelled_products(sales: DataFrame, test_every: int = 5) -> DataFrame:
 
 def learn_rules(examples: DataFrame) -> DataFrame:
     """From ``product`` and ``label``: for each ``word``, the label it points to and the ``trust`` in it."""
+    trust = F.when(F.col("word") == _ANY_NAME, 0.0).otherwise(F.max("count") / (F.sum("count") + _DOUBT))
     return (
         examples.select(F.explode(_words()).alias("word"), "label")
         .groupBy("word", "label")
         .count()
         .groupBy("word")
-        .agg(_commonest_label().alias("predicted"), (F.max("count") / (F.sum("count") + _DOUBT)).alias("trust"))
+        .agg(_commonest_label().alias("predicted"), trust.alias("trust"))
     )
 
 

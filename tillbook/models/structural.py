@@ -7,6 +7,7 @@ series by maximum likelihood. Outliers and level shifts are found one at a time,
 """
 
 import calendar
+import math
 from datetime import date, timedelta
 
 import numpy as np
@@ -25,16 +26,23 @@ MIN_FIGURES = 36
 # Variances relative to that of the noise: the candidates for each moving part, of which the search starts at the
 # first, and a value so large that it leaves a fixed effect free.
 _VARIANCES = {
+    "season_slope": (1e-2, 0.0, 1e-4),
+    "season": (1e-3, 0.0, 0.02, 0.3),
     "trend": (0.3, 0.01, 0.07, 1.5, 10.0),
-    "season": (3e-4, 0.0, 3e-3, 3e-2),
     "calendar": (1.0, 0.0, 0.05, 30.0),
 }
 _FREE = 1e6
+# The likelihood is summed over stretches of at most this many figures, since its cost grows with their cube.
+_STRETCH = 96
+# A level, a slope and eleven seasons.
+_FIXED_EFFECTS = 13
 _CRITICAL_T = 4.0
 _MIN_NOISE = 1e-4
 _SHOPPING_DAYS_BEFORE_EASTER = 8
 _PARTS = ["trend", "season", "calendar", "spike", "shift"]
 
+Matrices = dict[str, np.ndarray]
+
 
 def model_based_adjustment(figures: DataFrame) -> DataFrame:
     """Each clean figure with its trend, its factors and its value without seasons and calendar effects.
@@ -95,30 +103,66 @@ def _fit(months: np.ndarray, logs: np.ndarray, regressors: np.ndarray) -> list[n
     count = len(logs)
     if count < MIN_FIGURES:
         return [logs, *np.zeros((len(_PARTS) - 1, count))]
-    values, time = logs - logs.mean(), months - months[0]
-    walk = np.minimum.outer(time, time).astype(float)
-    same_month = np.equal.outer(months % 12, months % 12) - 1 / 12
-    fixed = {"trend": _FREE * (1 + np.outer(time, time) / time[-1] ** 2), "season": _FREE * same_month, "calendar": 0}
-    moving = {"trend": walk, "season": 6 * walk * same_month, "calendar": regressors @ regressors.T}
-    variances = {part: candidates[0] for part, candidates in _VARIANCES.items()}
-    covariance = np.eye(count) + sum(fixed[part] + variances[part] * moving[part] for part in moving)
-
-    shapes = _outlier_shapes(count, _find_outliers(covariance, values))
-    outlying = _FREE * shapes @ shapes.T
-    for part, candidates in _VARIANCES.items():
-        others = covariance - variances[part] * moving[part]
-        deviances = [_deviance(others + outlying + variance * moving[part], values) for variance in candidates]
-        variances[part] = candidates[np.argmin(deviances)]
-        covariance = others + variances[part] * moving[part]
+    values = logs - logs.mean()
+    fixed, moving = _covariances(months - months[0], regressors)
+    settled = np.eye(count) + sum(fixed.values())
+
+    first_guess = settled + sum(candidates[0] * moving[part] for part, candidates in _VARIANCES.items())
+    shapes = _outlier_shapes(count, _find_outliers(first_guess, values))
+    variances = _likeliest_variances(settled + _FREE * shapes @ shapes.T, moving, values)
 
+    covariance = settled + sum(variances[part] * moving[part] for part in moving)
     outliers = _find_outliers(covariance, values)
     shapes = _outlier_shapes(count, outliers)
     weights = np.linalg.solve(covariance + _FREE * shapes @ shapes.T, values)
-    trend, season, by_calendar = ((fixed[part] + variances[part] * moving[part]) @ weights for part in moving)
+    parts = {part: variances[part] * (moving[part] @ weights) for part in moving}
+    trend = logs.mean() + fixed["trend"] @ weights + parts["trend"]
+    season = fixed["season"] @ weights + parts["season_slope"] + parts["season"]
     effects = np.zeros(2 * count)
     effects[outliers] = _FREE * shapes.T @ weights
     spike, shift = effects.reshape(2, count)
-    return [logs.mean() + trend + shift.cumsum(), season, by_calendar, spike, shift]
+    return [trend + shift.cumsum(), season, parts["calendar"], spike, shift]
+
+
+def _covariances(time: np.ndarray, regressors: np.ndarray) -> tuple[Matrices, Matrices]:
+    """The covariances of the fixed effects, and those of the moving parts at a variance of one.
+
+    Seasons move in two ways. Each month has a steady slope of its own, as when December grows year after year. And
+    the whole pattern wanders, its slow waves most, so that it does not turn ragged.
+    """
+    walk, slope = np.minimum.outer(time, time).astype(float), np.outer(time, time).astype(float)
+    months_apart = np.abs(np.subtract.outer(time % 12, time % 12))
+    same_month = (months_apart == 0) - 1 / 12
+    waves = sum(np.cos(2 * np.pi * wave * np.arange(12) / 12) / wave**2 for wave in range(1, 7))
+    fixed = {"trend": _FREE * (1 + slope / slope[-1, -1]), "season": _FREE * same_month}
+    moving = {
+        "trend": walk,
+        "season_slope": slope * same_month,
+        "season": walk * waves[months_apart],
+        "calendar": regressors @ regressors.T,
+    }
+    return fixed, moving
+
+
+def _likeliest_variances(settled: np.ndarray, moving: Matrices, values: np.ndarray) -> dict[str, float]:
+    """Choose each part's variance in turn, with the others held at their best so far."""
+    pieces = np.array_split(np.arange(len(values)), math.ceil(len(values) / _STRETCH))
+    stretches = [slice(piece[0], piece[-1] + 1) for piece in pieces]
+
+    def deviance(variances: dict[str, float]) -> float:
+        return sum(
+            _deviance(settled[at, at] + sum(variances[part] * moving[part][at, at] for part in moving), values[at])
+            for at in stretches
+        )
+
+    best = {part: candidates[0] for part, candidates in _VARIANCES.items()}
+    least = deviance(best)
+    for part, candidates in _VARIANCES.items():
+        for variance in candidates[1:]:
+            trial = best | {part: variance}
+            if (reached := deviance(trial)) < least:
+                best, least = trial, reached
+    return best
 
 
 def _deviance(covariance: np.ndarray, values: np.ndarray) -> float:
@@ -126,9 +170,11 @@ def _deviance(covariance: np.ndarray, values: np.ndarray) -> float:
 
     The Cholesky factor of the covariance bordered by the values has the whitened values as its last row.
     """
-    factor = np.linalg.cholesky(np.block([[covariance, values[:, None]], [values, values @ values + 1]]))
+    bordered = np.full((len(values) + 1, len(values) + 1), values @ values + 1)
+    bordered[:-1, :-1], bordered[-1, :-1], bordered[:-1, -1] = covariance, values, values
+    factor = np.linalg.cholesky(bordered)
     residual = max(factor[-1, :-1] @ factor[-1, :-1], _MIN_NOISE**2)
-    return len(values) * np.log(residual) + 2 * np.log(factor.diagonal()[:-1]).sum()
+    return (len(values) - _FIXED_EFFECTS) * np.log(residual) + 2 * np.log(factor.diagonal()[:-1]).sum()
 
 
 def _outlier_shapes(count: int, outliers: list[int]) -> np.ndarray:
