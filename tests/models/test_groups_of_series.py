@@ -64,6 +64,7 @@ def test_every_series_is_nearest_to_its_own_clusters_mean(spark, medium_dir):
 @pytest.mark.parametrize("shapes", [2, 5])
 def test_each_of_a_few_shapes_gets_its_own_cluster_however_rare_it_is(shapes):
     peaks = [1] * 200 + list(range(2, shapes + 1))
-    rows = [(str(at), 1.0 + (month == peak), None, 2024, month) for at, peak in enumerate(peaks) for month in range(1, 13)]
+    months = range(1, 13)
+    rows = [(str(at), 1.0 + (month == peak), None, 2024, month) for at, peak in enumerate(peaks) for month in months]
     centres = cluster_shapes(clean_figures(frame(FIGURES, rows))).centres
     assert sorted(row.series for row in centres.collect()) == [1] * (shapes - 1) + [200]

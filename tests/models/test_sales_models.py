@@ -15,7 +15,8 @@ from tillbook.storage.scratch import materialize
 def test_the_revenue_forecast_beats_each_categorys_mean(spark, medium_dir):
     sql = f"""
     WITH {SALES}, months AS (
-        SELECT category, year, month, round(sum(revenue), 2) AS revenue FROM valued WHERE category IS NOT NULL GROUP BY ALL
+        SELECT category, year, month, round(sum(revenue), 2) AS revenue
+        FROM valued WHERE category IS NOT NULL GROUP BY ALL
     ), known AS (
         SELECT category, sum(revenue) / 36 AS mean FROM months WHERE year BETWEEN 2022 AND 2024
         GROUP BY 1 HAVING count(*) >= 12
@@ -51,7 +52,8 @@ def test_the_classifier_files_most_held_back_products_rightly(spark, medium_dir)
 
 
 def test_the_classifier_learns_from_training_products_only_and_always_answers(spark, tmp_path):
-    labels = {"Red Kite": "Toys", "Blue Kite": "Toys", "Tea Pot": "Home", "Green Kite": "Held back", "Big Pot": "", "7": None}
+    labels = {"Red Kite": "Toys", "Blue Kite": "Toys", "Tea Pot": "Home"}
+    labels |= {"Green Kite": "Held back", "Big Pot": "", "7": None}
     sales = [(1, product, label, 1, 1.0, None, NOON) for product, label in labels.items()]
     found = models.product_category_classifier(spark, write_tables(tmp_path, {"sale_transactions": sales}))
     predicted = rows_of(found.where("role != 'train'"), "product", "predicted")
@@ -61,7 +63,7 @@ def test_the_classifier_learns_from_training_products_only_and_always_answers(sp
 def test_the_quantity_model_beats_the_mean_on_every_held_back_sale(spark, medium_dir):
     sql = f"""
     WITH {SALES}
-    SELECT bool_and(isfinite(predicted_quantity) IS TRUE AND predicted_quantity > 0 AND quantity IS NOT NULL) AS complete,
+    SELECT bool_and((isfinite(predicted_quantity) AND predicted_quantity > 0 AND quantity > 0) IS TRUE) AS complete,
            avg(abs(predicted_quantity - quantity))
                <= 0.85 * avg(abs((SELECT avg(quantity) FROM purchases WHERE year < 2025) - quantity)) AS better
     FROM (SELECT * FROM purchases WHERE year >= 2025) FULL JOIN found USING (product, sale_day, unit_price)
@@ -74,7 +76,8 @@ def test_held_back_quantities_do_not_affect_the_prediction(spark, tmp_path):
     def predictions(later_quantity: int) -> list[float]:
         sales = [(1, "Kite", "Toys", day, 1.0 + day % 2, f"2024-01-0{day}", NOON) for day in range(1, 9)]
         sales += [(1, product, "Toys", later_quantity, 1.0, "2025-01-01", NOON) for product in ("Kite", "Unseen")]
-        found = models.sale_quantity_model(spark, write_tables(tmp_path / str(later_quantity), {"sale_transactions": sales}))
+        data_dir = write_tables(tmp_path / str(later_quantity), {"sale_transactions": sales})
+        found = models.sale_quantity_model(spark, data_dir)
         return [predicted for _, predicted in rows_of(found, "product", "predicted_quantity")]
 
     few, many = predictions(1), predictions(900)

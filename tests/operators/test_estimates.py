@@ -24,7 +24,8 @@ def test_distinct_products_are_within_five_percent_in_every_period(spark, data_d
     SELECT count(*) AS groups, count(*) FILTER (
                sales = sale_count AND distinct_products >= 1
                AND abs(distinct_products - products) <= greatest(3, 0.05 * products)
-               AND period = CASE WHEN e.year IS NULL THEN 'all' WHEN e.month IS NULL THEN 'year' ELSE 'month' END) AS good
+               AND period = CASE WHEN e.year IS NULL THEN 'all' WHEN e.month IS NULL THEN 'year' ELSE 'month' END
+           ) AS good
     FROM exact e FULL JOIN found f ON (e.category, e.year, e.month) IS NOT DISTINCT FROM (f.category, f.year, f.month)
     """
     result = one_row(sql, data_dir, found=quality.approx_distinct_products(spark, data_dir))
@@ -49,9 +50,8 @@ def test_quantiles_are_values_of_their_group_at_nearly_the_right_rank(spark, dat
 
 def test_the_bounds_hold_for_a_group_that_is_far_larger_than_its_summary(spark):
     count = 300_000
-    sales = spark.range(1, count + 1, 1, 8).selectExpr(
-        "string(id) AS product", "'Toys' AS category", "1 AS quantity", "double(id) AS unit_price", "'2024-01-05' AS sale_date"
-    )
+    sales = spark.range(1, count + 1, 1, 8).selectExpr("string(id) AS product", "double(id) AS unit_price")
+    sales = sales.withColumns({"category": F.lit("Toys"), "quantity": F.lit(1), "sale_date": F.lit("2024-01-05")})
     for row in estimates.distinct_products(estimates.product_sketches(sales)).collect():
         assert row.distinct_products == pytest.approx(count, rel=0.05)
     (quantiles,) = rows_of(estimates.sale_value_quantiles(sales), "p50", "p90", "p99")
@@ -73,7 +73,8 @@ def test_the_sample_draws_real_rows_evenly_from_every_category(spark, data_dir):
     )
     SELECT bool_and(good IS TRUE) AS good, (SELECT count(*) FROM invented) AS invented FROM strata
     """
-    assert one_row(sql, data_dir, found=quality.transactions_audit_sample(spark, data_dir)) == {"good": True, "invented": 0}
+    result = one_row(sql, data_dir, found=quality.transactions_audit_sample(spark, data_dir))
+    assert result == {"good": True, "invented": 0}
 
 
 def test_the_sample_depends_on_the_seed_and_not_on_the_order_of_rows(spark, medium_dir):

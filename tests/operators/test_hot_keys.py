@@ -17,14 +17,15 @@ SCHEMA = "key string, place int, value int"
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
     rng = random.Random(0)
-    return [(rng.choice(["hot", "hot", None, str(place % 9)]), place, rng.choice([None, -5, 1, 7])) for place in range(300)]
+    keys = ["hot"] * 6 + [None, "", "a", "b"]
+    return [(rng.choice(keys), place, rng.choice([None, -5, 1, 7])) for place in range(300)]
 
 
 @pytest.mark.parametrize("band_width", [None, 1, 25])
 def test_preceding_sums_and_maxima_equal_those_of_a_loop(rows, band_width):
     band = band_width and F.floor(F.col("place") / band_width)
-    value = F.col("value")
-    found = with_preceding(frame(SCHEMA, rows), ["key"], ["place"], sums={"sum": value}, maxima={"max": value}, band=band)
+    sums, maxima = {"sum": F.col("value")}, {"max": F.col("value")}
+    found = with_preceding(frame(SCHEMA, rows), ["key"], ["place"], sums=sums, maxima=maxima, band=band)
     expected = []
     for key, place, _ in rows:
         earlier = [value for other, _, value in rows[:place] if other == key and value is not None]

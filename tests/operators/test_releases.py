@@ -56,7 +56,10 @@ def test_each_month_takes_the_newest_release_then_the_greatest_path_then_the_gre
     files = {
         "2026-02-01/toys.csv": [year_line(2024, 2001, rest=0)],
         "2026-01-15/toys.txt": [year_line(2024, 9000, 2002, rest=0)],
-        "2026-01-15/toys.csv": [year_line(2024, 9001, 9000, 2003, rest=0), year_line(2024, 9000, 9000, 9000, 2004, rest=0)],
+        "2026-01-15/toys.csv": [
+            year_line(2024, 9001, 9000, 2003, rest=0),
+            year_line(2024, 9000, 9000, 9000, 2004, rest=0),
+        ],
         "2026-02-30/toys.csv": [year_line(2024)],
     }
     assert curated(files) == {("toys", 2024, month): 2000 + month for month in (1, 2, 3, 4)}

@@ -26,7 +26,8 @@ def test_the_monthly_view_needs_a_year_a_month_and_positive_sales():
 @pytest.mark.parametrize("view", [views.yoy_growth, views.yoy_growth_by_join])
 def test_yearly_growth_needs_the_very_year_before_and_a_category(view):
     totals = {2019: 0.0, 2020: 800.0, 2021: 801.0, 2023: 900.0}
-    rows = figures(*(("a", year, 1, sales) for year, sales in totals.items()), (None, 2020, 1, 1.0), (None, 2021, 1, 2.0))
+    unnamed = [(None, 2020, 1, 1.0), (None, 2021, 1, 2.0)]
+    rows = figures(*(("a", year, 1, sales) for year, sales in totals.items()), *unnamed)
     assert rows_of(view(rows), "category", "year", "prior_year_sales", "yoy_growth_pct") == [
         (None, 2020, None, None),
         (None, 2021, None, None),

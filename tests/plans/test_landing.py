@@ -17,7 +17,8 @@ def landed(lake: Path) -> dict[str, str]:
 
 
 def test_the_last_good_body_lands_unchanged_and_failures_are_signalled_at_the_end(tmp_path):
-    attempts = downloads((1, "toys", 200, "old"), (1, "toys", 200, "né\r\n\n"), (1, "toys", 503, "down"), (1, "tea", 200, ""))
+    toys = [(1, "toys", 200, "old"), (1, "toys", 200, "né\r\n\n"), (1, "toys", 503, "down")]
+    attempts = downloads(*toys, (1, "tea", 200, ""))
     landing = land_downloads(attempts, str(tmp_path / "a lake"))
     assert landed(tmp_path / "a lake") == {"ingest_date=2026-03-01/toys.csv": "né\r\n\n"}
     manifest = rows_of(landing.manifest, "category", "status", "attempts", "byte_count", "error")

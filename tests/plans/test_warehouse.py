@@ -27,7 +27,7 @@ UPLOADS = {
 {HEADER}
 3,Kite,Toys,-1,1.25,someday
 """,
-    "later/second.csv": f"sale_date,unit_price,quantity,category\r\n2024-01-31,,3,Toys\r\n2024-01-31,1,1,{TOO_LONG}\r\n",
+    "new/second.csv": f"sale_date,unit_price,quantity,category\r\n2024-01-31,,3,Toys\r\n2024-01-31,1,1,{TOO_LONG}\r\n",
     "only_a_header.csv": HEADER,
     "nothing.csv": "",
 }
@@ -105,8 +105,9 @@ def test_tiles_are_exported_in_display_order(spark, tmp_path, processed, table):
     write_parquet(frame(MONTHLY_TOTALS, totals), processed)
     register_table(spark, table, processed, MONTHLY_TOTALS)
     flow.export_tiles(spark, table, str(tmp_path))
-    assert exported(tmp_path / "over_time")[1:] == [["1", "2024-01-01", ""], ["2", "2024-02-01", "1.0"], ["3", "", "5.0"]]
-    assert exported(tmp_path / "by_category")[1:] == [["1", "Toys", "5.0"], ["2", ' Tea, "loose"', "1.0"], ["3", "", ""]]
+    over_time, by_category = exported(tmp_path / "over_time"), exported(tmp_path / "by_category")
+    assert over_time[1:] == [["1", "2024-01-01", ""], ["2", "2024-02-01", "1.0"], ["3", "", "5.0"]]
+    assert by_category[1:] == [["1", "Toys", "5.0"], ["2", ' Tea, "loose"', "1.0"], ["3", "", ""]]
 
 
 def test_an_empty_table_gives_tiles_with_only_a_header(spark, tmp_path, processed, table):

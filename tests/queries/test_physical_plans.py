@@ -48,7 +48,10 @@ def test_raw_input_is_parsed_once_and_without_a_shuffle(spark, small_dir, query,
 
 @pytest.mark.parametrize(
     ("query", "sql"),
-    [(uploads.uploads_to_processed, uploads_sql.UPLOADS_TO_PROCESSED), (revenue.price_outliers, revenue_sql.PRICE_OUTLIERS)],
+    [
+        (uploads.uploads_to_processed, uploads_sql.UPLOADS_TO_PROCESSED),
+        (revenue.price_outliers, revenue_sql.PRICE_OUTLIERS),
+    ],
     ids=["uploads", "outliers"],
 )
 def test_results_are_the_same_when_nothing_may_be_broadcast(spark, awkward_dir, query, sql):

@@ -22,7 +22,8 @@ def test_kafka_options_name_the_topic_and_split_busy_partitions():
 
 
 def test_kafka_records_get_the_columns_of_topic_messages():
-    records = frame("key binary, value binary, partition int, offset bigint, timestamp timestamp", [(b"", b"v", 3, 7, NOON)])
+    schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+    records = frame(schema, [(b"", b"v", 3, 7, NOON)])
     expected = frame(TOPIC_MESSAGES, [(3, 7, NOON, b"v")])
     assert from_kafka_records(records).dtypes == expected.dtypes
     assert rows_of(from_kafka_records(records)) == rows_of(expected)

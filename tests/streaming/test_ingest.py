@@ -123,7 +123,8 @@ def test_compaction_takes_committed_files_only_and_a_stop_keeps_the_last_copy(sp
 
 def test_compaction_keeps_every_row_and_leaves_one_file_in_a_small_month(spark, awkward_dir):
     report = streams.stream_output_compaction(spark, awkward_dir)
-    sql = f"SELECT year, month, row_count, total_sales, 1::BIGINT AS files_after FROM ({streams_sql.STREAM_RESUME_AFTER_STOP})"
+    months = streams_sql.STREAM_RESUME_AFTER_STOP
+    sql = f"SELECT year, month, row_count, total_sales, 1::BIGINT AS files_after FROM ({months})"
     assert_matches_sql(report.drop("files_before"), sql, awkward_dir)
     assert max(rows_of(report, "files_before")) == (3,)
 
