@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import final_plan, rows_of
 from tests.support.tables import frame
 from tillbook.operators.lookups import BROADCAST_SETTING, as_lookup
-from tillbook.operators.ordering import top_rows, with_position, with_preceding
+from tillbook.operators.ordering import top_rows, with_position, with_preceding, with_previous, with_sums_before
 from tillbook.session import using_settings
 
 SCHEMA = "key string, place int, value int"
@@ -21,9 +21,16 @@ def rows() -> list[tuple]:
     return [(rng.choice(keys), place, rng.choice([None, -5, 1, 7])) for place in range(300)]
 
 
-@pytest.mark.parametrize("band_width", [None, 1, 25])
+@pytest.fixture
+def many_tasks(spark):
+    """Adaptive execution would sort so few rows in one task, which makes one band."""
+    with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
+@pytest.mark.parametrize("band_width", [1, 25, 1000])
 def test_preceding_sums_and_maxima_equal_those_of_a_loop(rows, band_width):
-    band = band_width and F.floor(F.col("place") / band_width)
+    band = F.floor(F.col("place") / band_width)
     sums, maxima = {"sum": F.col("value")}, {"max": F.col("value")}
     found = with_preceding(frame(SCHEMA, rows), ["key"], ["place"], sums=sums, maxima=maxima, band=band)
     expected = []
@@ -33,8 +40,27 @@ def test_preceding_sums_and_maxima_equal_those_of_a_loop(rows, band_width):
     assert rows_of(found, "place", "sum", "max") == expected
 
 
+@pytest.mark.parametrize("band_width", [1, 25, 1000])
+def test_the_previous_value_is_that_of_the_row_before_even_if_it_is_null(rows, band_width):
+    found = with_previous(frame(SCHEMA, rows), ["key"], ["place"], "value", band=F.floor(F.col("place") / band_width))
+    last, expected = {}, []
+    for key, place, value in rows:
+        expected.append((place, last.get(key)))
+        last[key] = value
+    assert rows_of(found, "place", "previous_value") == expected
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_sums_over_the_whole_table_equal_those_of_a_loop(rows):
+    found = with_sums_before(frame(SCHEMA, rows), ["place"], {"sum": F.col("value")})
+    expected = [(place, sum(value or 0 for *_, value in rows[:place])) for _, place, _ in rows]
+    assert rows_of(found, "place", "sum") == expected
+
+
+@pytest.mark.usefixtures("many_tasks")
 def test_all_rows_are_numbered_without_gaps(rows):
     numbered = with_position(frame(SCHEMA, rows), [F.desc("place")])
+    assert len(numbered.inputFiles()) > 1
     assert rows_of(numbered, "place", "position") == [(place, len(rows) - place) for place in range(len(rows))]
 
 

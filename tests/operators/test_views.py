@@ -1,11 +1,12 @@
 """The three reporting views."""
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import final_plan, rows_of
+from tests.support.compare import assert_same_rows, final_plan, rows_of
 from tests.support.tables import frame
 from tillbook.operators import views
 from tillbook.schemas import FIGURES, MONTH_PARTITIONS
@@ -55,6 +56,16 @@ def test_every_copy_of_a_much_repeated_row_comes_out():
     assert rows_of(counts) == [(1, None, 1), (2, 1, 1), (2, 2, 149_999), (3, 2, 1)]
 
 
+def test_monthly_change_equals_a_plain_lag_where_close_values_crowd_a_month():
+    rng = random.Random(0)
+    sales = [rng.choice([-1, 1]) * rng.randint(20_000, 20_100) / 4 for _ in range(3000)]
+    sales += [0.0, -0.0, 1e-9, -1e-9, 1e300, math.inf, -math.inf, math.nan] * 5
+    rows = figures(*((rng.choice(["a", None]), 2024, rng.choice([0, 1, 3]), value) for value in sales))
+    before = "lag(sales) OVER (PARTITION BY category, year ORDER BY month, sales) AS prev_month_sales"
+    expected = rows.selectExpr("year", "month", "category", "sales", before)
+    assert_same_rows(views.seasonality(rows).drop("mom_growth_pct").toArrow(), expected.toArrow())
+
+
 @pytest.mark.parametrize("view", [views.yoy_growth, views.seasonality])
 def test_rows_are_offered_newest_first_with_null_categories_last(view):
     rows = figures(*((category, year, 1, 1.0) for year in (2023, 2024) for category in (None, "b", "a")))

@@ -1,5 +1,6 @@
 """Dates and months. Nothing here depends on the session's time zone."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column
@@ -14,9 +15,14 @@ _DATE_LENGTH = len("yyyy-MM-dd")
 _DATE_SHAPE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
+def date_text(text: Column) -> Column:
+    """The part of the text that decides its :func:`leading_date`. No two such parts give the same date."""
+    return F.substring(text, 1, _DATE_LENGTH)
+
+
 def leading_date(text: Column) -> Column:
     """The real yyyy-MM-dd date that the text starts with, else null."""
-    return F.when(text.rlike(_DATE_SHAPE), F.substring(text, 1, _DATE_LENGTH).try_cast("date"))
+    return F.when(text.rlike(_DATE_SHAPE), date_text(text).try_cast("date"))
 
 
 def exact_date(text: Column) -> Column:
@@ -44,6 +50,16 @@ def year_and_month(number: Column) -> list[Column]:
     return [F.floor(number / 12).cast("int").alias("year"), (F.pmod(number, 12) + 1).cast("int").alias("month")]
 
 
+def twelve_months(value_of: Callable[[int], Column]) -> Column:
+    """An array of the values for months 1 to 12, which lets a whole year travel as one row."""
+    return F.array(*(value_of(month) for month in range(1, 13)))
+
+
+def in_month(month: int, value: Column) -> Column:
+    """The value on the rows of one ``month`` of the year, and null on all others."""
+    return F.when(F.col("month") == month, value)
+
+
 def floor_time(instant: Column, micros: int) -> Column:
     """Start of the UTC interval, ``micros`` long, that holds the instant."""
     since_epoch = F.unix_micros(instant)

@@ -1,6 +1,6 @@
-"""Windows over calendar months.
+"""Windows over calendar months and years.
 
-They are meant for tables with one row per series and month, where the calendar bounds the size of every group.
+They are meant for tables with one row per series and period, where the calendar bounds the size of every group.
 """
 
 from pyspark.sql import Column, Window, WindowSpec
@@ -15,3 +15,8 @@ def by_month(*keys: str) -> WindowSpec:
 def months_earlier(column: Column | str, months: int, *keys: str) -> Column:
     """The value exactly so many calendar months before; null if that month has no row."""
     return F.first(column).over(by_month(*keys).rangeBetween(-months, -months))
+
+
+def year_before(column: Column | str, *keys: str) -> Column:
+    """The value in the ``year`` just before, among the rows with the same keys; null if that year has no row."""
+    return F.first(column).over(Window.partitionBy(*keys).orderBy("year").rangeBetween(-1, -1))

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.calendar import month_number, year_and_month
+from tillbook.functions.calendar import in_month, month_number, twelve_months, year_and_month
 from tillbook.functions.numbers import clamp
 from tillbook.models.decomposition import decompose
 from tillbook.operators.sales import monthly_revenue
@@ -90,7 +90,7 @@ def forecast_revenue(sales: DataFrame, year: int, history_years: int = 3, min_mo
 
 def _by_calendar_month(aggregate: Callable[[Column], Column], value: Column) -> Column:
     """Twelve aggregates of the value, January to December; 0 for a month without values."""
-    return F.array(*(F.zeroifnull(aggregate(F.when(F.col("month") == month, value))) for month in range(1, 13)))
+    return twelve_months(lambda month: F.zeroifnull(aggregate(in_month(month, value))))
 
 
 def _each_month_of(models: DataFrame, year: int) -> DataFrame:

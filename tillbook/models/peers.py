@@ -107,10 +107,9 @@ def _in_blocks(vectors: DataFrame, total: int, block_size: int, seed: int) -> Da
         return pd.Series(list(nearest @ place_values))
 
     keyed = vectors.select("*", F.posexplode(sort_keys("vector")).alias("order", "key"))
-    block = F.floor((F.col("position") - 1) / total * math.ceil(total / block_size))
-    return with_position(keyed, ["key", "category"], keys=["order"]).withColumn(
-        "block", block * _ORDERS_PER_PASS + F.col("order")
-    )
+    # Every order holds all series, so no block reaches from one order into the next.
+    block = F.call_function("div", (F.col("position") - 1) * math.ceil(total / block_size), F.lit(total))
+    return with_position(keyed, ["order", "key", "category"]).withColumn("block", block)
 
 
 def _compare_within_blocks(blocked: DataFrame, count: int) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import clamp
 from tillbook.operators.lookups import as_lookup
-from tillbook.operators.sales import dated_sales, purchases
+from tillbook.operators.sales import per_day, purchases
 
 # With this many sales, a product's own mean counts for half.
 _HALF_TRUST_SALES = 2
@@ -43,15 +43,14 @@ class QuantityModel:
 
 def sold_offers(sales: DataFrame) -> DataFrame:
     """Purchases summed per product, day and price. Sales alike in those get the same prediction."""
-    return (
-        dated_sales(purchases(sales))
-        .groupBy("product", "sale_day", "unit_price")
-        .agg(
-            F.count("*").alias("sale_count"),
-            F.avg("quantity").alias("mean_quantity"),
-            F.avg(F.log("quantity")).alias("log_quantity"),
-        )
+    offers = per_day(
+        purchases(sales),
+        ["product", "unit_price"],
+        F.count("*").alias("sale_count"),
+        F.avg("quantity").alias("mean_quantity"),
+        F.avg(F.log("quantity")).alias("log_quantity"),
     )
+    return offers.select("product", "sale_day", "unit_price", "sale_count", "mean_quantity", "log_quantity")
 
 
 def fit_quantity_model(offers: DataFrame) -> QuantityModel:

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.calendar import in_month, twelve_months
 from tillbook.storage.scratch import materialize
 
 
@@ -19,8 +20,8 @@ class ShapeClusters(NamedTuple):
 
 def year_shapes(figures: DataFrame) -> DataFrame:
     """Each series' ``shape``: for every month, its median share of the year over the ``complete_years``."""
-    months = F.array(*(F.sum(F.when(F.col("month") == month, F.col("sales"))) for month in range(1, 13)))
-    shape = F.array(*(F.median(F.col("months")[index] / F.col("total")) for index in range(12)))
+    months = twelve_months(lambda month: F.sum(in_month(month, F.col("sales"))))
+    shape = twelve_months(lambda month: F.median(F.element_at("months", month) / F.col("total")))
     return (
         figures.groupBy("category", "year")
         .agg(F.count("*").alias("figures"), F.sum("sales").alias("total"), months.alias("months"))
@@ -40,7 +41,7 @@ def cluster_shapes(figures: DataFrame, clusters: int = 5, starts: int = 3) -> Sh
         fits = [k_means.fit(shapes, {k_means.seed: seed}) for seed in range(starts)]
         best = max(fits, key=lambda fit: (sum(map(bool, fit.summary.clusterSizes)), -fit.summary.trainingCost))
         assigned = best.transform(shapes)
-    mean_shape = F.array(*(F.avg(F.col("shape")[index]) for index in range(12))).alias("mean_shape")
+    mean_shape = twelve_months(lambda month: F.avg(F.element_at("shape", month))).alias("mean_shape")
     centres = assigned.groupBy("cluster").agg(F.count("*").alias("series"), mean_shape)
     distance = F.sqrt(sum((F.col("shape")[index] - F.col("mean_shape")[index]) ** 2 for index in range(12)))
     # There are no more centres than clusters.

@@ -58,12 +58,9 @@ def model_based_adjustment(figures: DataFrame) -> DataFrame:
         fits = [_fit(when, np.log(values), regressors[when - FIRST_YEAR * 12]) for when, values in pairs]
         return pd.DataFrame(fits, columns=_PARTS)
 
-    # A fit costs far more than its bytes suggest, so the number of tasks is not left to their size.
-    tasks = figures.sparkSession.sparkContext.defaultParallelism
     sales = F.col("sales")
     return (
         as_series(figures)
-        .repartition(tasks)
         .select("*", fitted("month_no", sales).alias("fit"), (F.size(sales) >= MIN_FIGURES).alias("modelled"))
         .select("category", "modelled", "month_no", sales, "fit.*")
         .select("category", "modelled", F.inline(F.arrays_zip("month_no", "sales", *_PARTS)))

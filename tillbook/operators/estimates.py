@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import first_that_applies
 from tillbook.operators.sales import dated_sales, valued_sales
 from tillbook.schemas import CATEGORY_MONTH
+from tillbook.session import using_settings
+from tillbook.storage.scratch import materialize
 
 # 2**14 registers give a standard error of 0.8% in at most 16 kB.
 _SKETCH_BITS = 14
@@ -13,6 +15,10 @@ _SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 2000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# By default a task that meets more than 128 groups sorts all its rows instead of keeping more sketches. These are small
+# enough to keep thousands, so run the sketching aggregates under this setting.
+MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
+
 
 def product_sketches(sales: DataFrame) -> DataFrame:
     """Per category and month, the number of sales and a HyperLogLog sketch of the products sold."""
@@ -43,11 +49,13 @@ def distinct_products(sketches: DataFrame) -> DataFrame:
 def sale_value_quantiles(sales: DataFrame) -> DataFrame:
     """The median and upper percentiles of a sale's value per category and year. Returns are left out."""
     quantiles = F.percentile_approx("revenue", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    return (
+    years = (
         dated_sales(valued_sales(sales).where(F.col("revenue") > 0))
         .groupBy("category", "year")
         .agg(F.count("*").alias("sale_count"), *(quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)))
     )
+    with using_settings(sales.sparkSession, MANY_SKETCHES):
+        return materialize(years)
 
 
 def frequent_products(sales: DataFrame, one_in: int = 200) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.calendar import month_label, month_number
+from tillbook.functions.calendar import in_month, month_label, month_number, twelve_months
 from tillbook.functions.numbers import is_finite, is_positive
 from tillbook.operators.releases import PUBLISHED, as_curated
 from tillbook.schemas import CATEGORY_MONTH, FIRST_YEAR, LAST_YEAR
@@ -17,21 +17,47 @@ def names_a_month() -> Column:
 
 
 def is_figure() -> Column:
+    """Whether a row gives a series' sales for a month as a finite number above zero."""
     return names_a_month() & is_positive(F.col("sales"))
 
 
+def latest_year(rows: DataFrame) -> int | None:
+    """The greatest year of any figure, or None without one."""
+    return rows.where(is_figure()).agg(F.max("year")).first()[0]
+
+
 def greatest_sales(rows: DataFrame) -> DataFrame:
     """One row per category and month. The table keeps no load time, so among repeats the greatest value counts."""
     return rows.groupBy(CATEGORY_MONTH).agg(F.max("sales").alias("sales"))
 
 
+def figure_years(rows: DataFrame) -> DataFrame:
+    """The rows that pass :func:`is_figure` as one row per category and year, whose ``sales`` is an array of twelve.
+
+    A month without a figure is null, and a repeated month has its greatest value. In this form a shuffle or a join
+    handles a twelfth of the rows.
+    """
+    sales = twelve_months(lambda month: F.max(in_month(month, F.col("sales"))))
+    return rows.where(is_figure()).groupBy("category", "year").agg(sales.alias("sales"))
+
+
+def month_rows(years: DataFrame, *arrays: str) -> DataFrame:
+    """Twelve rows for each row of a year: its ``month``, and in place of each of the arrays that month's element."""
+    months = years.withColumn("month", F.explode(twelve_months(F.lit)))
+    return months.withColumns({name: F.element_at(name, F.col("month")) for name in arrays})
+
+
 def clean_figures(rows: DataFrame) -> DataFrame:
-    """The input of all series reports and models: one positive figure per category and month, with its ``month_no``.
+    """The input of the series reports and models: one positive figure per category and month, with its ``month_no``.
 
     However many rows a category had, it now has at most 468, one for each published month. That bound is what makes it
-    safe to sort or gather a series in one task.
+    safe to sort or gather a series in one task. The series are brought together while their years are still single
+    rows, so no later window or aggregate by category shuffles again. The number of tasks is fixed, because adaptive
+    execution would size them by those few bytes rather than by the work that follows.
     """
-    return greatest_sales(rows.where(is_figure())).withColumn("month_no", month_number())
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    months = month_rows(figure_years(rows).repartition(tasks, "category"), "sales")
+    return months.where(F.col("sales").isNotNull()).select(*CATEGORY_MONTH, "sales", month_number().alias("month_no"))
 
 
 def as_series(figures: DataFrame) -> DataFrame:
@@ -65,15 +91,12 @@ def restated_year(rows: DataFrame, year: int) -> DataFrame:
     return as_curated(greatest_sales(rows.where((F.col("year") == year) & usable)))
 
 
-def wide_lines(figures: DataFrame) -> DataFrame:
-    """Clean figures in the released layout: a line per category and year, with the year and twelve whole numbers."""
-    cells = []
-    for month in range(1, 13):
-        sales = F.max(F.when(F.col("month") == month, F.col("sales")))
-        cells.append(F.when(sales.isNull(), _MISSING_CELL).otherwise(_plain_digits(F.round(sales))))
-    return figures.groupBy("category", "year").agg(
-        F.count("*").cast("int").alias("months_filled"), F.concat_ws(" ", "year", *cells).alias("line")
-    )
+def wide_lines(years: DataFrame) -> DataFrame:
+    """:func:`figure_years` in the released layout: for each, a ``line`` with the year and twelve whole numbers."""
+    rounded = F.transform("sales", lambda sales: F.round(sales))
+    cells = F.transform(rounded, lambda whole: F.when(whole.isNull(), _MISSING_CELL).otherwise(_plain_digits(whole)))
+    months_filled = F.size(F.array_compact("sales")).alias("months_filled")
+    return years.select("category", "year", months_filled, F.concat_ws(" ", "year", cells).alias("line"))
 
 
 def titled_tables(lines: DataFrame) -> DataFrame:

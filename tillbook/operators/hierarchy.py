@@ -1,21 +1,27 @@
-"""Series within the wider series that include them. The tree may name unlisted parents and may contain cycles."""
+"""Series within the wider series that include them. The tree may name unlisted parents and may contain cycles.
 
-from pyspark.sql import DataFrame, Observation
+Both reports take :func:`tillbook.operators.figures.figure_years`, and join whole years before they turn to months.
+"""
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillbook.functions.windows import months_earlier
+from tillbook.functions.calendar import twelve_months
+from tillbook.functions.windows import year_before
+from tillbook.operators.figures import month_rows
 from tillbook.operators.lookups import as_lookup
 from tillbook.schemas import CATEGORY_MONTH
 from tillbook.storage.scratch import materialize
 
 
-def share_of_parent(figures: DataFrame, tree: DataFrame) -> DataFrame:
+def share_of_parent(years: DataFrame, tree: DataFrame) -> DataFrame:
     """Each figure's share of its parent's, and the points it adds to the parent's growth over the year."""
-    history = materialize(figures.select(*CATEGORY_MONTH, "sales", months_earlier("sales", 12).alias("prior")))
+    history = materialize(years.withColumn("prior", year_before("sales", "category")))
     parents = history.withColumnsRenamed({name: f"parent_{name}" for name in ("category", "sales", "prior")})
+    families = history.join(tree, "category").join(parents, ["parent_category", "year"])
     return (
-        history.join(tree, "category")
-        .join(parents, ["parent_category", "year", "month"])
+        month_rows(families, "sales", "prior", "parent_sales", "parent_prior")
+        .dropna(subset=["sales", "parent_sales"])
         .select(
             *CATEGORY_MONTH,
             "parent_category",
@@ -49,21 +55,27 @@ def ancestors(tree: DataFrame) -> DataFrame:
         reach *= 2
 
 
-def roll_up_leaves(figures: DataFrame, tree: DataFrame) -> DataFrame:
+def roll_up_leaves(years: DataFrame, tree: DataFrame) -> DataFrame:
     """Add the finest series up to each level above them, and compare the sum with that level's own figure."""
+
+    def figure(month: int) -> Column:
+        return F.element_at("sales", month)
+
     parents = tree.select(F.col("parent_category").alias("category")).distinct()
     above_leaves = ancestors(tree).join(parents, "category", "left_anti")
-    from_leaves = figures.join(as_lookup(above_leaves), "category").select(
-        F.col("ancestor").alias("category"), "year", "month", "steps", F.col("sales").alias("leaf_sales")
+    measures = {
+        "leaf_count": twelve_months(lambda month: F.count(figure(month))),
+        "leaf_sales": twelve_months(lambda month: F.sum(figure(month))),
+        "deepest_leaf": twelve_months(lambda month: F.max(F.when(figure(month).isNotNull(), F.col("steps")))),
+    }
+    sums = (
+        years.join(as_lookup(above_leaves), "category")
+        .groupBy(F.col("ancestor").alias("category"), "year")
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .join(years.withColumnRenamed("sales", "own_sales"), ["category", "year"], "left")
     )
-    own = figures.select(*CATEGORY_MONTH, F.col("sales").alias("own_sales"))
     return (
-        from_leaves.groupBy(CATEGORY_MONTH)
-        .agg(
-            F.count("*").alias("leaf_count"),
-            F.sum("leaf_sales").alias("leaf_sales"),
-            F.max("steps").alias("deepest_leaf"),
-        )
-        .join(own, CATEGORY_MONTH, "left")
-        .withColumn("coverage", F.col("leaf_sales") / F.col("own_sales"))
+        month_rows(sums, *measures, "own_sales")
+        .where(F.col("leaf_count") > 0)
+        .select(*CATEGORY_MONTH, *measures, "own_sales", (F.col("leaf_sales") / F.col("own_sales")).alias("coverage"))
     )

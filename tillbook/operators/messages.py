@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import json_text
-from tillbook.functions.calendar import MICROS_PER_HOUR, floor_time
+from tillbook.functions.calendar import MICROS_PER_MINUTE, floor_time
 from tillbook.functions.columns import evaluated_once, first_that_applies
 from tillbook.functions.numbers import is_finite
 from tillbook.operators.figures import finite_figures, greatest_sales, is_figure, names_a_month
-from tillbook.operators.ordering import with_preceding
+from tillbook.operators.ordering import with_previous
 from tillbook.operators.releases import PUBLISHED, as_curated
 from tillbook.schemas import CATEGORY_MONTH, MESSAGE_FIELDS
 
@@ -130,16 +130,12 @@ def discovered_fields(messages: DataFrame) -> DataFrame:
 
 def large_revisions(revisions: DataFrame, threshold: float) -> DataFrame:
     """The messages that move a month's figure by more than ``threshold`` of the value just before them."""
-    previous = F.col("previous")["sales"]
-    paired = with_preceding(
-        revisions,
-        CATEGORY_MONTH,
-        MESSAGE_ORDER,
-        maxima={"previous": F.struct(*MESSAGE_ORDER, "sales")},
-        band=floor_time(F.col("produced_at"), MICROS_PER_HOUR),
-    )
-    return paired.where(F.abs(F.col("sales") - previous) > threshold * F.abs(previous)).select(
-        "topic_partition", "msg_offset", "produced_at", *CATEGORY_MONTH, "sales", previous.alias("previous_sales")
+    previous = F.col("previous_sales")
+    minute = floor_time(F.col("produced_at"), MICROS_PER_MINUTE)
+    return (
+        with_previous(revisions, CATEGORY_MONTH, MESSAGE_ORDER, "sales", band=minute)
+        .where(F.abs(F.col("sales") - previous) > threshold * F.abs(previous))
+        .select("topic_partition", "msg_offset", "produced_at", *CATEGORY_MONTH, "sales", previous)
     )
 
 

@@ -1,42 +1,64 @@
-"""Running totals, positions and previous values over groups that are too large for one task.
+"""Running totals, positions and previous values over more rows than one task should sort.
 
-A window function sorts a whole group in one task. Here a group is cut into *bands*, consecutive stretches of its
-order. Each band is sorted on its own and then offset by a summary of the bands before it.
+A window function sorts a whole group in one task. Here a group, or the whole table, is cut into *bands*: consecutive
+stretches of its order. Each band is sorted on its own, and then offset by a summary of the bands before it.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.storage.scratch import materialize
 
+Order = Sequence[Column | str]
+
+
+def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
+    """The first rows of each group, with their ``position``. Each task keeps its own best before the shuffle."""
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("position", position).where(F.col("position") <= count)
+
+
+def with_position(rows: DataFrame, order: Order) -> DataFrame:
+    """Number all rows from 1, as ``position``, in one distributed sort whose tasks are the bands."""
+    serial = F.monotonically_increasing_id()
+    banded = materialize(rows.orderBy(*order).withColumns({"_band": F.spark_partition_id(), "_serial": serial}))
+    bands = banded.groupBy("_band").agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
+    position = F.col("_rows") + (F.col("_serial") - F.col("_first")) + 1
+    return banded.join(_summed_over_earlier(bands, ["_rows"]), "_band").select(*rows.columns, position.alias("position"))
+
+
+def with_sums_before(rows: DataFrame, order: Order, sums: Mapping[str, Column]) -> DataFrame:
+    """Add the named sums over all earlier rows of the whole table. They are 0 on the first row."""
+    banded = materialize(rows.repartitionByRange(*order).withColumn("_band", F.spark_partition_id()))
+    bands = banded.groupBy("_band").agg(*(F.zeroifnull(F.sum(value)).alias(name) for name, value in sums.items()))
+    in_band = _earlier_rows(["_band"], order)
+    totals = [(F.col(name) + F.zeroifnull(F.sum(value).over(in_band))).alias(name) for name, value in sums.items()]
+    return banded.join(_summed_over_earlier(bands, list(sums)), "_band").select(*rows.columns, *totals)
+
 
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column | str],
-    *,
+    order: Order,
+    band: Column,
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
-    band: Column | None = None,
 ) -> DataFrame:
     """Add sums (0 without rows) and maxima (null without rows) over all earlier rows of the same keys.
 
-    ``band`` must never decrease along the order. Without it, the rows are range-partitioned into bands of even size,
-    and stored so that both passes over them see the same bands.
+    ``band`` must never decrease along the order.
     """
     sums, maxima = sums or {}, maxima or {}
-    if band is None:
-        rows = materialize(rows.repartitionByRange(*keys, *order).withColumn("_band", F.spark_partition_id()))
-    else:
-        rows = rows.withColumn("_band", band)
+    rows = rows.withColumn("_band", band)
     # A struct compares null keys as equal, and lets the join and the window share one shuffle.
     segment = F.struct(*keys, "_band").alias("_segment")
     measures = {name: (F.sum, value) for name, value in sums.items()}
     measures |= {name: (F.max, value) for name, value in maxima.items()}
 
-    earlier_bands = Window.partitionBy(*keys).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_bands = _earlier_rows(keys, ["_band"])
     carried = F.struct(*(combine(name).over(earlier_bands).alias(name) for name, (combine, _) in measures.items()))
     offsets = (
         rows.groupBy(*keys, "_band")
@@ -44,25 +66,44 @@ def with_preceding(
         .select(segment, carried.alias("_carried"))
     )
 
-    earlier_rows = Window.partitionBy("_segment").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    results = {
-        name: F.zeroifnull(F.sum(value).over(earlier_rows)) + F.zeroifnull(F.col("_carried")[name])
-        for name, value in sums.items()
-    }
-    results |= {
-        name: F.greatest(F.max(value).over(earlier_rows), F.col("_carried")[name]) for name, value in maxima.items()
-    }
+    in_band, offset = _earlier_rows(["_segment"], order), F.col("_carried")
+    results = {name: F.greatest(F.max(value).over(in_band), offset[name]) for name, value in maxima.items()}
+    for name, value in sums.items():
+        results[name] = F.zeroifnull(F.sum(value).over(in_band)) + F.zeroifnull(offset[name])
     offset_rows = rows.select("*", segment).join(offsets, "_segment")
     return offset_rows.withColumns(results).drop("_segment", "_band", "_carried")
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str], keys: Sequence[str] = ()) -> DataFrame:
-    """Number the rows of each group from 1, as ``position``."""
-    numbered = with_preceding(rows, keys, order, sums={"position": F.lit(1)})
-    return numbered.withColumn("position", F.col("position") + 1)
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Order, column: str, band: Column) -> DataFrame:
+    """Add ``previous_<column>``: the value on the row just before, among those of the same keys.
 
+    ``band`` must never decrease along the order. All rows but the first of a band find their predecessor inside it.
+    Only each band's first and last row then meet the rest of their group.
+    """
+    previous = f"previous_{column}"
+    in_band = Window.partitionBy("_band", *keys).orderBy(*order)
+    among_ends = Window.partitionBy(*keys, "_inside_of").orderBy(*order)
+    is_first, is_last = (shift(F.lit(False), default=True).over(in_band) for shift in (F.lag, F.lead))
+    return (
+        rows.withColumn("_band", band)
+        .withColumns({previous: F.lag(column).over(in_band), "_first": is_first, "_last": is_last})
+        .withColumn("_inside_of", F.when(~F.col("_first") & ~F.col("_last"), F.col("_band")))
+        .withColumn(previous, F.when(F.col("_first"), F.lag(column).over(among_ends)).otherwise(F.col(previous)))
+        .select(*rows.columns, previous)
+    )
 
-def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
-    """The first rows of each group, with their ``position``. Each task keeps its own best before the shuffle."""
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= count)
+
+def _earlier_rows(keys: Sequence[str], order: Order) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _summed_over_earlier(bands: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace the columns by their sums over the earlier bands, ready to be broadcast.
+
+    There is one band for each task of a shuffle, however many rows it had, and that bounds this table.
+    """
+    table = bands.toArrow().sort_by("_band")
+    for name in columns:
+        before = pc.subtract(pc.cumulative_sum(table[name]), table[name])
+        table = table.drop_columns(name).append_column(name, before)
+    return F.broadcast(bands.sparkSession.createDataFrame(table))

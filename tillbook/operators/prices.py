@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import month_number, year_and_month
 from tillbook.functions.numbers import is_positive, snap_to_zero
-from tillbook.functions.windows import by_month, months_earlier
+from tillbook.functions.windows import by_month, months_earlier, year_before
 from tillbook.operators.lookups import as_lookup
 from tillbook.operators.ordering import with_preceding
-from tillbook.operators.sales import dated_sales, purchases, revenue
+from tillbook.operators.sales import dated_sales, per_day, purchases, revenue
 from tillbook.storage.scratch import materialize
 
 # Prices within a tenth of a percent of each other share a band when one product's prices are sorted in pieces.
@@ -19,29 +19,27 @@ def price_volume_bridge(sales: DataFrame) -> DataFrame:
     """Split each category's yearly change in revenue into volume, price, new products and dropped products."""
     units, money = F.col("units"), F.col("money")
     prior_units, prior_price = F.col("prior_units"), F.col("prior_price")
-    product_years = Window.partitionBy("category", "product").orderBy("year")
-    before, after = product_years.rangeBetween(-1, -1), product_years.rangeBetween(1, 1)
+    year_after = Window.partitionBy("category", "product").orderBy("year").rangeBetween(1, 1)
     terms = {
         "volume_effect": (units - prior_units) * prior_price,
         "price_effect": (money / units - prior_price) * units,
         "new_revenue": F.when(prior_units.isNull(), money),
         "ending_revenue": F.when(F.col("ends"), money),
     }
-    lost = F.first("ending_revenue").over(Window.partitionBy("category").orderBy("year").rangeBetween(-1, -1))
     return (
         dated_sales(_filed_purchases(sales))
         .groupBy("category", "product", "year")
         .agg(F.sum("quantity").alias("units"), F.sum(revenue()).alias("money"))
         .withColumns(
             {
-                "prior_units": F.first(units).over(before),
-                "prior_price": F.first(money / units).over(before),
-                "ends": F.count("*").over(after) == 0,
+                "prior_units": year_before(units, "category", "product"),
+                "prior_price": year_before(money / units, "category", "product"),
+                "ends": F.count("*").over(year_after) == 0,
             }
         )
         .groupBy("category", "year")
         .agg(*(snap_to_zero(F.zeroifnull(F.sum(term))).alias(name) for name, term in terms.items()))
-        .withColumn("lost_revenue", lost)
+        .withColumn("lost_revenue", year_before("ending_revenue", "category"))
         .where(F.col("lost_revenue").isNotNull())
         .drop("ending_revenue")
     )
@@ -52,9 +50,7 @@ def price_periods(sales: DataFrame) -> DataFrame:
     days = Window.partitionBy("product").orderBy("sale_day")
     starts_period = ~F.col("unit_price").eqNullSafe(F.col("previous_price"))
     return (
-        dated_sales(purchases(sales))
-        .groupBy("product", "sale_day", "unit_price")
-        .count()
+        per_day(purchases(sales), ["product", "unit_price"], F.count("*").alias("count"))
         .groupBy("product", "sale_day")
         .agg(F.min(F.struct(-F.col("count"), "unit_price"))["unit_price"].alias("unit_price"))
         .withColumn("previous_price", F.lag("unit_price").over(days))

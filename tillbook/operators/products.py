@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import first_that_applies
 from tillbook.functions.numbers import to_cents
-from tillbook.operators.ordering import top_rows, with_preceding
+from tillbook.operators.ordering import top_rows, with_sums_before
 from tillbook.operators.sales import dated_sales, valued_sales
 from tillbook.schemas import CATEGORY_MONTH, FIRST_YEAR, LAST_YEAR
 from tillbook.storage.scratch import materialize
@@ -38,9 +38,8 @@ def abc_classes(sales: DataFrame) -> DataFrame:
         .withColumn("cents", F.rint(F.col("revenue") * 100))
     )
     total = F.lit(products.agg(F.sum("cents")).first()[0]).cast("double")
-    ranked = with_preceding(
-        products, [], [F.desc("revenue"), "product"], sums={"ahead": F.lit(1), "cents_ahead": F.col("cents")}
-    )
+    ahead = {"ahead": F.lit(1), "cents_ahead": F.col("cents")}
+    ranked = with_sums_before(products, [F.desc("revenue"), "product"], ahead)
     classes = {name: F.col("cents_ahead") * 100 < total * limit for name, limit in _CLASS_LIMITS.items()}
     return ranked.select(
         "product",

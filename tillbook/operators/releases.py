@@ -21,9 +21,6 @@ MONTH_COLUMNS = [f"m{month:02d}" for month in range(1, 13)]
 
 _PARTITION_PREFIX = "ingest_date="
 
-# Where several lines give a value for the same month, the greatest in this order wins.
-_PRECEDENCE = ["ingest_date", "file_path", "line"]
-
 
 @dataclass(frozen=True)
 class CurationRules:
@@ -119,36 +116,45 @@ def judged_cells(lines: DataFrame, rules: CurationRules = PUBLISHED) -> DataFram
 
 
 def valid_values(lines: DataFrame, rules: CurationRules = PUBLISHED) -> DataFrame:
-    """The year lines that the rules allow, with numbers in ``m01`` to ``m12``. A bad cell is null."""
-    numbers = {name: decimal_number(F.get("cells", index)) for index, name in enumerate(MONTH_COLUMNS)}
+    """The year lines that the rules allow, with numbers in ``m01`` to ``m12``. A bad cell is null.
+
+    Where several lines give a value for the same month, the one with the greatest ``origin`` wins. That is a text
+    which sorts by ingest date, then by path, then by the line itself.
+    """
     category = F.col("category") if rules.category is None else F.lit(rules.category).alias("category")
+    origin = F.concat_ws("\0", "ingest_date", "file_path", "line").alias("origin")
+    numbers = F.transform("cells", decimal_number)
+    months = [F.get("sales", index).alias(name) for index, name in enumerate(MONTH_COLUMNS)]
     return (
         year_lines(lines, rules.min_months)
         .where(rules.allows_year(F.col("year")))
-        .withColumns(numbers)
-        .withColumns({name: F.when(rules.allows_sales(F.col(name)), F.col(name)) for name in MONTH_COLUMNS})
-        .select(category, "year", *_PRECEDENCE, *MONTH_COLUMNS)
+        .withColumn("sales", F.transform(numbers, lambda sales: F.when(rules.allows_sales(sales), sales)))
+        .select(category, "year", "ingest_date", origin, *months)
     )
 
 
 def winning_cells(values: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Of :func:`valid_values`, one cell per category and month: that of the newest release, with its origin.
+    """Of :func:`valid_values`, the ``sales`` of each category and month: those of the newest release that has any.
 
     All twelve months are decided while a line is still one row, so there are twelve times fewer rows to sort.
     """
-    origin = [name for name in _PRECEDENCE if name not in per]
-    winners = [
-        F.max(F.when(F.col(name).isNotNull(), F.struct(*origin, F.col(name).alias("sales")))).alias(name)
+    winners = [F.max_by(name, F.when(F.col(name).isNotNull(), F.col("origin"))).alias(name) for name in MONTH_COLUMNS]
+    years = values.groupBy("category", "year", *per).agg(*winners)
+    return unpivot_months(years, "sales").select(*CATEGORY_MONTH, *per, "sales")
+
+
+def as_claims(values: DataFrame) -> DataFrame:
+    """:func:`valid_values` in which each month carries its own origin, so that it can be compared with later files."""
+    claims = [
+        F.when(F.col(name).isNotNull(), F.struct("origin", "ingest_date", F.col(name).alias("sales"))).alias(name)
         for name in MONTH_COLUMNS
     ]
-    years = values.groupBy("category", "year", *per).agg(*winners)
-    return unpivot_months(years, "winner").select(*CATEGORY_MONTH, *per, "winner.*")
+    return values.select("category", "year", *claims)
 
 
-def newest_cells(cells: DataFrame) -> DataFrame:
-    """Decide between the :func:`winning_cells` of separate sets of files, as if they had been read together."""
-    winner = F.max(F.struct(*_PRECEDENCE, "sales")).alias("winner")
-    return cells.groupBy(CATEGORY_MONTH).agg(winner).select(*CATEGORY_MONTH, "winner.*")
+def winning_claims(claims: DataFrame) -> DataFrame:
+    """Of :func:`as_claims`, one row per category and year. Earlier results can be passed in again."""
+    return claims.groupBy("category", "year").agg(*(F.max(name).alias(name) for name in MONTH_COLUMNS))
 
 
 def as_curated(figures: DataFrame, *extra: str) -> DataFrame:

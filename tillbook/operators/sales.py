@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from tillbook.functions.calendar import leading_date
+from tillbook.functions.calendar import date_text, leading_date
 from tillbook.functions.columns import evaluated_once
 from tillbook.functions.numbers import is_finite, is_positive, snap_to_zero, to_cents
 from tillbook.schemas import CATEGORY_MONTH
@@ -35,6 +35,12 @@ def dated_sales(sales: DataFrame) -> DataFrame:
     return with_sale_day(sales).where(F.col("sale_day").isNotNull())
 
 
+def per_day(sales: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate the sales that have a day by the keys and that day. Dates are parsed afterwards, once per group."""
+    by_text = sales.groupBy(*keys, date_text(F.col("sale_date")).alias("sale_date")).agg(*aggregates)
+    return dated_sales(by_text).drop("sale_date")
+
+
 def valued_sales(sales: DataFrame) -> DataFrame:
     """The sales whose ``revenue`` is finite, returns included."""
     return sales.withColumn("revenue", revenue()).where(is_finite(F.col("revenue")))
@@ -72,7 +78,7 @@ def summed_totals() -> list[Column]:
 
 def daily_revenue(sales: DataFrame) -> DataFrame:
     """Unrounded ``revenue`` per category and day, from the sales that have both a day and a finite revenue."""
-    return dated_sales(valued_sales(sales)).groupBy(*CATEGORY_MONTH, "sale_day").agg(F.sum("revenue").alias("revenue"))
+    return per_day(valued_sales(sales), ["category"], F.sum("revenue").alias("revenue"))
 
 
 def monthly_revenue(sales: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from tillbook.functions.calendar import month_start, year_and_month
 from tillbook.functions.numbers import growth_pct
 from tillbook.functions.windows import by_month, months_earlier
 from tillbook.operators.lookups import as_lookup
-from tillbook.operators.ordering import with_preceding
+from tillbook.operators.ordering import with_sums_before
 from tillbook.schemas import CATEGORY_MONTH
 from tillbook.storage.scratch import materialize
 
@@ -66,11 +66,9 @@ def like_for_like_growth(figures: DataFrame, year: int | None) -> DataFrame:
             F.round(growth_pct(total, prior), 2).alias("growth_pct"),
         )
     )
-    # Ranks are counted over the distinct rates. These have two decimals, so a band holds at most 100,000 of them.
+    # Ranks are counted over the distinct rates, so that a rate which many series share is one row to sort.
     rate = F.col("growth_pct")
-    rates = with_preceding(
-        growth.groupBy(rate).count(), [], [rate.desc()], sums={"faster": F.col("count")}, band=-F.rint(rate / 1000)
-    )
+    rates = with_sums_before(growth.groupBy(rate).count(), [rate.desc()], {"faster": F.col("count")})
     ranks = rates.select(rate, (F.col("faster") + 1).alias("growth_rank"))
     return growth.join(as_lookup(ranks), "growth_pct").select(*growth.columns, "growth_rank")
 

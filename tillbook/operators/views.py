@@ -30,29 +30,34 @@ FROM (
 ORDER BY year DESC, category NULLS LAST
 """
 
-# Equal rows are collapsed before the window, so a much repeated row does not swamp one task. Every further copy simply
-# follows itself; the copies are spread over the cluster in runs before they are written out again.
+# This is lag(sales) within a category and year, in a form that no crowded group can swamp, from one scan:
+#   distinct_rows  collapses equal rows, since every further copy simply follows itself;
+#   in_bands       finds the predecessor among the same month's sales within a tenth of a percent;
+#   runs           lets only each band's two ends meet the rest of the year, and sorts the copies in runs;
+#   every_row      writes the copies out again, which keeps the order.
 SEASONALITY = """
-WITH distinct_figures AS (
-    SELECT year, month, category, sales, count(*) AS copies
+WITH distinct_rows AS (
+    SELECT year, month, category, sales, count(*) AS copies, signum(sales) * rint(1000 * log1p(abs(sales))) AS band
     FROM {figures}
     WHERE year IS NOT NULL AND month IS NOT NULL AND sales IS NOT NULL
     GROUP BY year, month, category, sales
-), runs_of_copies AS (
-    SELECT /*+ REBALANCE */ *, explode(sequence(1, copies - 1, 65536)) AS copies_before
-    FROM distinct_figures
-    WHERE copies > 1
+), in_bands AS (
+    SELECT *, lag(sales) OVER same_band AS below, lead(sales) OVER same_band AS above
+    FROM distinct_rows
+    WINDOW same_band AS (PARTITION BY band, year, month, category ORDER BY sales)
+), runs AS (
+    SELECT year, month, category, sales, copies, explode(sequence(0, copies - 1, 65536)) AS first_copy,
+           coalesce(below, lag(sales) OVER (
+               PARTITION BY category, year, if(below IS NULL OR above IS NULL, NULL, band) ORDER BY month, sales
+           )) AS before
+    FROM in_bands
+    ORDER BY year DESC, month DESC, category NULLS LAST, sales, first_copy
+), every_row AS (
+    SELECT year, month, category, sales, if(copy = 0, before, sales) AS prev_month_sales
+    FROM runs LATERAL VIEW explode(sequence(first_copy, least(first_copy + 65536, copies) - 1)) AS copy
 )
 SELECT *, round(try_divide(100 * (sales - prev_month_sales), prev_month_sales), 2) AS mom_growth_pct
-FROM (
-    SELECT year, month, category, sales,
-           lag(sales) OVER (PARTITION BY category, year ORDER BY month, sales) AS prev_month_sales
-    FROM distinct_figures
-    UNION ALL
-    SELECT year, month, category, sales, explode(array_repeat(sales, int(least(copies - copies_before, 65536))))
-    FROM runs_of_copies
-)
-ORDER BY year DESC, month DESC, category NULLS LAST
+FROM every_row
 """
 
 VIEWS = {

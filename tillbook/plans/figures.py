@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import messages
-from tillbook.operators.figures import clean_figures, restated_year, titled_tables, wide_lines
+from tillbook.operators.figures import figure_years, restated_year, titled_tables, wide_lines
 from tillbook.operators.views import VIEWS
 from tillbook.schemas import FIGURES, MONTH_PARTITIONS
 from tillbook.sinks.catalog import TableName, register_table, replace_view
@@ -46,7 +46,7 @@ def restate_year(spark: SparkSession, folder: str, year: int) -> list[int]:
 
 def export_wide_text(figures: DataFrame, folder: str) -> DataFrame:
     """Write the table as text in the layout it was released in, and return the lines."""
-    lines = materialize(wide_lines(clean_figures(figures)))
+    lines = materialize(wide_lines(figure_years(figures)))
     titled_tables(lines).write.mode("overwrite").text(folder)
     return lines
 

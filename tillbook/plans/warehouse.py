@@ -120,22 +120,26 @@ def run_sales_flow(spark: SparkSession, input_location: str, processed_folder: s
     return reduce(DataFrame.unionByName, (marts.control_totals(stage, rows) for stage, rows in stages.items()))
 
 
-def tiles_from_marts(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    return marts.tiles(warehouse.over_time.read(spark), warehouse.by_category.read(spark))
-
-
-def export_tiles(spark: SparkSession, processed: TableName, export_folder: str) -> DataFrame:
-    """Answer both tiles from the processed table, write each in display order as CSV, and return their rows."""
-    tiles = materialize(marts.in_display_order(marts.tiles_from_totals(processed.read(spark))))
-    for tile, label in ((marts.OVER_TIME, "sale_month"), (marts.BY_CATEGORY, "category")):
-        ordered = tiles.where(F.col("tile") == tile).orderBy("position").select("position", label, "total_revenue")
+def read_tiles(spark: SparkSession, backend: TableName | Warehouse) -> DataFrame:
+    """Both dashboard tiles, either summed from a table of processed totals or read from a warehouse's marts."""
+    if isinstance(backend, Warehouse):
+        return marts.tiles(backend.over_time.read(spark), backend.by_category.read(spark))
+    return marts.tiles_from_totals(backend.read(spark))
+
+
+def export_tiles(spark: SparkSession, backend: TableName | Warehouse, export_folder: str) -> DataFrame:
+    """Write each of :func:`read_tiles` as CSV, in display order and to a folder of its own, and return their rows."""
+    both = read_tiles(spark, backend)
+    tiles = {tile: marts.numbered_tile(both, tile) for tile in marts.TILE_LABELS}
+    for tile, rows in tiles.items():
+        ordered = rows.orderBy("position").select("position", marts.TILE_LABELS[tile], "total_revenue")
         write_csv(ordered, f"{export_folder}/{tile}")
-    return tiles
+    return reduce(DataFrame.unionByName, tiles.values())
 
 
 def reconcile_backends(spark: SparkSession, processed: TableName, warehouse: Warehouse) -> DataFrame:
     """Both tiles from the processed table and from the marts, side by side."""
-    return marts.reconcile_tiles(marts.tiles_from_totals(processed.read(spark)), tiles_from_marts(spark, warehouse))
+    return marts.reconcile_tiles(read_tiles(spark, processed), read_tiles(spark, warehouse))
 
 
 def _upload_records(spark: SparkSession, location: str) -> DataFrame:

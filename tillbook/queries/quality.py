@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import estimates, quality
 from tillbook.operators.sampling import audit_sample
+from tillbook.plans.sketches import read_product_sketches, store_product_sketches
 from tillbook.queries.workspace import Workspace
-from tillbook.sinks.parquet import write_parquet
 from tillbook.sources.tables import read_table
 
 
@@ -27,8 +27,8 @@ def category_spelling_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different products sold per category and period, answered from stored monthly sketches."""
     folder = Workspace(spark).folder("sketches")
-    write_parquet(estimates.product_sketches(_sales(spark, data_dir)), folder)
-    return estimates.distinct_products(spark.read.parquet(folder))
+    store_product_sketches(_sales(spark, data_dir), folder)
+    return estimates.distinct_products(read_product_sketches(spark, folder))
 
 
 def approx_sale_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,9 @@
 """Time-series reports on the trade figures."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook.operators import hierarchy, series
-from tillbook.operators.figures import clean_figures, is_figure
+from tillbook.operators.figures import clean_figures, figure_years, latest_year
 from tillbook.sources.tables import read_table
 
 
@@ -15,8 +14,8 @@ def series_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_year_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series ranked by like-for-like growth in the latest year that has figures."""
-    latest_year = read_table(spark, data_dir, "monthly_figures").where(is_figure()).agg(F.max("year")).first()[0]
-    return series.like_for_like_growth(_figures(spark, data_dir), latest_year)
+    stored = read_table(spark, data_dir, "monthly_figures")
+    return series.like_for_like_growth(clean_figures(stored), latest_year(stored))
 
 
 def series_trailing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,13 +40,17 @@ def series_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_share_of_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trade's share of the wider series, and its contribution to that series' growth."""
-    return hierarchy.share_of_parent(_figures(spark, data_dir), read_table(spark, data_dir, "series_tree"))
+    return hierarchy.share_of_parent(_years(spark, data_dir), read_table(spark, data_dir, "series_tree"))
 
 
 def series_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finest series added up through the hierarchy, beside each level's published figure."""
-    return hierarchy.roll_up_leaves(_figures(spark, data_dir), read_table(spark, data_dir, "series_tree"))
+    return hierarchy.roll_up_leaves(_years(spark, data_dir), read_table(spark, data_dir, "series_tree"))
 
 
 def _figures(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_figures(read_table(spark, data_dir, "monthly_figures"))
+
+
+def _years(spark: SparkSession, data_dir: str) -> DataFrame:
+    return figure_years(read_table(spark, data_dir, "monthly_figures"))

@@ -1,7 +1,7 @@
 """Upserts into Parquet folders that are atomic and safe to repeat. Spark reads, merges and writes all rows."""
 
 from collections import deque
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +15,8 @@ from tillbook.storage.folders import Journal, OwnFolders, child_names
 _MAX_PARTS = 32
 # A DataFrame from ``read`` stays valid for at least this many later changes.
 _KEPT_VERSIONS = 10
+# Up to this many buckets, every task writes a file to each of them, which is cheaper than one more shuffle.
+_FEW_BUCKETS = 8
 
 
 class Batch(NamedTuple):
@@ -62,15 +64,15 @@ class VersionedTable:
         return self._version()["notes"].get(name)
 
     def has_applied(self, batch: Batch | None) -> bool:
+        """Whether the table already holds this change or a later one from the same source."""
         applied = self._version()["batches"]
         return batch is not None and batch.source in applied and batch.number <= applied[batch.source]
 
     def buckets_of(self, rows: DataFrame) -> list[int]:
-        """The filled buckets that the rows fall in. The rows are read only if there is a choice."""
-        filled = {int(bucket) for bucket in self._version()["parts"]}
-        if filled and self._buckets > 1:
-            filled &= {row[0] for row in rows.select(self.bucket).distinct().collect()}
-        return sorted(filled)
+        """The buckets that the rows fall in. The rows are read only if there is a choice."""
+        if self._buckets == 1:
+            return [0]
+        return sorted(row[0] for row in rows.select(self.bucket).distinct().collect())
 
     def last_written_buckets(self) -> list[int]:
         """The buckets that got rows in the latest change."""
@@ -93,39 +95,48 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows. Only a bucket that has come to be spread over many folders is rewritten, into one."""
-        crowded = [int(bucket) for bucket, parts in self._version()["parts"].items() if len(parts) >= _MAX_PARTS]
-        self.replace(crowded, self.read(crowded).unionByName(rows.select(self._schema.names)), batch)
+        if not self.has_applied(batch):
+            crowded = [int(bucket) for bucket, parts in self._version()["parts"].items() if len(parts) >= _MAX_PARTS]
+            written = self._write(self.read(crowded).unionByName(rows.select(self._schema.names)), self._buckets)
+            self._commit(crowded, written, batch, {})
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None, **notes: Any) -> None:
         """Replace all that the table holds."""
         self.replace(range(self._buckets), rows, batch, **notes)
 
-    def replace(self, buckets: Iterable[int], rows: DataFrame, batch: Batch | None = None, **notes: Any) -> None:
-        """Empty the given buckets and add the rows, in one step."""
-        if self.has_applied(batch):
-            return
-        version, written = self._version(), self._write(rows)
-        parts = version["parts"]
-        for bucket in buckets:
-            parts.pop(str(bucket), None)
-        for bucket, part in written.items():
-            parts.setdefault(str(bucket), []).append(part)
-        if batch is not None:
-            version["batches"][batch.source] = batch.number
-        self._journal.add(version | {"written": sorted(written), "notes": version["notes"] | notes})
-
-        self._recently_used.append({part.partition("/")[0] for bucket in parts.values() for part in bucket})
-        self._written.remove_all(keep=set().union(*self._recently_used))
+    def replace(self, buckets: Sequence[int], rows: DataFrame, batch: Batch | None = None, **notes: Any) -> None:
+        """Empty the given buckets and fill them with the rows, in one step."""
+        if not self.has_applied(batch):
+            self._commit(buckets, self._write(rows, len(buckets)), batch, notes)
 
     def _version(self) -> dict[str, Any]:
         return self._journal.last() or {"parts": {}, "written": [], "batches": {}, "notes": {}}
 
-    def _write(self, rows: DataFrame) -> dict[int, str]:
+    def _write(self, rows: DataFrame, buckets_at_most: int) -> dict[int, str]:
+        """Write the rows to a new folder, and return the part that each bucket got."""
         name = self._written.new_name()
         folder = f"{self._folder}/{name}"
         rows = rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])
         if self._buckets == 1:
             return {0: name} if write_parquet(rows, folder) else {}
-        write_parquet(rows.withColumn("bucket", self.bucket), folder, ["bucket"])
+        if buckets_at_most <= _FEW_BUCKETS:
+            rows.withColumn("bucket", self.bucket).write.parquet(folder, partitionBy="bucket")
+        else:
+            write_parquet(rows.withColumn("bucket", self.bucket), folder, ["bucket"])
         children = [child for child in child_names(self._spark, folder) if child.startswith("bucket=")]
         return {int(child.removeprefix("bucket=")): f"{name}/{child}" for child in children}
+
+    def _commit(self, emptied: Iterable[int], written: dict[int, str], batch: Batch | None, notes: dict) -> None:
+        """Make written parts current with one note, and remove this object's folders that nobody needs any more."""
+        version = self._version()
+        parts = version["parts"]
+        for bucket in emptied:
+            parts.pop(str(bucket), None)
+        for bucket, part in written.items():
+            parts.setdefault(str(bucket), []).append(part)
+        if batch is not None:
+            version["batches"][batch.source] = batch.number
+        self._journal.add(version | {"written": sorted(written), "notes": version["notes"] | notes})
+
+        self._recently_used.append({part.partition("/")[0] for bucket in parts.values() for part in bucket})
+        self._written.remove_all(keep=set().union(*self._recently_used))

@@ -11,7 +11,14 @@ from tillbook.functions.calendar import month_number
 from tillbook.functions.numbers import to_cents
 from tillbook.operators import releases
 from tillbook.operators.lookups import as_lookup
-from tillbook.operators.messages import as_revisions, large_revisions, latest_revisions, series_messages, valid_messages
+from tillbook.operators.messages import (
+    MESSAGE_ORDER,
+    as_revisions,
+    large_revisions,
+    latest_revisions,
+    series_messages,
+    valid_messages,
+)
 from tillbook.operators.sales import as_versions, current_versions, monthly_totals, summed_totals
 from tillbook.plans.transactions import current_sales_table
 from tillbook.schemas import CATEGORY_MONTH, MONTHLY_TOTALS
@@ -55,13 +62,15 @@ class RevisionAlerts(TableJob):
         self._alerts = _monthly_table(spark, f"{folder}/alerts", f"{_MESSAGE}, {_FIGURE}, previous_sales double")
 
     def apply(self, messages: DataFrame, batch: Batch) -> None:
-        with cached(as_revisions(series_messages(messages))) as arrived:
-            self._history.append(arrived, batch)
+        """The history is stored last, so a batch that is repeated after a stop does not meet its own messages."""
+        with cached(series_messages(messages).select(*MESSAGE_ORDER, *CATEGORY_MONTH, "sales")) as arrived:
             revised = as_lookup(arrived.select(CATEGORY_MONTH).distinct())
-            buckets = self._history.buckets_of(arrived)
-        history = self._history.read(buckets).join(revised, CATEGORY_MONTH, "left_semi")
-        unaffected = self._alerts.read(buckets).join(revised, CATEGORY_MONTH, "left_anti")
-        self._alerts.replace(buckets, unaffected.unionByName(large_revisions(history, self._threshold)), batch)
+            buckets = self._history.buckets_of(revised)
+            earlier = self._history.read(buckets).join(revised, CATEGORY_MONTH, "left_semi")
+            renewed = large_revisions(earlier.unionByName(arrived), self._threshold)
+            unaffected = self._alerts.read(buckets).join(revised, CATEGORY_MONTH, "left_anti")
+            self._alerts.replace(buckets, unaffected.unionByName(renewed), batch)
+            self._history.append(arrived, batch)
 
     def read(self) -> DataFrame:
         return self._alerts.read()
@@ -70,22 +79,22 @@ class RevisionAlerts(TableJob):
 class CuratedOnArrival(TableJob):
     """The curated figures, upserted from the lines of released files as they land.
 
-    Each figure keeps the release, path and line it came from, so an old release that lands late loses to it.
-    Start it on :func:`tillbook.sources.text_files.stream_lines` of the raw folder.
+    Each figure keeps the release, path and line it came from, so an old release that lands late loses to it. They are
+    stored as they are released, a series' year to a row. Start the job on
+    :func:`tillbook.sources.text_files.stream_lines` of the raw folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = f"{_FIGURE}, ingest_date date, file_path string, line string"
+        claim = "struct<origin: string, ingest_date: date, sales: double>"
+        schema = ", ".join(["category string, year int", *(f"{month} {claim}" for month in releases.MONTH_COLUMNS)])
         self._table = VersionedTable(spark, folder, schema, F.col("year"), _YEARS_OF_BUCKETS)
 
     def apply(self, lines: DataFrame, batch: Batch) -> None:
-        with cached(releases.valid_values(lines)) as arrived:
-            buckets = self._table.buckets_of(arrived)
-            cells = self._table.read(buckets).unionByName(releases.winning_cells(arrived))
-            self._table.replace(buckets, releases.newest_cells(cells), batch)
+        self._table.merge(releases.as_claims(releases.valid_values(lines)), releases.winning_claims, batch)
 
     def read(self) -> DataFrame:
-        return releases.as_curated(self._table.read(), "ingest_date")
+        cells = releases.unpivot_months(self._table.read(), "claim")
+        return releases.as_curated(cells.select(*CATEGORY_MONTH, "claim.*"), "ingest_date")
 
 
 class LiveTotals(TableJob):
