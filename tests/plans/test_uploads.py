@@ -7,7 +7,7 @@ import pytest
 from tests.support.compare import rows_of
 from tests.support.tables import frame, write_files
 from tillbook.plans import discovery
-from tillbook.plans.uploads import Screening, screen_uploads
+from tillbook.plans.uploads import Screening, screen_records
 from tillbook.sinks.catalog import TableName
 from tillbook.sinks.parquet import write_parquet
 
@@ -25,7 +25,7 @@ def test_every_record_ends_up_typed_or_in_quarantine(spark, tmp_path, table):
     text = "\n".join(["id,quantity,unit_price,sale_date", "1,-2,1.5,2024-01-05", *bad])
     screening = Screening(str(tmp_path / "records"), table, TableName(table.database, "quarantine"))
     for _ in range(2):
-        screen_uploads(spark, write_files(tmp_path / "raw", {"a.csv": text}), screening)
+        screen_records(spark, write_files(tmp_path / "raw", {"a.csv": text}), screening)
         assert rows_of(table.read(spark), "line_no", "id", "quantity", "sale_date") == [(2, 1, -2, date(2024, 1, 5))]
         quarantined = rows_of(screening.quarantine.read(spark), "line_no", "line", "reason")
         assert quarantined == [(number, *fault) for number, fault in enumerate(bad.items(), 3)]

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import PySparkException, StreamingQueryException
 
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.faults import Stopped, stopping_at
@@ -20,6 +20,7 @@ from tillbook.sources.topics import FolderTopic
 from tillbook.storage.folders import Journal
 from tillbook.streaming import ingest
 from tillbook.streaming.compaction import compact, read_compacted
+from tillbook.streaming.runs import await_all, start_batches
 
 
 class MessageJob:
@@ -90,6 +91,17 @@ def test_dead_letters_keep_their_bytes_and_no_output_doubles_after_a_restart(spa
     assert rows_of(dead, "msg_offset", "value", "reason") == [(2, b"{\xff}", "not_an_object"), (4, None, "empty")]
 
 
+def test_when_one_of_several_queries_fails_the_others_are_stopped(job, tmp_path):
+    def fail(*_) -> None:
+        raise Stopped("stopped by the test")
+
+    job.send(message(1))
+    endless = ingest.start_figures(job.stream(), job.output, job.checkpoint, interval="100 milliseconds")
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        await_all([endless, start_batches(job.stream(), fail, str(tmp_path / "other"), interval=None)])
+    assert not endless.isActive
+
+
 def test_enrichment_resumes_from_its_checkpoint(spark, job):
     stored, tree = frame(FIGURES, [("toys", 1000.0, None, 2023, 1)]), frame(SERIES_TREE, [("toys", "goods")])
     for arrival in (message(1), message(2, category=None)):

@@ -1,10 +1,17 @@
 """The commands, chained as a scheduler would chain them."""
 
+from datetime import timedelta
+from pathlib import Path
+
+import pytest
+
 from tests.support.compare import rows_of
-from tests.support.tables import downloads, write_files, year_line
+from tests.support.tables import NOON, downloads, frame, message, write_files, year_line
 from tillbook.cli import main
 from tillbook.operators.downloads import RAW_PREFIX
 from tillbook.queries.registry import all_queries
+from tillbook.schemas import FIGURES, SALE_TRANSACTIONS, SERIES_TREE, TOPIC_MESSAGES
+from tillbook.storage.scratch import SCRATCH_SETTING
 from tillbook.streaming.compaction import read_compacted
 from tillbook.streaming.revisions import CuratedOnArrival
 
@@ -13,6 +20,17 @@ def run(*arguments: object) -> int:
     return main([str(argument) for argument in arguments])
 
 
+def add_rows(folder: Path, schema: str, *rows: tuple) -> Path:
+    frame(schema, list(rows)).write.parquet(str(folder), mode="append")
+    return folder
+
+
+@pytest.fixture
+def saved(spark):
+    """Reads some columns of a Parquet folder."""
+    return lambda folder, *columns: rows_of(spark.read.parquet(str(folder)), *columns)
+
+
 def test_from_downloads_through_the_topic_to_a_compacted_table(spark, tmp_path, table):
     names = ("attempts", "lake", "curated", "topic", "streamed", "compacted", "backfill", "arrived")
     attempts, lake, curated, topic, streamed, compacted, backfill, arrived = (tmp_path / name for name in names)
@@ -32,16 +50,89 @@ def test_from_downloads_through_the_topic_to_a_compacted_table(spark, tmp_path,
         assert rows_of(figures, "category", "sales", "date") == [("toys", 2500, "2024-01-01")]
 
 
-def test_from_uploads_to_exported_tiles(tmp_path, table):
+def test_the_daily_run_and_the_upkeep_of_its_tables(spark, tmp_path, table, saved):
+    attempts, lake, curated = (tmp_path / name for name in ("attempts", "lake", "curated"))
+    downloads((1, "toys", 200, year_line(2024, 2500, rest=0))).write.parquet(str(attempts))
+    raw, database = lake / RAW_PREFIX, table.database
+
+    assert run("daily-run", attempts, lake, curated, f"{database}.figures") == 0
+    assert run("restate-year", curated, 2024) == 0
+    assert run("create-views", curated, f"{database}.figures") == 0
+    assert run("crawl", curated, f"{database}.crawled") == 0
+    assert run("store-history", raw, f"{database}.history", tmp_path / "tables") == 0
+    for name in ("retail_sales_monthly", "crawled", "history"):
+        assert rows_of(spark.table(f"{database}.{name}"), "category", "month", "sales") == [("toys", 1, 2500)]
+
+    assert run("crawl-raw", raw, f"{database}.landed", "--save", tmp_path / "dates") == 0
+    assert saved(tmp_path / "dates", "data_files", "line_count") == [(1, 1)]
+    assert run("check-cells", raw, tmp_path / "cells") == 0
+    assert saved(tmp_path / "cells", "verdict") == [("ok",)] + [("too_small",)] * 11
+    assert run("export-text", curated, tmp_path / "text") == 0
+    assert year_line(2024, 2500, rest="(NA)") in "".join(file.read_text() for file in tmp_path.glob("text/*.txt"))
+
+
+def test_from_uploads_to_the_same_tiles_from_either_backend(spark, tmp_path, table):
     uploads = write_files(tmp_path / "raw", {"a.csv": "category,quantity,unit_price\nToys,2,1.5\n"})
-    assert run("process-uploads", uploads, tmp_path / "processed") == 0
-    assert run("export-tiles", tmp_path / "processed", f"{table.database}.processed", tmp_path / "tiles") == 0
-    (export,) = (tmp_path / "tiles" / "by_category").glob("*.csv")
-    assert export.read_text() == "position,category,total_revenue\n1,Toys,3.0\n"
+    processed, warehouse, database = tmp_path / "processed", tmp_path / "warehouse", table.database
+    assert run("process-uploads", uploads, processed) == 0
+    assert run("export-tiles", processed, f"{database}.processed", tmp_path / "tiles") == 0
+    assert run("load-warehouse", processed, warehouse) == 0
+    assert run("export-mart-tiles", warehouse, tmp_path / "mart_tiles") == 0
+    for folder in ("tiles", "mart_tiles"):
+        (export,) = (tmp_path / folder / "by_category").glob("*.csv")
+        assert export.read_text() == "position,category,total_revenue\n1,Toys,3.0\n"
+
+    assert run("screen-uploads", uploads, tmp_path / "records", f"{database}.clean", f"{database}.bad") == 0
+    assert rows_of(spark.table(f"{database}.bad"), "reason") == [("bad_id",)]
+    assert run("sync-columns", uploads, f"{database}.uploads", tmp_path / "uploads") == 0
+    assert spark.table(f"{database}.uploads").columns == ["category", "quantity", "unit_price"]
+
+
+def test_a_command_leaves_no_working_copies_behind(spark, tmp_path):
+    shared = Path(spark.conf.get(SCRATCH_SETTING))
+    before = set(shared.glob("*/*"))
+    uploads = write_files(tmp_path / "raw", {"a.csv": "category,quantity,unit_price\nToys,2,1.5\n"})
+    assert run("sales-flow", uploads, tmp_path / "processed", tmp_path / "warehouse") == 0
+    assert set(shared.glob("*/*")) == before
+    assert rows_of(spark.table("analytics.fct_sales_by_category")) == [("Toys", 3.0, 2, 1)]
+
+
+def test_a_correction_reaches_the_tables_that_follow_the_sales(tmp_path, saved):
+    sales = tmp_path / "sales"
+    for batch, quantity in enumerate([1, 3]):
+        add_rows(sales, SALE_TRANSACTIONS, (7, "Kite", "Toys", quantity, 2.0, "2024-01-05", NOON + timedelta(batch)))
+        out = tmp_path / str(batch)
+        assert run("upsert-sales", sales, tmp_path / "ledger", batch, "--save", out / "ledger") == 0
+        assert run("refresh-totals", sales, tmp_path / "totals", "--save", out / "totals") == 0
+        assert run("live-totals", sales, tmp_path / "live", tmp_path / "checkpoint", "--save", out / "live") == 0
+    assert saved(out / "ledger", "id", "quantity") == [(7, 3)]
+    assert saved(out / "totals", "total_quantity", "change") == [(4, "updated")]
+    assert saved(out / "live", "total_quantity") == [(3,)]
+
+
+def test_several_jobs_follow_one_topic_and_dead_letters_can_be_turned_on_later(tmp_path, saved):
+    sent = [message(1), message(2, hours=1, sales=3000), message(3, year="")]
+    topic = add_rows(tmp_path / "topic", TOPIC_MESSAGES, *sent)
+    stored = add_rows(tmp_path / "stored", FIGURES, ("toys", 1000.0, None, 2023, 1))
+    tree = add_rows(tmp_path / "tree", SERIES_TREE, ("toys", "goods"))
+
+    def writing_to(name: str) -> list:
+        return [tmp_path / name, tmp_path / f"{name}_checkpoint", "--start", "earliest"]
+
+    assert run("stream", topic, *writing_to("figures")) == 0
+    assert run("stream", topic, *writing_to("figures"), "--dead-letters", tmp_path / "dead") == 0
+    assert run("enrich", topic, stored, tree, *writing_to("enriched")) == 0
+    assert run("follow", "latest-figures", topic, *writing_to("state"), "--save", tmp_path / "latest") == 0
+    assert saved(tmp_path / "figures", "sales") == [(2000,), (3000,)]
+    assert saved(tmp_path / "dead", "reason") == [("bad_year",)]
+    assert saved(tmp_path / "enriched", "parent_category", "yoy_growth_pct") == [("goods", 100), ("goods", 200)]
+    assert saved(tmp_path / "latest", "sales", "messages") == [(3000, 2)]
 
 
-def test_any_query_can_be_listed_and_saved(spark, tmp_path, small_dir, capsys):
+def test_any_query_can_be_listed_described_and_saved(spark, tmp_path, small_dir, capsys):
     assert run("list") == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
+    assert run("describe", "transactions_profile") == 0
+    assert "distinct_count" in capsys.readouterr().out
     assert run("query", "transactions_profile", small_dir, "--save", tmp_path / "profile") == 0
     assert spark.read.parquet(str(tmp_path / "profile")).count() == 6

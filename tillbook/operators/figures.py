@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.calendar import in_month, month_label, month_number, twelve_months
 from tillbook.functions.numbers import is_finite, is_positive
 from tillbook.operators.releases import PUBLISHED, as_curated
-from tillbook.schemas import CATEGORY_MONTH, FIRST_YEAR, LAST_YEAR
+from tillbook.schemas import CATEGORY_MONTH, FIRST_YEAR, LAST_YEAR, MONTH_PARTITIONS
 
 _MISSING_CELL = "(NA)"
 
@@ -91,6 +91,15 @@ def restated_year(rows: DataFrame, year: int) -> DataFrame:
     return as_curated(greatest_sales(rows.where((F.col("year") == year) & usable)))
 
 
+def month_contents(rows: DataFrame) -> DataFrame:
+    """What each folder of a table by year and month holds: its rows, its distinct categories and its total sales."""
+    return rows.groupBy(MONTH_PARTITIONS).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("category").alias("categories"),
+        F.sum("sales").alias("total_sales"),
+    )
+
+
 def wide_lines(years: DataFrame) -> DataFrame:
     """:func:`figure_years` in the released layout: for each, a ``line`` with the year and twelve whole numbers."""
     rounded = F.transform("sales", lambda sales: F.round(sales))

@@ -26,8 +26,8 @@ def with_position(rows: DataFrame, order: Order) -> DataFrame:
     serial = F.monotonically_increasing_id()
     banded = materialize(rows.orderBy(*order).withColumns({"_band": F.spark_partition_id(), "_serial": serial}))
     bands = banded.groupBy("_band").agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
-    position = F.col("_rows") + (F.col("_serial") - F.col("_first")) + 1
-    return banded.join(_summed_over_earlier(bands, ["_rows"]), "_band").select(*rows.columns, position.alias("position"))
+    position = (F.col("_rows") + F.col("_serial") - F.col("_first") + 1).alias("position")
+    return banded.join(_summed_over_earlier(bands, ["_rows"]), "_band").select(*rows.columns, position)
 
 
 def with_sums_before(rows: DataFrame, order: Order, sums: Mapping[str, Column]) -> DataFrame:

@@ -38,9 +38,11 @@ class CurationRules:
     category: str | None = None
 
     def allows_year(self, year: Column) -> Column:
+        """Whether the year lies within the bounds, both included."""
         return year.between(self.first_year, self.last_year)
 
     def allows_sales(self, sales: Column) -> Column:
+        """Whether the sales lie strictly between the floor and the ceiling."""
         return (sales > self.sales_floor) & (sales < self.sales_ceiling)
 
 

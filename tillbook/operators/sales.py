@@ -19,6 +19,7 @@ _SALE_COLUMNS = ["id", "product", "category", "quantity", "unit_price", "sale_da
 
 
 def revenue() -> Column:
+    """A sale's value: negative for a return, and null without a quantity or a price."""
     return F.col("quantity") * F.col("unit_price")
 
 
@@ -82,7 +83,7 @@ def daily_revenue(sales: DataFrame) -> DataFrame:
 
 
 def monthly_revenue(sales: DataFrame) -> DataFrame:
-    """:func:`daily_revenue` per category and month, in cents."""
+    """:func:`daily_revenue` per category and month, rounded to cents."""
     return daily_revenue(sales).groupBy(CATEGORY_MONTH).agg(to_cents(F.sum("revenue")).alias("revenue"))
 
 

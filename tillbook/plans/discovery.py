@@ -41,6 +41,7 @@ def crawl_parquet_folder(spark: SparkSession, folder: str, table: TableName) ->
     vanished = [name for folded, name in known.items() if folded not in present]
     for name in vanished:
         log.warning("column %r of %s is in none of its files", name, table)
+    log.info("%s is up to date, with %d new columns", table, len(new))
     return ColumnChanges(new.names, vanished)
 
 

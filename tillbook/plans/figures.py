@@ -31,6 +31,7 @@ def create_view(spark: SparkSession, table: TableName, view: str) -> TableName:
 
 
 def create_views(spark: SparkSession, table: TableName) -> list[TableName]:
+    """Create or replace all three reporting views beside the table."""
     return [create_view(spark, table, view) for view in VIEWS]
 
 
@@ -41,6 +42,7 @@ def restate_year(spark: SparkSession, folder: str, year: int) -> list[int]:
     months = sorted(row.month for row in restated.select("month").distinct().collect())
     if months:
         replace_partitions(restated, folder, MONTH_PARTITIONS)
+    log.info("replaced %d months of %d in %s", len(months), year, folder)
     return months
 
 

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.paths import source_file_path
-from tillbook.operators.downloads import landing_outcomes
-from tillbook.operators.releases import ingest_date_of, partition_contents
+from tillbook.operators.downloads import RAW_PREFIX, landing_outcomes
+from tillbook.operators.releases import SUFFIXES, ingest_date_of, partition_contents
 from tillbook.schemas import TEXT_LINES
 from tillbook.sinks.catalog import TableName, register_table
 from tillbook.sinks.named_files import write_named_files
 from tillbook.sinks.parquet import write_parquet
-from tillbook.sources.text_files import is_line_archive
+from tillbook.sources.text_files import is_line_archive, read_lines
 from tillbook.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -32,6 +32,7 @@ class Landing:
     failures: int
 
     def raise_on_failure(self) -> None:
+        """Raise :class:`DownloadsFailed` if any source gave nothing to land."""
         if self.failures:
             raise DownloadsFailed(f"{self.failures} downloads could not be landed")
 
@@ -56,6 +57,18 @@ def land_downloads(
     return Landing(manifest, failures)
 
 
+def landed_files(spark: SparkSession, target_folder: str) -> DataFrame:
+    """Each data ``file`` that has been landed under the folder, with its non-empty lines and their bytes."""
+    name = F.substring_index("file_path", f"/{RAW_PREFIX}/", -1)
+    return (
+        read_lines(spark, f"{target_folder}/{RAW_PREFIX}", SUFFIXES)
+        .where(F.col("line") != "")
+        .groupBy("file_path")
+        .agg(F.count("*").alias("line_count"), F.sum(F.octet_length("line")).alias("byte_count"))
+        .select(name.alias("file"), "line_count", "byte_count")
+    )
+
+
 def archive_by_ingest_date(lines: DataFrame, archive: str) -> int:
     """Pack the lines of landed files into a line archive with a folder per ingest date."""
     dated = lines.withColumn("ingest_date", ingest_date_of(F.col("file_path"))).dropna(subset="ingest_date")

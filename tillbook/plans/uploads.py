@@ -21,7 +21,7 @@ class Screening:
     quarantine: TableName
 
 
-def screen_uploads(spark: SparkSession, input_location: str, screening: Screening) -> None:
+def screen_records(spark: SparkSession, input_location: str, screening: Screening) -> None:
     """Write good records, typed, to the clean table and bad ones to the quarantine. Each line is parsed once."""
     records = checked_records(read_ordered_lines(spark, input_location))
     outcome = F.when(F.col("reason").isNull(), "clean").otherwise("quarantined")

@@ -19,7 +19,6 @@ from tillbook.sinks.csv import write_csv
 from tillbook.sinks.parquet import counted, write_parquet
 from tillbook.sources.tables import read_parquet
 from tillbook.sources.text_files import read_ordered_lines
-from tillbook.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -34,22 +33,27 @@ class Warehouse:
 
     @property
     def totals(self) -> TableName:
+        """The monthly totals as they were last loaded."""
         return TableName(self.raw_schema, "sales_processed")
 
     @property
     def rejected(self) -> TableName:
+        """The totals that did not fit in the last load, with the reason."""
         return TableName(self.raw_schema, "sales_processed_rejected")
 
     @property
     def staging(self) -> TableName:
+        """The copy of :attr:`totals` that the marts are built from."""
         return TableName(self.raw_schema, "stg_sales")
 
     @property
     def by_category(self) -> TableName:
+        """The mart with one row per category."""
         return TableName(self.analytics_schema, "fct_sales_by_category")
 
     @property
     def over_time(self) -> TableName:
+        """The mart with one row per month."""
         return TableName(self.analytics_schema, "fct_sales_over_time")
 
 

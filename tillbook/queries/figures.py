@@ -1,10 +1,14 @@
-"""The stored long table of figures: its views and its upkeep."""
+"""The stored long table of figures: its views and its upkeep.
+
+All of these read ``monthly_figures``, which has no constraints. Its sales are in millions of dollars. The three views
+take its rows as they are, repeats and impossible months included.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators import views
-from tillbook.operators.figures import repaired_figures
+from tillbook.operators.figures import month_contents, repaired_figures
 from tillbook.plans.figures import create_view, export_wide_text, register_figures, restate_year
 from tillbook.queries.workspace import Workspace
 from tillbook.schemas import FIGURES, MONTH_PARTITIONS
@@ -14,27 +18,39 @@ from tillbook.sources.tables import read_parquet, read_table, table_location
 
 
 def retail_sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The view of the positive figures, with sales also in dollars."""
+    """The base view for reports: the rows with a year, a month and sales above zero, with ``sales_dollars`` added."""
     return _read_view(spark, data_dir, "retail_sales_monthly")
 
 
 def retail_sales_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The view of yearly totals and their growth."""
+    """The view of each category's yearly total and its growth over the year before, newest year first.
+
+    Growth is in percent, to two decimals. It is null after a year that is missing or sums to zero, and for the rows
+    without a category, which are not one series.
+    """
     return _read_view(spark, data_dir, "retail_sales_yoy_growth")
 
 
 def retail_sales_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The view of month-over-month change within each year."""
+    """The view of each figure's change from the one before it in the same year, newest month first.
+
+    It shows the pattern within a year, so January is not compared with December. A missing month is stepped over, and
+    the rows of a repeated month follow each other by rising sales. The change is in percent, to two decimals.
+    """
     return _read_view(spark, data_dir, "retail_sales_seasonality")
 
 
 def yoy_self_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly growth in the form that a filter on ``year`` can prune."""
+    """The rows of :func:`retail_sales_yoy_growth`, in the form in which a filter on ``year`` skips partitions."""
     return views.yoy_growth_by_join(read_table(spark, data_dir, "monthly_figures"))
 
 
 def crawl_curated_folder(spark: SparkSession, data_dir: str, added_from: int = 2024) -> DataFrame:
-    """What each partition holds once the catalog has caught up with years added behind its back."""
+    """What each partition holds once the catalog has caught up with years that were added behind its back.
+
+    The years before ``added_from`` are stored and registered. The other rows then arrive as bare files, and registering
+    again finds them. Each year and month has its rows, its distinct ``categories`` and its ``total_sales``.
+    """
     work = Workspace(spark)
     folder, table = work.folder("curated"), work.table("retail_sales")
     figures = read_table(spark, data_dir, "monthly_figures")
@@ -42,34 +58,37 @@ def crawl_curated_folder(spark: SparkSession, data_dir: str, added_from: int = 2
     for part in (year < added_from, (year >= added_from) | year.isNull()):
         write_parquet(figures.where(part), folder, MONTH_PARTITIONS, mode="append")
         register_figures(spark, folder, table)
-    months = table.read(spark).groupBy(MONTH_PARTITIONS)
-    return months.agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("category").alias("categories"),
-        F.sum("sales").alias("total_sales"),
-    )
+    return month_contents(table.read(spark))
 
 
 def figures_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per category and month, with conflicts flagged."""
+    """The table repaired to one row per category and month, with its ``date`` rebuilt.
+
+    Nothing tells which of several rows was loaded last, so the greatest value is kept. ``copies`` counts them, and
+    ``conflicting`` marks those that disagreed. Rows without a series, a real month or a finite value are left out.
+    """
     return repaired_figures(read_table(spark, data_dir, "monthly_figures"))
 
 
 def figures_overwrite_months(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
-    """What each partition holds after one year has been restated, and whether it was replaced."""
+    """What each partition holds after one year has been restated, and whether it was ``replaced``.
+
+    The year's rows are cut down to those that curation would have kept. Only the month folders that still have rows are
+    rewritten, and no other file is touched.
+    """
     folder = Workspace(spark).folder("curated")
     write_parquet(read_table(spark, data_dir, "monthly_figures"), folder, MONTH_PARTITIONS)
     replaced = (F.col("year") == year) & F.col("month").isin(restate_year(spark, folder, year))
-    months = read_parquet(spark, folder, FIGURES).groupBy(MONTH_PARTITIONS)
-    return months.agg(
-        F.count("*").alias("row_count"),
-        F.sum("sales").alias("total_sales"),
-        replaced.eqNullSafe(True).alias("replaced"),
-    )
+    months = month_contents(read_parquet(spark, folder, FIGURES)).drop("categories")
+    return months.withColumn("replaced", replaced.eqNullSafe(True))
 
 
 def figures_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the table in the year-by-month text layout and return the lines."""
+    """Export the table in the text layout that the figures are released in, and return the lines.
+
+    Each series and year gives a ``line`` of the year and twelve whole numbers, with ``(NA)`` for a month without a
+    figure.
+    """
     return export_wide_text(read_table(spark, data_dir, "monthly_figures"), Workspace(spark).folder("export"))
 
 

@@ -1,4 +1,8 @@
-"""Batch jobs that read the whole topic or write to it."""
+"""Batch jobs that read the whole topic, ``topic_messages``, or write to a topic.
+
+:mod:`tillbook.operators.messages` says which messages are valid. Of several for one series and month, the latest by the
+sender's clock counts.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,36 +16,59 @@ from tillbook.sources.topics import FolderTopic
 
 
 def json_parse_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid messages, decoded in one batch, with their place in the topic."""
+    """The valid messages, decoded in one batch, with their place in the topic.
+
+    These are the rows that the stream appends. Use them to trace a figure back to its message.
+    """
     return messages.valid_messages(_messages(spark, data_dir)).select("topic_partition", "msg_offset", *MESSAGE_FIELDS)
 
 
 def figures_publish_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stored figures, and return each message as a consumer decodes it."""
+    """Publish every row of ``monthly_figures`` as a JSON message, and return each as a consumer decodes it.
+
+    Beside the ``value`` that was sent stand its five fields, which equal the stored row. Only sales that JSON cannot
+    hold, NaN and the infinities, come back as null.
+    """
     topic = FolderTopic(Workspace(spark).folder("topic"))
     publish_figures(read_table(spark, data_dir, "monthly_figures"), topic)
     return messages.decode(topic.read(spark)).select(F.col("value").cast("string"), *MESSAGE_FIELDS)
 
 
 def topic_replay_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated table rebuilt from the topic."""
+    """A curated table rebuilt from all that the topic retains, for when the stream's own output cannot be trusted.
+
+    Unlike the stream, it applies the bounds of curation, and keeps only the latest message within them for each series
+    and month.
+    """
     folder = Workspace(spark).folder("backfill")
     backfill_from_topic(spark, FolderTopic(table_location(data_dir, "topic_messages")), folder)
     return read_parquet(spark, folder, FIGURES)
 
 
 def topic_field_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and types that the messages really carry."""
+    """The fields that the messages really carry, to notice when a producer drifts from the declared schema.
+
+    One row per top-level ``field_name`` and ``json_type`` says in how many messages it occurs, when it was first and
+    last seen, and whether the name is ``declared``.
+    """
     return messages.discovered_fields(_messages(spark, data_dir))
 
 
 def batch_stream_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the latest streamed figures differ from the stored ones."""
+    """Each series' latest streamed figure for a month, beside the one in ``monthly_figures``.
+
+    ``status`` is ``agree`` if only rounding to whole millions separates them, ``differ`` if more does, and
+    ``stream_only`` if nothing is stored.
+    """
     return messages.reconcile(_messages(spark, data_dir), read_table(spark, data_dir, "monthly_figures"))
 
 
 def figures_with_live_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored figures overlaid with the newest from the topic."""
+    """One current view of the figures: the stored history, with the latest message in its place wherever there is one.
+
+    ``origin`` says whether a series' month came from the ``stream`` or was ``stored``. Both sides must name a real
+    month of the published years and give sales above zero.
+    """
     return messages.overlay(read_table(spark, data_dir, "monthly_figures"), _messages(spark, data_dir))
 
 

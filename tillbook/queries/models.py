@@ -1,4 +1,8 @@
-"""Forecasts and other fitted models."""
+"""Forecasts and other fitted models.
+
+Those named for series work on the figures that :mod:`tillbook.queries.series` describes, and the others on
+``sale_transactions``. Where a model predicts, part of the data is held back and returned beside the prediction.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,32 +20,55 @@ from tillbook.storage.scratch import materialize
 
 
 def series_trend_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each figure with the value expected for it and the smoothed level after it."""
+    """Each figure with the value that was expected for it, and the series' smoothed level after it.
+
+    Level, trend and seasons are updated month by month, so ``expected_sales`` uses only earlier figures. It is null for
+    the first.
+    """
     return smooth(_figures(spark, data_dir))
 
 
 def series_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The months at which a series jumps to a lasting new level."""
+    """The months at which a series jumps to a lasting new level, so that growth across a break is not taken as real.
+
+    ``shift_pct`` is the size of the jump and ``score`` its strength against the series' noise. Single wrong figures and
+    slumps that recover are not breaks.
+    """
     return level_shifts(_figures(spark, data_dir))
 
 
 def series_model_based_adjust(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each figure adjusted for moving seasons and the calendar, with outliers marked."""
+    """Each figure seasonally adjusted by a model that is fitted to its series, as a statistics office would do it.
+
+    Unlike the classical method, this lets seasons change over the years, allows for trading days and Easter, copes with
+    gaps and covers both ends of a series. ``outlier`` marks spikes and level shifts.
+    """
     return model_based_adjustment(_figures(spark, data_dir))
 
 
 def series_forecast(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
-    """Each series' forecast for a held-back year, beside what happened."""
+    """A forecast of each series for the twelve months of a held-back ``year``, beside the ``actual`` figures.
+
+    A series needs 24 earlier figures, of which one or more lie in the year before.
+    """
     return forecasts.forecast_series(_figures(spark, data_dir), year)
 
 
 def approx_similar_series(spark: SparkSession, data_dir: str, years: tuple[int, int] = (2022, 2024)) -> DataFrame:
-    """The five series that moved most like each series from the first of the years to the last."""
+    """For each series, the five others that moved most like it, as peers to check its figures against.
+
+    Series take part if they are complete from the first of the ``years`` to the last. ``correlation`` is that of their
+    monthly changes. Among many series the search is approximate, but every correlation given is exact.
+    """
     return peers.nearest_peers(peers.movement_vectors(_figures(spark, data_dir), *years))
 
 
 def seasonal_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' cluster by the shape of its year. The clusters' mean shapes are stored."""
+    """The series in five groups by the shape of their year, such as a December peak or a summer peak.
+
+    A shape is each month's usual share of a complete year. Each series has its ``cluster`` and its ``distance`` from
+    that cluster's mean shape, which is stored.
+    """
     work = Workspace(spark)
     clusters = cluster_shapes(_figures(spark, data_dir))
     replace_table(clusters.centres, work.table("cluster_shapes"), work.folder("models"))
@@ -49,12 +76,19 @@ def seasonal_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_revenue_forecast(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
-    """Each category's revenue forecast for a held-back year, beside what happened."""
+    """A forecast of each category's revenue for the twelve months of a held-back ``year``, beside the ``actual`` one.
+
+    A category needs sales in twelve months of the three years before.
+    """
     return forecasts.forecast_revenue(read_table(spark, data_dir, "sale_transactions"), year)
 
 
 def product_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's category as predicted from its name by a stored model, beside its known label."""
+    """Each product's category as ``predicted`` from its name, to file the products whose sales never carry one.
+
+    ``label`` is the category that a product is mostly sold under. The model is learned from the products whose ``role``
+    is ``train``, and stored. Those marked ``test`` show how far it can be trusted on the ``unlabelled`` ones.
+    """
     work = Workspace(spark)
     products = materialize(classifier.labelled_products(read_table(spark, data_dir, "sale_transactions")))
     rules = work.table("category_rules")
@@ -63,7 +97,11 @@ def product_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def sale_quantity_model(spark: SparkSession, data_dir: str, test_from: int = 2025) -> DataFrame:
-    """The predicted units per sale for each product, day and price of the held-back years, beside the actual mean."""
+    """The units to expect in a sale of a product at a price on a day, for planning offers.
+
+    The model is learned from the years before ``test_from``. Each product, day and price of the later sales has its
+    ``predicted_quantity`` beside the ``mean_quantity`` that was really sold.
+    """
     offers = materialize(quantity.sold_offers(read_table(spark, data_dir, "sale_transactions")))
     held_back = F.year("sale_day") >= test_from
     return quantity.fit_quantity_model(offers.where(~held_back)).predict(offers.where(held_back).drop("log_quantity"))

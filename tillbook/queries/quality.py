@@ -1,4 +1,4 @@
-"""Profiles, checks, estimates and samples of the typed sales."""
+"""Profiles, checks, estimates and samples of the typed sales in ``sale_transactions``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,39 +10,66 @@ from tillbook.sources.tables import read_table
 
 
 def transactions_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, cardinality, skew and text length of each uploaded column."""
+    """One row per uploaded column, with what has to be known before its type and width are declared.
+
+    Beside its nulls and its exact ``distinct_count``, ``top_count`` says how often the commonest value occurs, which
+    warns of a hot key. ``max_bytes`` is the length of the longest text.
+    """
     return quality.profile(_sales(spark, data_dir).drop("uploaded_at"))
 
 
 def transactions_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failed checks per upload day."""
+    """Per UTC day of upload, the sales that would distort the totals or fail the warehouse load.
+
+    The checks find ids that are missing or occur elsewhere too, categories that are empty or too long, quantities of
+    nothing, prices that are not above zero, and dates that are unreadable or lie after the upload. A sale may fail
+    several, and ``clean`` counts those that fail none.
+    """
     return quality.daily_checks(_sales(spark, data_dir))
 
 
 def category_spelling_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each spelling of a category and the name it should go under."""
+    """Each spelling of a category and the ``canonical`` one it should go under, so that totals stop splitting.
+
+    Spellings share a ``match_key`` if they differ only in case, spacing or Unicode form. The commonest of them is the
+    canonical one, and ``merged_revenue`` is what they earned together.
+    """
     return quality.category_spellings(_sales(spark, data_dir))
 
 
 def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Different products sold per category and period, answered from stored monthly sketches."""
+    """An estimate of how many different products each category sold in each month, each year and all time.
+
+    Distinct counts cannot be added up, but sketches can. One is stored per category and month, and every ``period`` is
+    answered from those, usually to within one percent. ``sale_count`` is exact.
+    """
     folder = Workspace(spark).folder("sketches")
     store_product_sketches(_sales(spark, data_dir), folder)
     return estimates.distinct_products(read_product_sketches(spark, folder))
 
 
 def approx_sale_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of a sale's value per category and year."""
+    """The median and the 90th and 99th percentile of a sale's value, per category and year.
+
+    Only sales worth more than zero count. Each percentile is a real sale's value, whose rank is off by at most one in
+    two thousand.
+    """
     return estimates.sale_value_quantiles(_sales(spark, data_dir))
 
 
 def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products with at least half a percent of a year's sales."""
+    """The products behind at least half a percent of a year's sales: the keys that will skew a join.
+
+    ``estimated_count`` is the product's number of sales that year, and ``year_sales`` that of all named products.
+    """
     return estimates.frequent_products(_sales(spark, data_dir))
 
 
 def transactions_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A hundred random sales from every category, with weights."""
+    """A hundred random sales from every category, or all of a smaller one, for audits and quick estimates.
+
+    The same rows give the same sample in any order. Multiply by ``weight`` to estimate a category's totals from it.
+    """
     return audit_sample(_sales(spark, data_dir))
 
 

@@ -20,3 +20,8 @@ def all_queries() -> dict[str, Query]:
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def summary(function: Callable) -> str:
+    """The first line of a query's or a command's docstring."""
+    return inspect.getdoc(function).partition("\n")[0]

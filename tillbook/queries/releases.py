@@ -1,53 +1,57 @@
-"""The released trade figures, from download to curated table."""
+"""The released trade figures, from download to curated table.
+
+``survey_downloads`` holds the files that are still to be landed, and ``landing_lines`` the lines of those landed
+earlier. :mod:`tillbook.operators.releases` describes their layout, and which of their values become figures.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook.operators import releases
-from tillbook.operators.downloads import RAW_PREFIX, source_freshness
+from tillbook.operators.downloads import source_freshness
 from tillbook.plans import curation
 from tillbook.plans.landing import archive_by_ingest_date, crawl_raw_folder, land_downloads
 from tillbook.queries.workspace import Workspace
 from tillbook.schemas import FIGURES, MONTH_PARTITIONS
 from tillbook.sinks.parquet import write_parquet
 from tillbook.sources.tables import read_parquet, read_table, table_location
-from tillbook.sources.text_files import read_lines
 
 
 def survey_land_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the downloads in dated raw folders and return the manifest."""
+    """Land the downloads in dated raw folders, one file per series, and return the manifest.
+
+    Of a day's attempts for a series, the last that brought content without an error status is written unchanged. The
+    manifest has a row per ``ingest_date`` and category: ``ok`` with the ``file_key`` and its size, or ``failed`` with
+    the last ``error``.
+    """
     return land_downloads(read_table(spark, data_dir, "survey_downloads"), Workspace(spark).folder("lake")).manifest
 
 
 def ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The manifest of a dry run: what landing would write, and which sources would fail."""
+    """The manifest of a dry run of :func:`survey_land_downloads`, to check the sources before anything is written.
+
+    Files that would be landed have the status ``dry_run``.
+    """
     downloads = read_table(spark, data_dir, "survey_downloads")
     return land_downloads(downloads, Workspace(spark).folder("lake"), dry_run=True).manifest
 
 
-def raw_landing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the downloads and read the text files back: the non-empty lines of each, and their bytes."""
-    lake = Workspace(spark).folder("lake")
-    land_downloads(read_table(spark, data_dir, "survey_downloads"), lake)
-    path = F.col("file_path")
-    return (
-        read_lines(spark, f"{lake}/{RAW_PREFIX}", releases.SUFFIXES)
-        .where(F.col("line") != "")
-        .groupBy(path)
-        .agg(F.count("*").alias("line_count"), F.sum(F.octet_length("line")).alias("byte_count"))
-        .select(F.substring_index(path, f"/{RAW_PREFIX}/", -1).alias("file"), "line_count", "byte_count")
-    )
-
-
 def survey_source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each source last downloaded and last changed, and how long it has been failing."""
+    """When each source last downloaded and last changed, and how long it has been failing.
+
+    A source can go stale while it still answers, so ``last_change_date`` looks at the content and ``last_good_date``
+    only at the outcome. ``failing_streak`` counts the attempts since the last good one.
+    """
     return source_freshness(read_table(spark, data_dir, "survey_downloads"))
 
 
 def crawl_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the landed files by ingest date and report what each partition holds."""
+    """Register the landed files as a table by ingest date, and report what each date holds.
+
+    A release that is much smaller than the one before is probably incomplete. Files named ``*.csv`` or ``*.txt`` are
+    ``data_files``, and only their series, lines and bytes are counted.
+    """
     work = Workspace(spark)
     archive = work.folder("raw.parquet")
     archive_by_ingest_date(read_table(spark, data_dir, "landing_lines"), archive)
@@ -55,18 +59,30 @@ def crawl_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survey_wide_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The year lines of the landed files, with twelve month columns."""
+    """The landed files as a wide table: each line that holds a year and twelve cells, with where it came from.
+
+    Titles, notes and short years are passed over. The cells ``m01`` to ``m12`` are still text, and nothing has been
+    checked against the bounds yet.
+    """
     return releases.wide_table(read_table(spark, data_dir, "landing_lines"))
 
 
 def survey_unpivot_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every monthly cell with its verdict."""
+    """Every monthly cell of the landed files with its ``verdict``, to explain why a figure is missing.
+
+    The verdict is ``ok``, or else the first fault among ``bad_year``, ``not_a_number``, ``too_small``, ``too_large``
+    and ``short_year``. The cells are stored with their text, in a folder per verdict.
+    """
     location = table_location(data_dir, "landing_lines")
     return curation.store_cell_verdicts(spark, location, Workspace(spark).folder("cells")).drop("cell")
 
 
 def survey_curate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated table, rebuilt from all landed files and read through the catalog."""
+    """The curated table, rebuilt from all landed files and read through the catalog.
+
+    It has one row per series and month, in folders by year and month. The newest release with a valid value for the
+    month wins, so a later gap or typing error does not erase a figure.
+    """
     work = Workspace(spark)
     table = work.table("retail_sales")
     curation.curate(spark, table_location(data_dir, "landing_lines"), work.folder("curated"), table)
@@ -74,7 +90,11 @@ def survey_curate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survey_merge_ingest_date(spark: SparkSession, data_dir: str, ingest_date: date = date(2026, 1, 15)) -> DataFrame:
-    """The stored long table after the release of one ingest date has been merged into it."""
+    """The stored long table after the release of one ingest date has been merged into it.
+
+    This is the cheap daily alternative to a rebuild. Starting from ``monthly_figures``, each of the release's figures
+    takes the place of all stored rows for its series and month. Every other row stays as it was, however dirty.
+    """
     folder = Workspace(spark).folder("curated")
     write_parquet(read_table(spark, data_dir, "monthly_figures"), folder, MONTH_PARTITIONS)
     curation.merge_release(spark, table_location(data_dir, "landing_lines"), ingest_date, folder)
@@ -82,7 +102,10 @@ def survey_merge_ingest_date(spark: SparkSession, data_dir: str, ingest_date: da
 
 
 def survey_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land, curate and refresh the views, and return the view of yearly growth."""
+    """The daily run from end to end: land, curate, replace the views, and return the view of yearly growth.
+
+    The new files are curated together with those landed earlier. A failed download is reported and stops nothing.
+    """
     work = Workspace(spark)
     curation.daily_run(
         read_table(spark, data_dir, "survey_downloads"),
@@ -95,7 +118,11 @@ def survey_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survey_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table of every published version of every figure."""
+    """The stored table of every published version of every figure, so that a report can be rerun as of any date.
+
+    A ``version`` is valid from the release that first gave its value until the one that gave another. ``valid_to`` is
+    null for the current one. A release that leaves a month out does not end its version.
+    """
     work = Workspace(spark)
     table = work.table("revision_history")
     curation.store_revision_history(spark, table_location(data_dir, "landing_lines"), table, work.folder("tables"))
@@ -103,5 +130,9 @@ def survey_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survey_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each release added to each series, revised in it and withdrew from it."""
+    """What each release changed in each series, against that series' release before it.
+
+    A row per category and ``ingest_date`` counts the months ``added``, ``withdrawn``, ``revised`` and ``unchanged``,
+    and gives the ``largest_revision`` in millions of dollars.
+    """
     return releases.release_differences(read_table(spark, data_dir, "landing_lines"))

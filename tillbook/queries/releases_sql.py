@@ -14,12 +14,6 @@ FROM tried LEFT JOIN landed USING (ingest_date, category)
 
 INGEST_MANIFEST = f"SELECT * REPLACE (if(status = 'ok', 'dry_run', status) AS status) FROM ({SURVEY_LAND_DOWNLOADS})"
 
-RAW_LANDING_SCAN = f"""
-WITH {ATTEMPTS}
-SELECT file_path[len('raw/retail_sales/') + 1:] AS file, count(*) AS line_count, sum(strlen(line))::BIGINT AS byte_count
-FROM landed_lines WHERE line <> '' GROUP BY 1
-"""
-
 SURVEY_SOURCE_FRESHNESS = f"""
 WITH {ATTEMPTS}, compared AS (
     SELECT *, good AND body IS DISTINCT FROM lag(body) OVER (PARTITION BY category, good ORDER BY fetch_id) AS changed,

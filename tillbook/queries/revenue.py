@@ -1,4 +1,8 @@
-"""Reports on the retailer's own revenue, products and prices."""
+"""Reports on the retailer's own revenue, products and prices, from ``sale_transactions``.
+
+Revenue reports use the sales with a readable date and a finite revenue, returns included, and round their sums to
+cents. Price reports use *purchases*: sales of a named product with a quantity and a price above zero.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,72 +11,123 @@ from tillbook.sources.tables import read_table
 
 
 def category_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Month-over-month and year-over-year growth per category."""
+    """Each category's monthly revenue, and its growth in percent over one and over twelve calendar months.
+
+    Growth is null where the earlier month had no sales or summed to zero.
+    """
     return revenue.revenue_growth(_sales(spark, data_dir))
 
 
 def revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The drill-down from all time to single months."""
+    """One table to drill down in: revenue, units and sales for all time and each year, quarter and month.
+
+    Every ``period`` comes per category and, marked ``all_categories``, for all together. All sales count here, and
+    those without a date show at each level under a null year.
+    """
     return revenue.subtotals(_sales(spark, data_dir))
 
 
 def category_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's monthly share and rank."""
+    """Each category's ``share`` of the month's revenue and its rank, in which equal revenues tie.
+
+    ``rank_gain`` is the number of places that it has climbed since the calendar month before.
+    """
     return revenue.share_by_month(_sales(spark, data_dir))
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily revenue with its trailing totals."""
+    """Each category's revenue on each day with sales, and its sums over the last 7 and 28 days and the month so far.
+
+    The spans are calendar days, so they always hold every weekday equally often.
+    """
     return revenue.daily_trend(_sales(spark, data_dir))
 
 
 def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The revenue that came in after each month's books had closed."""
+    """How far each category's monthly revenue moved after the books had closed, on the sixth of the next month.
+
+    ``late_revenue`` and ``late_rows`` were uploaded from that day on. ``max_delay_days`` is the longest wait between
+    any of the month's sales and its upload.
+    """
     return revenue.restatement(_sales(spark, data_dir))
 
 
 def own_vs_market_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's growth against that of the whole market."""
+    """Whether each category grew faster than the whole market, month by month against a year before.
+
+    ``own_ratio`` and ``market_ratio`` are this month over that one, the latter from the national series in
+    ``monthly_figures``. A ``relative_growth`` above 1 means that the category gained ground.
+    """
     return revenue.growth_against_market(_sales(spark, data_dir), read_table(spark, data_dir, "monthly_figures"))
 
 
 def top_products_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five best sellers of each category and month."""
+    """The five best sellers by revenue of each category and month, with their ``position`` and units.
+
+    Products with equal revenue are placed by name.
+    """
     return products.top_products(_sales(spark, data_dir))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product range ranked by revenue, in classes A, B and C."""
+    """All products that have earned something, whenever they sold, ranked by revenue and put in classes.
+
+    Class A makes the first 80% of all revenue and class B the next 15%. Class C is the long tail. A product that
+    straddles a limit belongs to the better class.
+    """
     return products.abc_classes(_sales(spark, data_dir))
 
 
 def product_launch_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the products launched in each quarter go on selling."""
+    """How the products that were first sold in each quarter go on selling.
+
+    One row per ``cohort`` and ``age_quarters`` says how many of its products still sold, and for how much. Dates
+    outside 1992 to 2030 are taken to be errors.
+    """
     return products.launch_cohorts(_sales(spark, data_dir))
 
 
 def price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's yearly change in revenue, by cause."""
+    """Why each category's revenue changed from one year to the next.
+
+    Products sold in both years give the ``volume_effect``, at the old prices, and the ``price_effect``, on the new
+    volumes. With ``new_revenue`` added and ``lost_revenue`` taken away, they make up the whole change.
+    """
     return prices.price_volume_bridge(_sales(spark, data_dir))
 
 
 def product_price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's periods of unchanged price."""
+    """Each product's price history, worked out from its sales because no price list is kept.
+
+    A day's price is the one most often paid. A row is a run of selling days at one price, with the ``previous_price``.
+    Days without sales do not end a run.
+    """
     return prices.price_periods(_sales(spark, data_dir))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales priced far from their product's median."""
+    """The sales priced at over five times or under a fifth of their product's median, such as cents typed as dollars.
+
+    All sales with a product and a price above zero count here. A product needs five of them before any is judged.
+    """
     return prices.price_outliers(_sales(spark, data_dir))
 
 
 def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A chained monthly price index per category."""
+    """A monthly price index per category, starting at 100, to tell price rises from real growth.
+
+    A month's ``link`` is the geometric mean of the price changes of the products that also sold in the month before, so
+    a change in the range does not move it. The index is the product of the links so far.
+    """
     return prices.price_index(_sales(spark, data_dir))
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly the units in a sale respond to price, per category."""
+    """Per category, the percentage by which the units in a sale change when the price rises by one percent.
+
+    Each product is compared only with itself, since dear products sell in smaller numbers anyway. ``elasticity`` is
+    null if no product's price ever varied.
+    """
     return prices.price_elasticity(_sales(spark, data_dir))
 
 

@@ -1,4 +1,8 @@
-"""Time-series reports on the trade figures."""
+"""Time-series reports on the trade figures in ``monthly_figures``.
+
+A *series* is a category. Its *figures* are its sales above zero for real months of the published years, and the
+greatest one where a month is stored more than once.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,43 +12,72 @@ from tillbook.sources.tables import read_table
 
 
 def series_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series with its missing months interpolated."""
+    """Each series with every month from its first figure to its last, for tools that need an unbroken calendar.
+
+    A missing month lies on the straight line between its neighbours. ``gap_length`` says how many months were missing
+    there, and is 0 for a real figure.
+    """
     return series.fill_gaps(_figures(spark, data_dir))
 
 
 def latest_year_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The series ranked by like-for-like growth in the latest year that has figures."""
+    """The series ranked by their growth in the latest year that has any figures.
+
+    That year may not be over, so each series is compared only over the months that both it and the year before have.
+    Equal rates share a rank.
+    """
     stored = read_table(spark, data_dir, "monthly_figures")
     return series.like_for_like_growth(clean_figures(stored), latest_year(stored))
 
 
 def series_trailing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Year-to-date and trailing twelve-month totals."""
+    """Each figure with its year so far, its last twelve months, and its growth over the same month a year before.
+
+    ``trailing_12`` is null unless all twelve months have figures, so that a gap does not look like a fall.
+    """
     return series.trailing_totals(_figures(spark, data_dir))
 
 
 def series_seasonal_adjust(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trend, seasonal factor and adjusted figure by classical decomposition."""
+    """Each figure with its trend, its month's seasonal factor, and its value with that factor taken out.
+
+    This is the classical decomposition. The trend is a centred twelve-month average, and the factors are the same every
+    year. A series that is too short or too broken to have all twelve gets none.
+    """
     return series.seasonal_adjustment(_figures(spark, data_dir))
 
 
 def series_decline_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Slumps of three months or more."""
+    """Each series' slumps: runs of three or more months that all lie below the same month a year before.
+
+    ``lost_sales`` is the shortfall over the whole run, and ``worst_ratio`` that of its deepest month.
+    """
     return series.decline_spells(_figures(spark, data_dir))
 
 
 def series_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Figures whose yearly change is far outside their series' usual range."""
+    """Figures whose yearly change is far outside their series' usual range, to be checked before they are reported.
+
+    ``score`` is the distance from the median change in robust standard deviations, and must exceed five. A series needs
+    24 yearly changes to be judged.
+    """
     return series.anomalies(_figures(spark, data_dir))
 
 
 def series_share_of_parent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trade's share of the wider series, and its contribution to that series' growth."""
+    """Each figure's ``share`` of the wider series that includes it in ``series_tree``.
+
+    ``contribution_pct`` is the number of percentage points that it adds to that series' growth over the year.
+    """
     return hierarchy.share_of_parent(_years(spark, data_dir), read_table(spark, data_dir, "series_tree"))
 
 
 def series_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The finest series added up through the hierarchy, beside each level's published figure."""
+    """The finest series added up to every level above them in ``series_tree``, month by month.
+
+    ``coverage`` is that sum over the level's own published figure. Not every trade is listed, so it should stay below
+    1, and a jump in it points to a wrong or missing figure.
+    """
     return hierarchy.roll_up_leaves(_years(spark, data_dir), read_table(spark, data_dir, "series_tree"))
 
 

@@ -2,20 +2,24 @@
 
 
 def leading_date(text: str) -> str:
+    """The real date that the text starts with."""
     return f"""CASE WHEN regexp_matches({text}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND NOT starts_with({text}, '0000')
                     THEN try_cast(left({text}, 10) AS DATE) END"""
 
 
 def decimal_number(text: str) -> str:
+    """The text as a double, if it is a plain decimal number."""
     return f"""CASE WHEN regexp_full_match({text}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
                     THEN try_cast({text} AS DOUBLE) END"""
 
 
 def whole_number(text: str, data_type: str) -> str:
+    """The text as an integer, if it is signed digits within the type's range."""
     return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN try_cast({text} AS {data_type}) END"
 
 
 def snapped(total: str) -> str:
+    """A total without the floating-point dust that cancelling sales leave."""
     return f"CASE WHEN abs({total}) <= 1e-6 THEN 0 ELSE {total} END"
 
 
@@ -25,6 +29,7 @@ def rounded_growth(now: str, before: str) -> str:
 
 
 def monthly_totals(relation: str) -> str:
+    """A query for the totals per category and month of a relation of sales."""
     return f"""
     SELECT category, sum(quantity)::BIGINT AS total_quantity, {snapped("sum(revenue)")} AS total_revenue,
            count(*) AS transaction_count, year, month
@@ -121,6 +126,7 @@ located AS (
 
 
 def yearly_growth(relation: str) -> str:
+    """``yearly`` and ``yearly_growth`` from a relation of figures."""
     return f"""
 yearly AS (
     SELECT year, category, sum(sales) AS total FROM {relation} WHERE year IS NOT NULL AND sales IS NOT NULL GROUP BY ALL

@@ -11,25 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import utc_midnight
-from tillbook.operators.downloads import RAW_PREFIX
-from tillbook.operators.releases import SUFFIXES
-from tillbook.plans.landing import land_downloads
+from tillbook.operators.figures import month_contents
 from tillbook.queries.workspace import Workspace
 from tillbook.schemas import MONTH_PARTITIONS
 from tillbook.sources.replay import replay, replay_scattered, replay_topic
 from tillbook.sources.tables import BYTES_PER_BATCH, read_parquet, read_table, stream_table, table_location
-from tillbook.sources.text_files import stream_lines
 from tillbook.sources.topics import FolderTopic
 from tillbook.streaming import ingest
 from tillbook.streaming.compaction import compact
 from tillbook.streaming.daily_counts import DailyCounts
 from tillbook.streaming.monitors import HourlyThroughput, Lateness, ProducerSessions
 from tillbook.streaming.revisions import CuratedOnArrival, LatestFigures, LiveTotals, RevisionAlerts
-from tillbook.streaming.runs import TableJob
+from tillbook.streaming.runs import TableJob, await_all
 
 
 def stream_messages_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per valid message, appended to folders by year and month."""
+    """The message stream's output: one row per valid message, appended exactly once to folders by year and month.
+
+    Invalid messages are passed over and never stop the stream. Nothing else is checked, so a message that was sent
+    twice is there twice.
+    """
     work = Workspace(spark)
     topic, folder = FolderTopic(table_location(data_dir, "topic_messages")), work.folder("figures")
     ingest.start_message_job(spark, topic, "earliest", folder, work.folder("checkpoint")).awaitTermination()
@@ -37,28 +38,38 @@ def stream_messages_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_resume_after_stop(spark: SparkSession, data_dir: str, stopped_at: date = date(2025, 8, 1)) -> DataFrame:
-    """Each month's rows at a stop of the message job, and after it has caught up and then found nothing new."""
+    """Each month's rows when the message stream is stopped, and after it has been started again twice.
+
+    The first run sees only what was produced before ``stopped_at``, the second the rest, and the third nothing new.
+    ``rows_before_stop`` beside the final ``row_count`` shows that a restart neither loses nor doubles a row.
+    """
     work = Workspace(spark)
-    outputs = []
+    after_run = []
     for stream in replay(_messages(spark, data_dir), F.col("produced_at") >= utc_midnight(stopped_at), deliveries=3):
         ingest.start_figures(stream, work.folder("figures"), work.folder("checkpoint")).awaitTermination()
-        outputs.append(ingest.read_figures(spark, work.folder("figures")).groupBy(MONTH_PARTITIONS))
-    at_stop = outputs[0].agg(F.count("*").alias("rows_before_stop"))
-    at_end = outputs[-1].agg(F.count("*").alias("row_count"), F.sum("sales").alias("total_sales"))
-    return at_end.join(at_stop, MONTH_PARTITIONS, "left").fillna(0, "rows_before_stop")
+        after_run.append(month_contents(ingest.read_figures(spark, work.folder("figures"))).drop("categories"))
+    at_stop = after_run[0].select(*MONTH_PARTITIONS, F.col("row_count").alias("rows_before_stop"))
+    return after_run[-1].join(at_stop, MONTH_PARTITIONS, "left").fillna(0, "rows_before_stop")
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that the stream rejected, and why."""
+    """The messages that the stream rejected, so that none is lost unseen.
+
+    ``reason`` is the first fault among ``empty``, ``not_an_object``, ``bad_year``, ``bad_month`` and ``bad_sales``. The
+    stored table also keeps each message's bytes.
+    """
     work = Workspace(spark)
     stream, dead_letters = _topic(spark, data_dir), work.folder("dead_letters")
-    for query in ingest.start_with_dead_letters(stream, work.folder("main"), dead_letters, work.folder("checkpoint")):
-        query.awaitTermination()
+    await_all(ingest.start_with_dead_letters(stream, work.folder("main"), dead_letters, work.folder("checkpoint")))
     return read_parquet(spark, dead_letters, ingest.DEAD_LETTERS).drop("value")
 
 
 def stream_live_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid message with its parent series and its growth over the stored figure of a year before."""
+    """Each valid message with its parent series and its growth over the stored figure of a year before.
+
+    That puts a figure in its context as it arrives. What ``series_tree`` or ``monthly_figures`` does not know is null,
+    and the message stays.
+    """
     work = Workspace(spark)
     ingest.start_enrichment(
         _topic(spark, data_dir),
@@ -71,7 +82,11 @@ def stream_live_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_output_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's rows and files before and after the output of three batches is compacted."""
+    """Each month's rows, sales and files when the output of three batches is rewritten into few files.
+
+    Every batch leaves a small file in every month that it touches, which slows all readers down. The compacted copy is
+    published only after its row counts have been checked.
+    """
     work = Workspace(spark)
     for stream in replay_topic(_messages(spark, data_dir), deliveries=3):
         ingest.start_figures(stream, work.folder("figures"), work.folder("checkpoint")).awaitTermination()
@@ -79,65 +94,83 @@ def stream_output_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid messages without their resends."""
+    """The valid messages without their resends, each with its ``produced_day``.
+
+    A producer that is not sure of a delivery sends the same bytes again. On the same UTC day they count as one message,
+    whichever partition or batch they come in.
+    """
     return _catch_up(spark, ingest.DistinctFigures, [_topic(spark, data_dir)])
 
 
 def stream_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' current figure for each month."""
+    """Each series' current figure for each month, kept by upserting the stream's revisions.
+
+    The latest message by the sender's clock wins, even if an older one arrives after it. ``messages`` counts them all.
+    """
     return _catch_up(spark, LatestFigures, [_topic(spark, data_dir)])
 
 
 def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that revise a figure by more than five percent."""
+    """The messages that move a month's figure by more than five percent, each with the ``previous_sales``.
+
+    Messages are compared in the order of the sender's clock, in which a late arrival takes its proper place.
+    """
     return _catch_up(spark, RevisionAlerts, [_topic(spark, data_dir)])
 
 
 def stream_hourly_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume and rejections per hour."""
+    """The topic's messages, bytes and share of rejections per UTC hour of the sender's clock.
+
+    A jump in ``rejected_share`` is the first sign that a producer has changed its format.
+    """
     return _catch_up(spark, HourlyThroughput, [_topic(spark, data_dir)])
 
 
 def stream_producer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bursts of each partition."""
+    """When the producers ran and how much they sent: each partition's bursts of messages.
+
+    A pause of more than thirty minutes ends a burst. Each has its first and last time, its messages and its bytes.
+    """
     return _catch_up(spark, ProducerSessions, [_topic(spark, data_dir)])
 
 
 def stream_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far out of order each partition's messages arrive."""
+    """How far out of order each partition's messages arrive, to choose how long a stream should wait for them.
+
+    A message is as ``late`` as it is older than the newest one before it in its partition. Those over an hour and over
+    a day late are counted apart, and the worst delay is given in seconds.
+    """
     return _catch_up(spark, Lateness, [_topic(spark, data_dir, in_order=True)])
 
 
 def stream_windows_with_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day and series: the messages counted, those set aside as too late, and whether the count is final."""
+    """Messages per UTC day and series, with a cutoff after which a day's count never changes again.
+
+    ``messages`` counts those that came within two days of their own, and ``late_messages`` those that were set aside
+    instead. Together they are all messages. ``is_final`` marks the days that every partition has left behind.
+    """
     return _catch_up(spark, DailyCounts, [_topic(spark, data_dir, in_order=True)])
 
 
 def stream_transaction_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly totals, in cents, over the current version of every sale, with uploads arriving in any order."""
+    """Monthly totals per category, kept live as ``sale_transactions`` arrive in any order.
+
+    Unlike the batch totals, these count only the current version of each sale id, so a correction takes back what it
+    replaces. Sales without an id all count. Revenue is rounded to cents.
+    """
     return _catch_up(spark, LiveTotals, [stream_table(spark, data_dir, "sale_transactions")])
 
 
 def survey_curate_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated figures, with the landed files arriving in any order."""
+    """The curated figures, kept current while ``landing_lines`` arrive file by file in any order.
+
+    Each run takes only the files that it has not seen. The figures are those of a full rebuild, and each has the
+    ``ingest_date`` of the release that it came from.
+    """
     files = replay_scattered(read_table(spark, data_dir, "landing_lines"), 3, "file_path")
     return _catch_up(spark, CuratedOnArrival, files)
 
 
-def file_arrival_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The figures curated from real text files as they land: those of the newest ingest date first, then the rest."""
-    downloads = read_table(spark, data_dir, "survey_downloads")
-    is_newest = F.col("ingest_date") == downloads.agg(F.max("ingest_date")).first()[0]
-    lake = Workspace(spark).folder("lake")
-
-    def landings() -> Iterable[DataFrame]:
-        for part in (is_newest, ~is_newest):
-            land_downloads(downloads.where(part), lake)
-            yield stream_lines(spark, f"{lake}/{RAW_PREFIX}", SUFFIXES)
-
-    return _catch_up(spark, CuratedOnArrival, landings())
-
-
 def _catch_up(spark: SparkSession, job_class: type[TableJob], deliveries: Iterable[DataFrame]) -> DataFrame:
     work = Workspace(spark)
     job = job_class(spark, work.folder("tables"))

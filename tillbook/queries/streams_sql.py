@@ -1,7 +1,6 @@
 """What :mod:`tillbook.queries.streams` returns, in DuckDB SQL: the batch result that each stream must reach."""
 
 from tillbook.queries.shared_sql import (
-    ATTEMPTS,
     FIGURES,
     IS_LAST_MESSAGE,
     MESSAGES,
@@ -98,5 +97,3 @@ SELECT * REPLACE (round(total_revenue, 2) AS total_revenue) FROM ({monthly_total
 """
 
 SURVEY_CURATE_ON_ARRIVAL = f"WITH {released_cells()} SELECT * FROM curated"
-
-FILE_ARRIVAL_INCREMENTAL = f"WITH {ATTEMPTS}, {released_cells('landed_lines')} SELECT * FROM curated"

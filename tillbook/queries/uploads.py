@@ -1,10 +1,14 @@
-"""The raw sales CSV files, read from their line archive."""
+"""The raw sales CSV files, read from their line archive ``upload_lines``.
+
+Each file names its own columns in its first line. Every other line is a record, unless it is empty or repeats the
+header. A field that is missing, empty or not of its declared type reads as null.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import uploads
 from tillbook.plans.discovery import sync_catalog_columns
-from tillbook.plans.uploads import Screening, screen_uploads
+from tillbook.plans.uploads import Screening, screen_records
 from tillbook.plans.warehouse import Warehouse, process_uploads, run_sales_flow
 from tillbook.queries.workspace import Workspace
 from tillbook.schemas import MONTHLY_TOTALS
@@ -12,44 +16,73 @@ from tillbook.sources.tables import read_parquet, read_table, table_location
 
 
 def uploads_to_processed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The processed folder of monthly totals that the uploads give."""
+    """The processed folder of monthly totals that the CSV files give, read back after it has been replaced.
+
+    One row per category and month holds the units, the revenue and the number of records. No value can stop the job,
+    and records or files that were uploaded twice count twice.
+    """
     processed = Workspace(spark).folder("processed")
     process_uploads(spark, table_location(data_dir, "upload_lines"), processed)
     return read_parquet(spark, processed, MONTHLY_TOTALS)
 
 
 def uploads_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole sales flow and return the control totals of each stage."""
+    """Run the whole sales flow, from the CSV files to both marts, and return each stage's control totals.
+
+    One row per ``stage`` gives its rows, units and revenue, so that a loss shows at the stage where it happened. The
+    totals should drop only at ``warehouse``, by the categories that are too long to load.
+    """
     work = Workspace(spark)
     location = table_location(data_dir, "upload_lines")
     return run_sales_flow(spark, location, work.folder("processed"), Warehouse(work.folder("warehouse")))
 
 
 def uploads_union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all files in one typed table, with their origin."""
+    """The records of all files in one typed table, each with its ``file_path`` and ``line_no``.
+
+    Exports differ in their columns and in their order, so fields are matched by name. A declared column that a file
+    lacks is null, and an undeclared one is ignored.
+    """
     return uploads.typed_records(read_table(spark, data_dir, "upload_lines"))
 
 
 def uploads_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type that each column of each file really has."""
+    """The type that each column of each file really has, to show where exports drift from the declared schema.
+
+    One row per file and header ``position`` says how many values are ``filled``, and names the narrowest of ``int``,
+    ``bigint``, ``double``, ``date`` and ``string`` that holds every one of them. Without values it is ``empty``.
+    """
     return uploads.inferred_types(read_table(spark, data_dir, "upload_lines"))
 
 
 def uploads_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the records into a clean table and a quarantine, and return the quarantine."""
+    """Split the records into a clean, typed table and a quarantine, and return the quarantine.
+
+    A bad record keeps its place and its text, so that the sender can mend it. ``reason`` is its first fault among
+    ``field_count``, ``bad_id``, ``bad_quantity``, ``bad_price`` and ``bad_date``.
+    """
     work = Workspace(spark)
     screening = Screening(work.folder("records"), work.table("clean_sales"), work.table("quarantined_sales"))
-    screen_uploads(spark, table_location(data_dir, "upload_lines"), screening)
+    screen_records(spark, table_location(data_dir, "upload_lines"), screening)
     return screening.quarantine.read(spark)
 
 
 def uploads_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file, and the earlier file that it is a copy of."""
+    """Find files that were uploaded again under another name, and would be counted twice.
+
+    Copies have the same header and the same records, in whatever order. Every file gets a row with its ``record_count``
+    and its ``original``, the first path among its copies and itself.
+    """
     return uploads.duplicate_files(read_table(spark, data_dir, "upload_lines"))
 
 
 def catalog_schema_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring a catalog table's columns in step with the headers, and return each column's history."""
+    """Bring a catalog table's columns in step with the files' headers, and return each column's history.
+
+    Files are taken in the order of their paths. A new name is appended to the table, and none is ever dropped, so old
+    queries keep working. Each column has its ``position``, the first and last file that name it, how many files have
+    and have since lacked it, and whether it has ``vanished`` from the newest.
+    """
     work = Workspace(spark)
     location = table_location(data_dir, "upload_lines")
     return sync_catalog_columns(spark, location, work.table("uploads"), work.folder("uploads"))

@@ -17,8 +17,10 @@ class Workspace:
         self._database = f"tillbook_{uuid.uuid4().hex}"
 
     def folder(self, name: str) -> str:
+        """A location in this run's folder. The same name gives the same location."""
         return f"{self._root}/{name}"
 
     def table(self, name: str) -> TableName:
+        """A name in this run's database, which is created on first use."""
         create_database(self._spark, self._database, self.folder("database"))
         return TableName(self._database, name)

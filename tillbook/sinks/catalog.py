@@ -31,9 +31,11 @@ class TableName:
         return f"{identifier(self.database)}.{identifier(self.table)}"
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The rows, through the catalog."""
         return spark.table(str(self))
 
     def exists(self, spark: SparkSession) -> bool:
+        """Whether the catalog has both the database and the table."""
         return spark.catalog.tableExists(str(self))
 
 

@@ -22,6 +22,7 @@ ANY_AGE = "36500d"
 
 
 def table_location(data_dir: str, name: str) -> str:
+    """Where a table lies in a data folder. It may be one file or a folder of them."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from tillbook import schemas
 from tillbook.functions.paths import source_file_path
 from tillbook.operators.lookups import as_lookup
-from tillbook.sources.tables import ANY_AGE, read_parquet
+from tillbook.sources.tables import ANY_AGE, read_parquet, stream_parquet
 from tillbook.storage.folders import exists, make_folder
 from tillbook.storage.scratch import materialize
 
 
 def is_line_archive(location: str) -> bool:
+    """Whether the location names a Parquet table of lines rather than a folder of text files."""
     return location.rstrip("/").endswith(".parquet")
 
 
@@ -35,10 +36,12 @@ def read_lines(spark: SparkSession, location: str, suffixes: Sequence[str], subf
     return _with_origin(files)
 
 
-def stream_lines(spark: SparkSession, folder: str, suffixes: Sequence[str]) -> DataFrame:
+def stream_lines(spark: SparkSession, location: str, suffixes: Sequence[str]) -> DataFrame:
     """As :func:`read_lines`, but each file is read once, when it arrives, however old its modification time."""
-    make_folder(spark, folder)
-    return _with_origin(spark.readStream.options(**_line_options(suffixes), maxFileAge=ANY_AGE).text(folder))
+    make_folder(spark, location)
+    if is_line_archive(location):
+        return stream_parquet(spark, location, schemas.TEXT_LINES).select("file_path", "line")
+    return _with_origin(spark.readStream.options(**_line_options(suffixes), maxFileAge=ANY_AGE).text(location))
 
 
 def read_ordered_lines(spark: SparkSession, location: str, numbered: bool = True) -> DataFrame:

@@ -51,6 +51,7 @@ class KafkaTopic:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
+    """The connector's records under the columns that all topics share."""
     return records.select(
         F.col("partition").cast("long").alias("topic_partition"),
         F.col("offset").alias("msg_offset"),

@@ -9,11 +9,13 @@ from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or a folder at the location."""
     file_system, path = _resolve(spark, location)
     return file_system.exists(path)
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file, and not a folder, at the location."""
     file_system, path = _resolve(spark, location)
     return file_system.isFile(path)
 
@@ -49,6 +51,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def read_note(spark: SparkSession, location: str) -> Any:
+    """The value that :func:`write_note` stored."""
     file_system, path = _resolve(spark, location)
     stream = file_system.open(path)
     try:

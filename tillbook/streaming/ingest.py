@@ -47,11 +47,12 @@ def start_with_dead_letters(
     """Run :func:`start_figures`, and beside it a query that stores every other message with its bytes and reason.
 
     Each output has its own checkpoint and commit log, so each is written exactly once wherever the other stopped.
+    Dead letters can be turned on for a stream that has been running without them.
     """
     rejected = decode(messages).dropna(subset="reason").withColumn("byte_count", byte_count()).drop(*MESSAGE_FIELDS)
     return [
-        start_figures(messages, folder, f"{checkpoint}/accepted", interval),
-        start_append(rejected, dead_letter_folder, f"{checkpoint}/rejected", interval),
+        start_figures(messages, folder, checkpoint, interval),
+        start_append(rejected, dead_letter_folder, f"{checkpoint}/dead_letters", interval),
     ]
 
 
@@ -86,6 +87,7 @@ class DistinctFigures(TableJob):
         self._table = VersionedTable(spark, folder, f"produced_day date, digest binary, {FIGURES}", week, buckets=520)
 
     def apply(self, messages: DataFrame, batch: Batch) -> None:
+        """Append the valid messages whose day and digest the table does not hold yet."""
         identity = {"produced_day": utc_day(F.col("produced_at")), "digest": F.unhex(F.sha2("value", 256))}
         figures = valid_messages(messages).withColumns(identity).select(*identity, *MESSAGE_FIELDS)
         with cached(figures.distinct()) as arrived:
@@ -93,4 +95,5 @@ class DistinctFigures(TableJob):
             self._table.append(arrived.join(seen, list(identity), "left_anti"), batch)
 
     def read(self) -> DataFrame:
+        """The day and the fields of each distinct message."""
         return self._table.read().select("produced_day", *MESSAGE_FIELDS)

@@ -23,6 +23,7 @@ class HourlyThroughput(TableJob):
         self._table = VersionedTable(spark, folder, schema)
 
     def start(self, messages: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+        """Run a streaming aggregate that hands only the hours it has changed to :meth:`apply`."""
         with using_settings(messages.sparkSession, _SMALL_STATE):
             return start_batches(traffic.hourly_throughput(messages), self.apply, checkpoint, interval, "update")
 
@@ -35,6 +36,7 @@ class HourlyThroughput(TableJob):
         self._table.merge(updated_hours, lambda hours: hours.groupBy("hour_start").agg(fullest).select("hour.*"))
 
     def read(self) -> DataFrame:
+        """One row per hour with messages."""
         return self._table.read()
 
 
@@ -47,10 +49,12 @@ class ProducerSessions(TableJob):
         self._gap_micros = gap // timedelta(microseconds=1)
 
     def apply(self, messages: DataFrame, batch: Batch) -> None:
+        """Sum the messages to short pieces, and join those with each other and with the stored sessions."""
         pieces = traffic.session_pieces(messages, self._gap_micros)
         self._table.merge(pieces, lambda known: traffic.join_sessions(known, self._gap_micros), batch)
 
     def read(self) -> DataFrame:
+        """One row per burst. A partition's last one may still grow."""
         return self._table.read()
 
 
@@ -65,11 +69,14 @@ class Lateness(TableJob):
         self._table = VersionedTable(spark, folder, schema)
 
     def start(self, messages: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+        """Start the stream without the messages' bytes, which play no part."""
         return super().start(messages.drop("value"), checkpoint, interval)
 
     def apply(self, messages: DataFrame, batch: Batch) -> None:
+        """Measure the messages against the clocks that earlier batches left, and add them to the totals."""
         clocked = traffic.with_clock(messages, self._table.read())
         self._table.merge(traffic.as_lateness(clocked), traffic.total_lateness, batch)
 
     def read(self) -> DataFrame:
+        """One row per partition."""
         return self._table.read().drop("clock")

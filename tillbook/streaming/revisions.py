@@ -42,10 +42,12 @@ class LatestFigures(TableJob):
         self._table = _monthly_table(spark, folder, f"{_MESSAGE}, {_FIGURE}, messages bigint")
 
     def apply(self, messages: DataFrame, batch: Batch) -> None:
+        """Reduce the batch to one row per series and month, and merge those into the months that they name."""
         with cached(latest_revisions(as_revisions(valid_messages(messages)))) as arrived:
             self._table.merge(arrived, latest_revisions, batch)
 
     def read(self) -> DataFrame:
+        """One row per series and month."""
         return self._table.read().select(*CATEGORY_MONTH, "sales", "produced_at", "messages")
 
 
@@ -73,6 +75,7 @@ class RevisionAlerts(TableJob):
             self._history.append(arrived, batch)
 
     def read(self) -> DataFrame:
+        """The alerts that stand, given all messages so far."""
         return self._alerts.read()
 
 
@@ -90,9 +93,11 @@ class CuratedOnArrival(TableJob):
         self._table = VersionedTable(spark, folder, schema, F.col("year"), _YEARS_OF_BUCKETS)
 
     def apply(self, lines: DataFrame, batch: Batch) -> None:
+        """Let the lines' values compete with the stored ones of the years that they name."""
         self._table.merge(releases.as_claims(releases.valid_values(lines)), releases.winning_claims, batch)
 
     def read(self) -> DataFrame:
+        """The curated table, with each figure's ``ingest_date``."""
         cells = releases.unpivot_months(self._table.read(), "claim")
         return releases.as_curated(cells.select(*CATEGORY_MONTH, "claim.*"), "ingest_date")
 
@@ -111,6 +116,7 @@ class LiveTotals(TableJob):
         self._totals = VersionedTable(spark, f"{folder}/totals", MONTHLY_TOTALS)
 
     def apply(self, sales: DataFrame, batch: Batch) -> None:
+        """Upsert the sales, sum the buckets that they changed, and add all buckets' subtotals up."""
         has_id = F.col("id").isNotNull()
         self._sales.merge(as_versions(sales.where(has_id)), current_versions, batch)
 
@@ -125,4 +131,5 @@ class LiveTotals(TableJob):
         self._totals.overwrite(self._subtotals.read().groupBy(CATEGORY_MONTH).agg(*summed_totals()), batch)
 
     def read(self) -> DataFrame:
+        """One row per category and month that still has sales, with revenue rounded to cents."""
         return self._totals.read().withColumn("total_revenue", to_cents(F.col("total_revenue")))

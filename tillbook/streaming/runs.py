@@ -43,10 +43,22 @@ def start_batches(
     return _start(rows.writeStream.outputMode(output_mode).foreachBatch(apply_batch), checkpoint, interval)
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one of them fails, the others are stopped and its error is raised."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in running:
+            query.stop()
+
+
 class TableJob(ABC):
     """A stream whose state lives in stored tables. Batches can also be applied by hand, as for a backfill."""
 
     def start(self, rows: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+        """Start a stream that calls :meth:`apply` for each micro-batch of the rows."""
         return start_batches(rows, self.apply, checkpoint, interval)
 
     @abstractmethod
