@@ -1,15 +1,17 @@
 """The building blocks for groups that are too large for one task."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import final_plan, rows_of
 from tests.support.tables import frame
-from tillbook.operators.lookups import BROADCAST_SETTING, as_lookup
+from tillbook.operators.hot_keys import find_hot_keys
+from tillbook.operators.lookups import BROADCAST_SETTING, as_lookup, join_lookup
 from tillbook.operators.ordering import top_rows, with_position, with_preceding, with_previous, with_sums_before
-from tillbook.session import using_settings
+from tillbook.session import shuffle_tasks, using_settings
 
 SCHEMA = "key string, place int, value int"
 
@@ -40,14 +42,17 @@ def test_preceding_sums_and_maxima_equal_those_of_a_loop(rows, band_width):
     assert rows_of(found, "place", "sum", "max") == expected
 
 
-@pytest.mark.parametrize("band_width", [1, 25, 1000])
-def test_the_previous_value_is_that_of_the_row_before_even_if_it_is_null(rows, band_width):
-    found = with_previous(frame(SCHEMA, rows), ["key"], ["place"], "value", band=F.floor(F.col("place") / band_width))
+@pytest.mark.usefixtures("many_tasks")
+@pytest.mark.parametrize("has_hot_key", [True, False])
+def test_the_previous_value_is_that_of_the_row_before_even_if_it_is_null(rows, has_hot_key):
+    rows = rows if has_hot_key else [(key and f"{key}{place % 9}", place, value) for key, place, value in rows]
+    found = with_previous(frame(SCHEMA, rows), ["key"], ["place"], "value")
     last, expected = {}, []
     for key, place, value in rows:
         expected.append((place, last.get(key)))
         last[key] = value
     assert rows_of(found, "place", "previous_value") == expected
+    assert ("rangepartitioning" in final_plan(found)) == has_hot_key
 
 
 @pytest.mark.usefixtures("many_tasks")
@@ -73,16 +78,34 @@ def test_top_rows_are_cut_before_the_shuffle(spark):
 def test_a_lookup_is_broadcast_only_up_to_its_measured_size(spark):
     with using_settings(spark, {BROADCAST_SETTING: "5000"}):
         small, wide = (as_lookup(spark.range(10).withColumn("text", F.lit("x" * width))) for width in (10, 1000))
-    assert "BroadcastHashJoin" in final_plan(spark.range(100).join(small, "id"))
-    assert "SortMergeJoin" in final_plan(spark.range(100).join(wide, "id"))
-
-
-def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
-    settings = {
-        BROADCAST_SETTING: "0",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    many = spark.range(0, 30_000, 1, 8).withColumn("key", F.least("id", F.lit(100)))
-    with using_settings(spark, settings):
-        assert "skew=true" in final_plan(many.join(as_lookup(many.groupBy("key").count()), "key"))
+    assert "BroadcastHashJoin" in final_plan(join_lookup(spark.range(100), small, "id"))
+    assert "SortMergeJoin" in final_plan(join_lookup(spark.range(100), wide, "id"))
+
+
+def test_a_key_is_cut_into_as_many_pieces_as_it_fills_tasks(spark):
+    keys = frame("key string", [(None,)] * 50 + [("warm",)] * 20 + [(str(number),) for number in range(30)])
+    pieces = dict(keys.select("key", find_hot_keys(keys, ["key"]).pieces()).collect())
+    assert pieces.pop(None) == shuffle_tasks(spark) / 2
+    assert set(pieces.values()) == {1}
+
+
+@pytest.mark.parametrize("hot_key", [100, None])
+def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, hot_key):
+    """All rows of the key are equal, and adaptive execution is off, so only the salt can split them."""
+    many = spark.range(0, 30_000, 1, 8).select(F.when(F.col("id") < 100, F.col("id")).otherwise(hot_key).alias("key"))
+    with using_settings(spark, {BROADCAST_SETTING: "0", "spark.sql.adaptive.enabled": "false"}):
+        joined = join_lookup(many, many.groupBy("key").agg(F.count("*").alias("rows")), "key", "left")
+        tasks = Counter(task for task, _ in joined.select(F.spark_partition_id(), "rows").collect())
+    assert tasks.total() == 30_000 and max(tasks.values()) < 15_000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, rows, how):
+    many, table = frame(SCHEMA, rows), frame("key string, note int", [("hot", 1), ("", 2), (None, 3), ("unused", 4)])
+    with using_settings(spark, {BROADCAST_SETTING: "0"}):
+        assert rows_of(join_lookup(many, table, "key", how)) == rows_of(many.join(table, "key", how))
+
+
+def test_keys_of_different_types_are_not_salted(spark):
+    with using_settings(spark, {BROADCAST_SETTING: "0"}), pytest.raises(TypeError, match="same types"):
+        join_lookup(spark.range(3), frame("id int", [(1,)]), "id")

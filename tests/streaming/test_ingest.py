@@ -13,7 +13,7 @@ from tests.support.faults import Stopped, stopping_at
 from tests.support.tables import NOON, frame, message, write_files
 from tillbook.plans.figures import backfill_from_topic, publish_figures
 from tillbook.queries import messages, streams, streams_sql
-from tillbook.schemas import FIGURES, SERIES_TREE, TOPIC_MESSAGES
+from tillbook.schemas import FIGURES, TOPIC_MESSAGES
 from tillbook.sinks.parquet import write_parquet
 from tillbook.sources.tables import read_parquet
 from tillbook.sources.topics import FolderTopic
@@ -102,15 +102,6 @@ def test_when_one_of_several_queries_fails_the_others_are_stopped(job, tmp_path)
     assert not endless.isActive
 
 
-def test_enrichment_resumes_from_its_checkpoint(spark, job):
-    stored, tree = frame(FIGURES, [("toys", 1000.0, None, 2023, 1)]), frame(SERIES_TREE, [("toys", "goods")])
-    for arrival in (message(1), message(2, category=None)):
-        job.send(arrival)
-        ingest.start_enrichment(job.stream(), stored, tree, job.output, job.checkpoint).awaitTermination()
-    enriched = read_parquet(spark, job.output, ingest.ENRICHED_FIGURES)
-    assert rows_of(enriched, "msg_offset", "parent_category", "yoy_growth_pct") == [(1, "goods", 100), (2, None, None)]
-
-
 def test_a_backfill_does_not_overwrite_a_streams_output(spark, job):
     job.send(message(1))
     job.run()

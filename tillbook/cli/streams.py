@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.cli.reports import show_or_save
 from tillbook.operators.releases import SUFFIXES
 from tillbook.plans import figures
-from tillbook.schemas import FIGURES, SALE_TRANSACTIONS, SERIES_TREE
+from tillbook.schemas import FIGURES, SALE_TRANSACTIONS
 from tillbook.sources.tables import read_parquet, stream_parquet
 from tillbook.sources.text_files import stream_lines
 from tillbook.sources.topics import Start, Topic
 from tillbook.streaming import compaction, ingest
+from tillbook.streaming.enrichment import EnrichedFigures
 from tillbook.streaming.revisions import CuratedOnArrival, LiveTotals
 from tillbook.streaming.runs import TableJob, await_all
 from tillbook.streaming.topic_jobs import TOPIC_JOBS
@@ -43,9 +44,8 @@ def enrich(
     interval: str | None = None,
 ) -> None:
     """Append a topic's valid messages with their parent series and their growth over the stored year before."""
-    stored, series = read_parquet(spark, curated, FIGURES), read_parquet(spark, tree, SERIES_TREE)
-    messages = topic.stream(spark, start, checkpoint)
-    ingest.start_enrichment(messages, stored, series, output, checkpoint, interval).awaitTermination()
+    job = EnrichedFigures(spark, output, curated, tree)
+    job.start(topic.stream(spark, start, checkpoint), checkpoint, interval).awaitTermination()
 
 
 def follow(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import first_that_applies
-from tillbook.operators.lookups import as_lookup
+from tillbook.operators.lookups import join_lookup
 
 # Every name has this word, so its rule, the commonest label, is the fallback when no other word is known.
 _ANY_NAME = ""
@@ -49,8 +49,7 @@ def learn_rules(examples: DataFrame) -> DataFrame:
 def classify(products: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``predicted`` to distinct rows that have a ``product``. It is null only if there are no rules."""
     return (
-        products.withColumn("word", F.explode(_words()))
-        .join(as_lookup(rules), "word", "left")
+        join_lookup(products.withColumn("word", F.explode(_words())), rules, "word", "left")
         .groupBy(products.columns)
         .agg(F.max(F.struct("trust", "predicted"))["predicted"].alias("predicted"))
     )

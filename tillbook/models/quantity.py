@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import clamp
-from tillbook.operators.lookups import as_lookup
+from tillbook.operators.lookups import Lookup, as_lookup, join_lookup
 from tillbook.operators.sales import per_day, purchases
 
 # With this many sales, a product's own mean counts for half.
@@ -29,7 +29,7 @@ _MAX_LOG_QUANTITY = 21.5
 class QuantityModel:
     """A table of what is known of each product, and the coefficients that all products share."""
 
-    products: DataFrame
+    products: Lookup
     intercept: float
     coefficients: list[float]
 
@@ -37,7 +37,7 @@ class QuantityModel:
         """Add ``predicted_quantity`` to rows of ``product``, ``sale_day`` and ``unit_price``."""
         effects = sum(weight * feature for weight, feature in zip(self.coefficients, _features(), strict=True))
         predicted = F.exp(clamp(_own_mean() + self.intercept + effects, 0.0, _MAX_LOG_QUANTITY))
-        known = offers.join(self.products, "product", "left")
+        known = join_lookup(offers, self.products, "product", "left")
         return known.select(*offers.columns, predicted.alias("predicted_quantity"))
 
 
@@ -63,9 +63,9 @@ def fit_quantity_model(offers: DataFrame) -> QuantityModel:
             (F.sum(count * F.log("unit_price")) / F.sum(count)).alias("usual_log_price"),
         )
     )
-    if products.isEmpty():
+    if products.rows.isEmpty():
         return QuantityModel(products, 0.0, [0.0] * len(_features()))
-    examples = offers.join(products, "product").select(
+    examples = join_lookup(offers, products, "product").select(
         array_to_vector(F.array(*_features())).alias("features"),
         (F.col("log_quantity") - _own_mean()).alias("label"),
         count,

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.paths import is_safe_key
-from tillbook.operators.lookups import as_lookup
+from tillbook.operators.lookups import join_lookup
 from tillbook.operators.ordering import top_rows
 from tillbook.storage.scratch import materialize
 
@@ -68,7 +68,7 @@ def source_freshness(downloads: DataFrame) -> DataFrame:
         return F.col(mark).isNull() | (fetch_id > F.col(mark))
 
     return (
-        attempts.join(as_lookup(marks), "category", "left")
+        join_lookup(attempts, marks, "category", "left")
         .groupBy("category")
         .agg(
             F.count("*").alias("attempts"),

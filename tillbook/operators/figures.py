@@ -7,6 +7,7 @@ from tillbook.functions.calendar import in_month, month_label, month_number, twe
 from tillbook.functions.numbers import is_finite, is_positive
 from tillbook.operators.releases import PUBLISHED, as_curated
 from tillbook.schemas import CATEGORY_MONTH, FIRST_YEAR, LAST_YEAR, MONTH_PARTITIONS
+from tillbook.session import shuffle_tasks
 
 _MISSING_CELL = "(NA)"
 
@@ -55,8 +56,7 @@ def clean_figures(rows: DataFrame) -> DataFrame:
     rows, so no later window or aggregate by category shuffles again. The number of tasks is fixed, because adaptive
     execution would size them by those few bytes rather than by the work that follows.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    months = month_rows(figure_years(rows).repartition(tasks, "category"), "sales")
+    months = month_rows(figure_years(rows).repartition(shuffle_tasks(rows.sparkSession), "category"), "sales")
     return months.where(F.col("sales").isNotNull()).select(*CATEGORY_MONTH, "sales", month_number().alias("month_no"))
 
 

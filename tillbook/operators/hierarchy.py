@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 from tillbook.functions.calendar import twelve_months
 from tillbook.functions.windows import year_before
 from tillbook.operators.figures import month_rows
-from tillbook.operators.lookups import as_lookup
+from tillbook.operators.lookups import Lookup, as_lookup, join_lookup
 from tillbook.schemas import CATEGORY_MONTH
 from tillbook.storage.scratch import materialize
 
 
 def share_of_parent(years: DataFrame, tree: DataFrame) -> DataFrame:
     """Each figure's share of its parent's, and the points it adds to the parent's growth over the year."""
-    history = materialize(years.withColumn("prior", year_before("sales", "category")))
-    parents = history.withColumnsRenamed({name: f"parent_{name}" for name in ("category", "sales", "prior")})
-    families = history.join(tree, "category").join(parents, ["parent_category", "year"])
+    history = as_lookup(years.withColumn("prior", year_before("sales", "category")))
+    parents = history.rows.withColumnsRenamed({name: f"parent_{name}" for name in ("category", "sales", "prior")})
+    children = history.rows.join(tree, "category")
+    families = join_lookup(children, Lookup(parents, history.is_small), ["parent_category", "year"])
     return (
         month_rows(families, "sales", "prior", "parent_sales", "parent_prior")
         .dropna(subset=["sales", "parent_sales"])
@@ -69,7 +70,7 @@ def roll_up_leaves(years: DataFrame, tree: DataFrame) -> DataFrame:
         "deepest_leaf": twelve_months(lambda month: F.max(F.when(figure(month).isNotNull(), F.col("steps")))),
     }
     sums = (
-        years.join(as_lookup(above_leaves), "category")
+        join_lookup(years, above_leaves, "category")
         .groupBy(F.col("ancestor").alias("category"), "year")
         .agg(*(measure.alias(name) for name, measure in measures.items()))
         .join(years.withColumnRenamed("sales", "own_sales"), ["category", "year"], "left")

@@ -1,9 +1,13 @@
 """Joins of many rows to a table with one row per key, where a single key may hold much of the data."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType
 
+from tillbook.operators.hot_keys import find_hot_keys
 from tillbook.storage.scratch import materialize
 
 BROADCAST_SETTING = "spark.tillbook.broadcastBytes"
@@ -11,22 +15,56 @@ _DEFAULT_BROADCAST_BYTES = 64 * 1024**2
 _BYTES_PER_FIELD = 16
 
 
-def as_lookup(table: DataFrame) -> DataFrame:
-    """Prepare the right side of such a join: write it to shared storage, measuring it on the way.
+class Lookup(NamedTuple):
+    """A stored table, and whether it was measured to be small enough to send to every executor."""
 
-    If it is no larger than ``spark.tillbook.broadcastBytes``, it is broadcast and the big side never shuffles.
-    Otherwise the join is a sort-merge join of two plain shuffles. That is the shape whose hot partitions adaptive
-    execution splits over many tasks, which it cannot do when one side comes straight from an aggregate on the key.
-    """
+    rows: DataFrame
+    is_small: bool
+
+
+def as_lookup(table: DataFrame) -> Lookup:
+    """Write the table to shared storage, and measure it against ``spark.tillbook.broadcastBytes`` on the way."""
     size = Observation()
-    stored = materialize(table.observe(size, F.sum(_row_bytes(table)).alias("bytes")))
+    row_bytes = sum(_field_bytes(table[field.name], field.dataType) for field in table.schema)
+    stored = materialize(table.observe(size, F.sum(row_bytes).alias("bytes")))
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    return stored.hint("broadcast" if (size.get["bytes"] or 0) <= limit else "merge")
+    return Lookup(stored, (size.get["bytes"] or 0) <= limit)
+
+
+def join_lookup(rows: DataFrame, table: DataFrame | Lookup, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """``rows.join(table, on, how)``, for an inner, left, semi or anti join, that no hot key can hold up.
+
+    A small table is broadcast, and the rows are never shuffled. With a large one, the rows' keys are counted first.
+    The rows of a hot key are then salted over as many tasks as they fill, each of which gets its own copy of that
+    key's row of the table.
+
+    Pass the result of :func:`as_lookup` to use one table more than once.
+    """
+    lookup = table if isinstance(table, Lookup) else as_lookup(table)
+    keys = [on] if isinstance(on, str) else list(on)
+    if lookup.is_small:
+        return rows.join(F.broadcast(lookup.rows), keys, how)
+    return _salted_join(rows, lookup.rows, keys, how)
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    if rows.select(keys).dtypes != table.select(keys).dtypes:
+        raise TypeError(f"the keys {keys} must have the same types on both sides, or they would hash differently")
+    pieces = find_hot_keys(rows, keys).pieces()
+    # The task's number tells even equal rows apart, and is the same again when a lost task is repeated.
+    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), pieces))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _field_bytes(value: Column, data_type: DataType) -> Column:
+    fixed = F.lit(_BYTES_PER_FIELD).cast("long")
+    if _has_fixed_width(data_type):
+        return fixed
+    if isinstance(data_type, ArrayType) and _has_fixed_width(data_type.elementType):
+        return fixed * (1 + F.greatest(F.size(value), F.lit(0)))
+    return fixed + F.coalesce(F.octet_length(value.cast("string")), F.lit(0))
 
 
-def _row_bytes(table: DataFrame) -> Column:
-    size = F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("long")
-    for field in table.schema:
-        if isinstance(field.dataType, StringType | BinaryType) or not isinstance(field.dataType, AtomicType):
-            size += F.coalesce(F.octet_length(table[field.name].cast("string")), F.lit(0))
-    return size
+def _has_fixed_width(data_type: DataType) -> bool:
+    return isinstance(data_type, AtomicType) and not isinstance(data_type, StringType | BinaryType)

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import json_text
-from tillbook.functions.calendar import MICROS_PER_MINUTE, floor_time
 from tillbook.functions.columns import evaluated_once, first_that_applies
-from tillbook.functions.numbers import is_finite
+from tillbook.functions.numbers import growth_pct, is_finite
 from tillbook.operators.figures import finite_figures, greatest_sales, is_figure, names_a_month
+from tillbook.operators.lookups import join_lookup
 from tillbook.operators.ordering import with_previous
 from tillbook.operators.releases import PUBLISHED, as_curated
 from tillbook.schemas import CATEGORY_MONTH, MESSAGE_FIELDS
@@ -107,6 +107,15 @@ def overlay(stored: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def with_context(valid: DataFrame, stored: DataFrame, tree: DataFrame) -> DataFrame:
+    """Add each message's ``parent_category``, the stored figure of a year before, and its growth over that."""
+    year_after = F.try_add("year", F.lit(1)).alias("year")
+    prior = finite_figures(stored).select("category", year_after, "month", F.col("sales").alias("prior_year_sales"))
+    joined = join_lookup(join_lookup(valid, tree, "category", "left"), prior, CATEGORY_MONTH, "left")
+    growth = growth_pct(F.col("sales"), F.col("prior_year_sales")).alias("yoy_growth_pct")
+    return joined.select(*valid.columns, "parent_category", "prior_year_sales", growth)
+
+
 def discovered_fields(messages: DataFrame) -> DataFrame:
     """Which fields the messages really carry, with which JSON types, how often and since when.
 
@@ -131,9 +140,8 @@ def discovered_fields(messages: DataFrame) -> DataFrame:
 def large_revisions(revisions: DataFrame, threshold: float) -> DataFrame:
     """The messages that move a month's figure by more than ``threshold`` of the value just before them."""
     previous = F.col("previous_sales")
-    minute = floor_time(F.col("produced_at"), MICROS_PER_MINUTE)
     return (
-        with_previous(revisions, CATEGORY_MONTH, MESSAGE_ORDER, "sales", band=minute)
+        with_previous(revisions, CATEGORY_MONTH, MESSAGE_ORDER, "sales")
         .where(F.abs(F.col("sales") - previous) > threshold * F.abs(previous))
         .select("topic_partition", "msg_offset", "produced_at", *CATEGORY_MONTH, "sales", previous)
     )

@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillbook.operators.hot_keys import find_hot_keys
 from tillbook.storage.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -74,18 +75,21 @@ def with_preceding(
     return offset_rows.withColumns(results).drop("_segment", "_band", "_carried")
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], order: Order, column: str, band: Column) -> DataFrame:
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Order, column: str) -> DataFrame:
     """Add ``previous_<column>``: the value on the row just before, among those of the same keys.
 
-    ``band`` must never decrease along the order. All rows but the first of a band find their predecessor inside it.
-    Only each band's first and last row then meet the rest of their group.
+    Without a hot key this is a plain window. With one, the rows are range-partitioned into bands, in which all but a
+    group's first row find their predecessor. Only its first and last row in each band then meet the rest of the group.
     """
     previous = f"previous_{column}"
+    if not find_hot_keys(rows, keys).tasks:
+        return rows.withColumn(previous, F.lag(column).over(Window.partitionBy(*keys).orderBy(*order)))
     in_band = Window.partitionBy("_band", *keys).orderBy(*order)
-    among_ends = Window.partitionBy(*keys, "_inside_of").orderBy(*order)
+    among_ends = Window.partitionBy("_inside_of", *keys).orderBy(*order)
     is_first, is_last = (shift(F.lit(False), default=True).over(in_band) for shift in (F.lag, F.lead))
     return (
-        rows.withColumn("_band", band)
+        rows.repartitionByRange(*keys, *order)
+        .withColumn("_band", F.spark_partition_id())
         .withColumns({previous: F.lag(column).over(in_band), "_first": is_first, "_last": is_last})
         .withColumn("_inside_of", F.when(~F.col("_first") & ~F.col("_last"), F.col("_band")))
         .withColumn(previous, F.when(F.col("_first"), F.lag(column).over(among_ends)).otherwise(F.col(previous)))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.calendar import month_number, year_and_month
 from tillbook.functions.numbers import is_positive, snap_to_zero
 from tillbook.functions.windows import by_month, months_earlier, year_before
-from tillbook.operators.lookups import as_lookup
+from tillbook.operators.lookups import join_lookup
 from tillbook.operators.ordering import with_preceding
 from tillbook.operators.sales import dated_sales, per_day, purchases, revenue
 from tillbook.storage.scratch import materialize
@@ -73,7 +73,7 @@ def median_prices(priced: DataFrame) -> DataFrame:
     ranked = with_preceding(counts, ["product"], ["unit_price"], sums={"cheaper": F.col("count")}, band=band)
     in_the_middle = F.col("sale_count").between(2 * F.col("cheaper"), 2 * (F.col("cheaper") + F.col("count")))
     return (
-        ranked.join(as_lookup(totals), "product")
+        join_lookup(ranked, totals, "product")
         .where(in_the_middle)
         .groupBy("product", "sale_count")
         .agg((F.min("unit_price") / 2 + F.max("unit_price") / 2).alias("median_price"))
@@ -86,7 +86,7 @@ def price_outliers(sales: DataFrame, factor: float = 5, min_sales: int = 5) -> D
     priced = sales.where(F.col("product").isNotNull() & is_positive(price))
     medians = median_prices(priced).where(F.col("sale_count") >= min_sales).select("product", median)
     return (
-        priced.join(as_lookup(medians), "product")
+        join_lookup(priced, medians, "product")
         .where((price > median * factor) | (price < median / factor))
         .select("id", "product", "sale_date", price, median, (price / median).alias("ratio"))
     )

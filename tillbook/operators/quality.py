@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import utc_day
 from tillbook.functions.numbers import is_finite, is_positive, to_cents
-from tillbook.operators.lookups import as_lookup
+from tillbook.operators.lookups import join_lookup
 from tillbook.operators.sales import revenue, with_sale_day
 from tillbook.schemas import MAX_CATEGORY_BYTES
 from tillbook.storage.scratch import materialize
@@ -79,7 +79,7 @@ def category_spellings(sales: DataFrame) -> DataFrame:
         F.min(F.struct(-F.col("row_count"), "category"))["category"].alias("canonical"),
         to_cents(F.zeroifnull(F.sum("revenue"))).alias("merged_revenue"),
     )
-    return spellings.join(as_lookup(merged), "match_key").select(
+    return join_lookup(spellings, merged, "match_key").select(
         "category", "match_key", "canonical", "row_count", "merged_revenue"
     )
 

@@ -9,7 +9,7 @@ hold a drawn place, and a second scan keeps only those.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.lookups import as_lookup
+from tillbook.operators.lookups import join_lookup
 
 _CONTENT = ["id", "product", "quantity", "unit_price", "sale_date", "uploaded_at"]
 
@@ -34,7 +34,7 @@ def audit_sample(sales: DataFrame, size: int = 100, seed: int = 0, buckets: int
         .where(holds_a_draw)
         .drop("rows")
     )
-    candidates = hashed.join(as_lookup(drawn_buckets), ["stratum", "bucket"])
+    candidates = join_lookup(hashed, drawn_buckets, ["stratum", "bucket"])
     in_bucket = Window.partitionBy("stratum", "bucket").orderBy(F.xxhash64(F.lit(seed), *_CONTENT), *_CONTENT)
     return (
         candidates.groupBy(candidates.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.calendar import month_start, year_and_month
 from tillbook.functions.numbers import growth_pct
 from tillbook.functions.windows import by_month, months_earlier
-from tillbook.operators.lookups import as_lookup
+from tillbook.operators.lookups import join_lookup
 from tillbook.operators.ordering import with_sums_before
 from tillbook.schemas import CATEGORY_MONTH
 from tillbook.storage.scratch import materialize
@@ -70,7 +70,7 @@ def like_for_like_growth(figures: DataFrame, year: int | None) -> DataFrame:
     rate = F.col("growth_pct")
     rates = with_sums_before(growth.groupBy(rate).count(), [rate.desc()], {"faster": F.col("count")})
     ranks = rates.select(rate, (F.col("faster") + 1).alias("growth_rank"))
-    return growth.join(as_lookup(ranks), "growth_pct").select(*growth.columns, "growth_rank")
+    return join_lookup(growth, ranks, "growth_pct").select(*growth.columns, "growth_rank")
 
 
 def centred_trend(value: Column | str) -> Column:

@@ -7,8 +7,8 @@ from tillbook.functions.calendar import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_
 from tillbook.operators.messages import byte_count, decode
 from tillbook.operators.ordering import with_preceding
 
-# Offsets are unique within a partition, so a band of 2**18 offsets holds no more messages than that.
-_OFFSET_BAND_BITS = 18
+# Offsets are unique within a partition, so a band of 2**16 offsets holds no more messages than that.
+_OFFSET_BAND_BITS = 16
 
 
 def hourly_throughput(messages: DataFrame) -> DataFrame:

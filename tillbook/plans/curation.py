@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import month_number
 from tillbook.operators import releases
-from tillbook.operators.downloads import RAW_PREFIX, landing_outcomes
-from tillbook.operators.lookups import as_lookup
+from tillbook.operators.downloads import landing_outcomes
+from tillbook.operators.lookups import as_lookup, join_lookup
 from tillbook.operators.releases import PUBLISHED, CurationRules
 from tillbook.plans.figures import create_views, register_figures
-from tillbook.plans.landing import Landing, land_downloads
+from tillbook.plans.landing import Landing, land_downloads, landed_lines
 from tillbook.schemas import CATEGORY_MONTH, FIGURES, MONTH_PARTITIONS
 from tillbook.sinks.catalog import TableName, replace_table
 from tillbook.sinks.parquet import finish_replacement, replace_partitions, write_parquet
@@ -59,11 +59,11 @@ def merge_release(
     values = releases.valid_values(lines, rules).where(F.col("ingest_date") == ingest_date)
     fresh = as_lookup(releases.as_curated(releases.winning_cells(values)))
     # Valid cells lie within the published years, so this list is short.
-    months = [row[0] for row in fresh.select(month_number()).distinct().collect()]
+    months = [row[0] for row in fresh.rows.select(month_number()).distinct().collect()]
     if not months:
         return 0
     stored = read_parquet(spark, curated_folder, FIGURES).where(month_number().isin(months))
-    merged = stored.join(fresh, CATEGORY_MONTH, "left_anti").unionByName(fresh)
+    merged = join_lookup(stored, fresh, CATEGORY_MONTH, "left_anti").unionByName(fresh.rows)
     return replace_partitions(merged, curated_folder, MONTH_PARTITIONS)
 
 
@@ -81,15 +81,11 @@ def daily_run(
     """
     spark = downloads.sparkSession
     landing = land_downloads(downloads, lake_folder, ingest_date)
-    unlisted = landing_outcomes(downloads.where(F.col("category").rlike(_UNLISTED_NAME)), ingest_date).select(
-        F.col("file_key").alias("file_path"), F.explode(F.split("body", "\n")).alias("line")
-    )
-    in_folder = read_lines(spark, f"{lake_folder}/{RAW_PREFIX}", releases.SUFFIXES)
-    key = F.concat(F.lit(f"{RAW_PREFIX}/"), F.substring_index("file_path", f"/{RAW_PREFIX}/", -1))
-    lines = in_folder.withColumn("file_path", key).unionByName(unlisted)
+    lines = landed_lines(spark, lake_folder).unionByName(_unlisted_lines(downloads, ingest_date))
     if archive is not None:
-        replaced = as_lookup(landing.manifest.select(F.col("file_key").alias("file_path")))
-        lines = lines.unionByName(read_lines(spark, archive, releases.SUFFIXES).join(replaced, "file_path", "anti"))
+        archived = read_lines(spark, archive, releases.SUFFIXES)
+        replaced = landing.manifest.select(F.col("file_key").alias("file_path")).dropna()
+        lines = lines.unionByName(join_lookup(archived, replaced, "file_path", "left_anti"))
     curate_lines(lines, curated_folder, table)
     create_views(spark, table)
     return landing
@@ -109,3 +105,9 @@ def store_cell_verdicts(spark: SparkSession, raw_location: str, folder: str) ->
     cells = releases.judged_cells(read_ordered_lines(spark, raw_location))
     cells.write.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite", partitionBy="verdict")
     return spark.read.schema(cells.schema).parquet(folder)
+
+
+def _unlisted_lines(downloads: DataFrame, ingest_date: date | None) -> DataFrame:
+    """The lines of the landed files that Spark cannot read back, taken from their downloads instead."""
+    outcomes = landing_outcomes(downloads.where(F.col("category").rlike(_UNLISTED_NAME)), ingest_date)
+    return outcomes.select(F.col("file_key").alias("file_path"), F.explode(F.split("body", "\n")).alias("line"))

@@ -57,15 +57,19 @@ def land_downloads(
     return Landing(manifest, failures)
 
 
+def landed_lines(spark: SparkSession, target_folder: str) -> DataFrame:
+    """The lines of all data files that have been landed under the folder, with their keys as ``file_path``."""
+    key = F.concat(F.lit(f"{RAW_PREFIX}/"), F.substring_index("file_path", f"/{RAW_PREFIX}/", -1))
+    return read_lines(spark, f"{target_folder}/{RAW_PREFIX}", SUFFIXES).withColumn("file_path", key)
+
+
 def landed_files(spark: SparkSession, target_folder: str) -> DataFrame:
     """Each data ``file`` that has been landed under the folder, with its non-empty lines and their bytes."""
-    name = F.substring_index("file_path", f"/{RAW_PREFIX}/", -1)
     return (
-        read_lines(spark, f"{target_folder}/{RAW_PREFIX}", SUFFIXES)
+        landed_lines(spark, target_folder)
         .where(F.col("line") != "")
-        .groupBy("file_path")
+        .groupBy(F.substr("file_path", F.lit(len(f"{RAW_PREFIX}/") + 1)).alias("file"))
         .agg(F.count("*").alias("line_count"), F.sum(F.octet_length("line")).alias("byte_count"))
-        .select(name.alias("file"), "line_count", "byte_count")
     )
 
 

@@ -4,8 +4,9 @@ Most read their table in place, as a file stream. Where the result is about what
 replayed in several deliveries, and the job is stopped after each and started again from its checkpoint.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from tillbook.sources.topics import FolderTopic
 from tillbook.streaming import ingest
 from tillbook.streaming.compaction import compact
 from tillbook.streaming.daily_counts import DailyCounts
+from tillbook.streaming.enrichment import EnrichedFigures
 from tillbook.streaming.monitors import HourlyThroughput, Lateness, ProducerSessions
 from tillbook.streaming.revisions import CuratedOnArrival, LatestFigures, LiveTotals, RevisionAlerts
 from tillbook.streaming.runs import TableJob, await_all
@@ -70,15 +72,9 @@ def stream_live_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     That puts a figure in its context as it arrives. What ``series_tree`` or ``monthly_figures`` does not know is null,
     and the message stays.
     """
-    work = Workspace(spark)
-    ingest.start_enrichment(
-        _topic(spark, data_dir),
-        read_table(spark, data_dir, "monthly_figures"),
-        read_table(spark, data_dir, "series_tree"),
-        work.folder("enriched"),
-        work.folder("checkpoint"),
-    ).awaitTermination()
-    return read_parquet(spark, work.folder("enriched"), ingest.ENRICHED_FIGURES)
+    figures, tree = table_location(data_dir, "monthly_figures"), table_location(data_dir, "series_tree")
+    open_job = partial(EnrichedFigures, figures_location=figures, tree_location=tree)
+    return _catch_up(spark, open_job, [_topic(spark, data_dir)])
 
 
 def stream_output_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,9 +167,11 @@ def survey_curate_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     return _catch_up(spark, CuratedOnArrival, files)
 
 
-def _catch_up(spark: SparkSession, job_class: type[TableJob], deliveries: Iterable[DataFrame]) -> DataFrame:
+def _catch_up(
+    spark: SparkSession, open_job: Callable[[SparkSession, str], TableJob], deliveries: Iterable[DataFrame]
+) -> DataFrame:
     work = Workspace(spark)
-    job = job_class(spark, work.folder("tables"))
+    job = open_job(spark, work.folder("tables"))
     for stream in deliveries:
         job.start(stream, work.folder("checkpoint")).awaitTermination()
     return job.read()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.functions.paths import source_file_path
-from tillbook.operators.lookups import as_lookup
+from tillbook.operators.lookups import join_lookup
 from tillbook.sources.tables import ANY_AGE, read_parquet, stream_parquet
 from tillbook.storage.folders import exists, make_folder
 from tillbook.storage.scratch import materialize
@@ -68,7 +68,7 @@ def read_ordered_lines(spark: SparkSession, location: str, numbered: bool = True
         .select("file_path", "split", (F.zeroifnull(F.sum("lines").over(earlier)) + 1 - F.col("first")).alias("shift"))
     )
     line_no = (F.col("serial") + F.col("shift")).alias("line_no")
-    return lines.join(as_lookup(shifts), ["file_path", "split"]).select("file_path", line_no, "line")
+    return join_lookup(lines, shifts, ["file_path", "split"]).select("file_path", line_no, "line")
 
 
 def _line_options(suffixes: Sequence[str]) -> dict[str, str]:

@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.lookups import as_lookup
+from tillbook.operators.lookups import join_lookup
 from tillbook.schemas import FIGURES, MONTH_PARTITIONS
 from tillbook.session import using_settings
 from tillbook.sinks.parquet import PARALLEL_WRITE
@@ -29,7 +29,7 @@ def compact(spark: SparkSession, stream_folder: str, folder: str, file_bytes: in
     files = materialize(_file_contents(committed))
     earlier = Window.partitionBy(MONTH_PARTITIONS).orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     groups = files.select("file", F.floor(F.zeroifnull(F.sum("bytes").over(earlier)) / file_bytes).alias("group"))
-    packed = committed.join(as_lookup(groups), "file").repartition(*MONTH_PARTITIONS, "group")
+    packed = join_lookup(committed, groups, "file").repartition(*MONTH_PARTITIONS, "group")
     version = f"rows-{uuid.uuid4().hex}"
     with using_settings(spark, PARALLEL_WRITE):
         packed.drop("file", "bytes", "group").write.partitionBy(MONTH_PARTITIONS).parquet(f"{folder}/{version}")

@@ -1,15 +1,12 @@
-"""Streams that append the topic's messages to a table: as they are, without resends, or enriched."""
+"""Streams that append the topic's messages to a table: as they are, or without their resends."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.calendar import utc_day
-from tillbook.functions.numbers import growth_pct
-from tillbook.operators.figures import finite_figures
-from tillbook.operators.lookups import as_lookup
 from tillbook.operators.messages import byte_count, decode, valid_messages
-from tillbook.schemas import CATEGORY_MONTH, FIGURES, MESSAGE_FIELDS, MONTH_PARTITIONS, TOPIC_MESSAGES
+from tillbook.schemas import FIGURES, MESSAGE_FIELDS, MONTH_PARTITIONS, TOPIC_MESSAGES
 from tillbook.sinks.versioned import Batch, VersionedTable
 from tillbook.sources.tables import read_parquet
 from tillbook.sources.topics import Start, Topic
@@ -17,10 +14,6 @@ from tillbook.storage.scratch import cached
 from tillbook.streaming.runs import TableJob, start_append
 
 DEAD_LETTERS = f"{TOPIC_MESSAGES}, byte_count int, reason string"
-ENRICHED_FIGURES = (
-    "topic_partition bigint, msg_offset bigint, category string, year int, month int, sales double, "
-    "parent_category string, prior_year_sales double, yoy_growth_pct double"
-)
 
 
 def start_message_job(
@@ -56,25 +49,6 @@ def start_with_dead_letters(
     ]
 
 
-def start_enrichment(
-    messages: DataFrame, stored: DataFrame, tree: DataFrame, folder: str, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
-    """Append each valid message with its parent series and its growth over the stored figure of a year before.
-
-    Both lookups are prepared once, when the stream starts. Restart it to take up a rebuilt table.
-    """
-    year_after = F.try_add("year", F.lit(1)).alias("year")
-    prior = finite_figures(stored).select("category", year_after, "month", F.col("sales").alias("prior_year_sales"))
-    enriched = (
-        valid_messages(messages)
-        .select("topic_partition", "msg_offset", *CATEGORY_MONTH, "sales")
-        .join(as_lookup(tree), "category", "left")
-        .join(as_lookup(prior), CATEGORY_MONTH, "left")
-        .withColumn("yoy_growth_pct", growth_pct(F.col("sales"), F.col("prior_year_sales")))
-    )
-    return start_append(enriched, folder, checkpoint, interval)
-
-
 class DistinctFigures(TableJob):
     """Appends each valid message once, however often the same bytes are sent on one UTC day.
 

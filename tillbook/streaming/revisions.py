@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.calendar import month_number
 from tillbook.functions.numbers import to_cents
 from tillbook.operators import releases
-from tillbook.operators.lookups import as_lookup
+from tillbook.operators.lookups import as_lookup, join_lookup
 from tillbook.operators.messages import (
     MESSAGE_ORDER,
     as_revisions,
@@ -67,10 +67,10 @@ class RevisionAlerts(TableJob):
         """The history is stored last, so a batch that is repeated after a stop does not meet its own messages."""
         with cached(series_messages(messages).select(*MESSAGE_ORDER, *CATEGORY_MONTH, "sales")) as arrived:
             revised = as_lookup(arrived.select(CATEGORY_MONTH).distinct())
-            buckets = self._history.buckets_of(revised)
-            earlier = self._history.read(buckets).join(revised, CATEGORY_MONTH, "left_semi")
+            buckets = self._history.buckets_of(revised.rows)
+            earlier = join_lookup(self._history.read(buckets), revised, CATEGORY_MONTH, "left_semi")
             renewed = large_revisions(earlier.unionByName(arrived), self._threshold)
-            unaffected = self._alerts.read(buckets).join(revised, CATEGORY_MONTH, "left_anti")
+            unaffected = join_lookup(self._alerts.read(buckets), revised, CATEGORY_MONTH, "left_anti")
             self._alerts.replace(buckets, unaffected.unionByName(renewed), batch)
             self._history.append(arrived, batch)
 
