@@ -75,6 +75,14 @@ def test_the_daily_run_goes_on_past_failed_downloads_and_can_be_repeated(spark,
     assert rows_of(growth, "category", "yoy_growth_pct") == [("_total", 25), ("toys", 25)]
 
 
+def test_the_daily_run_keeps_earlier_files_but_not_what_a_replaced_file_used_to_hold(spark, tmp_path, curated, table):
+    two_years = "\n".join(year_line(year, 2000, rest=0) for year in (2023, 2024))
+    first = downloads((1, "toys", 200, two_years), (1, "tea", 200, year_line(2024, 4000, rest=0)))
+    for attempts in (first, downloads((1, "toys", 200, year_line(2024, 2500, rest=0)))):
+        curation.daily_run(attempts, str(tmp_path / "lake"), curated, table)
+    assert stored(spark, curated) == [(2024, 1, "tea", 4000), (2024, 1, "toys", 2500)]
+
+
 def test_restating_a_year_replaces_only_the_months_with_valid_rows(spark, curated):
     kept = [(2023, 1, "toys", 2000.0), (2024, 2, "toys", 5.0)]
     store(curated, [*kept, (2024, 1, "toys", 2000.0), (2024, 1, "toys", 3000.0), (2024, 1, None, 2000.0)])

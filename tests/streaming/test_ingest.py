@@ -18,7 +18,7 @@ from tillbook.sinks.parquet import write_parquet
 from tillbook.sources.tables import read_parquet
 from tillbook.sources.topics import FolderTopic
 from tillbook.storage.folders import Journal
-from tillbook.streaming import ingest
+from tillbook.streaming import compaction, ingest
 from tillbook.streaming.compaction import compact, read_compacted
 from tillbook.streaming.runs import await_all, start_batches
 
@@ -124,6 +124,27 @@ def test_compaction_takes_committed_files_only_and_a_stop_keeps_the_last_copy(sp
     assert read_compacted(spark, folder).count() == 2
 
 
+def test_compaction_rewrites_only_the_months_that_have_gained_files(spark, job, tmp_path):
+    folder = str(tmp_path / "compacted")
+    rewritten = []
+    for arrivals in ([message(1, month=1), message(2, month=2)], [message(3, month=2)], [message(4, month=None)]):
+        job.send(*arrivals)
+        job.run()
+        rewritten.append(rows_of(compact(spark, job.output, folder), "month"))
+    assert rewritten == [[(1,), (2,)], [(2,)], []]
+    assert rows_of(read_compacted(spark, folder), "month") == [(1,), (2,), (2,)]
+
+
+def test_a_copy_that_lost_rows_is_not_published(spark, job, tmp_path, monkeypatch):
+    job.send(message(1, sales=1), message(2, sales=2))
+    job.run()
+    monkeypatch.setattr(compaction, "join_lookup", lambda rows, table, on: rows.where("sales = 1").join(table, on))
+    with pytest.raises(compaction.CompactionMismatch):
+        compact(spark, job.output, str(tmp_path / "compacted"))
+    with pytest.raises(FileNotFoundError):
+        read_compacted(spark, str(tmp_path / "compacted"))
+
+
 def test_compaction_keeps_every_row_and_leaves_one_file_in_a_small_month(spark, awkward_dir):
     report = streams.stream_output_compaction(spark, awkward_dir)
     months = streams_sql.STREAM_RESUME_AFTER_STOP

@@ -7,10 +7,11 @@ import pytest
 
 from tests.support.compare import rows_of
 from tests.support.tables import NOON, downloads, frame, message, write_files, year_line
-from tillbook.cli import main
+from tillbook.cli import build_parser, main
 from tillbook.operators.downloads import RAW_PREFIX
 from tillbook.queries.registry import all_queries
 from tillbook.schemas import FIGURES, SALE_TRANSACTIONS, SERIES_TREE, TOPIC_MESSAGES
+from tillbook.sources.topics import KafkaTopic
 from tillbook.storage.scratch import SCRATCH_SETTING
 from tillbook.streaming.compaction import read_compacted
 from tillbook.streaming.revisions import CuratedOnArrival
@@ -129,6 +130,12 @@ def test_several_jobs_follow_one_topic_and_dead_letters_can_be_turned_on_later(t
     assert saved(tmp_path / "latest", "sales", "messages") == [(3000, 2)]
 
 
+def test_a_kafka_address_names_the_servers_the_topic_and_the_connectors_options():
+    address = "kafka://a.example:9092,b.example:9092/figures?maxOffsetsPerTrigger=500"
+    parsed = build_parser().parse_args(["backfill", address, "curated"])
+    assert parsed.topic == KafkaTopic("a.example:9092,b.example:9092", "figures", {"maxOffsetsPerTrigger": "500"})
+
+
 def test_any_query_can_be_listed_described_and_saved(spark, tmp_path, small_dir, capsys):
     assert run("list") == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())

@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable
 from datetime import date
+from urllib.parse import parse_qsl, urlsplit
 
 from tillbook.queries.registry import all_queries
 from tillbook.sinks.catalog import TableName
@@ -18,11 +19,12 @@ def table_name(text: str) -> TableName:
 
 
 def topic(text: str) -> Topic:
-    """Read ``kafka://SERVERS/NAME``. Anything else is a folder of topic records."""
-    if text.startswith("kafka://"):
-        servers, name = text.removeprefix("kafka://").split("/")
-        return KafkaTopic(servers, name)
-    return FolderTopic(text)
+    """Read ``kafka://SERVERS/NAME?OPTION=VALUE``. Anything else is a folder of topic records."""
+    address = urlsplit(text)
+    if address.scheme != "kafka":
+        return FolderTopic(text)
+    _, name = address.path.split("/")
+    return KafkaTopic(address.netloc, name, dict(parse_qsl(address.query)))
 
 
 # By the name of the parameter that takes it.
@@ -47,7 +49,7 @@ ARGUMENTS = {
     "table": {"type": table_name, "help": "DATABASE.TABLE"},
     "clean": {"type": table_name, "help": "DATABASE.TABLE for the good records"},
     "quarantine": {"type": table_name, "help": "DATABASE.TABLE for the bad records"},
-    "topic": {"type": topic, "help": "kafka://SERVERS/NAME, or a folder of topic records"},
+    "topic": {"type": topic, "help": "kafka://SERVERS/NAME[?OPTION=VALUE&...], or a folder of topic records"},
     "ingest_date": {"type": date.fromisoformat, "help": "take the files of this date (YYYY-MM-DD) only"},
     "year": {"type": int, "help": "calendar year"},
     "batch": {"type": int, "help": "number of this delivery; one that is not above the last is skipped"},

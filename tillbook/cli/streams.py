@@ -88,7 +88,7 @@ def backfill(spark: SparkSession, topic: Topic, curated: str) -> None:
 
 
 def compact(spark: SparkSession, curated: str, output: str, save: str | None = None) -> None:
-    """Publish a copy of a stream's output in few files, and report on each month."""
+    """Bring a copy of a stream's output in few files up to date, and report on the months that were rewritten."""
     show_or_save(compaction.compact(spark, curated, output), save)
 
 

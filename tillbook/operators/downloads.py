@@ -47,6 +47,12 @@ def landing_outcomes(downloads: DataFrame, ingest_date: date | None = None) -> D
     )
 
 
+def downloaded_lines(downloads: DataFrame, ingest_date: date | None = None) -> DataFrame:
+    """``file_path`` and ``line`` of the files that landing the downloads gives."""
+    files = landing_outcomes(downloads, ingest_date)
+    return files.select(F.col("file_key").alias("file_path"), F.explode(F.split("body", "\n")).alias("line"))
+
+
 def source_freshness(downloads: DataFrame) -> DataFrame:
     """Per category, when it last downloaded, when its content last changed and how long it has been failing.
 

@@ -6,6 +6,7 @@ some of it, and titles, notes and tables of seasonal factors lie between the fig
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -179,6 +180,12 @@ def revision_history(lines: DataFrame) -> DataFrame:
     )
 
 
+def figures_as_of(history: DataFrame, day: date) -> DataFrame:
+    """From the :func:`revision_history`, the curated table as it stood at the end of a day."""
+    was_current = (F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") > day))
+    return as_curated(history.where(was_current), "version")
+
+
 def release_differences(lines: DataFrame) -> DataFrame:
     """Per series and release, the months added, withdrawn, revised and unchanged since the release before.
 

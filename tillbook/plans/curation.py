@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import month_number
 from tillbook.operators import releases
-from tillbook.operators.downloads import landing_outcomes
+from tillbook.operators.downloads import downloaded_lines
 from tillbook.operators.lookups import as_lookup, join_lookup
 from tillbook.operators.releases import PUBLISHED, CurationRules
 from tillbook.plans.figures import create_views, register_figures
@@ -22,9 +22,6 @@ from tillbook.storage.folders import make_folder
 
 log = logging.getLogger(__name__)
 
-# Spark's listing hides names that start with a dot or an underscore, and Hadoop cannot open one with a colon.
-_UNLISTED_NAME = "^[._]|:"
-
 
 def curate(
     spark: SparkSession, raw_location: str, curated_folder: str, table: TableName, rules: CurationRules = PUBLISHED
@@ -77,16 +74,17 @@ def daily_run(
 ) -> Landing:
     """Land the downloads, rebuild the curated table and replace its views. Failed downloads do not stop the run.
 
-    ``archive`` names a line archive of files landed earlier. A file landed now replaces its namesake there.
+    The new files are curated straight from their downloads, which saves opening each of them again. Beside them count
+    the files that the lake held before and those in the line ``archive``, unless a new file has taken their name.
     """
     spark = downloads.sparkSession
-    landing = land_downloads(downloads, lake_folder, ingest_date)
-    lines = landed_lines(spark, lake_folder).unionByName(_unlisted_lines(downloads, ingest_date))
+    earlier = landed_lines(spark, lake_folder)
     if archive is not None:
-        archived = read_lines(spark, archive, releases.SUFFIXES)
-        replaced = landing.manifest.select(F.col("file_key").alias("file_path")).dropna()
-        lines = lines.unionByName(join_lookup(archived, replaced, "file_path", "left_anti"))
-    curate_lines(lines, curated_folder, table)
+        earlier = earlier.unionByName(read_lines(spark, archive, releases.SUFFIXES))
+    landing = land_downloads(downloads, lake_folder, ingest_date)
+    new_files = landing.manifest.select(F.col("file_key").alias("file_path")).dropna()
+    still_current = join_lookup(earlier, new_files, "file_path", "left_anti")
+    curate_lines(still_current.unionByName(downloaded_lines(downloads, ingest_date)), curated_folder, table)
     create_views(spark, table)
     return landing
 
@@ -105,9 +103,3 @@ def store_cell_verdicts(spark: SparkSession, raw_location: str, folder: str) ->
     cells = releases.judged_cells(read_ordered_lines(spark, raw_location))
     cells.write.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite", partitionBy="verdict")
     return spark.read.schema(cells.schema).parquet(folder)
-
-
-def _unlisted_lines(downloads: DataFrame, ingest_date: date | None) -> DataFrame:
-    """The lines of the landed files that Spark cannot read back, taken from their downloads instead."""
-    outcomes = landing_outcomes(downloads.where(F.col("category").rlike(_UNLISTED_NAME)), ingest_date)
-    return outcomes.select(F.col("file_key").alias("file_path"), F.explode(F.split("body", "\n")).alias("line"))

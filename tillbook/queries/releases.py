@@ -77,7 +77,7 @@ def survey_unpivot_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return curation.store_cell_verdicts(spark, location, Workspace(spark).folder("cells")).drop("cell")
 
 
-def survey_curate(spark: SparkSession, data_dir: str) -> DataFrame:
+def survey_curate(spark: SparkSession, data_dir: str, rules: releases.CurationRules = releases.PUBLISHED) -> DataFrame:
     """The curated table, rebuilt from all landed files and read through the catalog.
 
     It has one row per series and month, in folders by year and month. The newest release with a valid value for the
@@ -85,10 +85,18 @@ def survey_curate(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark)
     table = work.table("retail_sales")
-    curation.curate(spark, table_location(data_dir, "landing_lines"), work.folder("curated"), table)
+    curation.curate(spark, table_location(data_dir, "landing_lines"), work.folder("curated"), table, rules)
     return table.read(spark)
 
 
+def survey_curate_short_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated table with the years that have fewer than twelve cells too, read from January on.
+
+    The usual rules would keep the running year out of every report until its December has been released.
+    """
+    return survey_curate(spark, data_dir, releases.CurationRules(min_months=1))
+
+
 def survey_merge_ingest_date(spark: SparkSession, data_dir: str, ingest_date: date = date(2026, 1, 15)) -> DataFrame:
     """The stored long table after the release of one ingest date has been merged into it.
 
@@ -129,6 +137,14 @@ def survey_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(spark)
 
 
+def survey_figures_as_of(spark: SparkSession, data_dir: str, day: date = date(2025, 12, 31)) -> DataFrame:
+    """The curated table as it stood on a past ``day``, from the stored history, to rerun a report of that time.
+
+    Each figure has the ``version`` that was current then. Those that were first released later are not there.
+    """
+    return releases.figures_as_of(survey_revision_history(spark, data_dir), day)
+
+
 def survey_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each release changed in each series, against that series' release before it.
 

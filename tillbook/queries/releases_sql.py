@@ -60,6 +60,8 @@ FROM cells
 
 SURVEY_CURATE = f"WITH {released_cells()} SELECT * EXCLUDE (ingest_date) FROM curated"
 
+SURVEY_CURATE_SHORT_YEARS = f"WITH {released_cells(min_months=1)} SELECT * EXCLUDE (ingest_date) FROM curated"
+
 SURVEY_MERGE_INGEST_DATE = f"""
 WITH {released_cells()}, fresh AS (
     SELECT category, sales, make_date(year, month, 1)::VARCHAR AS date, year, month
@@ -86,6 +88,16 @@ SELECT category, year, month, (row_number() OVER figure)::INT AS version, sales,
 FROM changes WINDOW figure AS (PARTITION BY category, year, month ORDER BY ingest_date)
 """
 
+SURVEY_FIGURES_AS_OF = f"""
+WITH {released_cells()}, known AS (
+    SELECT *, sales IS DISTINCT FROM lag(sales) OVER (PARTITION BY category, year, month ORDER BY ingest_date) AS is_new
+    FROM releases WHERE ingest_date <= DATE '2025-12-31'
+)
+SELECT category, arg_max(sales, ingest_date) AS sales, make_date(year, month, 1)::VARCHAR AS date, year, month,
+       count_if(is_new)::INT AS version
+FROM known GROUP BY category, year, month
+"""
+
 SURVEY_RELEASE_DIFF = f"""
 WITH {released_cells()}, days AS (
     SELECT *, lag(ingest_date) OVER (PARTITION BY category ORDER BY ingest_date) AS previous_date

@@ -100,7 +100,7 @@ IS_LAST_MESSAGE = """row_number() OVER (
     PARTITION BY category, year, month ORDER BY produced_at DESC, topic_partition DESC, msg_offset DESC) = 1"""
 
 
-def released_cells(lines: str = "landing_lines") -> str:
+def released_cells(lines: str = "landing_lines", min_months: int = 12) -> str:
     """``year_lines``, ``cells``, ``kept``, ``releases`` and ``curated`` from a relation of lines."""
     return rf"""
 located AS (
@@ -114,7 +114,8 @@ located AS (
     SELECT year_lines.*, m::INT AS month, {decimal_number("tokens[m + 1]")} AS sales
     FROM year_lines JOIN range(1, 13) months(m) ON m < len(tokens)
 ), kept AS (
-    SELECT * FROM cells WHERE len(tokens) >= 13 AND year BETWEEN 1992 AND 2030 AND sales > 1000 AND sales < 10000000
+    SELECT * FROM cells
+    WHERE len(tokens) > {min_months} AND year BETWEEN 1992 AND 2030 AND sales > 1000 AND sales < 10000000
 ), releases AS (
     SELECT category, year, month, ingest_date, sales FROM kept
     QUALIFY row_number() OVER (PARTITION BY category, year, month, ingest_date ORDER BY file_path DESC, line DESC) = 1

@@ -1,6 +1,13 @@
-"""Rewriting a stream's many small files into few."""
+"""Rewriting a stream's many small files into few.
+
+The stream's own folder is only read, so the stream can run on and a stop loses nothing. Each run writes the months that
+have gained files to a new *version* folder. It then publishes one note that says which version holds each month.
+"""
 
 import uuid
+from collections import Counter
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,53 +20,93 @@ from tillbook.sources.tables import read_parquet
 from tillbook.storage.folders import Journal
 from tillbook.storage.scratch import materialize
 
+# For each version, the month folders that it holds, and from how many of the stream's files each was made.
+Versions = dict[str, dict[str, int]]
+
 
 class CompactionMismatch(RuntimeError):
     """The rewritten files do not hold as many rows as the originals, so they were not published."""
 
 
 def compact(spark: SparkSession, stream_folder: str, folder: str, file_bytes: int = 128 * 1024**2) -> DataFrame:
-    """Publish a copy of the stream's committed rows in files of about ``file_bytes``, and report on each month.
+    """Bring a copy of the stream's committed rows up to date, in files of about ``file_bytes``.
 
-    The stream's own folder is only read, so the stream can run on and a stop loses nothing. Each month's files are
-    packed into groups by their sizes; a busy month makes many groups and so many tasks.
+    Returns the rows, the sales and the files before and after of each month that had to be rewritten.
     """
-    journal = Journal(spark, f"{folder}/_versions")
-    committed = _with_file(read_parquet(spark, stream_folder, FIGURES))
-    files = materialize(_file_contents(committed))
+    journal = _journal(spark, folder)
+    published: Versions = journal.last() or {}
+    committed = read_parquet(spark, stream_folder, FIGURES)
+    file_counts = Counter("/".join(path.split("/")[-3:-1]) for path in committed.inputFiles())
+    current = _still_current(published, file_counts)
+    outdated = file_counts.keys() - set().union(*current.values())
+
+    version = f"rows-{uuid.uuid4().hex}"
+    files_before = _pack(_in_months(committed, outdated), f"{folder}/{version}", file_bytes)
+    report = _checked_report(files_before, read_parquet(spark, f"{folder}/{version}", FIGURES))
+    journal.add(current | {version: {month: file_counts[month] for month in outdated}})
+    return report
+
+
+def read_compacted(spark: SparkSession, folder: str) -> DataFrame:
+    """The copy as :func:`compact` published it last."""
+    published: Versions | None = _journal(spark, folder).last()
+    if published is None:
+        raise FileNotFoundError(f"nothing has been published in {folder}")
+    parts = [_in_months(read_parquet(spark, f"{folder}/{name}", FIGURES), months) for name, months in published.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _journal(spark: SparkSession, folder: str) -> Journal:
+    return Journal(spark, f"{folder}/_versions")
+
+
+def _still_current(published: Versions, file_counts: Counter[str]) -> Versions:
+    """A stream only ever adds files, so a month with as many as before has not changed."""
+    unchanged = {
+        version: {month: files for month, files in months.items() if files == file_counts[month]}
+        for version, months in published.items()
+    }
+    return {version: months for version, months in unchanged.items() if months}
+
+
+def _in_months(figures: DataFrame, month_folders: Iterable[str]) -> DataFrame:
+    return figures.where(F.format_string("year=%d/month=%d", *MONTH_PARTITIONS).isin(list(month_folders)))
+
+
+def _pack(figures: DataFrame, folder: str, file_bytes: int) -> DataFrame:
+    """Write each month's files in groups of about the given size, and return what each file held.
+
+    A busy month makes many groups, and so many tasks.
+    """
+    rows = _with_file(figures)
+    files = materialize(rows.groupBy(*MONTH_PARTITIONS, "file", "bytes").agg(F.count("*").alias("rows")))
     earlier = Window.partitionBy(MONTH_PARTITIONS).orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     groups = files.select("file", F.floor(F.zeroifnull(F.sum("bytes").over(earlier)) / file_bytes).alias("group"))
-    packed = join_lookup(committed, groups, "file").repartition(*MONTH_PARTITIONS, "group")
-    version = f"rows-{uuid.uuid4().hex}"
-    with using_settings(spark, PARALLEL_WRITE):
-        packed.drop("file", "bytes", "group").write.partitionBy(MONTH_PARTITIONS).parquet(f"{folder}/{version}")
+    packed = join_lookup(rows, groups, "file").repartition(*MONTH_PARTITIONS, "group")
+    with using_settings(figures.sparkSession, PARALLEL_WRITE):
+        packed.select(figures.columns).write.partitionBy(MONTH_PARTITIONS).parquet(folder)
+    return files
+
 
-    before = files.groupBy(MONTH_PARTITIONS).agg(F.sum("rows").alias("rows_before"), F.count("*").alias("files_before"))
+def _checked_report(files_before: DataFrame, rewritten: DataFrame) -> DataFrame:
+    before = files_before.groupBy(MONTH_PARTITIONS).agg(
+        F.sum("rows").alias("rows_before"), F.count("*").alias("files_before")
+    )
     after = (
-        _file_contents(_with_file(read_parquet(spark, f"{folder}/{version}", FIGURES)))
+        _with_file(rewritten)
         .groupBy(MONTH_PARTITIONS)
-        .agg(F.sum("rows").alias("row_count"), F.sum("sales").alias("total_sales"), F.count("*").alias("files_after"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.sum("sales").alias("total_sales"),
+            F.count_distinct("file").alias("files_after"),
+        )
     )
     report = materialize(before.join(after, MONTH_PARTITIONS, "full"))
     mismatch = report.where(~F.equal_null("rows_before", "row_count")).first()
     if mismatch:
         raise CompactionMismatch(str(mismatch))
-    journal.add(version)
     return report.select(*MONTH_PARTITIONS, "row_count", "total_sales", "files_before", "files_after")
 
 
-def read_compacted(spark: SparkSession, folder: str) -> DataFrame:
-    """The copy that :func:`compact` published last."""
-    version = Journal(spark, f"{folder}/_versions").last()
-    if version is None:
-        raise FileNotFoundError(f"nothing has been published in {folder}")
-    return read_parquet(spark, f"{folder}/{version}", FIGURES)
-
-
 def _with_file(figures: DataFrame) -> DataFrame:
     return figures.withColumns({"file": F.col("_metadata.file_path"), "bytes": F.col("_metadata.file_size")})
-
-
-def _file_contents(figures: DataFrame) -> DataFrame:
-    per_file = figures.groupBy(*MONTH_PARTITIONS, "file", "bytes")
-    return per_file.agg(F.count("*").alias("rows"), F.sum("sales").alias("sales"))
