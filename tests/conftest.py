@@ -23,7 +23,13 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.driver.memory": "4g",
-        # Thousands of tiny jobs never repay the optimising compiler.
+        # Thousands of tiny jobs spend their time on compiling and bookkeeping rather than on rows.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.ui.retainedJobs": "10",
+        "spark.ui.retainedStages": "10",
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1",
     }
     session = build_session("tests", "local[*]", settings)

@@ -2,10 +2,12 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_same_rows, run_sql
 from tillbook.queries.registry import all_queries
 
 QUERIES = all_queries()
@@ -16,16 +18,23 @@ def stated_sql(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
+def results(spark, name: str, data_dirs: list[str]) -> list[pa.Table]:
+    """Run a query over all the folders at once, which also shows that its runs keep out of each other's way."""
+    with ThreadPoolExecutor() as pool:
+        return list(pool.map(lambda data_dir: QUERIES[name](spark.newSession(), data_dir).toArrow(), data_dirs))
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if stated_sql(name)])
-def test_query_returns_what_its_sql_states(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), stated_sql(name), data_dir)
+def test_query_returns_what_its_sql_states(spark, subtests, small_dir, awkward_dir, empty_dir, name):
+    data_dirs = [small_dir, awkward_dir, empty_dir]
+    for data_dir, found in zip(data_dirs, results(spark, name, data_dirs), strict=True):
+        with subtests.test(data_dir=data_dir):
+            assert_same_rows(found, run_sql(stated_sql(name), data_dir))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if not stated_sql(name)])
 def test_query_without_an_exact_answer_copes_with_awkward_and_empty_tables(spark, awkward_dir, empty_dir, name):
     """How good their answers are is tested beside their operators and models."""
-    awkward, empty = (QUERIES[name](spark, data_dir) for data_dir in (awkward_dir, empty_dir))
-    assert awkward.toArrow().column_names == empty.columns
-    assert empty.collect() == []
+    awkward, empty = results(spark, name, [awkward_dir, empty_dir])
+    assert awkward.column_names == empty.column_names
+    assert empty.num_rows == 0

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.operators import uploads
 from tillbook.plans.discovery import sync_catalog_columns
 from tillbook.plans.uploads import Screening, screen_records
-from tillbook.plans.warehouse import Warehouse, process_uploads, run_sales_flow
+from tillbook.plans.warehouse import process_uploads, run_sales_flow
 from tillbook.queries.workspace import Workspace
 from tillbook.schemas import MONTHLY_TOTALS
 from tillbook.sources.tables import read_parquet, read_table, table_location
@@ -33,8 +33,8 @@ def uploads_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     totals should drop only at ``warehouse``, by the categories that are too long to load.
     """
     work = Workspace(spark)
-    location = table_location(data_dir, "upload_lines")
-    return run_sales_flow(spark, location, work.folder("processed"), Warehouse(work.folder("warehouse")))
+    with work.warehouse() as warehouse:
+        return run_sales_flow(spark, table_location(data_dir, "upload_lines"), work.folder("processed"), warehouse)
 
 
 def uploads_union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:

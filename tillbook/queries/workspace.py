@@ -1,12 +1,18 @@
 """Room for one run of a job."""
 
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from tillbook.plans.warehouse import Warehouse
 from tillbook.sinks.catalog import TableName, create_database
 from tillbook.storage.scratch import scratch_folder
 
+_WAREHOUSE_IN_USE = threading.Lock()
+
 
 class Workspace:
     """A new shared folder and a new database, so that runs never meet each other's files or tables."""
@@ -24,3 +30,12 @@ class Workspace:
         """A name in this run's database, which is created on first use."""
         create_database(self._spark, self._database, self.folder("database"))
         return TableName(self._database, name)
+
+    @contextmanager
+    def warehouse(self) -> Iterator[Warehouse]:
+        """A warehouse in this run's folder. Its tables have fixed names, so the runs of one process take turns.
+
+        A table that is read inside the block goes on showing this run's rows.
+        """
+        with _WAREHOUSE_IN_USE:
+            yield Warehouse(self.folder("warehouse"))
