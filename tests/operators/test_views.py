@@ -18,6 +18,14 @@ def figures(*rows: tuple):
     return frame(FIGURES, [(category, sales, None, year, month) for category, year, month, sales in rows])
 
 
+def plain_seasonality(rows):
+    return rows.sparkSession.sql(views.SEASONALITY, figures=rows)
+
+
+def split_seasonality(rows):
+    return rows.sparkSession.sql(views.SEASONALITY_WITH_HOT_KEYS, figures=rows)
+
+
 def test_the_monthly_view_needs_a_year_a_month_and_positive_sales():
     bad_sales = [("a", 2024, 1, sales) for sales in (0.0, -1.0, math.nan, None)]
     rows = figures((None, 2024, 13, 1.5), ("a", None, 1, 1.0), ("a", 2024, None, 1.0), *bad_sales)
@@ -39,9 +47,10 @@ def test_yearly_growth_needs_the_very_year_before_and_a_category(view):
     ]
 
 
-def test_monthly_change_skips_missing_months_and_starts_again_in_january():
+@pytest.mark.parametrize("view", [plain_seasonality, split_seasonality])
+def test_monthly_change_skips_missing_months_and_starts_again_in_january(view):
     rows = figures(("a", 2023, 10, 100.0), ("a", 2023, 12, 150.0), ("a", 2024, 1, 0.0), ("a", 2024, 2, 5.0))
-    assert rows_of(views.seasonality(rows), "year", "month", "prev_month_sales", "mom_growth_pct") == [
+    assert rows_of(view(rows), "year", "month", "prev_month_sales", "mom_growth_pct") == [
         (2023, 10, None, None),
         (2023, 12, 100, 50),
         (2024, 1, None, None),
@@ -56,24 +65,29 @@ def test_every_copy_of_a_much_repeated_row_comes_out():
     assert rows_of(counts) == [(1, None, 1), (2, 1, 1), (2, 2, 149_999), (3, 2, 1)]
 
 
-def test_monthly_change_equals_a_plain_lag_where_close_values_crowd_a_month():
+def test_both_forms_of_monthly_change_agree_where_close_values_crowd_a_month():
     rng = random.Random(0)
     sales = [rng.choice([-1, 1]) * rng.randint(20_000, 20_100) / 4 for _ in range(3000)]
     sales += [0.0, -0.0, 1e-9, -1e-9, 1e300, math.inf, -math.inf, math.nan] * 5
     rows = figures(*((rng.choice(["a", None]), 2024, rng.choice([0, 1, 3]), value) for value in sales))
-    before = "lag(sales) OVER (PARTITION BY category, year ORDER BY month, sales) AS prev_month_sales"
-    expected = rows.selectExpr("year", "month", "category", "sales", before)
-    assert_same_rows(views.seasonality(rows).drop("mom_growth_pct").toArrow(), expected.toArrow())
+    assert_same_rows(split_seasonality(rows).toArrow(), plain_seasonality(rows).toArrow())
+
+
+def test_the_costlier_form_is_chosen_only_for_a_hot_key():
+    even = [(str(series), 2024, 1, 1.0) for series in range(20)]
+    hot = [(None, 2024, 1, 1.0)] * 10
+    assert views.suited_to(figures(*even), views.SEASONALITY) == views.SEASONALITY
+    assert views.suited_to(figures(*even, *hot), views.SEASONALITY) == views.SEASONALITY_WITH_HOT_KEYS
 
 
-@pytest.mark.parametrize("view", [views.yoy_growth, views.seasonality])
+@pytest.mark.parametrize("view", [views.yoy_growth, plain_seasonality, split_seasonality])
 def test_rows_are_offered_newest_first_with_null_categories_last(view):
     rows = figures(*((category, year, 1, 1.0) for year in (2023, 2024) for category in (None, "b", "a")))
     offered = [(row.year, row.category) for row in view(rows).collect()]
     assert offered == [(year, category) for year in (2024, 2023) for category in ("a", "b", None)]
 
 
-@pytest.mark.parametrize("view", [views.monthly, views.seasonality, views.yoy_growth_by_join])
+@pytest.mark.parametrize("view", [views.monthly, plain_seasonality, split_seasonality, views.yoy_growth_by_join])
 def test_a_filter_on_the_year_prunes_every_scan(spark, tmp_path, view):
     rows = figures(*(("a", year, 1, 1.0) for year in (2022, 2023, 2024, 2024)))
     write_parquet(rows, str(tmp_path), MONTH_PARTITIONS)

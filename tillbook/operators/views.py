@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import growth_pct
+from tillbook.operators.hot_keys import find_hot_keys
 
 MONTHLY = """
 SELECT year, month, category, sales, date, sales * 1000000 AS sales_dollars
@@ -30,12 +31,23 @@ FROM (
 ORDER BY year DESC, category NULLS LAST
 """
 
-# This is lag(sales) within a category and year, in a form that no crowded group can swamp, from one scan:
+SEASONALITY = """
+SELECT *, round(try_divide(100 * (sales - prev_month_sales), prev_month_sales), 2) AS mom_growth_pct
+FROM (
+    SELECT year, month, category, sales,
+           lag(sales) OVER (PARTITION BY category, year ORDER BY month, sales) AS prev_month_sales
+    FROM {figures}
+    WHERE year IS NOT NULL AND month IS NOT NULL AND sales IS NOT NULL
+)
+ORDER BY year DESC, month DESC, category NULLS LAST
+"""
+
+# The same rows in the same order, for two more shuffles, where one year of one category is too much for one task:
 #   distinct_rows  collapses equal rows, since every further copy simply follows itself;
 #   in_bands       finds the predecessor among the same month's sales within a tenth of a percent;
 #   runs           lets only each band's two ends meet the rest of the year, and sorts the copies in runs;
 #   every_row      writes the copies out again, which keeps the order.
-SEASONALITY = """
+SEASONALITY_WITH_HOT_KEYS = """
 WITH distinct_rows AS (
     SELECT year, month, category, sales, count(*) AS copies, signum(sales) * rint(1000 * log1p(abs(sales))) AS band
     FROM {figures}
@@ -92,4 +104,14 @@ def yoy_growth_by_join(figures: DataFrame) -> DataFrame:
 
 def seasonality(figures: DataFrame) -> DataFrame:
     """Each row's change from the one before it within its category and year, newest month first."""
-    return figures.sparkSession.sql(SEASONALITY, figures=figures)
+    return figures.sparkSession.sql(suited_to(figures, SEASONALITY), figures=figures)
+
+
+def suited_to(figures: DataFrame, definition: str) -> str:
+    """A view's definition, or its equivalent for hot keys if a count of the figures shows that they need it.
+
+    Only the seasonality view brings single rows together, so for the others nothing is counted.
+    """
+    if definition == SEASONALITY and find_hot_keys(figures, ["category", "year"]).tasks:
+        return SEASONALITY_WITH_HOT_KEYS
+    return definition

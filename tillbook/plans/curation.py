@@ -85,7 +85,7 @@ def daily_run(
     new_files = landing.manifest.select(F.col("file_key").alias("file_path")).dropna()
     still_current = join_lookup(earlier, new_files, "file_path", "left_anti")
     curate_lines(still_current.unionByName(downloaded_lines(downloads, ingest_date)), curated_folder, table)
-    create_views(spark, table)
+    create_views(spark, table, curated=True)
     return landing
 
 

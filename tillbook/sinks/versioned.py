@@ -69,7 +69,7 @@ class VersionedTable:
         return batch is not None and batch.source in applied and batch.number <= applied[batch.source]
 
     def buckets_of(self, rows: DataFrame) -> list[int]:
-        """The buckets that the rows fall in. The rows are read only if there is a choice."""
+        """Which of the table's fixed number of buckets the rows fall in. They are read only if there is a choice."""
         if self._buckets == 1:
             return [0]
         return sorted(row[0] for row in rows.select(self.bucket).distinct().collect())

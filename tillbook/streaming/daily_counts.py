@@ -12,6 +12,8 @@ from tillbook.storage.scratch import cached
 from tillbook.streaming.runs import TableJob
 
 _KEY = ["day", "category"]
+# Four weeks share a bucket, which is used again after forty years.
+_DAYS_PER_BUCKET, _BUCKETS = 28, 520
 
 
 class DailyCounts(TableJob):
@@ -27,29 +29,18 @@ class DailyCounts(TableJob):
     def __init__(self, spark: SparkSession, folder: str, grace_days: int = 2, idle_days: int = 30):
         self._grace_days = grace_days
         self._idle_days = idle_days
-        four_weeks = F.floor(F.unix_date("day") / 28)
-        key = "day date, category string"
-        self._counts = VersionedTable(spark, f"{folder}/counts", f"{key}, messages bigint", four_weeks, 520)
-        self._late = VersionedTable(spark, f"{folder}/late", f"{key}, {TOPIC_MESSAGES}", four_weeks, 520)
+        bucket, key = F.floor(F.unix_date("day") / _DAYS_PER_BUCKET), "day date, category string"
+        self._counts = VersionedTable(spark, f"{folder}/counts", f"{key}, messages bigint", bucket, _BUCKETS)
+        self._late = VersionedTable(spark, f"{folder}/late", f"{key}, {TOPIC_MESSAGES}", bucket, _BUCKETS)
         self._clocks = VersionedTable(spark, f"{folder}/clocks", "topic_partition bigint, clock timestamp")
 
     def apply(self, messages: DataFrame, batch: Batch) -> None:
         """The clocks are stored last, so a batch that is repeated after a stop draws the same line again."""
-        clocks = self._clocks.read()
-        believable = F.col("produced_at") <= F.current_timestamp() + F.make_dt_interval(F.lit(1))
-        is_late = (F.datediff(utc_day(F.col("clock")), "day") > self._grace_days) | self._is_closed()
-        judged = (
-            decode(with_clock(messages, clocks, believable))
-            .withColumn("day", utc_day(F.col("produced_at")))
-            .select(*messages.columns, *_KEY, "clock", is_late.eqNullSafe(True).alias("is_late"))
-        )
-        with cached(judged):
-            self._late.append(judged.where("is_late"), batch)
-            on_time = judged.where(~F.col("is_late")).select(*_KEY, F.lit(1).alias("messages"))
-            buckets = self._counts.buckets_of(on_time)
-            counts = self._counts.read(buckets).unionByName(on_time).groupBy(_KEY)
-            self._counts.replace(buckets, counts.agg(F.sum("messages").alias("messages")), batch)
-            clocks = clocks.unionByName(judged.select(clocks.columns))
+        with cached(self._with_lateness(messages)) as arrived:
+            self._late.append(arrived.where("is_late"), batch)
+            on_time = arrived.where(~F.col("is_late")).select(*_KEY, F.lit(1).alias("messages"))
+            self._counts.merge(on_time, _add_up, batch)
+            clocks = self._clocks.read().unionByName(arrived.select("topic_partition", "clock"))
             clocks = clocks.groupBy("topic_partition").agg(F.max("clock").alias("clock"))
             self._clocks.overwrite(clocks, batch, first_open_day=self._first_open_day(clocks))
 
@@ -71,6 +62,17 @@ class DailyCounts(TableJob):
             .withColumn("is_final", self._is_closed())
         )
 
+    def _with_lateness(self, messages: DataFrame) -> DataFrame:
+        """Add ``day``, ``category``, the partition's ``clock`` and ``is_late``. Only late messages keep their bytes."""
+        believable = F.col("produced_at") <= F.current_timestamp() + F.make_dt_interval(days=F.lit(1))
+        is_late = (F.datediff(utc_day(F.col("clock")), "day") > self._grace_days) | self._is_closed()
+        return (
+            decode(with_clock(messages, self._clocks.read(), believable))
+            .withColumn("day", utc_day(F.col("produced_at")))
+            .select(*messages.columns, *_KEY, "clock", is_late.eqNullSafe(True).alias("is_late"))
+            .withColumn("value", F.when(F.col("is_late"), F.col("value")))
+        )
+
     def _is_closed(self) -> Column:
         return (F.unix_date("day") < F.lit(self._clocks.note("first_open_day")).cast("int")).eqNullSafe(True)
 
@@ -79,3 +81,7 @@ class DailyCounts(TableJob):
         day = F.unix_date(utc_day(F.col("clock")))
         reached = F.greatest(F.min(day), F.max(day) - self._idle_days) - self._grace_days
         return clocks.agg(F.greatest(reached, F.lit(self._clocks.note("first_open_day")).cast("int"))).first()[0]
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(_KEY).agg(F.sum("messages").alias("messages"))
