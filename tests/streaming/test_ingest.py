@@ -62,6 +62,13 @@ def test_each_message_is_written_once_and_unfinished_files_are_not_read(job):
     assert job.run() == [1, 1, 3]
 
 
+def test_an_output_is_not_continued_under_a_new_checkpoint(job, tmp_path):
+    job.send(message(1))
+    job.run()
+    with pytest.raises(ValueError, match="another checkpoint"):
+        ingest.start_figures(job.stream(), job.output, str(tmp_path / "new"))
+
+
 def test_latest_skips_only_what_was_there_at_the_first_start(job):
     job.send(message(1, sales=1))
     assert job.run("latest") == []

@@ -46,9 +46,16 @@ def curate(spark: SparkSession, raw: str, curated: str, table: TableName, min_mo
     curation.curate(spark, raw, curated, table, CurationRules(min_months))
 
 
-def merge_release(spark: SparkSession, raw: str, ingest_date: date, curated: str, min_months: int = 12) -> None:
-    """Upsert one ingest date's figures into the curated folder."""
+def merge_release(
+    spark: SparkSession, raw: str, ingest_date: date, curated: str, table: TableName | None = None, min_months: int = 12
+) -> None:
+    """Upsert one ingest date's figures into the curated folder.
+
+    Name its table to have new months registered too.
+    """
     curation.merge_release(spark, raw, ingest_date, curated, CurationRules(min_months))
+    if table:
+        figures.register_figures(spark, curated, table)
 
 
 def restate_year(spark: SparkSession, curated: str, year: int) -> None:

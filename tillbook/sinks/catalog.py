@@ -1,5 +1,6 @@
 """Databases, external tables and views in the session's catalog."""
 
+import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillbook.storage.folders import make_folder
+from tillbook.storage.folders import absolute, make_folder
 
 
 def identifier(name: str) -> str:
@@ -41,8 +42,8 @@ class TableName:
 
 def create_database(spark: SparkSession, database: str, folder: str | None = None) -> None:
     """Create the database if it is absent, by default under the session's warehouse folder."""
-    location = f" LOCATION {literal(folder)}" if folder else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)}{location}")
+    location = _location(spark, folder) if folder else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} {location}")
 
 
 def register_table(
@@ -55,14 +56,16 @@ def register_table(
 ) -> None:
     """Create the database and an external table if they are absent, and bring the table up to date with its folder.
 
-    New partitions are added and vanished ones forgotten. No file is read or written.
+    New partitions are added and vanished ones forgotten. No file is read or written. If the name already stands for
+    another folder, that is an error: its readers would never see this one.
     """
     create_database(spark, name.database)
     make_folder(spark, folder)
-    partitioning = f"PARTITIONED BY ({', '.join(map(identifier, partition_by))})" if partition_by else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING {file_format} {partitioning} LOCATION {literal(folder)}"
-    )
+    if not name.exists(spark):
+        partitioning = f"PARTITIONED BY ({', '.join(map(identifier, partition_by))})" if partition_by else ""
+        spark.sql(f"CREATE TABLE {name} ({schema}) USING {file_format} {partitioning} {_location(spark, folder)}")
+    elif (registered := _folder_of(spark, name)) != absolute(spark, folder):
+        raise ValueError(f"{name} is registered over {registered}, and not over {folder}")
     if partition_by:
         spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
     else:
@@ -77,7 +80,7 @@ def add_columns(spark: SparkSession, name: TableName, schema: str) -> None:
 def point_table_at(spark: SparkSession, name: TableName, folder: str, schema: StructType) -> None:
     """Make an unpartitioned external table show another folder, in one catalog step. Creates it if it is absent."""
     if name.exists(spark):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(folder)}")
+        spark.sql(f"ALTER TABLE {name} SET {_location(spark, folder)}")
     else:
         register_table(spark, name, folder, schema.toNullable().toDDL())
 
@@ -92,3 +95,13 @@ def replace_table(rows: DataFrame, name: TableName, parent_folder: str) -> None:
 def replace_view(spark: SparkSession, name: TableName, query: str) -> None:
     """Create or replace a lasting view."""
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+
+
+def _location(spark: SparkSession, folder: str) -> str:
+    """The catalog would look for a relative folder under its own, and not where the writers put it."""
+    return f"LOCATION {literal(absolute(spark, folder))}"
+
+
+def _folder_of(spark: SparkSession, name: TableName) -> str:
+    (description,) = spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()
+    return absolute(spark, json.loads(description)["location"])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.paths import is_safe_key
-from tillbook.storage.folders import qualified
+from tillbook.storage.folders import as_uri
 from tillbook.storage.scratch import materialize
 
 
@@ -24,7 +24,7 @@ def write_named_files(files: DataFrame, folder: str) -> DataFrame:
     """
     key = F.col("file_key")
     checked = F.when(~is_safe_key(key), F.raise_error(F.concat(F.lit("unsafe file key: "), key))).otherwise(key)
-    write = partial(_write_batches, qualified(files.sparkSession, folder))
+    write = partial(_write_batches, as_uri(files.sparkSession, folder))
     prepared = files.withColumns({"file_key": checked, "body": F.col("body").cast("binary")})
     return materialize(prepared.mapInArrow(write, prepared.drop("body").schema))
 

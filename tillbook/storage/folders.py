@@ -20,8 +20,14 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
-def qualified(spark: SparkSession, location: str) -> str:
-    """The location as a full URI, so that it means the same on every machine."""
+def absolute(spark: SparkSession, location: str) -> str:
+    """The location with its file system and its full path, so that it means the same wherever it is read."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def as_uri(spark: SparkSession, location: str) -> str:
+    """The :func:`absolute` location with URL escapes, for libraries other than Spark."""
     file_system, path = _resolve(spark, location)
     return file_system.makeQualified(path).toUri().toASCIIString()
 

@@ -13,15 +13,22 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillbook.session import using_settings
 from tillbook.sinks.parquet import PARALLEL_WRITE, clustered
 from tillbook.sinks.versioned import Batch
+from tillbook.storage.folders import child_names, exists
 from tillbook.storage.scratch import temporary_copies
 
 
 def start_append(
     rows: DataFrame, folder: str, checkpoint: str, interval: str | None, partition_by: Sequence[str] = ()
 ) -> StreamingQuery:
-    """Append to a Parquet folder exactly once. Its commit log hides the files of unfinished batches from readers."""
+    """Append to a Parquet folder exactly once. Its commit log hides the files of unfinished batches from readers.
+
+    The folder belongs to one checkpoint. With a new one, Spark would take the first batches for repeats and skip them.
+    """
+    spark = rows.sparkSession
+    if child_names(spark, f"{folder}/_spark_metadata") and not exists(spark, f"{checkpoint}/offsets"):
+        raise ValueError(f"{folder} was written under another checkpoint than {checkpoint}")
     writer = clustered(rows, partition_by).writeStream.format("parquet").partitionBy(*partition_by)
-    with using_settings(rows.sparkSession, PARALLEL_WRITE):
+    with using_settings(spark, PARALLEL_WRITE):
         return _start(writer.options(path=folder, compression="snappy"), checkpoint, interval)
 
 
