@@ -47,6 +47,12 @@ def test_a_stopped_change_is_invisible_and_can_be_repeated(open_table):
     assert rows_of(open_table().read()) == [(1, 11)]
 
 
+def test_a_table_keeps_its_number_of_buckets(spark, open_table, tmp_path):
+    open_table().append(frame(SCHEMA, [(5, 1)]))
+    with pytest.raises(ValueError, match="written with 4 buckets"):
+        VersionedTable(spark, str(tmp_path), SCHEMA, F.col("key"), buckets=8)
+
+
 def test_many_appends_are_gathered_into_one_folder(open_table, monkeypatch):
     monkeypatch.setattr(versioned, "_MAX_PARTS", 2)
     table = open_table()

@@ -11,7 +11,6 @@ from tillbook.functions.windows import year_before
 from tillbook.operators.figures import month_rows
 from tillbook.operators.lookups import Lookup, as_lookup, join_lookup
 from tillbook.schemas import CATEGORY_MONTH
-from tillbook.storage.scratch import materialize
 
 
 def share_of_parent(years: DataFrame, tree: DataFrame) -> DataFrame:
@@ -38,21 +37,19 @@ def ancestors(tree: DataFrame) -> DataFrame:
     Each pass doubles the distance covered, so a tree of depth d takes log2(d) passes. Keeping only the shortest path
     to an ancestor is what ends the walk around a cycle.
     """
+    steps = F.col("steps")
     listed = tree.select(F.col("category").alias("ancestor"))
-    paths = tree.select("category", F.col("parent_category").alias("ancestor"), F.lit(1).alias("steps"))
-    paths, reach = paths.join(listed, "ancestor", "left_semi"), 1
+    to_parents = tree.select("category", F.col("parent_category").alias("ancestor"), F.lit(1).alias("steps"))
+    paths, reach = join_lookup(to_parents, listed, "ancestor", "left_semi"), 1
     while True:
         longest = Observation()
-        paths = materialize(paths.observe(longest, F.max("steps").alias("steps")))
+        paths, is_small = as_lookup(paths.observe(longest, F.max(steps).alias("steps")))
         if longest.get["steps"] != reach:
             return paths
-        furthest = paths.where(F.col("steps") == reach).select("category", F.col("ancestor").alias("via"))
-        onward = paths.select(F.col("category").alias("via"), "ancestor", (F.col("steps") + reach).alias("steps"))
-        paths = (
-            paths.unionByName(furthest.join(onward, "via").drop("via"))
-            .groupBy("category", "ancestor")
-            .agg(F.min("steps").alias("steps"))
-        )
+        furthest = paths.where(steps == reach).select("category", F.col("ancestor").alias("via"))
+        onward = paths.select(F.col("category").alias("via"), "ancestor", (steps + reach).alias("steps"))
+        longer = join_lookup(furthest, Lookup(onward, is_small), "via").drop("via")
+        paths = paths.unionByName(longer).groupBy("category", "ancestor").agg(F.min(steps).alias("steps"))
         reach *= 2
 
 

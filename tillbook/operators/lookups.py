@@ -1,4 +1,4 @@
-"""Joins of many rows to a table with one row per key, where a single key may hold much of the data."""
+"""Joins of many rows to a table with one or a few rows per key, where a single key may hold much of the data."""
 
 from collections.abc import Sequence
 from typing import NamedTuple

@@ -44,6 +44,8 @@ class VersionedTable:
         self._written = OwnFolders(spark, folder)
         self._recently_used: deque[set[str]] = deque(maxlen=_KEPT_VERSIONS + 1)
         self.bucket = F.lit(0) if key is None else F.pmod(F.coalesce(key, F.lit(0)), buckets).cast("int")
+        if (stored := self._version()["buckets"]) != buckets:
+            raise ValueError(f"{folder} was written with {stored} buckets, and cannot be opened with {buckets}")
 
     def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
         """The current rows, of all buckets or of the given ones."""
@@ -110,7 +112,8 @@ class VersionedTable:
             self._commit(buckets, self._write(rows, len(buckets)), batch, notes)
 
     def _version(self) -> dict[str, Any]:
-        return self._journal.last() or {"parts": {}, "written": [], "batches": {}, "notes": {}}
+        empty = {"buckets": self._buckets, "parts": {}, "written": [], "batches": {}, "notes": {}}
+        return self._journal.last() or empty
 
     def _write(self, rows: DataFrame, buckets_at_most: int) -> dict[int, str]:
         """Write the rows to a new folder, and return the part that each bucket got."""

@@ -28,11 +28,12 @@ from tillbook.streaming.runs import TableJob
 
 _MESSAGE = "topic_partition bigint, msg_offset bigint, produced_at timestamp"
 _FIGURE = "category string, year int, month int, sales double"
-_YEARS_OF_BUCKETS = 40
+# Each month has a bucket, which is used again after forty years.
+_MONTH_BUCKETS = 480
 
 
 def _monthly_table(spark: SparkSession, folder: str, schema: str) -> VersionedTable:
-    return VersionedTable(spark, folder, schema, month_number(), 12 * _YEARS_OF_BUCKETS)
+    return VersionedTable(spark, folder, schema, month_number(), _MONTH_BUCKETS)
 
 
 class LatestFigures(TableJob):
@@ -87,13 +88,14 @@ class CuratedOnArrival(TableJob):
     :func:`tillbook.sources.text_files.stream_lines` of the raw folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 32):
+        """A file holds one series, and so rewrites one bucket. Give a large table more ``buckets`` from the start."""
         claim = "struct<origin: string, ingest_date: date, sales: double>"
         schema = ", ".join(["category string, year int", *(f"{month} {claim}" for month in releases.MONTH_COLUMNS)])
-        self._table = VersionedTable(spark, folder, schema, F.col("year"), _YEARS_OF_BUCKETS)
+        self._table = VersionedTable(spark, folder, schema, F.xxhash64("category"), buckets)
 
     def apply(self, lines: DataFrame, batch: Batch) -> None:
-        """Let the lines' values compete with the stored ones of the years that they name."""
+        """Let the lines' values compete with the stored ones of the series that they name."""
         self._table.merge(releases.as_claims(releases.valid_values(lines)), releases.winning_claims, batch)
 
     def read(self) -> DataFrame:
