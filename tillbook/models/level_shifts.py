@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.windows import by_month
@@ -14,6 +14,8 @@ from tillbook.schemas import CATEGORY_MONTH
 _NEAR, _FAR = 3, 36
 # The single month's change and the lasting change must each be at least this share of the step.
 _AGREEMENT = 0.6
+# The month itself must bring this share of the lasting change. The last month of a slow recovery does not.
+_OWN_SHARE = 0.5
 # No series is taken to be steadier than this, which keeps the score of a noiseless one finite.
 _MIN_NOISE = 0.001
 
@@ -21,53 +23,72 @@ _MIN_NOISE = 0.001
 def level_shifts(figures: DataFrame, min_shift: float = 0.05, min_score: float = 5, min_figures: int = 12) -> DataFrame:
     """One row per break, at the first month on the new level.
 
-    Growth and seasons are taken out first, and a running median of three removes single wrong figures. A break is
-    then a step that is sudden, unlike the start of a slump, and that still shows between the medians of the three
-    years on either side, unlike a slump that recovers. It needs ``min_figures`` on both sides. ``shift_pct`` is the
-    lasting change, ``score`` its size in standard deviations of the series' noise, and ``months_missing`` the gap just
-    before the month, anywhere in which the break may lie.
+    A break is a step that is sudden, unlike the start or the end of a slump, and that still shows between the medians
+    of the three years on either side, unlike a slump that recovers. It needs ``min_figures`` on both sides.
+    ``shift_pct`` is the lasting change and ``score`` its size in standard deviations of the series' noise.
+    ``months_missing`` is the gap just before the month: the break may lie anywhere in it, and the noise grows with it.
     """
-    level, smooth, step, place = F.col("level"), F.col("smooth"), F.col("step"), F.col("place")
+    shift, step, place = F.col("shift"), F.col("step"), F.col("place")
+    smallest = math.log1p(min_shift)
+    earlier = F.least(place - 1, F.lit(_FAR))
+    lasting = _median(F.slice("levels", place, _FAR)) - _median(F.slice("levels", place - earlier, earlier))
+    noise = F.col("noise") * F.sqrt(F.col("months_missing") + 1)
+    return (
+        _sudden_steps(_changes(figures), smallest)
+        .where(place.between(min_figures + 1, F.size("levels") - min_figures + 1))
+        .withColumn("shift", lasting)
+        .where((F.abs(shift) >= smallest) & (F.try_divide(shift, step) >= _AGREEMENT))
+        .where(F.try_divide("surprise", shift) >= _OWN_SHARE)
+        .where(F.least(F.abs(shift), F.abs(step)) >= min_score * noise)
+        .select(
+            *CATEGORY_MONTH,
+            (100 * F.expm1(shift)).alias("shift_pct"),
+            (F.abs(shift) / noise).alias("score"),
+            "months_missing",
+        )
+    )
+
+
+def _changes(figures: DataFrame) -> DataFrame:
+    """How each figure moves the series' level, which is its logarithm without growth and seasons.
+
+    ``change`` is the move since the figure before, and ``surprise`` is what is left of it after that calendar month's
+    usual one. ``jump`` and ``step`` are the moves over one and over a few figures, after a running median of three has
+    removed single wrong ones.
+    """
+    level, smooth, change = F.col("level"), F.col("smooth"), F.col("change")
     before, after = (F.coalesce(shift(level).over(by_month()), level) for shift in (F.lag, F.lead))
-    steps = (
+    ahead, behind = by_month().rowsBetween(0, _NEAR - 1), by_month().rowsBetween(-_NEAR, -1)
+    return (
         decompose(figures)
         .withColumns({"before": before, "after": after, "place": F.row_number().over(by_month())})
         .withColumn("smooth", F.greatest(F.least("before", "after"), F.least(F.greatest("before", "after"), level)))
         .withColumns(
             {
-                "step": F.avg(smooth).over(by_month().rowsBetween(0, _NEAR - 1))
-                - F.avg(smooth).over(by_month().rowsBetween(-_NEAR, -1)),
+                "change": level - F.col("before"),
                 "jump": smooth - F.lag(smooth).over(by_month()),
+                "step": F.avg(smooth).over(ahead) - F.avg(smooth).over(behind),
                 "months_missing": (F.col("month_no") - F.lag("month_no").over(by_month()) - 1).cast("int"),
             }
         )
         .withColumn("is_peak", F.abs("jump") == F.max(F.abs("jump")).over(by_month().rowsBetween(-_NEAR, _NEAR)))
+        .withColumn("surprise", change - F.median(change).over(Window.partitionBy("category", "month")))
     )
-    sudden = F.col("is_peak") & (F.try_divide("jump", step) >= _AGREEMENT) & (F.abs(step) >= math.log1p(min_shift))
-    noise = F.greatest(MAD_TO_SIGMA / math.sqrt(2) * F.median(F.abs(level - F.col("before"))), F.lit(_MIN_NOISE))
-    candidates = (
-        steps.groupBy("category")
+
+
+def _sudden_steps(changes: DataFrame, smallest: float) -> DataFrame:
+    """The large steps that one month makes, each with all its series' ``levels`` in order and with their ``noise``."""
+    is_sudden = F.col("is_peak") & (F.try_divide("jump", "step") >= _AGREEMENT) & (F.abs("step") >= smallest)
+    sudden_step = F.when(is_sudden, F.struct("year", "month", "place", "step", "surprise", "months_missing"))
+    noise = F.greatest(MAD_TO_SIGMA / math.sqrt(2) * F.median(F.abs("change")), F.lit(_MIN_NOISE))
+    return (
+        changes.groupBy("category")
         .agg(
-            F.sort_array(F.collect_list(F.struct(place, level)))["level"].alias("levels"),
+            F.sort_array(F.collect_list(F.struct("place", "level")))["level"].alias("levels"),
             noise.alias("noise"),
-            F.collect_list(F.when(sudden, F.struct("year", "month", place, step, "months_missing"))).alias("found"),
-        )
-        .select("category", "levels", "noise", F.inline("found"))
-        .where(place.between(min_figures + 1, F.size("levels") - min_figures + 1))
-    )
-    earlier = F.least(place - 1, F.lit(_FAR))
-    lasting = _median(F.slice("levels", place, _FAR)) - _median(F.slice("levels", place - earlier, earlier))
-    shift = F.col("shift")
-    return (
-        candidates.withColumn("shift", lasting)
-        .where((F.try_divide(shift, step) >= _AGREEMENT) & (F.abs(shift) >= math.log1p(min_shift)))
-        .where(F.least(F.abs(shift), F.abs(step)) >= min_score * F.col("noise"))
-        .select(
-            *CATEGORY_MONTH,
-            (100 * F.expm1(shift)).alias("shift_pct"),
-            (F.abs(shift) / F.col("noise")).alias("score"),
-            "months_missing",
+            F.collect_list(sudden_step).alias("steps"),
         )
+        .select("category", "levels", "noise", F.inline("steps"))
     )
 
 
