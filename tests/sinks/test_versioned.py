@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tests.support.compare import rows_of
 from tests.support.faults import Stopped, stopping_at
 from tests.support.tables import frame
+from tillbook.operators.lookups import BROADCAST_SETTING
+from tillbook.session import using_settings
 from tillbook.sinks import versioned
 from tillbook.sinks.versioned import Batch, VersionedTable
 from tillbook.storage.folders import Journal
@@ -32,6 +34,33 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(open_table):
     assert table.last_written_buckets() == [1, 3]
 
 
+@pytest.mark.parametrize(("broadcast_bytes", "combined_keys"), [("1000", {None, 4}), ("0", {None, 4, 8})])
+def test_a_merge_on_keys_passes_the_other_rows_by_if_it_can(spark, open_table, broadcast_bytes, combined_keys):
+    def watched_add_up(rows):
+        assert {key for (key,) in rows_of(rows, "key")} == combined_keys
+        return add_up(rows)
+
+    table = open_table()
+    table.append(frame(SCHEMA, [(None, 1), (4, 1), (8, 1)]))
+    with using_settings(spark, {BROADCAST_SETTING: broadcast_bytes}):
+        table.merge(frame("key int, amount int", [(None, 10), (4, 10)]), watched_add_up, on=["key"])
+    assert rows_of(table.read()) == [(None, 11), (4, 11), (8, 1)]
+
+
+def test_a_change_that_another_writer_overtook_fails_and_loses_nothing(open_table, monkeypatch):
+    slow = open_table()
+    write = slow._write
+
+    def overtaken(*arguments):
+        open_table().merge(frame(SCHEMA, [(1, 1)]), add_up)
+        return write(*arguments)
+
+    monkeypatch.setattr(slow, "_write", overtaken)
+    with pytest.raises(FileExistsError):
+        slow.merge(frame(SCHEMA, [(1, 10)]), add_up)
+    assert rows_of(open_table().read()) == [(1, 1)]
+
+
 def test_a_batch_is_applied_once_even_after_a_restart(open_table):
     for batch in (Batch("a", 0), Batch("a", 0), Batch("a", 1), Batch("a", 0), Batch("b", 0)):
         open_table().merge(frame(SCHEMA, [(1, 1)]), add_up, batch)

@@ -47,6 +47,20 @@ def join_lookup(rows: DataFrame, table: DataFrame | Lookup, on: str | Sequence[s
     return _salted_join(rows, lookup.rows, keys, how)
 
 
+def split_by_keys(stored: DataFrame, changes: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that may share a key with one of the changes, and those that surely do not, without a shuffle.
+
+    That takes a broadcast of the hashes of the changed keys. If they are too many, all rows count as affected.
+    """
+    key = F.xxhash64(*on).alias("_key")
+    changed = as_lookup(changes.select(key).distinct())
+    if not changed.is_small:
+        return stored, stored.where(F.lit(False))
+    keyed = stored.select("*", key)
+    affected, unaffected = (join_lookup(keyed, changed, "_key", how).drop("_key") for how in ("left_semi", "left_anti"))
+    return affected, unaffected
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     if rows.select(keys).dtypes != table.select(keys).dtypes:
         raise TypeError(f"the keys {keys} must have the same types on both sides, or they would hash differently")

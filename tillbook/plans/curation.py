@@ -78,6 +78,7 @@ def daily_run(
     the files that the lake held before and those in the line ``archive``, unless a new file has taken their name.
     """
     spark = downloads.sparkSession
+    # The lake is listed here, before the new files are in it.
     earlier = landed_lines(spark, lake_folder)
     if archive is not None:
         earlier = earlier.unionByName(read_lines(spark, archive, releases.SUFFIXES))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.operators.lookups import split_by_keys
 from tillbook.sinks.parquet import write_parquet
 from tillbook.storage.folders import Journal, OwnFolders, child_names
 
@@ -31,7 +32,8 @@ class VersionedTable:
 
     A change writes a new folder and then adds one note that lists each bucket's current parts and the batches applied
     so far. Until that note exists, readers see the table as it was. The folders that this object wrote are removed
-    some changes after they were replaced; those of earlier runs are left alone.
+    some changes after they were replaced; those of earlier runs are left alone. A change fails if another writer
+    finishes one while it is being written.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: Column | None = None, buckets: int = 1):
@@ -80,27 +82,34 @@ class VersionedTable:
         """The buckets that got rows in the latest change."""
         return self._version()["written"]
 
+    def split(self, buckets: Sequence[int], changes: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows of the buckets that may share their ``on`` columns with one of the changes, and all the others."""
+        if on and self.current_folders(buckets):
+            return split_by_keys(self.read(buckets), self._conformed(changes), on)
+        return self.read(buckets), self.read([])
+
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         batch: Batch | None = None,
+        on: Sequence[str] = (),
         **notes: Any,
     ) -> None:
         """Upsert: ``combine`` reduces the changes, together with the stored rows of their buckets, to the new rows.
 
-        The changes may be read twice, so cache them if they are costly to compute.
+        Where a batch changes only a small part of a bucket, name the columns that ``combine`` groups ``on``. The other
+        rows are then copied over without a shuffle. The changes are read more than once, so cache costly ones.
         """
         if not self.has_applied(batch):
             touched = self.buckets_of(changes)
-            self.replace(touched, combine(self.read(touched).unionByName(changes)), batch, **notes)
+            affected, unaffected = self.split(touched, changes, on)
+            self.replace(touched, unaffected.unionByName(combine(affected.unionByName(changes))), batch, **notes)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows. Only a bucket that has come to be spread over many folders is rewritten, into one."""
-        if not self.has_applied(batch):
-            crowded = [int(bucket) for bucket, parts in self._version()["parts"].items() if len(parts) >= _MAX_PARTS]
-            written = self._write(self.read(crowded).unionByName(rows.select(self._schema.names)), self._buckets)
-            self._commit(crowded, written, batch, {})
+        crowded = [int(bucket) for bucket, parts in self._version()["parts"].items() if len(parts) >= _MAX_PARTS]
+        self._change(crowded, self.read(crowded).unionByName(self._conformed(rows)), self._buckets, batch, {})
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None, **notes: Any) -> None:
         """Replace all that the table holds."""
@@ -108,31 +117,23 @@ class VersionedTable:
 
     def replace(self, buckets: Sequence[int], rows: DataFrame, batch: Batch | None = None, **notes: Any) -> None:
         """Empty the given buckets and fill them with the rows, in one step."""
-        if not self.has_applied(batch):
-            self._commit(buckets, self._write(rows, len(buckets)), batch, notes)
+        self._change(buckets, self._conformed(rows), len(buckets), batch, notes)
 
     def _version(self) -> dict[str, Any]:
         empty = {"buckets": self._buckets, "parts": {}, "written": [], "batches": {}, "notes": {}}
         return self._journal.last() or empty
 
-    def _write(self, rows: DataFrame, buckets_at_most: int) -> dict[int, str]:
-        """Write the rows to a new folder, and return the part that each bucket got."""
-        name = self._written.new_name()
-        folder = f"{self._folder}/{name}"
-        rows = rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])
-        if self._buckets == 1:
-            return {0: name} if write_parquet(rows, folder) else {}
-        if buckets_at_most <= _FEW_BUCKETS:
-            rows.withColumn("bucket", self.bucket).write.parquet(folder, partitionBy="bucket")
-        else:
-            write_parquet(rows.withColumn("bucket", self.bucket), folder, ["bucket"])
-        children = [child for child in child_names(self._spark, folder) if child.startswith("bucket=")]
-        return {int(child.removeprefix("bucket=")): f"{name}/{child}" for child in children}
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])
 
-    def _commit(self, emptied: Iterable[int], written: dict[int, str], batch: Batch | None, notes: dict) -> None:
-        """Make written parts current with one note, and remove this object's folders that nobody needs any more."""
+    def _change(
+        self, emptied: Iterable[int], rows: DataFrame, buckets_at_most: int, batch: Batch | None, notes: dict[str, Any]
+    ) -> None:
+        """Write the rows, make them current with one note, and remove this object's folders that are no longer used."""
+        if self.has_applied(batch):
+            return
         version = self._version()
-        parts = version["parts"]
+        parts, written = version["parts"], self._write(rows, buckets_at_most)
         for bucket in emptied:
             parts.pop(str(bucket), None)
         for bucket, part in written.items():
@@ -143,3 +144,16 @@ class VersionedTable:
 
         self._recently_used.append({part.partition("/")[0] for bucket in parts.values() for part in bucket})
         self._written.remove_all(keep=set().union(*self._recently_used))
+
+    def _write(self, rows: DataFrame, buckets_at_most: int) -> dict[int, str]:
+        """Write the rows to a new folder, and return the part that each bucket got."""
+        name = self._written.new_name()
+        folder = f"{self._folder}/{name}"
+        if self._buckets == 1:
+            return {0: name} if write_parquet(rows, folder) else {}
+        if buckets_at_most <= _FEW_BUCKETS:
+            rows.withColumn("bucket", self.bucket).write.parquet(folder, partitionBy="bucket")
+        else:
+            write_parquet(rows.withColumn("bucket", self.bucket), folder, ["bucket"])
+        children = [child for child in child_names(self._spark, folder) if child.startswith("bucket=")]
+        return {int(child.removeprefix("bucket=")): f"{name}/{child}" for child in children}

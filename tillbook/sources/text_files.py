@@ -26,7 +26,8 @@ def read_lines(spark: SparkSession, location: str, suffixes: Sequence[str], subf
     """``file_path`` and ``line`` of all files with one of the suffixes, in one scan.
 
     Only a line feed ends a line. A file that cannot be read is logged and skipped, and a missing folder has no
-    lines. With ``subfolder``, nothing outside that child of the folder is listed or opened.
+    lines. Spark does not list names that start with a dot or an underscore. With ``subfolder``, nothing outside that
+    child of the folder is listed or opened.
     """
     if is_line_archive(location):
         lines = read_parquet(spark, location, schemas.TEXT_LINES).select("file_path", "line")

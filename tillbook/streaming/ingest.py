@@ -15,6 +15,9 @@ from tillbook.streaming.runs import TableJob, start_append
 
 DEAD_LETTERS = f"{TOPIC_MESSAGES}, byte_count int, reason string"
 
+# Each week has a bucket, which is used again after ten years.
+_WEEK_BUCKETS = 520
+
 
 def start_message_job(
     spark: SparkSession, topic: Topic, start: Start, folder: str, checkpoint: str, interval: str | None = None
@@ -58,14 +61,15 @@ class DistinctFigures(TableJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         week = F.floor(F.unix_date("produced_day") / 7)
-        self._table = VersionedTable(spark, folder, f"produced_day date, digest binary, {FIGURES}", week, buckets=520)
+        schema = f"produced_day date, digest binary, {FIGURES}"
+        self._table = VersionedTable(spark, folder, schema, week, _WEEK_BUCKETS)
 
     def apply(self, messages: DataFrame, batch: Batch) -> None:
         """Append the valid messages whose day and digest the table does not hold yet."""
         identity = {"produced_day": utc_day(F.col("produced_at")), "digest": F.unhex(F.sha2("value", 256))}
         figures = valid_messages(messages).withColumns(identity).select(*identity, *MESSAGE_FIELDS)
         with cached(figures.distinct()) as arrived:
-            seen = self._table.read(self._table.buckets_of(arrived))
+            seen, _ = self._table.split(self._table.buckets_of(arrived), arrived, list(identity))
             self._table.append(arrived.join(seen, list(identity), "left_anti"), batch)
 
     def read(self) -> DataFrame:

@@ -45,7 +45,7 @@ class LatestFigures(TableJob):
     def apply(self, messages: DataFrame, batch: Batch) -> None:
         """Reduce the batch to one row per series and month, and merge those into the months that they name."""
         with cached(latest_revisions(as_revisions(valid_messages(messages)))) as arrived:
-            self._table.merge(arrived, latest_revisions, batch)
+            self._table.merge(arrived, latest_revisions, batch, on=CATEGORY_MONTH)
 
     def read(self) -> DataFrame:
         """One row per series and month."""
@@ -120,7 +120,7 @@ class LiveTotals(TableJob):
     def apply(self, sales: DataFrame, batch: Batch) -> None:
         """Upsert the sales, sum the buckets that they changed, and add all buckets' subtotals up."""
         has_id = F.col("id").isNotNull()
-        self._sales.merge(as_versions(sales.where(has_id)), current_versions, batch)
+        self._sales.merge(as_versions(sales.where(has_id)), current_versions, batch, on=["id"])
 
         buckets = self._sales.last_written_buckets()
         to_count = self._sales.read(buckets).unionByName(as_versions(sales.where(~has_id)))
