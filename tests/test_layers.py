@@ -5,7 +5,8 @@ from pathlib import Path
 
 import tillbook
 
-LAYERS = "schemas session functions storage operators models sinks sources plans streaming queries cli __main__".split()
+LAYERS = """schemas session functions storage operators models sinks sources plans streaming queries cli __main__
+            llm""".split()
 
 
 def test_imports_point_downwards():
