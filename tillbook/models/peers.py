@@ -1,11 +1,10 @@
 """For each series, the others that move most like it.
 
-Correlation is the dot product of centred unit vectors, so this is a nearest-neighbour search. The series are put in
-several orders that keep similar ones close, each order is cut into blocks of equal size, and only the series in one
-block are compared. Equal blocks keep the tasks even however many series are alike.
+Correlation is the dot product of centred unit vectors, so this is a nearest-neighbour search. Some series are drawn as
+pivots, and each series belongs to the *cell* of its nearest pivot. It is then compared only with the members of the few
+cells nearest to it. Dense regions get many pivots, and a cell that is still too large for one task is cut into tiles.
 
-The search checks itself. For a fixed number of series the true peers are found in one exact scan, and passes with new
-orders and larger blocks are added until nearly all peers found for those series are as good as the true ones.
+How many cells are enough is measured first: the true peers of a fixed number of series are found in one exact scan.
 """
 
 import logging
@@ -18,18 +17,14 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import evaluated_once
 from tillbook.operators.figures import as_series
-from tillbook.operators.ordering import top_rows, with_position
+from tillbook.operators.lookups import Lookup, as_lookup, join_lookup
+from tillbook.operators.ordering import top_rows
 from tillbook.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 _PAIRS = "category string, peer string, correlation double"
-_ORDERS_PER_PASS = 4
-# An order sorts by the nearest of some randomly chosen series, then by the nearest of some others, and so on.
-_SORT_LEVELS, _PIVOTS_PER_LEVEL = 6, 32
 _AUDITED_SERIES = 400
-_MAX_PASSES = 30
-_MAX_BLOCK_SIZE = 65_536
 _ROWS_PER_PRODUCT = 256
 
 
@@ -56,36 +51,31 @@ def movement_vectors(figures: DataFrame, first_year: int, last_year: int) -> Dat
     )
 
 
-def nearest_peers(
-    vectors: DataFrame, count: int = 5, block_size: int = 1024, recall: float = 0.96, tolerance: float = 0.005
-) -> DataFrame:
+def nearest_peers(vectors: DataFrame, count: int = 5, block_size: int = 1024, recall: float = 0.94) -> DataFrame:
     """``count`` peers for each of the :func:`movement_vectors`, with their true ``correlation``.
 
-    In the audit, at least ``recall`` of the peers are within ``tolerance`` of belonging to the true best. If all
-    series fit in one block, the result is exact.
+    Each series visits enough cells to meet about ``block_size`` others, and more if the audited series need more to
+    find ``recall`` of their true peers. There are twice the square root of the series' number of cells, so the pivots
+    of a billion series take 18 MB.
     """
     vectors = materialize(vectors)
-    total = vectors.count()
-    if total <= block_size:
-        return _best(_compare_within_blocks(vectors.withColumn("block", F.lit(0)), count), count)
-
-    bars = materialize(_true_bars(vectors, count))
-    best = None
-    for number in range(_MAX_PASSES):
-        size = min(block_size * 2**number, _MAX_BLOCK_SIZE)
-        found = _compare_within_blocks(_in_blocks(vectors, total, size, seed=number), count)
-        best = materialize(_best(found if best is None else found.unionByName(best.drop("position")), count))
-        good_enough = (F.col("correlation") >= F.col("bar") - tolerance).cast("int")
-        reached = best.join(bars, "category").agg(F.avg(good_enough)).first()[0]
-        log.info("pass %d with blocks of %d series: recall %.3f", number + 1, size, reached)
-        if reached >= recall:
-            return best
-    raise RuntimeError(f"the search reached a recall of only {reached:.3f} in {_MAX_PASSES} passes")
+    # Of series with the very same vector, a few are all that anyone can need as peers.
+    members = materialize(top_rows(vectors, ["vector"], ["category"], count + 1).drop("position"))
+    total = members.count()
+    if total < 2:
+        return _best(vectors.sparkSession.createDataFrame([], _PAIRS), count)
+
+    pivots = np.unique(_draw(members, math.ceil(2 * math.sqrt(total)), seed=0)[1], axis=0)
+    needed = max(_cells_needed(vectors, members, pivots, count, recall), block_size * len(pivots) / total)
+    visits = min(len(pivots), math.ceil(needed))
+    log.info("each series visits %d of %d cells", visits, len(pivots))
+    visitors = materialize(vectors.withColumn("cells", _nearest_cells(pivots, visits)))
+    residents = visitors.join(members, "category", "left_semi").withColumn("cells", F.slice("cells", 1, 1))
+    return _best(_compare_in_cells(visitors, materialize(residents), count, block_size), count)
 
 
 def _best(pairs: DataFrame, count: int) -> DataFrame:
-    distinct = pairs.groupBy("category", "peer").agg(F.max("correlation").alias("correlation"))
-    ranked = top_rows(distinct, ["category"], [F.desc("correlation"), "peer"], count)
+    ranked = top_rows(pairs, ["category"], [F.desc("correlation"), "peer"], count)
     return ranked.select("category", "position", "peer", "correlation")
 
 
@@ -95,35 +85,50 @@ def _draw(vectors: DataFrame, count: int, seed: int) -> tuple[np.ndarray, np.nda
     return np.array([row.category for row in rows], dtype=object), np.array([row.vector for row in rows])
 
 
-def _in_blocks(vectors: DataFrame, total: int, block_size: int, seed: int) -> DataFrame:
-    shape = (_ORDERS_PER_PASS, _SORT_LEVELS, _PIVOTS_PER_LEVEL)
-    _, drawn = _draw(vectors, math.prod(shape), seed)
-    pivots = drawn[np.random.default_rng(seed).permutation(math.prod(shape)) % len(drawn)]
-    place_values = _PIVOTS_PER_LEVEL ** np.arange(_SORT_LEVELS)[::-1]
+def _cells_needed(vectors: DataFrame, members: DataFrame, pivots: np.ndarray, count: int, recall: float) -> int:
+    """How many of their nearest cells the audited series must visit to meet the given share of their true peers."""
+    names, audited = _draw(vectors, _AUDITED_SERIES, seed=1)
+    pairs = members.mapInPandas(lambda batches: (_closest(names, audited, rows, count) for rows in batches), _PAIRS)
+    true_peers = join_lookup(members.withColumnRenamed("category", "peer"), _best(pairs, count), "peer").collect()
+    own_vector, places = dict(zip(names, audited, strict=True)), []
+    for peer in true_peers:
+        closeness = pivots @ own_vector[peer.category]
+        places.append((closeness >= closeness[(pivots @ peer.vector).argmax()]).sum())
+    return int(np.quantile(places, recall, method="higher"))
+
 
+def _nearest_cells(pivots: np.ndarray, count: int) -> Column:
     @F.pandas_udf("array<long>")
-    def sort_keys(batch: pd.Series) -> pd.Series:
-        nearest = (np.stack(batch) @ pivots.T).reshape(-1, *shape).argmax(axis=-1)
-        return pd.Series(list(nearest @ place_values))
+    def nearest(batch: pd.Series) -> pd.Series:
+        parts = np.array_split(np.stack(batch), math.ceil(len(batch) / _ROWS_PER_PRODUCT))
+        return pd.Series([cells for part in parts for cells in (-part @ pivots.T).argsort(axis=1)[:, :count].copy()])
+
+    return nearest("vector")
 
-    keyed = vectors.select("*", F.posexplode(sort_keys("vector")).alias("order", "key"))
-    # Every order holds all series, so no block reaches from one order into the next.
-    block = F.call_function("div", (F.col("position") - 1) * math.ceil(total / block_size), F.lit(total))
-    return with_position(keyed, ["order", "key", "category"]).withColumn("block", block)
 
+def _compare_in_cells(visitors: DataFrame, residents: DataFrame, count: int, block_size: int) -> DataFrame:
+    """Cut both sides of each cell into blocks, and compare each block of visitors with each block of residents."""
+    sides = {"visitor": visitors, "resident": residents}
+    sides = {side: rows.select("category", "vector", F.explode("cells").alias("cell")) for side, rows in sides.items()}
+    needed = F.ceil(F.count("*") / block_size)
+    visiting, residing = (rows.groupBy("cell").agg(needed.alias(f"{side}_blocks")) for side, rows in sides.items())
+    blocks = as_lookup(visiting.join(residing, "cell"))
 
-def _compare_within_blocks(blocked: DataFrame, count: int) -> DataFrame:
-    def compare(block: pd.DataFrame) -> pd.DataFrame:
-        return _closest(block["category"].to_numpy(), np.stack(block["vector"]), block, count)
+    def compare(own: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        if own.empty or others.empty:
+            return pd.DataFrame()
+        return _closest(own["category"].to_numpy(), np.stack(own["vector"]), others, count)
 
-    return blocked.select("block", "category", "vector").groupBy("block").applyInPandas(compare, _PAIRS)
+    tile = ["cell", *sides]
+    left = _tiled(sides["visitor"], blocks, "visitor", "resident").groupBy(tile)
+    right = _tiled(sides["resident"], blocks, "resident", "visitor").groupBy(tile)
+    return left.cogroup(right).applyInPandas(compare, _PAIRS)
 
 
-def _true_bars(vectors: DataFrame, count: int) -> DataFrame:
-    """For the audited series, the correlation of the last of their true peers."""
-    names, audited = _draw(vectors, _AUDITED_SERIES, seed=-1)
-    pairs = vectors.mapInPandas(lambda batches: (_closest(names, audited, rows, count) for rows in batches), _PAIRS)
-    return _best(pairs, count).groupBy("category").agg(F.min("correlation").alias("bar"))
+def _tiled(rows: DataFrame, blocks: Lookup, side: str, other_side: str) -> DataFrame:
+    own = F.pmod(F.xxhash64("category"), F.col(f"{side}_blocks")).alias(side)
+    every_other = F.explode(F.sequence(F.lit(0), F.col(f"{other_side}_blocks") - 1)).alias(other_side)
+    return join_lookup(rows, blocks, "cell").select("cell", own, every_other, "category", "vector")
 
 
 def _closest(names: np.ndarray, vectors: np.ndarray, others: pd.DataFrame, count: int) -> pd.DataFrame:
