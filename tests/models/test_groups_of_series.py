@@ -41,6 +41,18 @@ def test_the_search_in_blocks_finds_nearly_all_true_peers_even_among_many_copies
     assert (found["correlation"] >= fifth_best[found["category"]] - 0.005).mean() >= 0.9
 
 
+def test_series_without_any_clusters_visit_well_under_half_of_the_cells(caplog):
+    vectors = np.random.default_rng(0).normal(size=(5000, 20))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = frame("category string, vector array<double>", [(str(at), list(row)) for at, row in enumerate(vectors)])
+    with caplog.at_level("INFO", "tillbook"):
+        found = nearest_peers(rows).toPandas().astype({"category": int})
+    visited, cells = caplog.records[-1].args
+    fifth_best = np.partition(vectors @ vectors.T, -6, axis=1)[:, -6]
+    assert len(found) == 25_000 and (found["correlation"] >= fifth_best[found["category"]] - 1e-9).mean() >= 0.9
+    assert visited < 0.4 * cells
+
+
 def test_every_series_is_nearest_to_its_own_clusters_mean(spark, medium_dir):
     sql = f"""
     WITH {shared_sql.FIGURES}, shares AS (
@@ -68,3 +80,13 @@ def test_each_of_a_few_shapes_gets_its_own_cluster_however_rare_it_is(shapes):
     rows = [(str(at), 1.0 + (month == peak), None, 2024, month) for at, peak in enumerate(peaks) for month in months]
     centres = cluster_shapes(clean_figures(frame(FIGURES, rows))).centres
     assert sorted(row.series for row in centres.collect()) == [1] * (shapes - 1) + [200]
+
+
+def test_clusters_that_a_short_trial_leaves_unsettled_are_run_to_the_end(monkeypatch):
+    monkeypatch.setattr("tillbook.models.shapes._TRIAL_STEPS", 1)
+    sales = np.random.default_rng(0).uniform(1, 2, size=(80, 12))
+    rows = [(f"{at:02d}", sales[at, month], None, 2024, month + 1) for at, month in np.ndindex(sales.shape)]
+    members = cluster_shapes(clean_figures(frame(FIGURES, rows)), starts=1).members.toPandas().sort_values("category")
+    shapes, clusters = sales / sales.sum(axis=1, keepdims=True), members["cluster"].to_numpy()
+    means = np.stack([shapes[clusters == cluster].mean(axis=0) for cluster in range(5)])
+    assert (np.linalg.norm(shapes[:, None] - means, axis=2).argmin(axis=1) == clusters).all()

@@ -4,12 +4,16 @@ from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import in_month, twelve_months
 from tillbook.storage.scratch import materialize
 
+_TRIAL_STEPS = 10
+# Squared distances that differ by less than this count as equal.
+_ROUNDING = 1e-18
+
 
 class ShapeClusters(NamedTuple):
     """Each series with its ``cluster`` and its ``distance`` from it, and each cluster with its ``mean_shape``."""
@@ -31,19 +35,45 @@ def year_shapes(figures: DataFrame) -> DataFrame:
     )
 
 
-def cluster_shapes(figures: DataFrame, clusters: int = 5, starts: int = 3) -> ShapeClusters:
-    """k-means on the shapes, run until nothing moves. Of several starts, the tightest that fills all clusters wins."""
+def cluster_shapes(figures: DataFrame, clusters: int = 5, starts: int = 3, misplaced: float = 0.001) -> ShapeClusters:
+    """k-means on the shapes, until no more than the ``misplaced`` share of them is nearer to another cluster's mean.
+
+    Several starts are run briefly, and the tightest that fills all clusters is run to the end.
+    """
     shapes = materialize(year_shapes(figures)).withColumn("features", array_to_vector("shape"))
     if shapes.isEmpty():
         assigned = shapes.withColumn("cluster", F.lit(0))
     else:
-        k_means = KMeans(k=clusters, initSteps=clusters, tol=0.0, maxIter=200, predictionCol="cluster")
+        k_means = KMeans(k=clusters, initSteps=clusters, tol=1e-4, maxIter=_TRIAL_STEPS, predictionCol="cluster")
         fits = [k_means.fit(shapes, {k_means.seed: seed}) for seed in range(starts)]
         best = max(fits, key=lambda fit: (sum(map(bool, fit.summary.clusterSizes)), -fit.summary.trainingCost))
-        assigned = best.transform(shapes)
-    mean_shape = twelve_months(lambda month: F.avg(F.element_at("shape", month))).alias("mean_shape")
-    centres = assigned.groupBy("cluster").agg(F.count("*").alias("series"), mean_shape)
-    distance = F.sqrt(sum((F.col("shape")[index] - F.col("mean_shape")[index]) ** 2 for index in range(12)))
+        assigned = _settled(best.transform(shapes), misplaced)
+    centres = _centres(assigned)
+    distance = F.sqrt(_squared_distance(F.col("mean_shape")))
     # There are no more centres than clusters.
     members = assigned.join(F.broadcast(centres), "cluster")
     return ShapeClusters(members.select("category", "complete_years", "cluster", distance.alias("distance")), centres)
+
+
+def _settled(assigned: DataFrame, misplaced: float) -> DataFrame:
+    """Move the shapes to their nearest means until few enough would move. Each step tightens the clusters."""
+    while True:
+        centres = _centres(assigned).collect()
+        distances = {centre.cluster: _squared_distance(F.lit(centre.mean_shape)) for centre in centres}
+        choices = (F.struct(distance.alias("distance"), F.lit(k).alias("cluster")) for k, distance in distances.items())
+        nearest = F.array_min(F.array(*choices))
+        own = F.coalesce(*(F.when(F.col("cluster") == k, distance) for k, distance in distances.items()))
+        would_move = nearest["distance"] < own - _ROUNDING
+        if assigned.agg(F.avg(would_move.cast("int"))).first()[0] <= misplaced:
+            return assigned
+        assigned = assigned.withColumn("cluster", nearest["cluster"])
+
+
+def _centres(assigned: DataFrame) -> DataFrame:
+    mean_shape = twelve_months(lambda month: F.avg(F.element_at("shape", month))).alias("mean_shape")
+    return assigned.groupBy("cluster").agg(F.count("*").alias("series"), mean_shape)
+
+
+def _squared_distance(mean_shape: Column) -> Column:
+    squares = F.zip_with("shape", mean_shape, lambda own, mean: (own - mean) * (own - mean))
+    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
