@@ -1,13 +1,14 @@
 """Model-based seasonal adjustment.
 
 The logarithm of a series is the sum of a trend (a random walk with drift), seasons that move slowly (Harvey's
-trigonometric form), calendar effects, outliers and noise. Each part is a covariance matrix over the series' months,
-so gaps need no filling. How fast the trend and the seasons move, and whether the calendar matters, is fitted for each
-series by maximum likelihood. Outliers and level shifts are found one at a time, as by Chen and Liu (1993).
+trigonometric form), calendar effects, outliers and noise. Gaps need no filling. How fast the trend and the seasons
+move, and how much the calendar matters, is fitted for each series by maximum likelihood. Outliers and level shifts are
+found one at a time, as by Chen and Liu (1993). For that, and to split a series into its parts, each part is a
+covariance matrix over the series' months, of which the published years allow 468 at most.
 """
 
 import calendar
-import math
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 import numpy as np
@@ -16,33 +17,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import year_and_month
+from tillbook.models.likelihood import FIRST_VARIANCES, FREE, MIN_NOISE, WAVES, Likelihood, Series
 from tillbook.operators.figures import as_series
 from tillbook.operators.series import MAD_TO_SIGMA
 from tillbook.schemas import FIRST_YEAR, LAST_YEAR
+from tillbook.session import shuffle_tasks
 
 # Seasons cannot be told from noise in less than three years.
 MIN_FIGURES = 36
 
-# Variances relative to that of the noise: the candidates for each moving part, of which the search starts at the
-# first, and a value so large that it leaves a fixed effect free.
-_VARIANCES = {
-    "season_slope": (1e-2, 0.0, 1e-4),
-    "season": (1e-3, 0.0, 0.02, 0.3),
-    "trend": (0.3, 0.01, 0.07, 1.5, 10.0),
-    "calendar": (1.0, 0.0, 0.05, 30.0),
-}
-_FREE = 1e6
-# The likelihood is summed over stretches of at most this many figures, since its cost grows with their cube.
-_STRETCH = 96
-# A level, a slope and eleven seasons.
-_FIXED_EFFECTS = 13
+_SERIES_AT_ONCE = 128
 _CRITICAL_T = 4.0
-_MIN_NOISE = 1e-4
+# An outlier with less information than this cannot be told from the effects that the model has already.
+_LEAST_INFORMATION = 1e-6
 _SHOPPING_DAYS_BEFORE_EASTER = 8
 _PARTS = ["trend", "season", "calendar", "spike", "shift"]
 
-Matrices = dict[str, np.ndarray]
-
 
 def model_based_adjustment(figures: DataFrame) -> DataFrame:
     """Each clean figure with its trend, its factors and its value without seasons and calendar effects.
@@ -50,17 +40,25 @@ def model_based_adjustment(figures: DataFrame) -> DataFrame:
     As is usual, outliers stay in ``adjusted_sales`` and are only kept from distorting the factors. A series that is
     too short is passed on with factors of 1 and ``modelled`` false.
     """
-    regressors = _calendar_regressors()
+    regressors = calendar_regressors()
 
     @F.pandas_udf(", ".join(f"{part} array<double>" for part in _PARTS))
     def fitted(months: pd.Series, sales: pd.Series) -> pd.DataFrame:
-        pairs = zip(months, sales, strict=True)
-        fits = [_fit(when, np.log(values), regressors[when - FIRST_YEAR * 12]) for when, values in pairs]
+        logs = [np.log(values) for values in sales]
+        fits = [[values, *np.zeros((len(_PARTS) - 1, len(values)))] for values in logs]
+        long = [at for at, values in enumerate(logs) if len(values) >= MIN_FIGURES]
+        for start in range(0, len(long), _SERIES_AT_ONCE):
+            group = long[start : start + _SERIES_AT_ONCE]
+            series = [as_regression(months.iloc[at], logs[at], regressors) for at in group]
+            for at, (trend, *others) in zip(group, _fit(series), strict=True):
+                fits[at] = [logs[at].mean() + trend, *others]
         return pd.DataFrame(fits, columns=_PARTS)
 
     sales = F.col("sales")
     return (
+        # A series costs far more than its bytes suggest, so adaptive execution must not merge their partitions.
         as_series(figures)
+        .repartition(shuffle_tasks(figures.sparkSession), F.hash("category"))
         .select("*", fitted("month_no", sales).alias("fit"), (F.size(sales) >= MIN_FIGURES).alias("modelled"))
         .select("category", "modelled", "month_no", sales, "fit.*")
         .select("category", "modelled", F.inline(F.arrays_zip("month_no", "sales", *_PARTS)))
@@ -78,7 +76,7 @@ def model_based_adjustment(figures: DataFrame) -> DataFrame:
     )
 
 
-def _calendar_regressors() -> np.ndarray:
+def calendar_regressors() -> np.ndarray:
     """A row for each published month: its Mondays to Saturdays less its Sundays, its length, and its part of Easter.
 
     Each calendar month's long-run mean is removed, since that belongs to the seasons.
@@ -95,83 +93,47 @@ def _calendar_regressors() -> np.ndarray:
     return (by_year - by_year.mean(axis=0)).reshape(len(rows), -1)
 
 
-def _fit(months: np.ndarray, logs: np.ndarray, regressors: np.ndarray) -> list[np.ndarray]:
-    """The parts of one series, in the order of ``_PARTS``."""
-    count = len(logs)
-    if count < MIN_FIGURES:
-        return [logs, *np.zeros((len(_PARTS) - 1, count))]
-    values = logs - logs.mean()
-    fixed, moving = _covariances(months - months[0], regressors)
-    settled = np.eye(count) + sum(fixed.values())
-
-    first_guess = settled + sum(candidates[0] * moving[part] for part, candidates in _VARIANCES.items())
-    shapes = _outlier_shapes(count, _find_outliers(first_guess, values))
-    variances = _likeliest_variances(settled + _FREE * shapes @ shapes.T, moving, values)
-
-    covariance = settled + sum(variances[part] * moving[part] for part in moving)
-    outliers = _find_outliers(covariance, values)
-    shapes = _outlier_shapes(count, outliers)
-    weights = np.linalg.solve(covariance + _FREE * shapes @ shapes.T, values)
-    parts = {part: variances[part] * (moving[part] @ weights) for part in moving}
-    trend = logs.mean() + fixed["trend"] @ weights + parts["trend"]
-    season = fixed["season"] @ weights + parts["season_slope"] + parts["season"]
-    effects = np.zeros(2 * count)
-    effects[outliers] = _FREE * shapes.T @ weights
-    spike, shift = effects.reshape(2, count)
-    return [trend + shift.cumsum(), season, parts["calendar"], spike, shift]
+def as_regression(months: np.ndarray, logs: np.ndarray, regressors: np.ndarray) -> Series:
+    """A series around its mean. A level, a slope and the seasons are free, and each month has a slope of its own."""
+    time = months - months[0]
+    seasons = np.eye(12)[time % 12] - 1 / 12
+    free = np.column_stack([np.ones(len(time)), time / time[-1], seasons])
+    return Series(time, logs - logs.mean(), time[:, None] * seasons, regressors[months - FIRST_YEAR * 12], free)
 
 
-def _covariances(time: np.ndarray, regressors: np.ndarray) -> tuple[Matrices, Matrices]:
-    """The covariances of the fixed effects, and those of the moving parts at a variance of one.
+def covariances(series: Series, variances: Sequence[float]) -> list[np.ndarray]:
+    """The covariances of the series' trend, seasons and calendar effects. That of its noise is the identity."""
+    trend, season, season_slope, trading = variances
+    time, line, seasons = series.time, series.free[:, :2], series.free[:, 2:]
+    walk = np.minimum.outer(time, time)
+    waves = WAVES[np.abs(np.subtract.outer(time % 12, time % 12))]
+    return [
+        FREE * line @ line.T + trend * walk,
+        FREE * seasons @ seasons.T + season * walk * waves + season_slope * series.season_slope @ series.season_slope.T,
+        trading * series.calendar @ series.calendar.T,
+    ]
 
-    Seasons move in two ways. Each month has a steady slope of its own, as when December grows year after year. And
-    the whole pattern wanders, its slow waves most, so that it does not turn ragged.
-    """
-    walk, slope = np.minimum.outer(time, time).astype(float), np.outer(time, time).astype(float)
-    months_apart = np.abs(np.subtract.outer(time % 12, time % 12))
-    same_month = (months_apart == 0) - 1 / 12
-    waves = sum(np.cos(2 * np.pi * wave * np.arange(12) / 12) / wave**2 for wave in range(1, 7))
-    fixed = {"trend": _FREE * (1 + slope / slope[-1, -1]), "season": _FREE * same_month}
-    moving = {
-        "trend": walk,
-        "season_slope": slope * same_month,
-        "season": walk * waves[months_apart],
-        "calendar": regressors @ regressors.T,
-    }
-    return fixed, moving
-
-
-def _likeliest_variances(settled: np.ndarray, moving: Matrices, values: np.ndarray) -> dict[str, float]:
-    """Choose each part's variance in turn, with the others held at their best so far."""
-    pieces = np.array_split(np.arange(len(values)), math.ceil(len(values) / _STRETCH))
-    stretches = [slice(piece[0], piece[-1] + 1) for piece in pieces]
-
-    def deviance(variances: dict[str, float]) -> float:
-        return sum(
-            _deviance(settled[at, at] + sum(variances[part] * moving[part][at, at] for part in moving), values[at])
-            for at in stretches
-        )
 
-    best = {part: candidates[0] for part, candidates in _VARIANCES.items()}
-    least = deviance(best)
-    for part, candidates in _VARIANCES.items():
-        for variance in candidates[1:]:
-            trial = best | {part: variance}
-            if (reached := deviance(trial)) < least:
-                best, least = trial, reached
-    return best
+def _fit(group: list[Series]) -> list[list[np.ndarray]]:
+    """Each series' parts. Outliers are sought before the variances are fitted, and again under the fitted ones."""
+    guarded = []
+    for series in group:
+        outliers = _find_outliers(sum(covariances(series, list(FIRST_VARIANCES.values()))), series.values)
+        guarded.append(series._replace(free=np.hstack([series.free, _outlier_shapes(len(series.time), outliers)])))
+    return list(map(_decompose, group, Likelihood(guarded).likeliest_variances()))
 
 
-def _deviance(covariance: np.ndarray, values: np.ndarray) -> float:
-    """Minus twice the log likelihood, with the noise variance concentrated out.
-
-    The Cholesky factor of the covariance bordered by the values has the whitened values as its last row.
-    """
-    bordered = np.full((len(values) + 1, len(values) + 1), values @ values + 1)
-    bordered[:-1, :-1], bordered[-1, :-1], bordered[:-1, -1] = covariance, values, values
-    factor = np.linalg.cholesky(bordered)
-    residual = max(factor[-1, :-1] @ factor[-1, :-1], _MIN_NOISE**2)
-    return (len(values) - _FIXED_EFFECTS) * np.log(residual) + 2 * np.log(factor.diagonal()[:-1]).sum()
+def _decompose(series: Series, variances: np.ndarray) -> list[np.ndarray]:
+    """The parts of one series, in the order of ``_PARTS``."""
+    count, parts = len(series.time), covariances(series, variances)
+    outliers = _find_outliers(sum(parts), series.values)
+    shapes = _outlier_shapes(count, outliers)
+    weights = np.linalg.solve(np.eye(count) + sum(parts) + FREE * shapes @ shapes.T, series.values)
+    trend, season, trading = (part @ weights for part in parts)
+    effects = np.zeros(2 * count)
+    effects[outliers] = FREE * shapes.T @ weights
+    spike, shift = effects.reshape(2, count)
+    return [trend + shift.cumsum(), season, trading, spike, shift]
 
 
 def _outlier_shapes(count: int, outliers: list[int]) -> np.ndarray:
@@ -180,18 +142,19 @@ def _outlier_shapes(count: int, outliers: list[int]) -> np.ndarray:
     return np.where(number < count, figure == number, figure >= number - count).astype(float)
 
 
-def _find_outliers(covariance: np.ndarray, values: np.ndarray) -> list[int]:
-    """Take out the most significant spike or level shift until none is left."""
+def _find_outliers(signal: np.ndarray, values: np.ndarray) -> list[int]:
+    """Take out the most significant spike or level shift until none is significant, given the signal's covariance."""
     count, found = len(values), []
-    precision = np.linalg.inv(covariance)
+    precision = np.linalg.inv(np.eye(count) + signal)
     # Row j holds outlier j's shape times the precision matrix.
     weighted = np.vstack([precision, precision[::-1].cumsum(axis=0)[::-1]])
     information = np.concatenate([precision.diagonal(), np.triu(weighted[count:]).sum(axis=1)])
     evidence, removed = weighted @ values, np.empty((0, 2 * count))
-    while len(found) < count // 4:
-        ratios = np.where(information > 1e-3, np.abs(evidence) / np.sqrt(np.maximum(information, 1e-3)), 0)
+    floor = _LEAST_INFORMATION * information.max()
+    while (is_open := information > floor)[:count].any():
+        ratios = np.where(is_open, np.abs(evidence) / np.sqrt(np.maximum(information, floor)), 0)
         best = int(ratios.argmax())
-        if ratios[best] < _CRITICAL_T * max(MAD_TO_SIGMA * np.median(ratios[:count]), _MIN_NOISE):
+        if ratios[best] < _CRITICAL_T * max(MAD_TO_SIGMA * np.median(ratios[:count][is_open[:count]]), MIN_NOISE):
             break
         overlap = weighted @ _outlier_shapes(count, [best])[:, 0] - removed.T @ removed[:, best]
         evidence = evidence - overlap * evidence[best] / information[best]
