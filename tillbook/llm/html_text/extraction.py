@@ -29,7 +29,8 @@ def fit_extractor(
     without its cues, so that the trees also learn the structure of pages that have none. With no such page, or no rows
     at all, the composed pages alone are used.
     """
-    sample = sample_per_label(pages.select("html", F.lit(True).alias("all")), "all", "html", sample_pages)
+    has_article = F.when(F.col("html").contains("<article"), True).alias("has_article")
+    sample = sample_per_label(pages.select("html", has_article), "has_article", "html", sample_pages)
     examples = per_text(lambda: lambda page: _marked_examples(page, nodes_per_page), "array<array<double>>", "html")
     marked = sorted(sample.select(F.explode(examples).alias("example")).toArrow()["example"].to_pylist())
     composed = (parse(compose_page(seed)) for seed in range(composed_pages))
