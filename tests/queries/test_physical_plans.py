@@ -4,10 +4,13 @@ import re
 
 import pytest
 
-from tests.support.compare import assert_matches_sql, final_plan
-from tillbook.operators.lookups import BROADCAST_SETTING
+from tests.support.compare import assert_matches_sql, final_plan, rows_of
+from tests.support.tables import frame
+from tillbook.operators.lookups import BROADCAST_SETTING, join_mostly_alike
+from tillbook.operators.uploads import file_headers, typed_records
 from tillbook.queries import messages, releases, revenue, revenue_sql, sales, series, uploads, uploads_sql
 from tillbook.queries.registry import all_queries
+from tillbook.schemas import TEXT_LINES
 from tillbook.session import using_settings
 
 REPORTS = [query for query in all_queries().values() if query.__module__ in (revenue.__name__, series.__name__)]
@@ -57,3 +60,17 @@ def test_raw_input_is_parsed_once_and_without_a_shuffle(spark, small_dir, query,
 def test_results_are_the_same_when_nothing_may_be_broadcast(spark, awkward_dir, query, sql):
     with using_settings(spark, {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
+
+
+@pytest.mark.parametrize("unusual_files", [2, 60])
+def test_lines_under_the_usual_header_stay_in_place_when_the_files_are_too_many_to_broadcast(spark, unusual_files):
+    usual, unusual = ["id,unit_price", "1,2.5"], ["unit_price,id", "2.5,1"]
+    files = [unusual] * unusual_files + [usual] * 300
+    lines = frame(TEXT_LINES, [(str(at), *line) for at, file in enumerate(files) for line in enumerate(file, 1)])
+    with using_settings(spark, {BROADCAST_SETTING: "2000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        headers = file_headers(lines)
+        assert not headers.is_small
+        assert rows_of(typed_records(lines), "id", "unit_price") == [(1, 2.5)] * len(files)
+        plan = final_plan(join_mostly_alike(lines, headers, "file_path"))
+    # With many unusual files the plan is a union, whose last branch has the usual ones.
+    assert not re.search("Sort|ShuffleQueryStage", plan.rpartition("LeftAnti")[2])

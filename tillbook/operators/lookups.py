@@ -47,6 +47,26 @@ def join_lookup(rows: DataFrame, table: DataFrame | Lookup, on: str | Sequence[s
     return _salted_join(rows, lookup.rows, keys, how)
 
 
+def join_mostly_alike(rows: DataFrame, lookup: Lookup, key: str) -> DataFrame:
+    """:func:`join_lookup` to a table without nulls that has every row's key, and the same values for most keys.
+
+    If the table is too large to broadcast, its commonest values become constants and only the other keys are looked
+    up. The rows of the usual keys then stay where they are.
+    """
+    if lookup.is_small or lookup.rows.isEmpty():
+        return join_lookup(rows, lookup, key)
+    values = lookup.rows.drop(key).schema
+    commonest = lookup.rows.groupBy(values.names).count().orderBy(F.desc("count")).first()
+    usual = {field.name: F.lit(commonest[field.name]).cast(field.dataType) for field in values}
+    unusual = as_lookup(lookup.rows.where(F.struct(*usual) != F.struct(*usual.values())))
+    if unusual.is_small:
+        joined = join_lookup(rows, unusual, key, "left")
+    else:
+        affected, others = split_by_keys(rows, unusual.rows, [key])
+        joined = join_lookup(affected, unusual, key, "left").unionByName(others, allowMissingColumns=True)
+    return joined.withColumns({name: F.coalesce(name, value) for name, value in usual.items()})
+
+
 def split_by_keys(stored: DataFrame, changes: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The stored rows that may share a key with one of the changes, and those that surely do not, without a shuffle.
 
