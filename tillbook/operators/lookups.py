@@ -11,7 +11,7 @@ from tillbook.operators.hot_keys import find_hot_keys
 from tillbook.storage.scratch import materialize
 
 BROADCAST_SETTING = "spark.tillbook.broadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 64 * 1024**2
+_DEFAULT_BROADCAST_BYTES = 32 * 1024**2
 _BYTES_PER_FIELD = 16
 
 
