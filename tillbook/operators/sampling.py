@@ -14,13 +14,13 @@ from tillbook.operators.lookups import join_lookup
 _CONTENT = ["id", "product", "quantity", "unit_price", "sale_date", "uploaded_at"]
 
 
-def audit_sample(sales: DataFrame, size: int = 100, seed: int = 0, buckets: int = 4096) -> DataFrame:
+def audit_sample(sales: DataFrame, size: int = 100, seed: int = 0) -> DataFrame:
     """Draw ``size`` rows from each category, or all of a smaller one. ``weight`` scales them back up to it."""
-    hashed = sales.select(
-        F.struct("category").alias("stratum"),
-        F.pmod(F.xxhash64(F.lit(seed), *_CONTENT), buckets).alias("bucket"),
-        *_CONTENT,
-    )
+    in_strata = sales.select(F.struct("category").alias("stratum"), *_CONTENT)
+    # With so many buckets, both their counts and the rows of the drawn ones grow only as the root of a category's size.
+    buckets = in_strata.groupBy("stratum").agg(F.ceil(F.sqrt(F.count("*") * size)).alias("buckets"))
+    bucket = F.pmod(F.xxhash64(F.lit(seed), *_CONTENT), F.col("buckets")).alias("bucket")
+    hashed = join_lookup(in_strata, buckets, "stratum").select("stratum", bucket, *_CONTENT)
     stratum = Window.partitionBy("stratum")
     rows, before = F.col("rows"), F.col("before")
     holds_a_draw = _draws_below(before + rows) > _draws_below(before)
