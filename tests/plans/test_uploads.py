@@ -2,8 +2,6 @@
 
 from datetime import date
 
-import pytest
-
 from tests.support.compare import rows_of
 from tests.support.tables import frame, write_files
 from tillbook.plans import discovery
@@ -42,19 +40,23 @@ def test_header_names_are_added_once_and_never_dropped(spark, tmp_path, table, c
     assert "'till_no'" in caplog.text
 
 
-def test_a_flood_of_header_names_stops_the_job(spark, tmp_path, table, monkeypatch):
-    monkeypatch.setattr(discovery, "MAX_TABLE_COLUMNS", 2)
-    with pytest.raises(ValueError, match="more than 2 columns"):
-        discovery.sync_catalog_columns(spark, write_files(tmp_path, {"1.csv": "a,b,c"}), table, str(tmp_path / "table"))
+def test_a_flood_of_header_names_all_become_columns(spark, tmp_path, table):
+    names = [f"c{number}" for number in range(10_001)]
+    raw = write_files(tmp_path / "raw", {"1.csv": ",".join(names)})
+    history = discovery.sync_catalog_columns(spark, raw, table, str(tmp_path / "table"))
+    assert rows_of(history, "position", "column_name") == list(enumerate(names, 1))
+    assert table.read(spark).columns == names
 
 
-def test_a_crawl_finds_new_columns_and_partitions_and_reports_vanished_columns(spark, tmp_path, table):
+def test_a_crawl_finds_new_columns_types_and_partitions_and_reports_vanished_columns(spark, tmp_path, table):
     def crawl_after_writing(schema: str, row: tuple, mode: str):
         write_parquet(frame(schema, [row]), str(tmp_path), ["year"], mode)
         return discovery.crawl_parquet_folder(spark, str(tmp_path), table)
 
-    assert crawl_after_writing("sales double, year int", (1.0, 2023), "append") == (["sales", "year"], [])
-    assert crawl_after_writing("unit string, year int", ("m", 2024), "append") == (["unit"], [])
+    assert crawl_after_writing("sales double, year int", (1.0, 2023), "append") == (["sales", "year"], [], [])
+    assert crawl_after_writing("unit string, year int", ("m", 2024), "append") == (["unit"], [], [])
     assert rows_of(table.read(spark), "year", "sales", "unit") == [(2023, 1.0, None), (2024, None, "m")]
-    assert crawl_after_writing("unit string, year int", ("m", 2025), "overwrite") == ([], ["sales"])
+    assert crawl_after_writing("unit string, year int", ("m", 2025), "overwrite") == ([], ["sales"], [])
     assert rows_of(table.read(spark), "year", "sales", "unit") == [(2025, None, "m")]
+    assert crawl_after_writing("unit double, year int", (1e6, 2026), "overwrite") == ([], ["sales"], ["unit"])
+    assert rows_of(table.read(spark), "year", "sales", "unit") == [(2026, None, 1e6)]

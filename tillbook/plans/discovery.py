@@ -1,48 +1,55 @@
 """Keeping catalog tables in step with folders that other jobs write. Columns are added, and never dropped."""
 
 import logging
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.operators.ordering import with_position
 from tillbook.operators.uploads import column_history
-from tillbook.sinks.catalog import TableName, add_columns, identifier, literal, register_table
+from tillbook.sinks.catalog import TableName, add_columns, identifier, literal, register_table, unregister_table
 from tillbook.sources.text_files import read_ordered_lines
-from tillbook.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# More names than this mean that files without headers are arriving, which should stop the job.
-MAX_TABLE_COLUMNS = 10_000
+_COLUMNS_PER_STATEMENT = 2000
 
 
 class ColumnChanges(NamedTuple):
-    """The columns that a crawl gave the table, and those of the table that no file has any more."""
+    """The columns that a crawl gave the table, those that no file has any more, and those whose type it changed."""
 
     added: list[str]
     vanished: list[str]
+    retyped: list[str]
 
 
 def crawl_parquet_folder(spark: SparkSession, folder: str, table: TableName) -> ColumnChanges:
-    """Create or update an external table from the columns and partitions that a Parquet folder really has.
+    """Create or update an external table from the columns, types and partitions that a Parquet folder really has.
 
-    Only the files' footers are read, by the executors.
+    Only the files' footers are read, by the executors. Files that disagree with each other on a type fail the crawl.
     """
     found = spark.read.parquet(folder, mergeSchema=True).schema
     in_files = spark.read.parquet(folder, mergeSchema=True, recursiveFileLookup=True).columns
-    known = {name.casefold(): name for name in table.read(spark).columns} if table.exists(spark) else {}
-    new = StructType([field for field in found if field.name.casefold() not in known])
-    if known and new.fields:
+    partitions = [name for name in found.names if name not in in_files]
+    present = {field.name.casefold(): field for field in found}
+    known = {field.name.casefold(): field for field in table.read(spark).schema} if table.exists(spark) else {}
+
+    new = StructType([field for key, field in present.items() if key not in known])
+    vanished = [field.name for key, field in known.items() if key not in present]
+    stored = (field for key, field in present.items() if key in known and field.name in in_files)
+    retyped = [field.name for field in stored if field.dataType != known[field.name.casefold()].dataType]
+    if retyped:
+        unregister_table(spark, table, folder)
+    elif known and new.fields:
         add_columns(spark, table, new.toDDL())
-    register_table(spark, table, folder, found.toDDL(), [name for name in found.names if name not in in_files])
-    present = {name.casefold() for name in found.names}
-    vanished = [name for folded, name in known.items() if folded not in present]
+    register_table(spark, table, folder, StructType(list((known | present).values())).toDDL(), partitions)
     for name in vanished:
         log.warning("column %r of %s is in none of its files", name, table)
-    log.info("%s is up to date, with %d new columns", table, len(new))
-    return ColumnChanges(new.names, vanished)
+    log.info("%s is up to date, with %d new and %d retyped columns", table, len(new), len(retyped))
+    return ColumnChanges(new.names, vanished, retyped)
 
 
 def sync_catalog_columns(spark: SparkSession, input_location: str, table: TableName, table_folder: str) -> DataFrame:
@@ -51,16 +58,15 @@ def sync_catalog_columns(spark: SparkSession, input_location: str, table: TableN
     Columns are only added: one that has vanished from the files is logged and kept. The catalog ignores case, so a
     name that clashes with another is numbered, and each column's comment holds the header's exact text.
     """
-    history = materialize(column_history(read_ordered_lines(spark, input_location, numbered=False)))
-    found = history.orderBy("first_file", "first_index").select("column_name", "vanished").take(MAX_TABLE_COLUMNS + 1)
-    if len(found) > MAX_TABLE_COLUMNS:
-        raise ValueError(f"the headers in {input_location} name more than {MAX_TABLE_COLUMNS} columns")
-    names = [column.column_name for column in found]
-    _add_text_columns(spark, table, table_folder, names)
-    for column in found:
-        if column.vanished:
-            log.warning("column %r of %s is missing from the newest file", column.column_name, table)
-    position = F.array_position(F.lit(names).cast("array<string>"), F.col("column_name")).cast("int").alias("position")
+    history = column_history(read_ordered_lines(spark, input_location, numbered=False))
+    history = with_position(history, ["first_file", "first_index"])
+    in_order = history.orderBy("position").select("column_name", "vanished").toLocalIterator()
+    while columns := list(islice(in_order, _COLUMNS_PER_STATEMENT)):
+        _add_text_columns(spark, table, table_folder, [column.column_name for column in columns])
+        for column in columns:
+            if column.vanished:
+                log.warning("column %r of %s is missing from the newest file", column.column_name, table)
+    position = F.col("position").cast("int")
     return history.select("column_name", position, "first_file", "last_file", "files_with", "files_missing", "vanished")
 
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillbook.storage.folders import absolute, make_folder
+from tillbook.storage.folders import absolute, child_names, make_folder
 
 
 def identifier(name: str) -> str:
@@ -72,6 +72,13 @@ def register_table(
         spark.catalog.refreshTable(str(name))
 
 
+def unregister_table(spark: SparkSession, name: TableName, folder: str) -> None:
+    """Forget an external table over the folder. Any other table is refused, since dropping it could delete files."""
+    if spark.catalog.getTable(str(name)).tableType != "EXTERNAL" or _folder_of(spark, name) != absolute(spark, folder):
+        raise ValueError(f"{name} is not an external table over {folder}")
+    spark.sql(f"DROP TABLE {name}")
+
+
 def add_columns(spark: SparkSession, name: TableName, schema: str) -> None:
     """Append columns to a table. Files that lack them read as null there."""
     spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({schema})")
@@ -92,6 +99,13 @@ def replace_table(rows: DataFrame, name: TableName, parent_folder: str) -> None:
     point_table_at(rows.sparkSession, name, folder, rows.schema)
 
 
+def superseded_loads(spark: SparkSession, name: TableName) -> list[str]:
+    """The folders that :func:`replace_table` wrote for the table, other than the one that it shows now."""
+    parent, _, current = _folder_of(spark, name).rpartition("/")
+    loads = (child for child in child_names(spark, parent) if child.startswith("load-"))
+    return [f"{parent}/{load}" for load in loads if load != current]
+
+
 def replace_view(spark: SparkSession, name: TableName, query: str) -> None:
     """Create or replace a lasting view."""
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
