@@ -32,7 +32,7 @@ def test_replacing_partitions_leaves_the_other_files_alone(spark, folder):
     others = {file for file in parquet_files(folder) if not file.startswith("month=2/")}
     assert replace_partitions(frame(SCHEMA, [(9, 2)]), folder, ["month"]) == 1
     assert rows_of(read_parquet(spark, folder, SCHEMA)) == [(1, None), (1, 1), (9, 2)]
-    assert others < parquet_files(folder)
+    assert others < parquet_files(folder) and len(parquet_files(folder)) == 3
 
 
 def test_a_stopped_replacement_blocks_the_next_until_it_is_finished(spark, folder):

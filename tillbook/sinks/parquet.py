@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.session import using_settings
-from tillbook.storage.folders import Journal
-from tillbook.storage.scratch import scratch_folder
+from tillbook.storage.folders import Journal, OwnFolders, absolute
 
 # Opening a file costs the same however few rows it gets, so a small write to many folders stays parallel.
 PARALLEL_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
@@ -27,16 +26,27 @@ def replace_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str]
     """Replace the partitions that the rows fall in and touch no others. The rows may come from the folder itself.
 
     Spark swaps partitions one at a time, and a stop in between can lose one. So the new content is first written
-    aside and noted in the folder, from where :func:`finish_replacement` can always complete the swap.
+    to a hidden part of the folder and noted there, from where :func:`finish_replacement` can always complete the swap.
+    A run that completes its own swap removes that copy.
     """
     spark = rows.sparkSession
     journal = _replacements(spark, folder)
     if journal.last():
         raise RuntimeError(f"{folder} has an unfinished replacement: call finish_replacement before reading it")
-    staged = scratch_folder(spark, "partitions")
+    copies = OwnFolders(spark, f"{folder}/_replacements")
+    staged = f"{copies.parent}/{copies.new_name()}"
     rows.write.parquet(staged)
-    journal.add({"staged": staged, "partition_by": list(partition_by)})
-    return finish_replacement(spark, folder)
+    journal.add({"staged": absolute(spark, staged), "partition_by": list(partition_by)})
+    written = finish_replacement(spark, folder)
+    copies.remove_all()
+    return written
+
+
+def write_batch(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> int:
+    """Add the rows in folders ``batch=NAME`` below their partitions. Writing them again replaces the first attempt."""
+    if not partition_by:
+        return write_parquet(rows, f"{folder}/batch={name}")
+    return _write(rows.withColumn("batch", F.lit(name)), folder, [*partition_by, "batch"], "overwrite", "dynamic")
 
 
 def finish_replacement(spark: SparkSession, folder: str) -> int:
