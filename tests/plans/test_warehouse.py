@@ -13,7 +13,7 @@ from tests.support.faults import Stopped, stopping_at
 from tests.support.tables import frame, write_files
 from tillbook.plans import warehouse as flow
 from tillbook.schemas import MONTHLY_TOTALS
-from tillbook.sinks.catalog import register_table
+from tillbook.sinks.catalog import register_table, superseded_loads
 from tillbook.sinks.parquet import write_parquet
 from tillbook.sources.tables import read_parquet
 
@@ -115,3 +115,14 @@ def test_an_empty_table_gives_tiles_with_only_a_header(spark, tmp_path, processe
     flow.export_tiles(spark, table, str(tmp_path))
     assert exported(tmp_path / "over_time") == [["position", "sale_month", "total_revenue"]]
     assert exported(tmp_path / "by_category") == [["position", "category", "total_revenue"]]
+
+
+def test_marts_that_are_views_follow_staging_and_earlier_loads_can_be_named(spark, tmp_path, table):
+    store = flow.Warehouse(str(tmp_path / "warehouse"), table.database, f"{table.database}_marts", marts_as_views=True)
+    for quantity in (1, 2):
+        write_parquet(frame(MONTHLY_TOTALS, [("Toys", quantity, 3.0, 1, 2024, 1)]), str(tmp_path / "processed"))
+        flow.reload_warehouse(spark, str(tmp_path / "processed"), store)
+        (flow.build_marts if quantity == 1 else flow.build_staging)(spark, store)
+        assert rows_of(store.by_category.read(spark)) == [("Toys", 3.0, quantity, 1)]
+    (earlier,) = superseded_loads(spark, store.totals)
+    assert rows_of(spark.read.parquet(earlier), "total_quantity") == [(1,)]

@@ -101,3 +101,14 @@ def test_a_run_removes_its_own_old_versions_but_not_those_of_earlier_runs(open_t
         versions.append(table.read())
     assert len(list(tmp_path.glob("rows-*"))) == 3
     assert [rows_of(versions[number]) for number in (0, 2, 3)] == [[(1, 0)], [(1, 2)], [(1, 3)]]
+
+
+def test_sql_sees_only_the_current_rows_and_the_other_versions_can_be_named(spark, open_table, tmp_path, table):
+    open_table().show_as_view(table)
+    assert rows_of(table.read(spark)) == []
+    for rows in ([(1, 1)], [(1, 1), (2, 1)], [(1, 1)]):
+        open_table().merge(frame(SCHEMA, rows), add_up)
+    open_table().show_as_view(table)
+    assert rows_of(table.read(spark)) == [(1, 3), (2, 1)]
+    (superseded,) = versioned.superseded_versions(spark, str(tmp_path))
+    assert rows_of(spark.read.parquet(superseded), "key", "amount") == [(1, 1)]

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from tillbook.cli import figures, reports, sales, streams
+from tillbook.cli import figures, housekeeping, reports, sales, streams
 from tillbook.cli.arguments import ARGUMENTS, add_arguments
 from tillbook.plans.landing import DownloadsFailed
 from tillbook.queries.registry import all_queries, summary
@@ -24,7 +24,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. It leaves the chosen command's function in ``run``."""
     parser = argparse.ArgumentParser(prog="tillbook", description="Retail sales analytics on Spark.")
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
-    for run in (*sales.COMMANDS, *figures.COMMANDS, *streams.COMMANDS, *reports.COMMANDS):
+    for run in (*sales.COMMANDS, *figures.COMMANDS, *streams.COMMANDS, *housekeeping.COMMANDS, *reports.COMMANDS):
         command = commands.add_parser(run.__name__.replace("_", "-"), help=summary(run), description=run.__doc__)
         command.set_defaults(run=run)
         add_arguments(command, run)

@@ -54,6 +54,8 @@ ARGUMENTS = {
     "year": {"type": int, "help": "calendar year"},
     "batch": {"type": int, "help": "number of this delivery; one that is not above the last is skipped"},
     "min_months": {"type": int, "help": "keep year lines with at least this many values (default: %(default)s)"},
+    "category": {"help": "count all files as this one series, instead of naming each after its file"},
+    "marts_as_views": {"action": "store_true", "help": "define the marts as views on staging instead of storing them"},
     "dry_run": {"action": "store_true", "help": "report, but write nothing"},
     "start": {"choices": ["earliest", "latest"], "help": "where to begin the first time (default: %(default)s)"},
     "interval": {"help": "run for ever with a batch this often, such as '1 minute'; otherwise catch up and end"},

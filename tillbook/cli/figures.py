@@ -41,9 +41,11 @@ def land(
     result.raise_on_failure()
 
 
-def curate(spark: SparkSession, raw: str, curated: str, table: TableName, min_months: int = 12) -> None:
+def curate(
+    spark: SparkSession, raw: str, curated: str, table: TableName, min_months: int = 12, category: str | None = None
+) -> None:
     """Rebuild and register the curated table from all landed files."""
-    curation.curate(spark, raw, curated, table, CurationRules(min_months))
+    curation.curate(spark, raw, curated, table, CurationRules(min_months, category=category))
 
 
 def merge_release(

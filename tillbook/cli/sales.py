@@ -26,10 +26,10 @@ def process_uploads(spark: SparkSession, uploads: str, processed: str) -> None:
     flow.process_uploads(spark, uploads, processed)
 
 
-def load_warehouse(spark: SparkSession, processed: str, warehouse: str) -> None:
+def load_warehouse(spark: SparkSession, processed: str, warehouse: str, marts_as_views: bool = False) -> None:
     """Reload raw.sales_processed from the processed folder, and rebuild staging and both marts from it."""
     flow.reload_warehouse(spark, processed, flow.Warehouse(warehouse))
-    flow.build_marts(spark, flow.Warehouse(warehouse))
+    flow.build_marts(spark, flow.Warehouse(warehouse, marts_as_views=marts_as_views))
 
 
 def export_tiles(spark: SparkSession, processed: str, table: TableName, output: str) -> None:
@@ -53,10 +53,17 @@ def sync_columns(spark: SparkSession, uploads: str, table: TableName, folder: st
     show_or_save(discovery.sync_catalog_columns(spark, uploads, table, folder), save)
 
 
-def upsert_sales(spark: SparkSession, sales: str, state: str, batch: int, save: str | None = None) -> None:
-    """Merge one delivery of sales and corrections into the table of current sales."""
+def upsert_sales(
+    spark: SparkSession, sales: str, state: str, batch: int, table: TableName | None = None, save: str | None = None
+) -> None:
+    """Merge one delivery of sales and corrections into the table of current sales.
+
+    Name a table to have the current sales readable in SQL under it.
+    """
     ledger = SalesLedger(spark, state)
     ledger.upsert(read_parquet(spark, sales, SALE_TRANSACTIONS), Batch("uploads", batch))
+    if table:
+        ledger.current.show_as_view(table)
     show_or_save(ledger.current.read(), save)
 
 

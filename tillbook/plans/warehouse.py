@@ -14,7 +14,7 @@ from tillbook.operators import marts
 from tillbook.operators.sales import monthly_totals, revenue
 from tillbook.operators.uploads import typed_records
 from tillbook.schemas import MONTHLY_TOTALS
-from tillbook.sinks.catalog import TableName, create_database, replace_table
+from tillbook.sinks.catalog import TableName, create_database, replace_table, replace_view
 from tillbook.sinks.csv import write_csv
 from tillbook.sinks.parquet import counted, write_parquet
 from tillbook.sources.tables import read_parquet
@@ -25,11 +25,15 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Where the warehouse keeps its files, and what its tables are called."""
+    """Where the warehouse keeps its files, what its tables are called, and whether its marts are only views.
+
+    The catalog replaces neither a table by a view nor a view by a table, so drop the marts to change their kind.
+    """
 
     folder: str
     raw_schema: str = "raw"
     analytics_schema: str = "analytics"
+    marts_as_views: bool = False
 
     @property
     def totals(self) -> TableName:
@@ -88,12 +92,12 @@ def build_staging(spark: SparkSession, warehouse: Warehouse) -> None:
 
 def build_category_mart(spark: SparkSession, warehouse: Warehouse) -> None:
     """Replace the mart of totals per category from staging."""
-    replace_table(marts.sales_by_category(warehouse.staging.read(spark)), warehouse.by_category, warehouse.folder)
+    _build_mart(spark, warehouse, warehouse.by_category, marts.SALES_BY_CATEGORY)
 
 
 def build_time_mart(spark: SparkSession, warehouse: Warehouse) -> None:
     """Replace the mart of totals per month from staging."""
-    replace_table(marts.sales_over_time(warehouse.staging.read(spark)), warehouse.over_time, warehouse.folder)
+    _build_mart(spark, warehouse, warehouse.over_time, marts.SALES_OVER_TIME)
 
 
 def build_marts(spark: SparkSession, warehouse: Warehouse) -> None:
@@ -146,5 +150,13 @@ def reconcile_backends(spark: SparkSession, processed: TableName, warehouse: War
     return marts.reconcile_tiles(read_tiles(spark, processed), read_tiles(spark, warehouse))
 
 
+def _build_mart(spark: SparkSession, warehouse: Warehouse, name: TableName, definition: str) -> None:
+    query = definition.format(totals=warehouse.staging)
+    if warehouse.marts_as_views:
+        replace_view(spark, name, query)
+    else:
+        replace_table(spark.sql(query), name, warehouse.folder)
+
+
 def _upload_records(spark: SparkSession, location: str) -> DataFrame:
     return typed_records(read_ordered_lines(spark, location, numbered=False))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.operators.lookups import split_by_keys
+from tillbook.sinks.catalog import TableName, create_database, identifier, replace_view
 from tillbook.sinks.parquet import write_parquet
-from tillbook.storage.folders import Journal, OwnFolders, child_names
+from tillbook.storage.folders import Journal, OwnFolders, absolute, child_names
 
 # A bucket that appends have spread over this many folders is rewritten into one.
 _MAX_PARTS = 32
@@ -63,6 +64,14 @@ class VersionedTable:
         wanted = parts if buckets is None else map(str, buckets)
         return [f"{self._folder}/{part}" for bucket in wanted for part in parts.get(bucket, [])]
 
+    def show_as_view(self, name: TableName) -> None:
+        """Create or replace a catalog view of the current rows, for readers in SQL. Call it after each change."""
+        rows = f"(SELECT inline(CAST(array() AS array<{self._schema.simpleString()}>)))"
+        if parts := [part for bucket in self._version()["parts"].values() for part in bucket]:
+            rows = "parquet." + identifier(f"{absolute(self._spark, self._folder)}/{{{','.join(parts)}}}")
+        create_database(self._spark, name.database)
+        replace_view(self._spark, name, f"SELECT {', '.join(map(identifier, self._schema.names))} FROM {rows}")
+
     def note(self, name: str) -> Any:
         """A value stored with an earlier change, or None."""
         return self._version()["notes"].get(name)
@@ -106,10 +115,13 @@ class VersionedTable:
             affected, unaffected = self.split(touched, changes, on)
             self.replace(touched, unaffected.unionByName(combine(affected.unionByName(changes))), batch, **notes)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows. Only a bucket that has come to be spread over many folders is rewritten, into one."""
+    def append(
+        self, rows: DataFrame, batch: Batch | None = None, condense: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Add rows. Only a bucket that has come to be spread over many folders is rewritten, through ``condense``."""
         crowded = [int(bucket) for bucket, parts in self._version()["parts"].items() if len(parts) >= _MAX_PARTS]
-        self._change(crowded, self.read(crowded).unionByName(self._conformed(rows)), self._buckets, batch, {})
+        gathered = condense(self.read(crowded)) if condense else self.read(crowded)
+        self._change(crowded, gathered.unionByName(self._conformed(rows)), self._buckets, batch, {})
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None, **notes: Any) -> None:
         """Replace all that the table holds."""
@@ -157,3 +169,13 @@ class VersionedTable:
             write_parquet(rows.withColumn("bucket", self.bucket), folder, ["bucket"])
         children = [child for child in child_names(self._spark, folder) if child.startswith("bucket=")]
         return {int(child.removeprefix("bucket=")): f"{name}/{child}" for child in children}
+
+
+def superseded_versions(spark: SparkSession, folder: str) -> list[str]:
+    """The data folders of a :class:`VersionedTable` that hold none of its current rows. Ask while nobody writes."""
+    version = Journal(spark, f"{folder}/_versions").last()
+    if not version or "parts" not in version:
+        raise ValueError(f"{folder} is not an upserted table")
+    in_use = {part.partition("/")[0] for bucket in version["parts"].values() for part in bucket}
+    written = (name for name in child_names(spark, folder) if name.startswith("rows-"))
+    return [f"{folder}/{name}" for name in written if name not in in_use]
