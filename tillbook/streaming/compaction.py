@@ -9,7 +9,7 @@ from collections import Counter
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.lookups import join_lookup
@@ -35,13 +35,16 @@ def compact(spark: SparkSession, stream_folder: str, folder: str, file_bytes: in
     """
     journal = _journal(spark, folder)
     published: Versions = journal.last() or {}
-    committed = read_parquet(spark, stream_folder, FIGURES)
-    file_counts = Counter("/".join(path.split("/")[-3:-1]) for path in committed.inputFiles())
+    committed = read_parquet(spark, stream_folder, FIGURES).drop("batch")
+    files = _with_file(committed).groupBy(*MONTH_PARTITIONS, "file", "bytes").agg(F.count("*").alias("rows"))
+    files = materialize(files)
+    file_counts = Counter(dict(files.groupBy(_month_folder()).count().collect()))
     current = _still_current(published, file_counts)
     outdated = file_counts.keys() - set().union(*current.values())
 
     version = f"rows-{uuid.uuid4().hex}"
-    files_before = _pack(_in_months(committed, outdated), f"{folder}/{version}", file_bytes)
+    files_before = _in_months(files, outdated)
+    _pack(_in_months(committed, outdated), files_before, f"{folder}/{version}", file_bytes)
     report = _checked_report(files_before, read_parquet(spark, f"{folder}/{version}", FIGURES))
     journal.add(current | {version: {month: file_counts[month] for month in outdated}})
     return report
@@ -69,23 +72,21 @@ def _still_current(published: Versions, file_counts: Counter[str]) -> Versions:
     return {version: months for version, months in unchanged.items() if months}
 
 
-def _in_months(figures: DataFrame, month_folders: Iterable[str]) -> DataFrame:
-    return figures.where(F.format_string("year=%d/month=%d", *MONTH_PARTITIONS).isin(list(month_folders)))
+def _month_folder() -> Column:
+    return F.format_string("year=%d/month=%d", *MONTH_PARTITIONS)
+
 
+def _in_months(figures: DataFrame, month_folders: Iterable[str]) -> DataFrame:
+    return figures.where(_month_folder().isin(list(month_folders)))
 
-def _pack(figures: DataFrame, folder: str, file_bytes: int) -> DataFrame:
-    """Write each month's files in groups of about the given size, and return what each file held.
 
-    A busy month makes many groups, and so many tasks.
-    """
-    rows = _with_file(figures)
-    files = materialize(rows.groupBy(*MONTH_PARTITIONS, "file", "bytes").agg(F.count("*").alias("rows")))
+def _pack(figures: DataFrame, files: DataFrame, folder: str, file_bytes: int) -> None:
+    """Write each month's files in groups of about the given size. A busy month makes many, and so many tasks."""
     earlier = Window.partitionBy(MONTH_PARTITIONS).orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     groups = files.select("file", F.floor(F.zeroifnull(F.sum("bytes").over(earlier)) / file_bytes).alias("group"))
-    packed = join_lookup(rows, groups, "file").repartition(*MONTH_PARTITIONS, "group")
+    packed = join_lookup(_with_file(figures), groups, "file").repartition(*MONTH_PARTITIONS, "group")
     with using_settings(figures.sparkSession, PARALLEL_WRITE):
         packed.select(figures.columns).write.partitionBy(MONTH_PARTITIONS).parquet(folder)
-    return files
 
 
 def _checked_report(files_before: DataFrame, rewritten: DataFrame) -> DataFrame:
