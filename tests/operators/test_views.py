@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows, final_plan, rows_of
 from tests.support.tables import frame
 from tillbook.operators import views
+from tillbook.plans.figures import create_view, create_views, register_figures
 from tillbook.schemas import FIGURES, MONTH_PARTITIONS
 from tillbook.sinks.parquet import write_parquet
-from tillbook.sources.tables import read_parquet
 
 
 def figures(*rows: tuple):
@@ -19,11 +19,14 @@ def figures(*rows: tuple):
 
 
 def plain_seasonality(rows):
-    return rows.sparkSession.sql(views.SEASONALITY, figures=rows)
-
-
-def split_seasonality(rows):
-    return rows.sparkSession.sql(views.SEASONALITY_WITH_HOT_KEYS, figures=rows)
+    """The view as one window, which sorts all rows of a category and year in one task."""
+    sql = """
+    SELECT year, month, category, sales,
+           lag(sales) OVER (PARTITION BY category, year ORDER BY month, sales) AS prev_month_sales,
+           round(try_divide(100 * (sales - prev_month_sales), prev_month_sales), 2) AS mom_growth_pct
+    FROM {figures}
+    """
+    return rows.sparkSession.sql(sql, figures=rows)
 
 
 def test_the_monthly_view_needs_a_year_a_month_and_positive_sales():
@@ -32,12 +35,11 @@ def test_the_monthly_view_needs_a_year_a_month_and_positive_sales():
     assert rows_of(views.monthly(rows)) == [(2024, 13, None, 1.5, None, 1_500_000)]
 
 
-@pytest.mark.parametrize("view", [views.yoy_growth, views.yoy_growth_by_join])
-def test_yearly_growth_needs_the_very_year_before_and_a_category(view):
+def test_yearly_growth_needs_the_very_year_before_and_a_category():
     totals = {2019: 0.0, 2020: 800.0, 2021: 801.0, 2023: 900.0}
     unnamed = [(None, 2020, 1, 1.0), (None, 2021, 1, 2.0)]
     rows = figures(*(("a", year, 1, sales) for year, sales in totals.items()), *unnamed)
-    assert rows_of(view(rows), "category", "year", "prior_year_sales", "yoy_growth_pct") == [
+    assert rows_of(views.yoy_growth(rows), "category", "year", "prior_year_sales", "yoy_growth_pct") == [
         (None, 2020, None, None),
         (None, 2021, None, None),
         ("a", 2019, None, None),
@@ -47,7 +49,7 @@ def test_yearly_growth_needs_the_very_year_before_and_a_category(view):
     ]
 
 
-@pytest.mark.parametrize("view", [plain_seasonality, split_seasonality])
+@pytest.mark.parametrize("view", [plain_seasonality, views.seasonality])
 def test_monthly_change_skips_missing_months_and_starts_again_in_january(view):
     rows = figures(("a", 2023, 10, 100.0), ("a", 2023, 12, 150.0), ("a", 2024, 1, 0.0), ("a", 2024, 2, 5.0))
     assert rows_of(view(rows), "year", "month", "prev_month_sales", "mom_growth_pct") == [
@@ -70,27 +72,30 @@ def test_both_forms_of_monthly_change_agree_where_close_values_crowd_a_month():
     sales = [rng.choice([-1, 1]) * rng.randint(20_000, 20_100) / 4 for _ in range(3000)]
     sales += [0.0, -0.0, 1e-9, -1e-9, 1e300, math.inf, -math.inf, math.nan] * 5
     rows = figures(*((rng.choice(["a", None]), 2024, rng.choice([0, 1, 3]), value) for value in sales))
-    assert_same_rows(split_seasonality(rows).toArrow(), plain_seasonality(rows).toArrow())
+    assert_same_rows(views.seasonality(rows).toArrow(), plain_seasonality(rows).toArrow())
 
 
-def test_the_costlier_form_is_chosen_only_for_a_hot_key():
-    even = [(str(series), 2024, 1, 1.0) for series in range(20)]
-    hot = [(None, 2024, 1, 1.0)] * 10
-    assert views.suited_to(figures(*even), views.SEASONALITY) == views.SEASONALITY
-    assert views.suited_to(figures(*even, *hot), views.SEASONALITY) == views.SEASONALITY_WITH_HOT_KEYS
+def test_creating_the_views_runs_no_job(spark, tmp_path, table):
+    write_parquet(figures(("a", 2024, 1, 1.0)), str(tmp_path), MONTH_PARTITIONS)
+    register_figures(spark, str(tmp_path), table)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = max(jobs())
+    create_views(spark, table)
+    assert max(jobs()) == before
 
 
-@pytest.mark.parametrize("view", [views.yoy_growth, plain_seasonality, split_seasonality])
+@pytest.mark.parametrize("view", [views.yoy_growth, views.seasonality])
 def test_rows_are_offered_newest_first_with_null_categories_last(view):
     rows = figures(*((category, year, 1, 1.0) for year in (2023, 2024) for category in (None, "b", "a")))
     offered = [(row.year, row.category) for row in view(rows).collect()]
     assert offered == [(year, category) for year in (2024, 2023) for category in ("a", "b", None)]
 
 
-@pytest.mark.parametrize("view", [views.monthly, plain_seasonality, split_seasonality, views.yoy_growth_by_join])
-def test_a_filter_on_the_year_prunes_every_scan(spark, tmp_path, view):
+@pytest.mark.parametrize("view", views.VIEWS)
+def test_a_filter_on_the_year_prunes_every_scan_of_a_stored_view(spark, tmp_path, table, view):
     rows = figures(*(("a", year, 1, 1.0) for year in (2022, 2023, 2024, 2024)))
     write_parquet(rows, str(tmp_path), MONTH_PARTITIONS)
-    plan = final_plan(view(read_parquet(spark, str(tmp_path), FIGURES)).where("year = 2024"))
+    register_figures(spark, str(tmp_path), table)
+    plan = final_plan(create_view(spark, table, view).read(spark).where("year = 2024"))
     filters = [scan.partition("PushedFilters")[0] for scan in plan.split("PartitionFilters")[1:]]
     assert filters and all("2024" in found for found in filters)

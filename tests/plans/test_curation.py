@@ -64,6 +64,28 @@ def test_a_merge_takes_one_date_touches_only_its_months_and_survives_a_stop(spar
     assert untouched < parquet_files(curated)
 
 
+def test_a_merge_leaves_the_folders_of_impossible_months_alone(spark, tmp_path, curated):
+    store(curated, [(2023, 13, "toys", 1.0), (2025, 0, "toys", 1.0)])
+    before = parquet_files(curated)
+    raw = write_files(tmp_path / "raw", {"ingest_date=2026-01-15/toys.csv": year_line(2024)})
+    assert curation.merge_release(spark, raw, date(2026, 1, 15), curated) == 12
+    assert before < parquet_files(curated) and len(parquet_files(curated)) == 14
+
+
+def test_series_with_hidden_names_outlast_a_day_on_which_they_are_not_landed(spark, tmp_path, curated, table):
+    body, lake = year_line(2024, 2500, rest=0), str(tmp_path / "lake")
+    for day, names in ((1, [".x", "_total", "toys"]), (2, ["toys"])):
+        curation.daily_run(downloads(*((day, name, 200, body) for name in names)), lake, curated, table)
+    assert stored(spark, curated) == [(2024, 1, name, 2500) for name in (".x", "_total", "toys")]
+
+
+def test_the_cells_that_pass_the_check_are_those_that_curation_keeps(spark, tmp_path, curated, table):
+    line = year_line(2024).replace(" ", "\r", 3)
+    raw = write_files(tmp_path / "raw", {f"ingest_date=2026-01-15/{name}.csv": line for name in ("toys", "_total")})
+    verdicts = curation.store_cell_verdicts(spark, raw, str(tmp_path / "cells"))
+    assert rows_of(verdicts, "verdict") == [("ok",)] * curation.curate(spark, raw, curated, table) == [("ok",)] * 24
+
+
 def test_the_daily_run_goes_on_past_failed_downloads_and_can_be_repeated(spark, tmp_path, curated, table):
     body = "\n".join([year_line(2023, 2000, rest=0), year_line(2024, 2500, rest=0)])
     attempts = downloads((1, "toys", 200, body), (1, "_total", 200, body), (1, "tea", 404, "Not found"))

@@ -21,10 +21,18 @@ def test_files_are_found_by_folder_and_suffix(spark, tmp_path):
     assert named(read_lines(spark, folder, ["csv", "txt"], subfolder="missing")) == []
 
 
-def test_an_unreadable_file_is_skipped(spark, tmp_path):
+def test_an_unreadable_file_is_skipped_and_named(spark, tmp_path, caplog):
     # The made-up checksum does not match, so reading bad.csv fails.
     files = {"good.csv": "kept", "bad.csv": "lost", ".bad.csv.crc": "crc\0\0\0\2\0nope"}
     assert named(read_lines(spark, write_files(tmp_path, files), ["csv"])) == [("good.csv", "kept")]
+    assert [record.args for record in caplog.records] == [(f"file:{tmp_path}/bad.csv",)]
+
+
+def test_a_hidden_file_reads_like_any_other(spark, tmp_path, caplog):
+    names = [".x.csv", "_a=b.csv", "_total 1%.csv", "plain.csv"]
+    folder = write_files(tmp_path / "my lake", {f"day/{name}": "\ufeffé\r\n\nlast" for name in [*names, "_SUCCESS"]})
+    assert named(read_lines(spark, folder, ["csv"])) == [(name, line) for name in names for line in ("", "last", "é\r")]
+    assert not caplog.records
 
 
 def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):

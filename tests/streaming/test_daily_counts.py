@@ -45,12 +45,24 @@ def test_a_clock_that_is_far_in_the_future_closes_nothing(spark, tmp_path):
     assert rows_of(job.read(), "messages", "late_messages", "is_final") == [(1, 0, False)] * 2
 
 
+@pytest.mark.parametrize("range_messages", [100, 12])
+def test_one_wrong_timestamp_makes_nothing_late_wherever_the_batches_end(spark, tmp_path, range_messages):
+    healthy = [message(offset, hours=6 * offset) for offset in range(20)]
+    erring = [message(offset, hours, partition=1) for offset, hours in ((0, 0), (1, 24 * 200), (9, 1))]
+    job = DailyCounts(spark, str(tmp_path), idle_days=30, range_messages=range_messages)
+    job.apply(batch(*healthy, *erring), Batch("topic"))
+    assert job.read().groupBy().sum("messages", "late_messages").first() == (23, 0)
+
+
 def test_the_counts_equal_those_of_a_loop_over_each_partition(spark, awkward_dir):
     sql = f"WITH {MESSAGES} SELECT topic_partition, produced_at, category FROM messages ORDER BY msg_offset"
-    clocks, counted, late = {}, Counter(), Counter()
+    clocks, last, counted, late = {}, {}, Counter(), Counter()
     for row in run_sql(sql, awkward_dir).to_pylist():
         day = date.fromordinal(date(1970, 1, 1).toordinal() + int(row["produced_at"].timestamp() // 86400))
-        clock = clocks[row["topic_partition"]] = max(day, clocks.get(row["topic_partition"], day))
+        partition = row["topic_partition"]
+        is_believed = partition in last and (day - last[partition]).days <= 2
+        clock = clocks[partition] = max(day if is_believed else date.min, clocks.get(partition, date.min))
+        last[partition] = day
         (late if (clock - day).days > 2 else counted)[day, row["category"]] += 1
     slowest = min(clocks.values())
     expected = {key: [counted[key], late[key], (slowest - key[0]).days > 2] for key in counted + late}

@@ -20,7 +20,6 @@ from tillbook.sources.topics import FolderTopic
 from tillbook.storage.folders import Journal
 from tillbook.streaming import compaction, ingest
 from tillbook.streaming.compaction import compact, read_compacted
-from tillbook.streaming.runs import await_all, start_batches
 
 
 class MessageJob:
@@ -88,25 +87,28 @@ def test_with_an_interval_the_job_runs_until_it_is_stopped(job):
 
 
 def test_dead_letters_keep_their_bytes_and_no_output_doubles_after_a_restart(spark, job, tmp_path):
+    def start():
+        return ingest.start_with_dead_letters(job.stream(), job.output, str(tmp_path / "dead"), job.checkpoint)
+
     # The bytes that are not UTF-8 are made up for the test.
     for arrivals in ([message(1, sales=1), (0, 2, NOON, b"{\xff}")], [message(3, sales=3), (0, 4, NOON, None)]):
         job.send(*arrivals)
-        for query in ingest.start_with_dead_letters(job.stream(), job.output, str(tmp_path / "dead"), job.checkpoint):
-            query.awaitTermination()
+        with stopping_at(ingest, "write_batch", call=2), pytest.raises(StreamingQueryException):
+            start().awaitTermination()
+        start().awaitTermination()
     assert job.sales() == [1, 3]
     dead = read_parquet(spark, str(tmp_path / "dead"), ingest.DEAD_LETTERS)
     assert rows_of(dead, "msg_offset", "value", "reason") == [(2, b"{\xff}", "not_an_object"), (4, None, "empty")]
+    assert rows_of(compact(spark, job.output, str(tmp_path / "compacted")), "row_count", "files_after") == [(2, 1)]
+    with pytest.raises(ValueError, match="commit log would hide"):
+        job.run()
 
 
-def test_when_one_of_several_queries_fails_the_others_are_stopped(job, tmp_path):
-    def fail(*_) -> None:
-        raise Stopped("stopped by the test")
-
+def test_dead_letters_are_not_added_to_an_output_whose_commit_log_would_hide_the_new_rows(job, tmp_path):
     job.send(message(1))
-    endless = ingest.start_figures(job.stream(), job.output, job.checkpoint, interval="100 milliseconds")
-    with pytest.raises(StreamingQueryException, match="stopped by the test"):
-        await_all([endless, start_batches(job.stream(), fail, str(tmp_path / "other"), interval=None)])
-    assert not endless.isActive
+    job.run()
+    with pytest.raises(ValueError, match="without dead letters"):
+        ingest.start_with_dead_letters(job.stream(), job.output, str(tmp_path / "dead"), job.checkpoint)
 
 
 def test_a_backfill_does_not_overwrite_a_streams_output(spark, job):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.compare import assert_matches_sql, rows_of
-from tests.support.faults import stopping_at
+from tests.support.faults import Stopped, stopping_at
 from tests.support.tables import NOON, frame, message
 from tillbook.queries import streams_sql as sql
 from tillbook.schemas import SALE_TRANSACTIONS, TOPIC_MESSAGES
@@ -14,9 +14,11 @@ from tillbook.sinks.versioned import Batch
 from tillbook.sources.replay import replay_scattered, replay_topic
 from tillbook.sources.tables import read_table
 from tillbook.storage.folders import Journal
+from tillbook.streaming.arrivals import CuratedOnArrival
 from tillbook.streaming.ingest import DistinctFigures
 from tillbook.streaming.monitors import HourlyThroughput, Lateness, ProducerSessions
-from tillbook.streaming.revisions import CuratedOnArrival, LatestFigures, LiveTotals, RevisionAlerts
+from tillbook.streaming.ordered import OutOfOrder
+from tillbook.streaming.revisions import LatestFigures, LiveTotals, RevisionAlerts
 
 # Each job's table, its batch result, and how many stored tables a batch changes.
 JOBS = {
@@ -52,6 +54,18 @@ def test_a_job_stopped_just_before_its_last_commit_still_reaches_the_batch_resul
     assert_matches_sql(reopen().read(), expected, awkward_dir)
 
 
+def test_a_backlog_is_worked_off_in_offset_ranges_and_a_batch_that_goes_back_is_refused(spark, tmp_path, awkward_dir):
+    messages = read_table(spark, awkward_dir, "topic_messages")
+    job = Lateness(spark, str(tmp_path), range_messages=messages.count() // 3 + 1)
+    with stopping_at(Journal, "add", call=2), pytest.raises(Stopped):
+        job.apply(messages, Batch("topic", 0))
+    job.apply(messages, Batch("topic", 0))
+    assert len(list(tmp_path.glob("_versions/*.json"))) == 3
+    with pytest.raises(OutOfOrder):
+        job.apply(messages.limit(1), Batch("topic", 1))
+    assert_matches_sql(job.read(), sql.STREAM_LATENESS, awkward_dir)
+
+
 def test_a_late_message_can_withdraw_an_alert(spark, tmp_path):
     job = RevisionAlerts(spark, str(tmp_path))
     job.apply(frame(TOPIC_MESSAGES, [message(1, sales=100), message(2, hours=48, sales=108)]), Batch("topic", 0))

@@ -115,7 +115,7 @@ def _landed(rng: random.Random) -> list[tuple]:
 def _downloads(rng: random.Random) -> list[tuple]:
     rows = []
     bodies = ["\n".join(_release(rng)) for _ in range(2)]
-    for category in ("s1", "s2", "crêpes & 100%.a", "a+b [1] {2}*", "always_down"):
+    for category in ("s1", "s2", "crêpes & 100%.a", "a+b [1] {2}*", "_total", ".x", "always_down"):
         for day in (14, 14, 15, 17, 16, 17):
             status = 503 if category == "always_down" else _mostly(rng, 200, [None, 399, 400, 404], 0.4)
             body = _mostly(rng, rng.choice(bodies), [None, "", "Closed for upkeep\n"], 0.25)

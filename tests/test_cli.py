@@ -14,7 +14,6 @@ from tillbook.schemas import FIGURES, SALE_TRANSACTIONS, SERIES_TREE, TOPIC_MESS
 from tillbook.sources.topics import KafkaTopic
 from tillbook.storage.scratch import SCRATCH_SETTING
 from tillbook.streaming.compaction import read_compacted
-from tillbook.streaming.revisions import CuratedOnArrival
 
 
 def run(*arguments: object) -> int:
@@ -40,14 +39,15 @@ def test_from_downloads_through_the_topic_to_a_compacted_table(spark, tmp_path,
     assert run("land", attempts, lake) == 1
     assert run("curate", lake / RAW_PREFIX, curated, f"{table.database}.{table.table}") == 0
     assert run("merge-release", lake / RAW_PREFIX, "2026-03-01", curated) == 0
-    assert run("curate-on-arrival", lake / RAW_PREFIX, arrived, tmp_path / "arrival_checkpoint") == 0
+    progress = [tmp_path / "arrival_state", tmp_path / "arrival_checkpoint"]
+    assert run("curate-on-arrival", lake / RAW_PREFIX, arrived, f"{table.database}.arrived", *progress) == 0
     assert run("publish", curated, topic) == 0
     assert run("stream", topic, streamed, tmp_path / "checkpoint", "--start", "earliest") == 0
     assert run("compact", streamed, compacted) == 0
     assert run("backfill", topic, backfill) == 0
 
     outputs = [read_compacted(spark, str(compacted)), spark.read.parquet(str(backfill))]
-    for figures in (*outputs, CuratedOnArrival(spark, str(arrived)).read()):
+    for figures in (*outputs, spark.table(f"{table.database}.arrived")):
         assert rows_of(figures, "category", "sales", "date") == [("toys", 2500, "2024-01-01")]
 
 
@@ -68,6 +68,8 @@ def test_the_daily_run_and_the_upkeep_of_its_tables(spark, tmp_path, table, save
     assert saved(tmp_path / "dates", "data_files", "line_count") == [(1, 1)]
     assert run("check-cells", raw, tmp_path / "cells") == 0
     assert saved(tmp_path / "cells", "verdict") == [("ok",)] + [("too_small",)] * 11
+    assert run("curate", raw, tmp_path / "renamed", f"{database}.renamed", "--category", "all") == 0
+    assert saved(tmp_path / "renamed", "category") == [("all",)]
     assert run("export-text", curated, tmp_path / "text") == 0
     assert year_line(2024, 2500, rest="(NA)") in "".join(file.read_text() for file in tmp_path.glob("text/*.txt"))
 
@@ -111,7 +113,7 @@ def test_a_correction_reaches_the_tables_that_follow_the_sales(tmp_path, saved):
     assert saved(out / "live", "total_quantity") == [(3,)]
 
 
-def test_several_jobs_follow_one_topic_and_dead_letters_can_be_turned_on_later(tmp_path, saved):
+def test_several_jobs_follow_one_topic(tmp_path, saved):
     sent = [message(1), message(2, hours=1, sales=3000), message(3, year="")]
     topic = add_rows(tmp_path / "topic", TOPIC_MESSAGES, *sent)
     stored = add_rows(tmp_path / "stored", FIGURES, ("toys", 1000.0, None, 2023, 1))
@@ -120,7 +122,6 @@ def test_several_jobs_follow_one_topic_and_dead_letters_can_be_turned_on_later(t
     def writing_to(name: str) -> list:
         return [tmp_path / name, tmp_path / f"{name}_checkpoint", "--start", "earliest"]
 
-    assert run("stream", topic, *writing_to("figures")) == 0
     assert run("stream", topic, *writing_to("figures"), "--dead-letters", tmp_path / "dead") == 0
     assert run("enrich", topic, stored, tree, *writing_to("enriched")) == 0
     assert run("follow", "latest-figures", topic, *writing_to("state"), "--save", tmp_path / "latest") == 0

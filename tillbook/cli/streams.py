@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.cli.reports import show_or_save
-from tillbook.operators.releases import SUFFIXES
 from tillbook.plans import figures
 from tillbook.schemas import FIGURES, SALE_TRANSACTIONS
+from tillbook.sinks.catalog import TableName
 from tillbook.sources.tables import read_parquet, stream_parquet
-from tillbook.sources.text_files import stream_lines
 from tillbook.sources.topics import Start, Topic
 from tillbook.streaming import compaction, ingest
+from tillbook.streaming.arrivals import CuratedOnArrival, CuratedTable
 from tillbook.streaming.enrichment import EnrichedFigures
-from tillbook.streaming.revisions import CuratedOnArrival, LiveTotals
-from tillbook.streaming.runs import TableJob, await_all
+from tillbook.streaming.ordered import OrderedJob
+from tillbook.streaming.revisions import LiveTotals
+from tillbook.streaming.runs import TableJob
 from tillbook.streaming.topic_jobs import TOPIC_JOBS
 
 
@@ -28,7 +29,7 @@ def stream(
     """Append a topic's valid messages, each exactly once, to folders by year and month."""
     messages = topic.stream(spark, start, checkpoint)
     if dead_letters:
-        await_all(ingest.start_with_dead_letters(messages, output, dead_letters, checkpoint, interval))
+        ingest.start_with_dead_letters(messages, output, dead_letters, checkpoint, interval).awaitTermination()
     else:
         ingest.start_figures(messages, output, checkpoint, interval).awaitTermination()
 
@@ -59,14 +60,22 @@ def follow(
     save: str | None = None,
 ) -> None:
     """Keep a table current from a topic: its latest or distinct figures, its alerts, or a monitor of its traffic."""
-    _keep_current(TOPIC_JOBS[job](spark, state), topic.stream(spark, start, checkpoint), checkpoint, interval, save)
+    follower = TOPIC_JOBS[job](spark, state)
+    messages = topic.stream(spark, start, checkpoint, in_order=isinstance(follower, OrderedJob))
+    _keep_current(follower, messages, checkpoint, interval, save)
 
 
 def curate_on_arrival(
-    spark: SparkSession, raw: str, state: str, checkpoint: str, interval: str | None = None, save: str | None = None
+    spark: SparkSession,
+    raw: str,
+    curated: str,
+    table: TableName,
+    state: str,
+    checkpoint: str,
+    interval: str | None = None,
 ) -> None:
-    """Upsert the figures of the files that have landed since the last run."""
-    _keep_current(CuratedOnArrival(spark, state), stream_lines(spark, raw, SUFFIXES), checkpoint, interval, save)
+    """Upsert the figures of the files that have landed since the last run into the curated table and its views."""
+    CuratedOnArrival(spark, state, CuratedTable(curated, table)).follow(raw, checkpoint, interval)
 
 
 def live_totals(

@@ -21,6 +21,7 @@ SUFFIXES = ("csv", "txt")
 MONTH_COLUMNS = [f"m{month:02d}" for month in range(1, 13)]
 
 _PARTITION_PREFIX = "ingest_date="
+_LINE = ("origin", "ingest_date", "sales")
 
 
 @dataclass(frozen=True)
@@ -119,7 +120,7 @@ def judged_cells(lines: DataFrame, rules: CurationRules = PUBLISHED) -> DataFram
 
 
 def valid_values(lines: DataFrame, rules: CurationRules = PUBLISHED) -> DataFrame:
-    """The year lines that the rules allow, with numbers in ``m01`` to ``m12``. A bad cell is null.
+    """The year lines that the rules allow, with the months' numbers in the array ``sales``. A bad cell is null.
 
     Where several lines give a value for the same month, the one with the greatest ``origin`` wins. That is a text
     which sorts by ingest date, then by path, then by the line itself.
@@ -127,37 +128,40 @@ def valid_values(lines: DataFrame, rules: CurationRules = PUBLISHED) -> DataFram
     category = F.col("category") if rules.category is None else F.lit(rules.category).alias("category")
     origin = F.concat_ws("\0", "ingest_date", "file_path", "line").alias("origin")
     numbers = F.transform("cells", decimal_number)
-    months = [F.get("sales", index).alias(name) for index, name in enumerate(MONTH_COLUMNS)]
-    return (
-        year_lines(lines, rules.min_months)
-        .where(rules.allows_year(F.col("year")))
-        .withColumn("sales", F.transform(numbers, lambda sales: F.when(rules.allows_sales(sales), sales)))
-        .select(category, "year", "ingest_date", origin, *months)
-    )
+    sales = evaluated_once(F.transform(numbers, lambda value: F.when(rules.allows_sales(value), value)))
+    allowed = year_lines(lines, rules.min_months).where(rules.allows_year(F.col("year")))
+    return allowed.select(category, "year", origin, "ingest_date", sales.alias("sales"))
 
 
-def winning_cells(values: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Of :func:`valid_values`, the ``sales`` of each category and month: those of the newest release that has any.
+def contending_lines(values: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Of :func:`valid_values`, only the greatest line of each category, year and set of months with a value.
 
-    All twelve months are decided while a line is still one row, so there are twelve times fewer rows to sort.
+    Each task reduces its own lines first. A year usually keeps one or two, and can never keep more than there are sets.
     """
-    winners = [F.max_by(name, F.when(F.col(name).isNotNull(), F.col("origin"))).alias(name) for name in MONTH_COLUMNS]
-    years = values.groupBy("category", "year", *per).agg(*winners)
-    return unpivot_months(years, "sales").select(*CATEGORY_MONTH, *per, "sales")
+    groups = values.groupBy("category", "year", *per, F.transform("sales", F.isnotnull).alias("months"))
+    return groups.agg(F.max(F.struct(*_LINE)).alias("line")).select("category", "year", "line.*")
+
 
+def winning_cells(values: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Of :func:`valid_values`, the ``sales`` of each category and month: those of the newest release that has any.
 
-def as_claims(values: DataFrame) -> DataFrame:
-    """:func:`valid_values` in which each month carries its own origin, so that it can be compared with later files."""
-    claims = [
-        F.when(F.col(name).isNotNull(), F.struct("origin", "ingest_date", F.col(name).alias("sales"))).alias(name)
-        for name in MONTH_COLUMNS
-    ]
-    return values.select("category", "year", *claims)
+    A year's lines are ranked once, and each month takes the first that has a value for it. ``ingest_date`` and
+    ``line_hash`` tell which line that was.
+    """
+    ranked = F.sort_array(F.collect_list(F.struct(*_LINE, line_hash())), asc=False).alias("lines")
+    years = contending_lines(values, per).groupBy("category", "year", *per).agg(ranked)
+    index = F.col("month") - 1
+    winner = F.slice(F.filter("lines", lambda line: F.isnotnull(F.get(line.sales, index))), 1, 1)
+    return (
+        years.withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+        .select(*CATEGORY_MONTH, F.inline(winner))
+        .select(*CATEGORY_MONTH, F.get("sales", index).alias("sales"), "ingest_date", "line_hash")
+    )
 
 
-def winning_claims(claims: DataFrame) -> DataFrame:
-    """Of :func:`as_claims`, one row per category and year. Earlier results can be passed in again."""
-    return claims.groupBy("category", "year").agg(*(F.max(name).alias(name) for name in MONTH_COLUMNS))
+def line_hash() -> Column:
+    """A short stand-in for a line's ``origin``, which tells it from the other lines of its category and year."""
+    return F.xxhash64("origin").alias("line_hash")
 
 
 def as_curated(figures: DataFrame, *extra: str) -> DataFrame:

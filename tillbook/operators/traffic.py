@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_SECOND, floor_time
+from tillbook.operators.lookups import join_lookup
 from tillbook.operators.messages import byte_count, decode
 from tillbook.operators.ordering import with_preceding
 
@@ -58,13 +59,24 @@ def join_sessions(pieces: DataFrame, gap_micros: int) -> DataFrame:
     )
 
 
+def with_offset_range(messages: DataFrame, ranges: int) -> DataFrame:
+    """Add ``offset_range``, from 0: each partition's offsets are cut into so many stretches of equal length."""
+    offset = F.col("msg_offset").cast("double")
+    spans = messages.groupBy("topic_partition").agg(F.min(offset).alias("first"), F.max(offset).alias("last"))
+    progress = F.zeroifnull(F.try_divide(offset - F.col("first"), F.col("last") - F.col("first")))
+    number = F.least((progress * ranges).cast("int"), F.lit(ranges - 1)).alias("offset_range")
+    return join_lookup(messages, spans, "topic_partition").select(*messages.columns, number)
+
+
 def with_clock(messages: DataFrame, earlier: DataFrame, believable: Column | None = None) -> DataFrame:
     """Add ``clock``: the latest ``produced_at`` that the message's partition had seen when it arrived.
 
     ``earlier`` holds each partition's ``clock`` from before these messages. It goes in as a row without an offset,
     which sorts first. If ``believable`` is given, only the messages that meet it move the clock.
     """
-    time = F.col("produced_at") if believable is None else F.when(believable, F.col("produced_at"))
+    time = F.col("produced_at")
+    if believable is not None:
+        time = F.when(F.isnull("msg_offset") | believable, time)
     seeds = earlier.select("topic_partition", F.col("clock").alias("produced_at"))
     scanned = with_preceding(
         messages.unionByName(seeds, allowMissingColumns=True),

@@ -4,10 +4,6 @@ They are written in SQL so that one definition serves both as a lasting catalog
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tillbook.functions.numbers import growth_pct
-from tillbook.operators.hot_keys import find_hot_keys
 
 MONTHLY = """
 SELECT year, month, category, sales, date, sales * 1000000 AS sales_dollars
@@ -15,39 +11,28 @@ FROM {figures}
 WHERE sales > 0 AND NOT isnan(sales) AND year IS NOT NULL AND month IS NOT NULL
 """
 
-# The prior year comes from a range frame rather than a self join, so the table is scanned once. A missing year leaves
-# the frame empty. Rows without a category are not one series, so they have no prior year.
+# The prior year comes from a self join, through which a filter on the year prunes the partitions of both scans. It
+# could not pass a window. Rows without a category are not one series, so they have no prior year.
 YOY_GROWTH = """
-SELECT *, round(try_divide(100 * (total_sales - prior_year_sales), prior_year_sales), 2) AS yoy_growth_pct
-FROM (
-    SELECT year, category, sum(sales) AS total_sales,
-           first(if(category IS NULL, NULL, sum(sales))) OVER (
-               PARTITION BY category ORDER BY bigint(year) RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING
-           ) AS prior_year_sales
-    FROM {figures}
+WITH totals AS (
+    SELECT year, category, sum(sales) AS total FROM {figures}
     WHERE year IS NOT NULL AND sales IS NOT NULL
     GROUP BY year, category
+), a_year_later AS (
+    SELECT try_add(year, 1) AS year, category, total FROM totals
 )
+SELECT now.year, now.category, now.total AS total_sales, before.total AS prior_year_sales,
+       round(try_divide(100 * (now.total - before.total), before.total), 2) AS yoy_growth_pct
+FROM totals now LEFT JOIN a_year_later before ON before.year = now.year AND before.category = now.category
 ORDER BY year DESC, category NULLS LAST
 """
 
-SEASONALITY = """
-SELECT *, round(try_divide(100 * (sales - prev_month_sales), prev_month_sales), 2) AS mom_growth_pct
-FROM (
-    SELECT year, month, category, sales,
-           lag(sales) OVER (PARTITION BY category, year ORDER BY month, sales) AS prev_month_sales
-    FROM {figures}
-    WHERE year IS NOT NULL AND month IS NOT NULL AND sales IS NOT NULL
-)
-ORDER BY year DESC, month DESC, category NULLS LAST
-"""
-
-# The same rows in the same order, for two more shuffles, where one year of one category is too much for one task:
+# A row follows the one before it in its category and year, by month and sales. That may be too much for one task, so:
 #   distinct_rows  collapses equal rows, since every further copy simply follows itself;
 #   in_bands       finds the predecessor among the same month's sales within a tenth of a percent;
 #   runs           lets only each band's two ends meet the rest of the year, and sorts the copies in runs;
 #   every_row      writes the copies out again, which keeps the order.
-SEASONALITY_WITH_HOT_KEYS = """
+SEASONALITY = """
 WITH distinct_rows AS (
     SELECT year, month, category, sales, count(*) AS copies, signum(sales) * rint(1000 * log1p(abs(sales))) AS band
     FROM {figures}
@@ -89,29 +74,6 @@ def yoy_growth(figures: DataFrame) -> DataFrame:
     return figures.sparkSession.sql(YOY_GROWTH, figures=figures)
 
 
-def yoy_growth_by_join(figures: DataFrame) -> DataFrame:
-    """The rows of :func:`yoy_growth`, unordered, from a self join.
-
-    That scans the table twice, but a filter on ``year`` then prunes the partitions of both scans, which it cannot
-    through a window. Use it to ask a long history about a few years.
-    """
-    totals = figures.dropna(subset="year").where(F.col("sales").isNotNull()).groupBy("year", "category")
-    now = totals.agg(F.sum("sales").alias("total_sales"))
-    prior = totals.agg(F.sum("sales").alias("prior_year_sales")).withColumn("year", F.try_add("year", F.lit(1)))
-    growth = F.round(growth_pct(F.col("total_sales"), F.col("prior_year_sales")), 2)
-    return now.join(prior, ["year", "category"], "left").withColumn("yoy_growth_pct", growth)
-
-
 def seasonality(figures: DataFrame) -> DataFrame:
     """Each row's change from the one before it within its category and year, newest month first."""
-    return figures.sparkSession.sql(suited_to(figures, SEASONALITY), figures=figures)
-
-
-def suited_to(figures: DataFrame, definition: str) -> str:
-    """A view's definition, or its equivalent for hot keys if a count of the figures shows that they need it.
-
-    Only the seasonality view brings single rows together, so for the others nothing is counted.
-    """
-    if definition == SEASONALITY and find_hot_keys(figures, ["category", "year"]).tasks:
-        return SEASONALITY_WITH_HOT_KEYS
-    return definition
+    return figures.sparkSession.sql(SEASONALITY, figures=figures)

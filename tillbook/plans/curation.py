@@ -36,7 +36,7 @@ def curate(
 def curate_lines(lines: DataFrame, curated_folder: str, table: TableName, rules: CurationRules = PUBLISHED) -> int:
     """:func:`curate` for lines that have been read already."""
     values = releases.valid_values(lines, rules)
-    if releases.unpivot_months(values, "sales").isEmpty():
+    if values.where(F.exists("sales", F.isnotnull)).isEmpty():
         log.warning("no valid figures were found, so %s is left as it is", curated_folder)
         written = 0
     else:
@@ -50,16 +50,24 @@ def merge_release(
     spark: SparkSession, raw_location: str, ingest_date: date, curated_folder: str, rules: CurationRules = PUBLISHED
 ) -> int:
     """Upsert the figures of one ingest date, rewriting only the months they fall in. Returns the rows written."""
-    make_folder(spark, curated_folder)
-    finish_replacement(spark, curated_folder)
     lines = read_lines(spark, raw_location, releases.SUFFIXES, subfolder=f"ingest_date={ingest_date}")
     values = releases.valid_values(lines, rules).where(F.col("ingest_date") == ingest_date)
-    fresh = as_lookup(releases.as_curated(releases.winning_cells(values)))
+    return upsert_figures(releases.winning_cells(values), curated_folder)
+
+
+def upsert_figures(cells: DataFrame, curated_folder: str) -> int:
+    """Let each valid cell replace the stored rows of its category and month. Returns the rows written."""
+    spark = cells.sparkSession
+    make_folder(spark, curated_folder)
+    finish_replacement(spark, curated_folder)
+    fresh = as_lookup(releases.as_curated(cells))
     # Valid cells lie within the published years, so this list is short.
     months = [row[0] for row in fresh.rows.select(month_number()).distinct().collect()]
     if not months:
         return 0
-    stored = read_parquet(spark, curated_folder, FIGURES).where(month_number().isin(months))
+    # A stored month 0 or 13 has the number of a real month next to it.
+    is_touched = month_number().isin(months) & F.col("month").between(1, 12)
+    stored = read_parquet(spark, curated_folder, FIGURES).where(is_touched)
     merged = join_lookup(stored, fresh, CATEGORY_MONTH, "left_anti").unionByName(fresh.rows)
     return replace_partitions(merged, curated_folder, MONTH_PARTITIONS)
 
@@ -78,7 +86,7 @@ def daily_run(
     the files that the lake held before and those in the line ``archive``, unless a new file has taken their name.
     """
     spark = downloads.sparkSession
-    # The lake is listed here, before the new files are in it.
+    # The lake is read here, before the new files are in it.
     earlier = landed_lines(spark, lake_folder)
     if archive is not None:
         earlier = earlier.unionByName(read_lines(spark, archive, releases.SUFFIXES))
@@ -86,7 +94,7 @@ def daily_run(
     new_files = landing.manifest.select(F.col("file_key").alias("file_path")).dropna()
     still_current = join_lookup(earlier, new_files, "file_path", "left_anti")
     curate_lines(still_current.unionByName(downloaded_lines(downloads, ingest_date)), curated_folder, table)
-    create_views(spark, table, curated=True)
+    create_views(spark, table)
     return landing
 
 
@@ -101,6 +109,6 @@ def store_cell_verdicts(spark: SparkSession, raw_location: str, folder: str) ->
 
     What curation drops is then everything beside ``verdict=ok``.
     """
-    cells = releases.judged_cells(read_ordered_lines(spark, raw_location))
+    cells = releases.judged_cells(read_ordered_lines(spark, raw_location, suffixes=releases.SUFFIXES))
     cells.write.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite", partitionBy="verdict")
     return spark.read.schema(cells.schema).parquet(folder)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import messages
 from tillbook.operators.figures import figure_years, restated_year, titled_tables, wide_lines
-from tillbook.operators.views import VIEWS, suited_to
+from tillbook.operators.views import VIEWS
 from tillbook.schemas import FIGURES, MONTH_PARTITIONS
 from tillbook.sinks.catalog import TableName, register_table, replace_view
 from tillbook.sinks.parquet import finish_replacement, replace_partitions, write_parquet
@@ -23,20 +23,16 @@ def register_figures(spark: SparkSession, folder: str, table: TableName) -> None
     register_table(spark, table, folder, FIGURES, MONTH_PARTITIONS)
 
 
-def create_view(spark: SparkSession, table: TableName, view: str, curated: bool = False) -> TableName:
-    """Create or replace one of :data:`tillbook.operators.views.VIEWS` beside the table.
-
-    A ``curated`` table has one row per category and month, and so need not be searched for hot keys.
-    """
+def create_view(spark: SparkSession, table: TableName, view: str) -> TableName:
+    """Create or replace one of :data:`tillbook.operators.views.VIEWS` beside the table. No row is read."""
     name = TableName(table.database, view)
-    definition = VIEWS[view] if curated else suited_to(table.read(spark), VIEWS[view])
-    replace_view(spark, name, definition.format(figures=table))
+    replace_view(spark, name, VIEWS[view].format(figures=table))
     return name
 
 
-def create_views(spark: SparkSession, table: TableName, curated: bool = False) -> list[TableName]:
+def create_views(spark: SparkSession, table: TableName) -> list[TableName]:
     """Create or replace all three reporting views beside the table."""
-    return [create_view(spark, table, view, curated) for view in VIEWS]
+    return [create_view(spark, table, view) for view in VIEWS]
 
 
 def restate_year(spark: SparkSession, folder: str, year: int) -> list[int]:

@@ -14,6 +14,7 @@ from tillbook.schemas import TEXT_LINES
 from tillbook.sinks.catalog import TableName, register_table
 from tillbook.sinks.named_files import write_named_files
 from tillbook.sinks.parquet import write_parquet
+from tillbook.sources.listing import list_files
 from tillbook.sources.text_files import is_line_archive, read_lines
 from tillbook.storage.scratch import materialize
 
@@ -88,4 +89,5 @@ def crawl_raw_folder(spark: SparkSession, location: str, table: TableName) -> Da
     columns = "line string, ingest_date string"
     register_table(spark, table, location, columns, ["ingest_date"], r"text OPTIONS (lineSep '\n')")
     lines = table.read(spark).select("line", source_file_path().alias("file_path"))
-    return partition_contents(lines)
+    listing = list_files(spark, location, SUFFIXES)
+    return partition_contents(lines.unionByName(listing.read(listing.hidden())))

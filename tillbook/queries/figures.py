@@ -41,8 +41,8 @@ def retail_sales_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yoy_self_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of :func:`retail_sales_yoy_growth`, in the form in which a filter on ``year`` skips partitions."""
-    return views.yoy_growth_by_join(read_table(spark, data_dir, "monthly_figures"))
+    """The rows of :func:`retail_sales_yoy_growth` from the self join itself, without a table or view in the catalog."""
+    return views.yoy_growth(read_table(spark, data_dir, "monthly_figures"))
 
 
 def crawl_curated_folder(spark: SparkSession, data_dir: str, added_from: int = 2024) -> DataFrame:

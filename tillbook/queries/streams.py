@@ -19,12 +19,13 @@ from tillbook.sources.replay import replay, replay_scattered, replay_topic
 from tillbook.sources.tables import BYTES_PER_BATCH, read_parquet, read_table, stream_table, table_location
 from tillbook.sources.topics import FolderTopic
 from tillbook.streaming import ingest
+from tillbook.streaming.arrivals import CuratedOnArrival
 from tillbook.streaming.compaction import compact
 from tillbook.streaming.daily_counts import DailyCounts
 from tillbook.streaming.enrichment import EnrichedFigures
 from tillbook.streaming.monitors import HourlyThroughput, Lateness, ProducerSessions
-from tillbook.streaming.revisions import CuratedOnArrival, LatestFigures, LiveTotals, RevisionAlerts
-from tillbook.streaming.runs import TableJob, await_all
+from tillbook.streaming.revisions import LatestFigures, LiveTotals, RevisionAlerts
+from tillbook.streaming.runs import TableJob
 
 
 def stream_messages_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +63,9 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark)
     stream, dead_letters = _topic(spark, data_dir), work.folder("dead_letters")
-    await_all(ingest.start_with_dead_letters(stream, work.folder("main"), dead_letters, work.folder("checkpoint")))
-    return read_parquet(spark, dead_letters, ingest.DEAD_LETTERS).drop("value")
+    query = ingest.start_with_dead_letters(stream, work.folder("main"), dead_letters, work.folder("checkpoint"))
+    query.awaitTermination()
+    return read_parquet(spark, dead_letters, ingest.DEAD_LETTERS).drop("value", "batch")
 
 
 def stream_live_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +147,7 @@ def stream_windows_with_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     ``messages`` counts those that came within two days of their own, and ``late_messages`` those that were set aside
     instead. Together they are all messages. ``is_final`` marks the days that every partition has left behind.
     """
-    return _catch_up(spark, DailyCounts, [_topic(spark, data_dir, in_order=True)])
+    return _catch_up(spark, DailyCounts, replay_topic(_messages(spark, data_dir), deliveries=2))
 
 
 def stream_transaction_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +180,7 @@ def _catch_up(
 
 
 def _topic(spark: SparkSession, data_dir: str, in_order: bool = False) -> DataFrame:
-    """The table's files need not follow the offsets, so a job that needs them in order gets them in one batch."""
+    """The table's files need not follow the offsets, so a job that needs them in order cuts the backlog itself."""
     return stream_table(spark, data_dir, "topic_messages", batch_bytes=None if in_order else BYTES_PER_BATCH)
 
 

@@ -1,7 +1,6 @@
 """Files whose exact names matter. Spark's writers choose names themselves, so the tasks write these with Arrow."""
 
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
@@ -30,7 +29,7 @@ def write_named_files(files: DataFrame, folder: str) -> DataFrame:
 
 
 def _write_batches(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, root = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder_uri))
+    file_system, root = fs.FileSystem.from_uri(folder_uri)
     for batch in batches:
         files = batch.filter(batch["file_key"].is_valid())
         for key, body in zip(files["file_key"], files["body"], strict=True):

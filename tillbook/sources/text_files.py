@@ -4,6 +4,7 @@ A location is either a folder of text files, or a *line archive*: a Parquet tabl
 ``*.parquet``, into which many small files have been packed. Jobs treat the two alike.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,9 +13,15 @@ from pyspark.sql import functions as F
 from tillbook import schemas
 from tillbook.functions.paths import source_file_path
 from tillbook.operators.lookups import join_lookup
-from tillbook.sources.tables import ANY_AGE, read_parquet, stream_parquet
+from tillbook.sources.listing import list_files
+from tillbook.sources.tables import ANY_AGE, BYTES_PER_BATCH, read_parquet, stream_parquet
 from tillbook.storage.folders import exists, make_folder
-from tillbook.storage.scratch import materialize
+from tillbook.storage.scratch import materialize, temporary_copies
+
+log = logging.getLogger(__name__)
+
+# No line's serial number reaches this.
+_AFTER_FIRST_SPLIT = 2**62
 
 
 def is_line_archive(location: str) -> bool:
@@ -23,44 +30,82 @@ def is_line_archive(location: str) -> bool:
 
 
 def read_lines(spark: SparkSession, location: str, suffixes: Sequence[str], subfolder: str | None = None) -> DataFrame:
-    """``file_path`` and ``line`` of all files with one of the suffixes, in one scan.
+    """``file_path`` and ``line`` of all files with one of the suffixes, whatever their names start with.
 
-    Only a line feed ends a line. A file that cannot be read is logged and skipped, and a missing folder has no
-    lines. Spark does not list names that start with a dot or an underscore. With ``subfolder``, nothing outside that
+    Only a line feed ends a line. Each file is opened once, here, and its lines are stored. A file that cannot be read
+    is skipped with a warning that names it, and a missing folder has no lines. With ``subfolder``, nothing outside that
     child of the folder is listed or opened.
     """
     if is_line_archive(location):
         lines = read_parquet(spark, location, schemas.TEXT_LINES).select("file_path", "line")
         return lines.where(F.col("file_path").contains(f"/{subfolder}/")) if subfolder else lines
     folder = f"{location}/{subfolder}" if subfolder else location
-    files = spark.read.options(**_line_options(suffixes)).text([folder] if exists(spark, folder) else [])
-    return _with_origin(files)
+    if not exists(spark, folder):
+        return _with_origin(spark.read.text([]))
+    listing = list_files(spark, folder, suffixes)
+    visible = _with_origin(spark.read.options(**_line_options(suffixes)).text(folder))
+    lines = materialize(visible.unionByName(listing.read(listing.hidden())))
+    for file in listing.files.join(lines.select("file_path").distinct(), "file_path", "left_anti").toLocalIterator():
+        log.warning("skipped %s, which could not be read", file.file_path)
+    return lines
 
 
-def stream_lines(spark: SparkSession, location: str, suffixes: Sequence[str]) -> DataFrame:
-    """As :func:`read_lines`, but each file is read once, when it arrives, however old its modification time."""
-    make_folder(spark, location)
-    if is_line_archive(location):
-        return stream_parquet(spark, location, schemas.TEXT_LINES).select("file_path", "line")
-    return _with_origin(spark.readStream.options(**_line_options(suffixes), maxFileAge=ANY_AGE).text(location))
+class ArrivingLines:
+    """The lines of :func:`read_lines` as a stream. Each file is read once, however old its modification time.
 
+    Spark's file source passes over names that start with a dot or an underscore. Such files reach the stream through a
+    line archive in the ``checkpoint`` folder, to which :meth:`look_for_hidden_files` adds them.
+    """
 
-def read_ordered_lines(spark: SparkSession, location: str, numbered: bool = True) -> DataFrame:
+    def __init__(self, spark: SparkSession, location: str, suffixes: Sequence[str], checkpoint: str):
+        self._spark = spark
+        self._location = location
+        self._suffixes = suffixes
+        self._archive = location if is_line_archive(location) else f"{checkpoint}/hidden_files.parquet"
+        for folder in (location, self._archive):
+            make_folder(spark, folder)
+
+    def stream(self) -> DataFrame:
+        """``file_path`` and ``line``, in batches of bounded size."""
+        archived = stream_parquet(self._spark, self._archive, schemas.TEXT_LINES).select("file_path", "line")
+        if is_line_archive(self._location):
+            return archived
+        options = _line_options(self._suffixes) | {"maxFileAge": ANY_AGE, "maxBytesPerTrigger": BYTES_PER_BATCH}
+        return _with_origin(self._spark.readStream.options(**options).text(self._location)).unionByName(archived)
+
+    def look_for_hidden_files(self) -> None:
+        """Hand the stream the hidden files that have arrived since the last look."""
+        if is_line_archive(self._location):
+            return
+        with temporary_copies(self._spark):
+            listing = list_files(self._spark, self._location, self._suffixes)
+            seen = read_parquet(self._spark, self._archive, schemas.TEXT_LINES).select("file_path").distinct()
+            new = listing.hidden().join(seen, "file_path", "left_anti")
+            if not new.isEmpty():
+                listing.read(new).write.parquet(self._archive, mode="append")
+
+
+def read_ordered_lines(
+    spark: SparkSession, location: str, numbered: bool = True, suffixes: Sequence[str] | None = None
+) -> DataFrame:
     """All lines of all files, with their ``line_no``. Large files are still read in parallel, split by split.
 
     To be numbered, the lines of text files are stored and counted per split. With ``numbered=False`` that is left out,
-    and ``line_no`` is only good for ordering a file's lines.
+    and ``line_no`` tells only which line of a file is the first: the least. With ``suffixes``, files and line ends are
+    those of :func:`read_lines`. Without, a carriage return ends a line too, and Spark's hidden files stay hidden.
     """
     if is_line_archive(location):
         return read_parquet(spark, location, schemas.TEXT_LINES)
-    lines = spark.read.text(location, recursiveFileLookup=True).select(
-        source_file_path().alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line"),
-    )
+    reader = spark.read.options(**(_line_options(suffixes) if suffixes else {"recursiveFileLookup": "true"}))
+    split = F.col("_metadata.file_block_start").alias("split")
+    lines = reader.text(location).select(source_file_path().alias("file_path"), split, F.col("value").alias("line"))
+    if suffixes:
+        listing = list_files(spark, location, suffixes)
+        lines = lines.unionByName(listing.read(listing.hidden()).withColumn("split", F.lit(0)))
+    lines = lines.withColumn("serial", F.monotonically_increasing_id())
     if not numbered:
-        return lines.select("file_path", F.struct("split", "serial").alias("line_no"), "line")
+        line_no = F.when(F.col("split") == 0, F.col("serial")).otherwise(_AFTER_FIRST_SPLIT)
+        return lines.select("file_path", line_no.alias("line_no"), "line")
     lines = materialize(lines)
     earlier = Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     shifts = (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.schemas import TOPIC_MESSAGES
 from tillbook.sinks.parquet import counted, write_parquet
 from tillbook.sinks.versioned import Batch, VersionedTable
-from tillbook.sources.tables import read_parquet, stream_parquet
+from tillbook.sources.tables import BYTES_PER_BATCH, read_parquet, stream_parquet
 from tillbook.storage.folders import make_folder
 
 # Where a stream begins the first time. After that it continues from its checkpoint.
@@ -31,8 +31,8 @@ class KafkaTopic:
         """Everything that the topic retains."""
         return from_kafka_records(spark.read.load(format="kafka", **self.source_options("earliest")))
 
-    def stream(self, spark: SparkSession, start: Start, checkpoint: str) -> DataFrame:
-        """The connector itself records in the query's checkpoint where ``latest`` was."""
+    def stream(self, spark: SparkSession, start: Start, checkpoint: str, in_order: bool = False) -> DataFrame:
+        """The connector records in the query's checkpoint where ``latest`` was. Its batches are always in order."""
         return from_kafka_records(spark.readStream.load(format="kafka", **self.source_options(start)))
 
     def publish(self, values: DataFrame) -> int:
@@ -70,9 +70,13 @@ class FolderTopic:
         """Everything that the topic retains."""
         return read_parquet(spark, self.location, TOPIC_MESSAGES)
 
-    def stream(self, spark: SparkSession, start: Start, checkpoint: str) -> DataFrame:
-        """For ``latest``, the partitions' ends at the first start are recorded in the ``checkpoint`` folder."""
-        messages = stream_parquet(spark, self.location, TOPIC_MESSAGES)
+    def stream(self, spark: SparkSession, start: Start, checkpoint: str, in_order: bool = False) -> DataFrame:
+        """For ``latest``, the partitions' ends at the first start are recorded in the ``checkpoint`` folder.
+
+        Files need not follow the offsets. With ``in_order``, a backlog is therefore not cut by files, and the job must
+        cut it by offsets.
+        """
+        messages = stream_parquet(spark, self.location, TOPIC_MESSAGES, None if in_order else BYTES_PER_BATCH)
         if start == "earliest":
             return messages
         if start != "latest":

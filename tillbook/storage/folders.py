@@ -1,6 +1,7 @@
 """Folders and small JSON notes on whichever file system a path names. Data never passes through here."""
 
 import json
+import re
 import uuid
 from collections.abc import Set
 from typing import Any
@@ -27,9 +28,9 @@ def absolute(spark: SparkSession, location: str) -> str:
 
 
 def as_uri(spark: SparkSession, location: str) -> str:
-    """The :func:`absolute` location with URL escapes, for libraries other than Spark."""
+    """The :func:`absolute` location with URL escapes, as Arrow's file systems take it."""
     file_system, path = _resolve(spark, location)
-    return file_system.makeQualified(path).toUri().toASCIIString()
+    return re.sub("^s3a:", "s3:", file_system.makeQualified(path).toUri().toASCIIString())
 
 
 def make_folder(spark: SparkSession, location: str) -> None:

@@ -5,43 +5,65 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import utc_day
 from tillbook.operators.messages import decode
+from tillbook.operators.ordering import with_previous
 from tillbook.operators.traffic import with_clock
 from tillbook.schemas import TOPIC_MESSAGES
 from tillbook.sinks.versioned import Batch, VersionedTable
-from tillbook.storage.scratch import cached
-from tillbook.streaming.runs import TableJob
+from tillbook.storage.scratch import cached, materialize
+from tillbook.streaming.ordered import RANGE_MESSAGES, OrderedJob
 
 _KEY = ["day", "category"]
+_CLOCKS = "topic_partition bigint, clock timestamp, last_offset bigint, last_at timestamp"
 # Four weeks share a bucket, which is used again after forty years.
 _DAYS_PER_BUCKET, _BUCKETS = 28, 520
 
 
-class DailyCounts(TableJob):
+class DailyCounts(OrderedJob):
     """Counts messages per UTC day and series, closes each day once, and sets aside what comes after that.
 
     A Spark watermark would drop late rows without handing them over, so the cutoff is kept here. A partition stops
     taking messages for a day when its own clock is more than ``grace_days`` past it. The day is closed, and its counts
-    are final, when that holds for all partitions that are no more than ``idle_days`` behind the foremost. A sender's
-    clock that runs into the future moves nothing. Between batches nothing stays in memory, and a batch rewrites only
+    are final, when that holds for all partitions. Between batches nothing stays in memory, and a batch rewrites only
     the counts near its open days.
+
+    A message moves its partition's clock only if it is at most ``jump_days`` after the message before it. One wrong
+    timestamp therefore moves nothing, and after a real pause the second message does.
+
+    A partition that falls silent holds the days open. With ``idle_days``, one that is so far behind the foremost is not
+    waited for. Its messages may then be late or not depending on where batches end, which otherwise makes no difference
+    to the partitions that have begun.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, grace_days: int = 2, idle_days: int = 30):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        grace_days: int = 2,
+        jump_days: int = 2,
+        idle_days: int | None = None,
+        range_messages: int = RANGE_MESSAGES,
+    ):
         self._grace_days = grace_days
+        self._jump_days = jump_days
         self._idle_days = idle_days
         bucket, key = F.floor(F.unix_date("day") / _DAYS_PER_BUCKET), "day date, category string"
         self._counts = VersionedTable(spark, f"{folder}/counts", f"{key}, messages bigint", bucket, _BUCKETS)
         self._late = VersionedTable(spark, f"{folder}/late", f"{key}, {TOPIC_MESSAGES}", bucket, _BUCKETS)
-        self._clocks = VersionedTable(spark, f"{folder}/clocks", "topic_partition bigint, clock timestamp")
+        self._clocks = VersionedTable(spark, f"{folder}/clocks", _CLOCKS)
+        super().__init__(self._clocks, range_messages)
 
-    def apply(self, messages: DataFrame, batch: Batch) -> None:
+    def apply_range(self, messages: DataFrame, batch: Batch) -> None:
         """The clocks are stored last, so a batch that is repeated after a stop draws the same line again."""
         with cached(self._with_lateness(messages)) as arrived:
             self._late.append(arrived.where("is_late"), batch)
             on_time = arrived.where(~F.col("is_late")).select(*_KEY, F.lit(1).alias("messages"))
             self._counts.merge(on_time, _add_up, batch)
-            clocks = self._clocks.read().unionByName(arrived.select("topic_partition", "clock"))
-            clocks = clocks.groupBy("topic_partition").agg(F.max("clock").alias("clock"))
+            clocks = self._clocks.read().union(arrived.select("topic_partition", "clock", "msg_offset", "produced_at"))
+            clocks = clocks.groupBy("topic_partition").agg(
+                F.max("clock").alias("clock"),
+                F.max("last_offset").alias("last_offset"),
+                F.max_by("last_at", "last_offset").alias("last_at"),
+            )
             self._clocks.overwrite(clocks, batch, first_open_day=self._first_open_day(clocks))
 
     def final_counts(self) -> DataFrame:
@@ -64,10 +86,14 @@ class DailyCounts(TableJob):
 
     def _with_lateness(self, messages: DataFrame) -> DataFrame:
         """Add ``day``, ``category``, the partition's ``clock`` and ``is_late``. Only late messages keep their bytes."""
-        believable = F.col("produced_at") <= F.current_timestamp() + F.make_dt_interval(days=F.lit(1))
+        # Each partition's last message so far goes in as a row without an offset, which sorts first.
+        last = self._clocks.read().select("topic_partition", F.col("last_at").alias("produced_at"))
+        rows = messages.unionByName(last, allowMissingColumns=True)
+        paired = with_previous(rows, ["topic_partition"], ["msg_offset"], "produced_at").dropna(subset="msg_offset")
+        jump = F.datediff(utc_day(F.col("produced_at")), utc_day(F.col("previous_produced_at")))
         is_late = (F.datediff(utc_day(F.col("clock")), "day") > self._grace_days) | self._is_closed()
         return (
-            decode(with_clock(messages, self._clocks.read(), believable))
+            decode(with_clock(materialize(paired), self._clocks.read(), jump <= self._jump_days))
             .withColumn("day", utc_day(F.col("produced_at")))
             .select(*messages.columns, *_KEY, "clock", is_late.eqNullSafe(True).alias("is_late"))
             .withColumn("value", F.when(F.col("is_late"), F.col("value")))
@@ -79,7 +105,8 @@ class DailyCounts(TableJob):
     def _first_open_day(self, clocks: DataFrame) -> int | None:
         """In days since 1970. It never moves back, not even when a new partition starts with an older clock."""
         day = F.unix_date(utc_day(F.col("clock")))
-        reached = F.greatest(F.min(day), F.max(day) - self._idle_days) - self._grace_days
+        slowest = F.when(F.count("clock") == F.count("*"), F.min(day))
+        reached = F.greatest(slowest, F.max(day) - F.lit(self._idle_days).cast("int")) - self._grace_days
         return clocks.agg(F.greatest(reached, F.lit(self._clocks.note("first_open_day")).cast("int"))).first()[0]
 
 

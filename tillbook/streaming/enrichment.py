@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.calendar import month_number
 from tillbook.operators.messages import valid_messages, with_context
 from tillbook.schemas import CATEGORY_MONTH, FIGURES, SERIES_TREE
-from tillbook.sinks.parquet import write_parquet
+from tillbook.sinks.parquet import write_batch
 from tillbook.sinks.versioned import Batch
 from tillbook.sources.tables import read_parquet
 from tillbook.storage.folders import make_folder
@@ -41,7 +41,7 @@ class EnrichedFigures(TableJob):
         tree = read_parquet(self._spark, self._tree_location, SERIES_TREE)
         with cached(figures) as arrived:
             enriched = with_context(arrived, self._stored_a_year_before(arrived), tree)
-            write_parquet(enriched, f"{self._folder}/batch={batch.source}-{batch.number}")
+            write_batch(enriched, self._folder, f"{batch.source}-{batch.number}")
 
     def read(self) -> DataFrame:
         """One row per valid message."""

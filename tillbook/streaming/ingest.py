@@ -7,11 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.functions.calendar import utc_day
 from tillbook.operators.messages import byte_count, decode, valid_messages
 from tillbook.schemas import FIGURES, MESSAGE_FIELDS, MONTH_PARTITIONS, TOPIC_MESSAGES
+from tillbook.sinks.parquet import write_batch
 from tillbook.sinks.versioned import Batch, VersionedTable
 from tillbook.sources.tables import read_parquet
 from tillbook.sources.topics import Start, Topic
+from tillbook.storage.folders import exists, make_folder
 from tillbook.storage.scratch import cached
-from tillbook.streaming.runs import TableJob, start_append
+from tillbook.streaming.runs import TableJob, start_append, start_batches
 
 DEAD_LETTERS = f"{TOPIC_MESSAGES}, byte_count int, reason string"
 
@@ -39,17 +41,26 @@ def read_figures(spark: SparkSession, folder: str) -> DataFrame:
 
 def start_with_dead_letters(
     messages: DataFrame, folder: str, dead_letter_folder: str, checkpoint: str, interval: str | None = None
-) -> list[StreamingQuery]:
-    """Run :func:`start_figures`, and beside it a query that stores every other message with its bytes and reason.
+) -> StreamingQuery:
+    """Append the valid messages to folders by year and month, and store every other with its bytes and reason.
 
-    Each output has its own checkpoint and commit log, so each is written exactly once wherever the other stopped.
-    Dead letters can be turned on for a stream that has been running without them.
+    One stream decodes each message once, so the two outputs together are always all messages. Each batch writes to
+    folders of its own, which a repeated batch replaces. That takes the place of the commit log of
+    :func:`start_figures`, so an output belongs to one of the two from its start.
     """
-    rejected = decode(messages).dropna(subset="reason").withColumn("byte_count", byte_count()).drop(*MESSAGE_FIELDS)
-    return [
-        start_figures(messages, folder, checkpoint, interval),
-        start_append(rejected, dead_letter_folder, f"{checkpoint}/dead_letters", interval),
-    ]
+    if exists(messages.sparkSession, f"{folder}/_spark_metadata"):
+        raise ValueError(f"{folder} was written without dead letters: start on a new folder and checkpoint")
+    for output in (folder, dead_letter_folder):
+        make_folder(messages.sparkSession, output)
+
+    def route(arrived: DataFrame, batch: Batch) -> None:
+        name, is_valid = f"{batch.source}-{batch.number}", F.isnull("reason")
+        with cached(decode(arrived).withColumn("value", F.when(~is_valid, F.col("value")))) as decoded:
+            write_batch(decoded.where(is_valid).select(*MESSAGE_FIELDS), folder, name, MONTH_PARTITIONS)
+            rejected = decoded.where(~is_valid).withColumn("byte_count", byte_count()).drop(*MESSAGE_FIELDS)
+            write_batch(rejected, dead_letter_folder, name)
+
+    return start_batches(messages, route, checkpoint, interval)
 
 
 class DistinctFigures(TableJob):

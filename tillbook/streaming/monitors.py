@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.operators import traffic
 from tillbook.session import using_settings
 from tillbook.sinks.versioned import Batch, VersionedTable
+from tillbook.streaming.ordered import RANGE_MESSAGES, OrderedJob
 from tillbook.streaming.runs import TableJob, start_batches
 
 # Every state partition commits a file in every batch, which a few thousand rows a year do not warrant.
@@ -58,22 +59,23 @@ class ProducerSessions(TableJob):
         return self._table.read()
 
 
-class Lateness(TableJob):
-    """How far out of order each partition's messages arrive. Batches must follow the order of the offsets."""
+class Lateness(OrderedJob):
+    """How far out of order, by the sender's clock, each partition's messages arrive."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, range_messages: int = RANGE_MESSAGES):
         schema = (
             "topic_partition bigint, messages bigint, late bigint, over_hour bigint, over_day bigint, "
             "max_lateness_seconds bigint, last_offset bigint, clock timestamp"
         )
         self._table = VersionedTable(spark, folder, schema)
+        super().__init__(self._table, range_messages)
 
     def start(self, messages: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         """Start the stream without the messages' bytes, which play no part."""
         return super().start(messages.drop("value"), checkpoint, interval)
 
-    def apply(self, messages: DataFrame, batch: Batch) -> None:
-        """Measure the messages against the clocks that earlier batches left, and add them to the totals."""
+    def apply_range(self, messages: DataFrame, batch: Batch) -> None:
+        """Measure the messages against the clocks that earlier ones left, and add them to the totals."""
         clocked = traffic.with_clock(messages, self._table.read())
         self._table.merge(traffic.as_lateness(clocked), traffic.total_lateness, batch)
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import month_number
 from tillbook.functions.numbers import to_cents
-from tillbook.operators import releases
 from tillbook.operators.lookups import as_lookup, join_lookup
 from tillbook.operators.messages import (
     MESSAGE_ORDER,
@@ -19,8 +18,8 @@ from tillbook.operators.messages import (
     series_messages,
     valid_messages,
 )
-from tillbook.operators.sales import as_versions, current_versions, monthly_totals, summed_totals
-from tillbook.plans.transactions import current_sales_table
+from tillbook.operators.sales import as_versions, monthly_totals, summed_totals
+from tillbook.plans.transactions import current_sales_table, upsert_versions
 from tillbook.schemas import CATEGORY_MONTH, MONTHLY_TOTALS
 from tillbook.sinks.versioned import Batch, VersionedTable
 from tillbook.storage.scratch import cached
@@ -80,30 +79,6 @@ class RevisionAlerts(TableJob):
         return self._alerts.read()
 
 
-class CuratedOnArrival(TableJob):
-    """The curated figures, upserted from the lines of released files as they land.
-
-    Each figure keeps the release, path and line it came from, so an old release that lands late loses to it. They are
-    stored as they are released, a series' year to a row. Start the job on
-    :func:`tillbook.sources.text_files.stream_lines` of the raw folder.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 32):
-        """A file holds one series, and so rewrites one bucket. Give a large table more ``buckets`` from the start."""
-        claim = "struct<origin: string, ingest_date: date, sales: double>"
-        schema = ", ".join(["category string, year int", *(f"{month} {claim}" for month in releases.MONTH_COLUMNS)])
-        self._table = VersionedTable(spark, folder, schema, F.xxhash64("category"), buckets)
-
-    def apply(self, lines: DataFrame, batch: Batch) -> None:
-        """Let the lines' values compete with the stored ones of the series that they name."""
-        self._table.merge(releases.as_claims(releases.valid_values(lines)), releases.winning_claims, batch)
-
-    def read(self) -> DataFrame:
-        """The curated table, with each figure's ``ingest_date``."""
-        cells = releases.unpivot_months(self._table.read(), "claim")
-        return releases.as_curated(cells.select(*CATEGORY_MONTH, "claim.*"), "ingest_date")
-
-
 class LiveTotals(TableJob):
     """Monthly totals over the current version of every sale.
 
@@ -119,9 +94,17 @@ class LiveTotals(TableJob):
 
     def apply(self, sales: DataFrame, batch: Batch) -> None:
         """Upsert the sales, sum the buckets that they changed, and add all buckets' subtotals up."""
-        has_id = F.col("id").isNotNull()
-        self._sales.merge(as_versions(sales.where(has_id)), current_versions, batch, on=["id"])
+        with cached(sales):
+            upsert_versions(self._sales, sales, batch)
+            self._recount(sales, batch)
+        self._totals.overwrite(self._subtotals.read().groupBy(CATEGORY_MONTH).agg(*summed_totals()), batch)
 
+    def read(self) -> DataFrame:
+        """One row per category and month that still has sales, with revenue rounded to cents."""
+        return self._totals.read().withColumn("total_revenue", to_cents(F.col("total_revenue")))
+
+    def _recount(self, sales: DataFrame, batch: Batch) -> None:
+        has_id = F.col("id").isNotNull()
         buckets = self._sales.last_written_buckets()
         to_count = self._sales.read(buckets).unionByName(as_versions(sales.where(~has_id)))
         recounted = monthly_totals(
@@ -130,8 +113,3 @@ class LiveTotals(TableJob):
         still_valid = self._subtotals.read().where(~F.col("sales_bucket").isin(buckets).eqNullSafe(True))
         subtotals = still_valid.unionByName(recounted).groupBy(*CATEGORY_MONTH, "sales_bucket").agg(*summed_totals())
         self._subtotals.overwrite(subtotals, batch)
-        self._totals.overwrite(self._subtotals.read().groupBy(CATEGORY_MONTH).agg(*summed_totals()), batch)
-
-    def read(self) -> DataFrame:
-        """One row per category and month that still has sales, with revenue rounded to cents."""
-        return self._totals.read().withColumn("total_revenue", to_cents(F.col("total_revenue")))

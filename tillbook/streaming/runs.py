@@ -27,6 +27,8 @@ def start_append(
     spark = rows.sparkSession
     if child_names(spark, f"{folder}/_spark_metadata") and not exists(spark, f"{checkpoint}/offsets"):
         raise ValueError(f"{folder} was written under another checkpoint than {checkpoint}")
+    if child_names(spark, folder) and not exists(spark, f"{folder}/_spark_metadata"):
+        raise ValueError(f"{folder} holds files that a commit log would hide")
     writer = clustered(rows, partition_by).writeStream.format("parquet").partitionBy(*partition_by)
     with using_settings(spark, PARALLEL_WRITE):
         return _start(writer.options(path=folder, compression="snappy"), checkpoint, interval)
@@ -50,17 +52,6 @@ def start_batches(
     return _start(rows.writeStream.outputMode(output_mode).foreachBatch(apply_batch), checkpoint, interval)
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one of them fails, the others are stopped and its error is raised."""
-    running = list(queries)
-    try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(timeout=1)]
-    finally:
-        for query in running:
-            query.stop()
-
-
 class TableJob(ABC):
     """A stream whose state lives in stored tables. Batches can also be applied by hand, as for a backfill."""
 
