@@ -71,3 +71,15 @@ def downloads(*attempts: tuple) -> DataFrame:
         for number, (day, category, status, body) in enumerate(attempts)
     ]
     return frame(TABLES["survey_downloads"], rows)
+
+
+def sale(price: float | None, day: str | None = "2024-01-05", **fields: object) -> tuple:
+    """One kite sold as a toy at the price, unless ``fields`` say otherwise."""
+    usual = {"id": 1, "product": "Kite", "category": "Toys", "quantity": 1}
+    return tuple({**usual, "unit_price": price, "sale_date": day, "uploaded_at": NOON, **fields}.values())
+
+
+def monthly(category: str | None, first_year: int, sales: list[float | None]) -> list[tuple]:
+    """A series' stored figures from a January on. None is a missing month."""
+    months = ((first_year + at // 12, at % 12 + 1, value) for at, value in enumerate(sales))
+    return [(category, float(value), None, year, month) for year, month, value in months if value is not None]
