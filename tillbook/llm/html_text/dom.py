@@ -44,6 +44,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Classes such as tag-social name what a text is about, and not what the element is for.
+_TOPIC_CLASS = re.compile(r"\b(?:category|tag)-\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Numeric references far beyond Unicode, which Python refuses to convert if they are very long.
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{32,};?")
@@ -144,7 +146,7 @@ def _attribute_cues(attributes: str) -> int:
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role", "itemprop"):
-            for word in _NAME_WORD.findall(value):
+            for word in _NAME_WORD.findall(_TOPIC_CLASS.sub("", value)):
                 cues |= _CUE_OF_WORD.get(word.lower(), 0)
         elif name == "hidden" or name == "style" and _INVISIBLE.search(value):
             cues |= CUE["hidden"]

@@ -1,7 +1,7 @@
 """Composed pages whose main text is known, in the layouts that are common on the web.
 
 They teach the trees the layouts that a corpus's own marked-up pages lack. A page names its parts by tags, by classes or
-not at all. Its words are filler, since the features do not read them.
+not at all, or it names only its article. Its words are filler, since the features do not read them.
 """
 
 from random import Random
@@ -26,13 +26,17 @@ class _Composer(Random):
         self._naming = self.choice(("tags", "tags", "classes", "classes", "none"))
 
     def page(self) -> str:
+        kind = self.choice(("article", "article", "article", "content", ""))
+        article = self._article(kind)
+        if kind == "article" and self.random() < 0.2:
+            self._naming = "none"
         top = self._some(0.7, self._header, self._menu) + self._some(0.35, self._notice, self._advert)
         after = self._some(0.35, self._comments, self._sidebar, self._form, self._advert, self._sharing)
-        column = self._wrapped(self._article() + after)
+        column = self._wrapped(article + after)
         middle = self._wrapped(self._some(0.2, self._sidebar) + column + self._some(0.3, self._sidebar))
         return self._wrapped(top + middle + self._some(0.85, self._footer) + self._some(0.2, self._notice))
 
-    def _article(self) -> str:
+    def _article(self, kind: str) -> str:
         named = self._naming != "none"
         typical = self.choice((2, 10, 40, 80) if named else (40, 80))
         blocks = [self._paragraph(MAIN_WORD, typical)]
@@ -47,7 +51,7 @@ class _Composer(Random):
             title = self._part("header", title + self._some(0.5, self._sharing))
         if named:
             body += self._some(0.15, self._sharing, self._footer, self._comments, self._menu)
-        return self._part(self.choice(("article", "article", "article", "content", "")), title + body)
+        return self._part(kind, title + body + self._some(0.15, lambda: self._part("", self._links(4))))
 
     def _other_block(self, typical: int) -> str:
         short = [self._words(MAIN_WORD, 4) for _ in range(3)]
