@@ -95,9 +95,9 @@ def _tiles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     blocks = as_lookup(counted.select("node", "component", F.pmod(F.xxhash64("node"), "blocks").alias("block")))
 
     placed = join_lookup(shared, blocks, "node")
-    present = placed.select("bucket", F.col("block").alias("other")).distinct()
+    present = placed.groupBy("bucket").agg(F.collect_set("block").alias("others"))
     meetings = join_lookup(placed, present, "bucket").groupBy("node", "component", "block")
-    return meetings.agg(F.collect_set("other").alias("meets"))
+    return meetings.agg(F.array_distinct(F.flatten(F.collect_list("others"))).alias("meets"))
 
 
 def _verify(keyed: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
