@@ -7,24 +7,22 @@ take their places in the patterns by rank.
 """
 
 import heapq
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from itertools import groupby
-from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.per_text import per_text
-from tillbook.llm.token_ids import ID_BYTES, pack_ids, text_encoder
+from tillbook.llm.corpus import text_or_empty
+from tillbook.llm.token_ids import ID_BYTES, pack_ids, token_ids
 from tillbook.operators.lookups import join_lookup
 from tillbook.operators.ordering import with_position
 from tillbook.storage.scratch import materialize
 
 SEQUENCE_LENGTH = 2048
 
-_PIECES = "array<struct<start: bigint, length: bigint, doc_tokens: bigint, ids: binary>>"
 _SLOT_COLUMNS = ("length", "first_sequence", "first_offset", "repeats", "first_rank", "pieces")
 
 
@@ -43,22 +41,15 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_LE
     32-bit numbers. A null or empty text is the end id alone. Null ids are kept, and a repeated row is cut once for each
     time that it occurs. The tokenizer's file is read where the job is submitted, and travels with the tasks.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-
-    def prepare() -> Callable[[str], list[tuple]]:
-        encode, end = text_encoder(definition), pack_ids([end_id])
-
-        def cut(text: str) -> list[tuple]:
-            ids = encode(text) + end
-            count = len(ids) // ID_BYTES
-            return [
-                (start, min(capacity, count - start), count, ids[start * ID_BYTES : (start + capacity) * ID_BYTES])
-                for start in range(0, count, capacity)
-            ]
-
-        return cut
-
-    return docs.select("doc_id", F.inline(per_text(prepare, _PIECES, "text")))
+    all_ids = F.concat(token_ids(text_or_empty(), tokenizer_file), F.lit(pack_ids([end_id])))
+    count, start = F.call_function("div", F.length("all_ids"), F.lit(ID_BYTES)), F.col("start")
+    ids = F.substr("all_ids", (start * ID_BYTES + 1).cast("int"), F.lit(capacity * ID_BYTES))
+    length = F.least(count - start, F.lit(capacity))
+    return (
+        docs.select("doc_id", all_ids.alias("all_ids"))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), count - 1, F.lit(capacity))))
+        .select("doc_id", "start", length.alias("length"), count.alias("doc_tokens"), ids.alias("ids"))
+    )
 
 
 def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:

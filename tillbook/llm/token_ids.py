@@ -1,9 +1,13 @@
 """Turning texts into token ids, as little-endian unsigned 32-bit numbers."""
 
-import re
 import struct
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
@@ -11,10 +15,20 @@ ID_BYTES = 4
 # The letters of ASCII and Latin-1, and the marks that commonly follow a word.
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 _MARKS = ".,;:!?#*$%&"
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
-_PROBE = f"It's  a test,\n\nof 1234 Words{_MARKS} \tcamelCase e\u0301 \u0301 ΟΔΟΣ 東京 {_LETTERS}. "
-_REMEMBERED_WORDS = 750_000
-_REMEMBERED_WORD_BYTES = 40
+_PROBE = f"It's  a test,\n\nof 1234 Words{_MARKS} \tcamelCase é ́ ΟΔΟΣ 東京 {_LETTERS}. "
+
+Encoder = Callable[[pa.Array], pa.Array]
+
+
+def token_ids(text: Column, tokenizer_file: str) -> Column:
+    """The ids of a non-null text, without special tokens. The file is read here, and travels with the tasks."""
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+
+    @F.arrow_udf("binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(text_encoder(definition), batches)
+
+    return encode(F.make_valid_utf8(text))
 
 
 def pack_ids(ids: Sequence[int]) -> bytes:
@@ -22,47 +36,46 @@ def pack_ids(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def text_encoder(definition: str) -> Callable[[str], bytes]:
-    """A function from a text to its ids without special tokens, for a tokenizer in the JSON form of ``tokenizers``.
+def text_encoder(definition: str) -> Encoder:
+    """A function from an array of texts to their ids, for a tokenizer in the JSON form of ``tokenizers``.
 
     A tokenizer that drops white space gives each word the same ids wherever it stands. If a probe shows this one to be
-    of that kind, each word is encoded once and remembered, which is several times faster.
+    of that kind, each different word of an array is encoded only once, which is many times faster.
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def whole(text: str) -> bytes:
-        return pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
-
+    whole = _one_by_one(lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
     if not (tokenizer.normalizer and tokenizer.pre_tokenizer):
         return whole
-    by_word = _WordIds(tokenizer, whole).encode
-    return by_word if by_word(_PROBE) == whole(_PROBE) else whole
-
-
-class _WordIds(dict):
-    """The ids of a bounded number of words. Plain letters go straight to the tokenizer's model."""
-
-    def __init__(self, tokenizer: Tokenizer, whole: Callable[[str], bytes]):
-        self._model = tokenizer.model
-        self._whole = whole
-        normalise, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
-        self._spelling = {ord(letter): "".join(part for part, _ in split(normalise(letter))) for letter in _LETTERS}
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.encode().split()))
-
-    def __missing__(self, word: bytes) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word.decode())
-        if not plain:
-            ids = self._whole(word.decode())
-        elif plain[2]:
-            ids = self[plain[1].encode()] + self[plain[2].encode()]
-        else:
-            ids = pack_ids([token.id for token in self._model.tokenize(plain[1].translate(self._spelling))])
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _REMEMBERED_WORD_BYTES:
-            self[word] = ids
-        return ids
+    by_word, probe = _word_by_word(tokenizer, whole), pa.array([_PROBE])
+    return by_word if by_word(probe) == whole(probe) else whole
+
+
+def _word_by_word(tokenizer: Tokenizer, whole: Encoder) -> Encoder:
+    """Plain letters go straight to the tokenizer's model, spelled as its earlier steps would spell them."""
+    model = tokenizer.model
+    normalise, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    spelling = {ord(letter): "".join(part for part, _ in split(normalise(letter))) for letter in _LETTERS}
+    letters_only = _one_by_one(lambda word: [token.id for token in model.tokenize(word.translate(spelling))])
+
+    def encode_words(words: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_MARKS}]*$")
+        letters = pc.if_else(is_plain, pc.utf8_rtrim(words, _MARKS), "")
+        rest = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), words)
+        return pc.binary_join_element_wise(_once_each(letters, letters_only), _once_each(rest, whole), b"")
+
+    def encode(texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(texts)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, _once_each(words.values, encode_words)), b"")
+
+    return encode
+
+
+def _one_by_one(ids_of: Callable[[str], list[int]]) -> Encoder:
+    return lambda texts: pa.array([pack_ids(ids_of(text)) for text in texts.to_pylist()], pa.binary())
+
+
+def _once_each(texts: pa.Array, encode: Encoder) -> pa.Array:
+    different = texts.dictionary_encode()
+    return encode(different.dictionary).take(different.indices)
