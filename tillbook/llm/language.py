@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import evaluated_once
-from tillbook.llm.per_text import decoded, per_text
+from tillbook.llm.per_text import decoded, per_text, prefer_small_batches
 from tillbook.llm.sampling import sample_per_label
 
 UNDETERMINED = "und"
@@ -107,6 +107,7 @@ def _inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
                 texts[_DIMENSIONS] += len(dimensions) > 0
         yield pa.record_batch({"dimension": np.flatnonzero(texts), "texts": texts[texts > 0]})
 
+    prefer_small_batches()
     per_task = docs.select("text").mapInArrow(count, "dimension bigint, texts bigint")
     totals = per_task.groupBy("dimension").agg(F.sum("texts").alias("texts")).toArrow()
     texts = np.zeros(_DIMENSIONS + 1)

@@ -3,17 +3,29 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 # Only so many rows of a batch exist as Python objects at a time.
 _SLICE_ROWS = 256
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches() -> None:
+    """Have the active session send Python about 2 MB at a time, unless a size has been chosen. No result changes.
+
+    A task holds several copies of a batch outside the JVM's heap, which at Spark's default size is too much.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, "2m")
 
 
 def per_text(prepare: Callable[[], Callable], result_type: str, text: str, *others: str) -> Column:
     """The result of ``prepare()(text, *others)`` on each row. ``prepare`` runs once per task; null text is empty."""
+    prefer_small_batches()
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 

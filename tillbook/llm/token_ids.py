@@ -10,12 +10,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tillbook.llm.per_text import prefer_small_batches
+
 ID_BYTES = 4
 
+# More text at once repeats more of its words, and takes about eight times its size in memory.
+_BYTES_AT_ONCE = 16 * 1024**2
 # The letters of ASCII and Latin-1, and the marks that commonly follow a word.
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 _MARKS = ".,;:!?#*$%&"
-_PROBE = f"It's  a test,\n\nof 1234 Words{_MARKS} \tcamelCase é ́ ΟΔΟΣ 東京 {_LETTERS}. "
+_PROBE = f"It's  a test,\n\nof 1234 Words{_MARKS} \tcamelCase e\u0301 \u0301 ΟΔΟΣ 東京 {_LETTERS}. "
 
 Encoder = Callable[[pa.Array], pa.Array]
 
@@ -26,8 +30,10 @@ def token_ids(text: Column, tokenizer_file: str) -> Column:
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(text_encoder(definition), batches)
+        yield from map(text_encoder(definition), _regrouped(batches))
+        pa.default_memory_pool().release_unused()
 
+    prefer_small_batches()
     return encode(F.make_valid_utf8(text))
 
 
@@ -52,6 +58,17 @@ def text_encoder(definition: str) -> Encoder:
     return by_word if by_word(probe) == whole(probe) else whole
 
 
+def _regrouped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(texts.nbytes for texts in waiting) >= _BYTES_AT_ONCE:
+            joined, waiting = pa.concat_arrays(waiting), []
+            yield joined
+    if waiting:
+        yield pa.concat_arrays(waiting)
+
+
 def _word_by_word(tokenizer: Tokenizer, whole: Encoder) -> Encoder:
     """Plain letters go straight to the tokenizer's model, spelled as its earlier steps would spell them."""
     model = tokenizer.model
