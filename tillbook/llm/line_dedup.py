@@ -8,23 +8,23 @@ Only connection matters, so a large group never has all its pairs compared. Each
 frequent line near it, which connects most of a group. All pairs that are still apart are compared after that.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import evaluated_once
 from tillbook.llm.components import both_ways, connected_components, with_component
 from tillbook.llm.row_keys import precedence, row_key
-from tillbook.llm.simhash import close_pairs, simhash
+from tillbook.llm.simhash import close_pairs, simhashes
 from tillbook.operators.lookups import Lookup, as_lookup, join_lookup
 from tillbook.session import shuffle_tasks
 from tillbook.storage.scratch import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _LINE = ["fingerprint", "line_hash"]
-# Lines are first aligned in pieces of so many words, which bounds their distance from above at a linear cost.
-_PIECE_WORDS = (1, 200)
+_SIDES = ("line", "other")
+_PIECE_WORDS = 100
 
 
 @dataclass(frozen=True)
@@ -74,12 +74,10 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
 
 def _occurrences(keyed: DataFrame) -> DataFrame:
     lines = keyed.select("row_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return (
-        lines.where(F.col("line").rlike(_WORD.removesuffix("+")))
-        .withColumn("words", line_words(F.col("line")))
-        .withColumns({"hashes": word_hashes(F.col("words")), "line_hash": F.xxhash64("words")})
-        .select("row_key", "line_no", simhash(F.col("hashes")).alias("fingerprint"), "line_hash")
-    )
+    worded = lines.where(F.col("line").rlike(_WORD.removesuffix("+"))).withColumn("words", line_words(F.col("line")))
+    hashes = word_hashes(F.col("words")).alias("hashes")
+    hashed = simhashes(worded.select("row_key.*", "line_no", F.xxhash64("words").alias("line_hash"), hashes))
+    return hashed.select(F.struct("doc_id", "content_hash").alias("row_key"), "line_no", *_LINE)
 
 
 def _connect(keyed: DataFrame, nodes: DataFrame, match: LineMatch) -> Lookup:
@@ -125,32 +123,53 @@ def _pairs_still_apart(nodes: DataFrame, near: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: Lookup, match: LineMatch) -> DataFrame:
+    """The pairs that are similar enough. The exact distance is computed only where cheaper bounds leave that open."""
     spread = pairs.repartition(shuffle_tasks(pairs.sparkSession), "node", "partner")
-    both = join_lookup(join_lookup(spread, texts, "node"), _renamed(texts, "partner", "other_line"), "partner")
-    return both.where(_similar(F.col("line"), F.col("other_line"), match.min_similarity)).select("node", "partner")
+    both = join_lookup(join_lookup(materialize(spread), texts, "node"), _renamed(texts, "partner", "other"), "partner")
+    lengths = F.length("line"), F.length("other")
+    allowed = F.floor(F.greatest(*lengths) * (1 - match.min_similarity) + 1e-9).cast("int")
+    words = both.where(F.abs(lengths[0] - lengths[1]) <= allowed).select(
+        "node", "partner", allowed.alias("allowed"), *(F.split(side, " ").alias(side) for side in _SIDES)
+    )
+    middles = _trimmed_and_reversed(_trimmed_and_reversed(words)).withColumn("pair", evaluated_once(F.struct(*_SIDES)))
+
+    one, other, allowed = F.col("pair.line"), F.col("pair.other"), F.col("allowed")
+    exact = F.call_function("levenshtein", _spelled(one), _spelled(other), allowed)
+    similar = (_edits_by_word(one, other) <= allowed) | (_edits_by_piece(one, other) <= allowed) | (exact >= 0)
+    return middles.where(similar).select("node", "partner")
+
+
+def _trimmed_and_reversed(pairs: DataFrame) -> DataFrame:
+    """Drop the words that both sides start with, which leaves their distance as it is, and reverse the rest."""
+    first_difference = F.array_position(F.zip_with(*_SIDES, F.equal_null), False).cast("int")
+    rests = {side: F.reverse(F.slice(side, F.col("start"), F.size(side))) for side in _SIDES}
+    return pairs.withColumn("start", first_difference).withColumns(rests)
+
+
+def _edits_by_word(one: Column, other: Column) -> Column:
+    """An upper bound on the distance of two word arrays, which is close where words were only replaced."""
+
+    def edits(word: Column, other_word: Column) -> Column:
+        unmatched = F.length(F.coalesce(word, other_word)) + 1
+        return F.when(word == other_word, 0).otherwise(F.coalesce(F.levenshtein(word, other_word), unmatched))
 
+    return F.aggregate(F.zip_with(one, other, edits), F.lit(0), lambda total, more: total + more)
 
-def _similar(one: Column, other: Column, min_similarity: float) -> Column:
-    allowed = F.floor(F.greatest(F.length(one), F.length(other)) * (1 - min_similarity) + 1e-9).cast("int")
-    words = F.array(F.struct(F.split(one, " ").alias("one"), F.split(other, " ").alias("other")))
-    similar = F.call_function("levenshtein", one, other, allowed) >= 0
-    for size in reversed(_PIECE_WORDS):
-        similar = F.exists(words, _aligns_within(allowed, size)) | similar
-    return similar
 
+def _edits_by_piece(one: Column, other: Column) -> Column:
+    """An upper bound of linear cost for long arrays, which also allows for a few shifted words. Null for short ones."""
 
-def _aligns_within(allowed: Column, size: int) -> Callable[[Column], Column]:
-    """A test of two word arrays: whether ``allowed`` edits turn each piece of one into that piece of the other."""
+    def add_piece(total: Column, start: Column) -> Column:
+        return total + F.levenshtein(*(_spelled(F.slice(words, start, _PIECE_WORDS)) for words in (one, other)))
 
-    def aligns(pair: Column) -> Column:
-        def add_piece(edits: Column, start: Column) -> Column:
-            one, other = (F.concat_ws(" ", F.slice(words, start, size), F.lit("")) for words in (pair.one, pair.other))
-            return edits + F.levenshtein(one, other)
+    count = F.greatest(F.size(one), F.size(other))
+    starts = F.sequence(F.lit(1), count, F.lit(_PIECE_WORDS))
+    return F.when(count > 4 * _PIECE_WORDS, F.aggregate(starts, F.lit(0), add_piece))
 
-        starts = F.sequence(F.lit(1), F.greatest(F.size(pair.one), F.size(pair.other)), F.lit(size))
-        return (F.size(starts) > 1) & (F.aggregate(starts, F.lit(0), add_piece) <= allowed)
 
-    return aligns
+def _spelled(words: Column) -> Column:
+    """Each word followed by a space."""
+    return F.concat_ws(" ", words, F.lit(""))
 
 
 def _renamed(lookup: Lookup, *names: str) -> Lookup:
