@@ -5,7 +5,7 @@ MapReduce and Beyond", 2014). Neither step adds links, long chains shrink geomet
 only ever reduced to their minimum, so a hub is no burden.
 """
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillbook.operators.lookups import Lookup, as_lookup, join_lookup
@@ -31,19 +31,13 @@ def with_component(rows: DataFrame, components: Lookup) -> DataFrame:
     return join_lookup(rows, components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def both_ways(one: str, other: str, names: tuple[str, str]) -> Column:
-    """A generator of a link's two directions, under the given column names."""
-    ways = [F.struct(F.col(a).alias(names[0]), F.col(b).alias(names[1])) for a, b in ((one, other), (other, one))]
-    return F.inline(F.array(*ways))
-
-
 def _stored(links: DataFrame) -> DataFrame:
     return materialize(links.where(F.col("high") != F.col("low")).distinct())
 
 
 def _least_neighbours(links: DataFrame) -> tuple[Lookup, bool]:
     """The least of each node and its neighbours, and whether the graph consists of stars around such nodes."""
-    neighbours = links.select(both_ways("high", "low", ("node", "other")))
+    neighbours = links.select(F.stack(F.lit(2), "high", "low", "low", "high").alias("node", "other"))
     extremes = neighbours.groupBy("node").agg(F.min("other").alias("least"), F.max("other").alias("greatest"))
     unsettled = (F.col("least") < F.col("node")) & (F.col("least") != F.col("greatest"))
     progress = Observation()

@@ -5,7 +5,7 @@ if their SimHash fingerprints are close and their edit similarity confirms it. O
 links connect, the first stays.
 
 Only connection matters, so a large group never has all its pairs compared. Each node is first compared with the most
-frequent line near it, which connects most of a group. All pairs that are still apart are compared after that.
+frequent line of its buckets, which connects most of a group. Close pairs that are still apart are compared next.
 """
 
 from dataclasses import dataclass
@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import evaluated_once
-from tillbook.llm.components import both_ways, connected_components, with_component
+from tillbook.llm.components import connected_components, with_component
 from tillbook.llm.row_keys import precedence, row_key
-from tillbook.llm.simhash import close_pairs, simhashes
+from tillbook.llm.simhash import BlockIndex, simhashes
 from tillbook.operators.lookups import Lookup, as_lookup, join_lookup
 from tillbook.session import shuffle_tasks
 from tillbook.storage.scratch import materialize
@@ -58,15 +58,14 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
     stays null and has no lines. Rows that repeat both id and text are one document, and each gets its result.
     """
     keyed = docs.select(row_key(), "text")
-    occurrences = materialize(_occurrences(keyed))
+    occurrences, doubtful = _possible_repeats(materialize(_occurrences(keyed)), match.max_distance)
     nodes = occurrences.groupBy(*_LINE).agg(F.min(precedence("line_no")).alias("first"), F.count("*").alias("copies"))
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
-    groups = _connect(keyed, nodes, match)
-    earliest = join_lookup(nodes, groups, "node").groupBy("component").agg(F.min("first").alias("keeper"))
-    repeated = join_lookup(nodes, groups, "node", "left").where((F.col("copies") > 1) | F.isnotnull("component"))
-    keepers = join_lookup(repeated, earliest, "component", "left")
-    keepers = keepers.select(*_LINE, F.coalesce("keeper", "first").alias("keeper"))
+    suspects = materialize(join_lookup(nodes, doubtful, "fingerprint", "left_semi"))
+    grouped = with_component(nodes, _connect(keyed, suspects, match))
+    earliest = grouped.groupBy("component").agg(F.min("first").alias("keeper"))
+    keepers = join_lookup(grouped, earliest, "component").select(*_LINE, "keeper")
     dropped = join_lookup(occurrences, keepers, _LINE).where(precedence("line_no") != F.col("keeper"))
     by_document = dropped.groupBy("row_key").agg(F.sort_array(F.collect_set("line_no")).alias("dropped_lines"))
     return _rewritten(join_lookup(keyed, by_document, "row_key", "left"))
@@ -80,17 +79,23 @@ def _occurrences(keyed: DataFrame) -> DataFrame:
     return hashed.select(F.struct("doc_id", "content_hash").alias("row_key"), "line_no", *_LINE)
 
 
+def _possible_repeats(occurrences: DataFrame, max_distance: int) -> tuple[DataFrame, Lookup]:
+    """The occurrences that are close to another, and each ``fingerprint`` whose line is close to a different line."""
+    is_shared = (F.min("line_hash") != F.max("line_hash")).alias("is_shared")
+    prints = materialize(occurrences.groupBy("fingerprint").agg((F.count("*") > 1).alias("is_repeated"), is_shared))
+    neighboured = BlockIndex(prints.select("fingerprint"), max_distance).with_a_neighbour()
+    doubtful = as_lookup(neighboured.union(prints.where("is_shared").select("fingerprint")).distinct())
+    wanted = doubtful.rows.union(prints.where("is_repeated").select("fingerprint"))
+    return materialize(join_lookup(occurrences, wanted, "fingerprint", "left_semi")), doubtful
+
+
 def _connect(keyed: DataFrame, nodes: DataFrame, match: LineMatch) -> Lookup:
     """The ``component`` of each ``node`` that has a link."""
-    prints = materialize(nodes.groupBy("fingerprint").count())
-    close = close_pairs(prints, match.max_distance).select(both_ways("fingerprint", "other", ("fingerprint", "other")))
-    shared = prints.where(F.col("count") > 1).select("fingerprint", F.col("fingerprint").alias("other"))
-    near = materialize(close.unionByName(shared))
-
-    suspects = materialize(join_lookup(nodes, near.select("fingerprint").distinct(), "fingerprint", "left_semi"))
-    texts = as_lookup(_normalised_lines(keyed, suspects))
-    groups = connected_components(_verified(_pairs_with_leaders(suspects, near), texts, match))
-    links = materialize(_verified(_pairs_still_apart(with_component(suspects, groups), near), texts, match))
+    texts = as_lookup(_normalised_lines(keyed, nodes))
+    led = BlockIndex(nodes.select("fingerprint", "copies", "node"), match.max_distance).with_leaders("copies", "node")
+    followers = led.select("node", F.col("leader.node").alias("partner")).where(F.col("node") != F.col("partner"))
+    groups = connected_components(_verified(followers, texts, match))
+    links = materialize(_verified(_pairs_still_apart(with_component(nodes, groups), match.max_distance), texts, match))
     return groups if links.isEmpty() else connected_components(links.union(groups.rows))
 
 
@@ -102,22 +107,11 @@ def _normalised_lines(keyed: DataFrame, nodes: DataFrame) -> DataFrame:
     return split.select("lines", F.inline("wanted")).select("node", line.alias("line")).distinct()
 
 
-def _pairs_with_leaders(nodes: DataFrame, near: DataFrame) -> DataFrame:
-    """Each ``node`` with one ``partner``: the most frequent line near it, if that outranks the node."""
-    rank = F.struct("copies", "node")
-    leaders = nodes.groupBy(F.col("fingerprint").alias("other")).agg(F.max(rank).alias("leader"))
-    best = join_lookup(near, leaders, "other").groupBy("fingerprint").agg(F.max("leader").alias("leader"))
-    followers = join_lookup(nodes, best, "fingerprint").where(rank < F.col("leader"))
-    return followers.select("node", F.col("leader.node").alias("partner"))
-
-
-def _pairs_still_apart(nodes: DataFrame, near: DataFrame) -> DataFrame:
-    """Each ``node`` with every ``partner`` near it in a later component. Connected nodes are never paired."""
-    own, others = ["fingerprint", "component"], ["other", "other_component"]
+def _pairs_still_apart(nodes: DataFrame, max_distance: int) -> DataFrame:
+    """Each ``node`` with every close ``partner`` in a later component. Connected nodes are never paired."""
+    own, others = ["fingerprint", "component"], ["other_fingerprint", "other_component"]
     members = as_lookup(nodes.select(*own, "node"))
-    cells = as_lookup(members.rows.select(*own).distinct())
-    meetings = join_lookup(join_lookup(near, cells, "fingerprint"), _renamed(cells, *others), "other")
-    apart = meetings.where(F.col("component") < F.col("other_component"))
+    apart = BlockIndex(materialize(members.rows.select(*own).distinct()), max_distance).pairs("component")
     pairs = join_lookup(join_lookup(apart, members, own), _renamed(members, *others, "partner"), others)
     return pairs.select("node", "partner")
 
