@@ -45,8 +45,8 @@ def line_words(line: Column) -> Column:
 
 
 def word_hashes(words: Column) -> Column:
-    """The features of a line. Each word votes once, or the commonest words would make all long lines look alike."""
-    return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
+    """The hash of each word."""
+    return F.transform(words, lambda word: F.xxhash64(word))
 
 
 def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
@@ -73,9 +73,9 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
 
 def _occurrences(keyed: DataFrame) -> DataFrame:
     lines = keyed.select("row_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    worded = lines.where(F.col("line").rlike(_WORD.removesuffix("+"))).withColumn("words", line_words(F.col("line")))
-    hashes = word_hashes(F.col("words")).alias("hashes")
-    hashed = simhashes(worded.select("row_key.*", "line_no", F.xxhash64("words").alias("line_hash"), hashes))
+    worded = lines.select("row_key.*", "line_no", word_hashes(line_words(F.col("line"))).alias("hashes"))
+    # Each word votes once, or the commonest words would make all long lines look alike.
+    hashed = simhashes(worded.withColumns({"line_hash": F.xxhash64("hashes"), "hashes": F.array_distinct("hashes")}))
     return hashed.select(F.struct("doc_id", "content_hash").alias("row_key"), "line_no", *_LINE)
 
 
