@@ -6,11 +6,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from tillbook.operators.ordering import with_position
 from tillbook.operators.uploads import column_history
 from tillbook.sinks.catalog import TableName, add_columns, identifier, literal, register_table, unregister_table
+from tillbook.sources.footers import stored_schema
 from tillbook.sources.text_files import read_ordered_lines
 
 log = logging.getLogger(__name__)
@@ -29,10 +30,11 @@ class ColumnChanges(NamedTuple):
 def crawl_parquet_folder(spark: SparkSession, folder: str, table: TableName) -> ColumnChanges:
     """Create or update an external table from the columns, types and partitions that a Parquet folder really has.
 
-    Only the files' footers are read, by the executors. Files that disagree with each other on a type fail the crawl.
+    Only the files' footers are read, and no file is rewritten. Where files disagree, a column takes the wider type. If
+    no type can read them all, the crawl fails and leaves the table as it was.
     """
-    found = spark.read.parquet(folder, mergeSchema=True).schema
-    in_files = spark.read.parquet(folder, mergeSchema=True, recursiveFileLookup=True).columns
+    columns = stored_schema(spark, folder)
+    found, in_files = spark.read.schema(columns).parquet(folder).schema, columns.names
     partitions = [name for name in found.names if name not in in_files]
     present = {field.name.casefold(): field for field in found}
     known = {field.name.casefold(): field for field in table.read(spark).schema} if table.exists(spark) else {}
@@ -52,6 +54,29 @@ def crawl_parquet_folder(spark: SparkSession, folder: str, table: TableName) ->
     return ColumnChanges(new.names, vanished, retyped)
 
 
+def column_report(rows: DataFrame, before: StructType) -> DataFrame:
+    """Show in one scan that a table still reads after its columns have changed.
+
+    Each column has its type before and after, and the number of its values that are ``filled``. A number column whose
+    type has changed also has its ``total``, to hold against the source's.
+    """
+    earlier = {field.name: field.dataType.simpleString() for field in before}
+    reports = []
+    for field in rows.schema:
+        value, data_type = F.col(identifier(field.name)), field.dataType.simpleString()
+        is_summed = isinstance(field.dataType, NumericType) and earlier.get(field.name, data_type) != data_type
+        reports.append(
+            F.struct(
+                F.lit(field.name).alias("column_name"),
+                F.lit(earlier.get(field.name)).cast("string").alias("type_before"),
+                F.lit(data_type).alias("type_after"),
+                F.count(value).alias("filled"),
+                (F.sum(value.cast("double")) if is_summed else F.lit(None).cast("double")).alias("total"),
+            )
+        )
+    return rows.agg(F.array(reports).alias("reports")).select(F.inline("reports"))
+
+
 def sync_catalog_columns(spark: SparkSession, input_location: str, table: TableName, table_folder: str) -> DataFrame:
     """Give the table a text column for every name that a header has ever had, and return each column's history.
 

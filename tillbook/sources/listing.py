@@ -34,6 +34,10 @@ class Listing:
         """The files that Spark's readers pass over."""
         return self.files.where(_is_hidden(file_name(F.col("key"))))
 
+    def visible(self) -> DataFrame:
+        """The files that Spark's readers take: neither they nor any of their folders are hidden."""
+        return self.files.where(~F.exists(F.split("key", "/"), _is_hidden))
+
     def read(self, files: DataFrame) -> DataFrame:
         """``file_path`` and ``line`` of some of the files. One that cannot be opened gives no lines."""
         spread = files.repartition(shuffle_tasks(files.sparkSession), "key")
@@ -41,13 +45,15 @@ class Listing:
         return lines.withColumn("line", F.col("line").cast("string"))
 
 
-def list_files(spark: SparkSession, folder: str, suffixes: Sequence[str]) -> Listing:
-    """The files with one of the suffixes. The folder's children are shared out among the tasks."""
+def list_files(spark: SparkSession, folder: str, suffixes: Sequence[str] = ()) -> Listing:
+    """The files with one of the suffixes, or else all. The folder's children are shared out among the tasks."""
     uri = as_uri(spark, folder)
     top = spark.range(1, numPartitions=1).select(F.lit("").alias("key"), F.lit(None).cast("long").alias("bytes"))
     children = top.mapInArrow(partial(_expand_folders, uri, False), _ENTRIES).repartition(shuffle_tasks(spark), "key")
     entries = children.mapInArrow(partial(_expand_folders, uri, True), _ENTRIES)
-    wanted = (F.col("bytes") > 0) & F.substring_index("key", ".", -1).isin(*suffixes)
+    wanted = F.col("bytes") > 0
+    if suffixes:
+        wanted &= F.substring_index("key", ".", -1).isin(*suffixes)
     path = F.concat(F.lit(absolute(spark, folder)), "key").alias("file_path")
     return Listing(uri, materialize(entries.where(wanted).select(path, "key")))
 
