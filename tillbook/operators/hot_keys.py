@@ -37,7 +37,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     rows are copies of each other.
     """
     slot = F.pmod(F.xxhash64(*keys), _SLOTS).cast("int")
-    counts = rows.groupBy(slot.alias("slot")).count().toArrow().to_pydict()
-    rows_per_task = sum(counts["count"]) / shuffle_tasks(rows.sparkSession)
-    tasks = {at: math.ceil(count / rows_per_task) for at, count in zip(counts["slot"], counts["count"], strict=True)}
+    counts = dict(rows.groupBy(slot).count().collect())
+    rows_per_task = sum(counts.values()) / shuffle_tasks(rows.sparkSession)
+    tasks = {at: math.ceil(count / rows_per_task) for at, count in counts.items()}
     return HotKeys(slot, {at: filled for at, filled in tasks.items() if filled > _TOLERATED_TASKS})
