@@ -1,9 +1,17 @@
-"""Curating real files as they land."""
+"""Curating and summing real files as they land."""
+
+from datetime import date
+
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support.compare import rows_of
+from tests.support.faults import stopping_at
 from tests.support.tables import parquet_files, write_files, year_line
+from tillbook.cli.streams import curate_on_arrival, totals_on_arrival
+from tillbook.session import using_settings
 from tillbook.sinks.catalog import TableName
-from tillbook.streaming.arrivals import CuratedOnArrival, CuratedTable
+from tillbook.streaming.arrivals import CuratedOnArrival, CuratedTable, TotalsOnArrival
 
 
 def test_a_new_file_reaches_the_views_and_writes_only_what_it_changes(spark, tmp_path, table):
@@ -24,3 +32,38 @@ def test_a_new_file_reaches_the_views_and_writes_only_what_it_changes(spark, tmp
     assert {file.rpartition("/")[0] for file in curated_before - parquet_files(curated)} == {"year=2024/month=2"}
     (added,) = parquet_files(state) - state_before
     assert rows_of(spark.read.parquet(str(state / added)), "category") == [("_total",)]
+
+
+def test_files_count_as_a_fixed_category_and_an_unreadable_one_is_named(spark, tmp_path, table, caplog):
+    # The made-up checksum does not match, so reading c.csv fails.
+    files = {f"{name}.csv": year_line(2024, sales, rest=0) for name, sales in (("a", 2000), ("b", 3000), ("c", 4000))}
+    write_files(tmp_path / "raw/ingest_date=2026-01-15", files | {".c.csv.crc": "crc\0\0\0\2\0nope"})
+    raw, curated, state, checkpoint = (str(tmp_path / name) for name in ("raw", "curated", "state", "checkpoint"))
+    curate_on_arrival(spark, raw, curated, table, state, checkpoint, category="all")
+
+    assert rows_of(table.read(spark), "category", "year", "month", "sales") == [("all", 2024, 1, 3000)]
+    warnings = [record.args for record in caplog.records if record.levelname == "WARNING"]
+    assert warnings == [(f"file:{raw}/ingest_date=2026-01-15/c.csv",)]
+
+
+def test_each_sales_file_reaches_both_marts_once_through_stops_and_idle_runs(spark, tmp_path, table):
+    processed = tmp_path / "processed"
+
+    def arrive(files: dict[str, str]) -> list[tuple]:
+        with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+            totals_on_arrival(spark, write_files(tmp_path / "raw", files), str(processed), table.database)
+        return rows_of(TotalsOnArrival(spark, str(processed), table.database).read())
+
+    def marts(units: int, revenue: float, sales: int) -> list[tuple]:
+        month = date(2024, 1, 1)
+        return [("by_category", "toys", None, units, revenue, sales), ("over_time", None, month, units, revenue, None)]
+
+    assert arrive({}) == []
+    several_splits = "category,quantity,unit_price,sale_date\n" + "toys,1,2.5,2024-01-05\n" * 100
+    assert arrive({"b.csv": several_splits}) == marts(100, 250, 100)
+    with stopping_at(TotalsOnArrival, "register", call=2), pytest.raises(StreamingQueryException):
+        arrive({"_a.csv": "sale_date,unit_price,quantity,category\r\n2024-01-31,10,3,toys\r\n"})
+    assert arrive({}) == marts(103, 280, 101)
+    before = parquet_files(processed)
+    assert arrive({}) == marts(103, 280, 101)
+    assert parquet_files(processed) == before

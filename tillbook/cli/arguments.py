@@ -46,6 +46,7 @@ ARGUMENTS = {
     "dead_letters": {"metavar": "FOLDER", "help": "keep the rejected messages here"},
     "data_dir": {"help": "folder of Parquet tables"},
     "save": {"metavar": "FOLDER", "help": "write the result to a new Parquet folder instead of showing its top"},
+    "database": {"help": "database for the job's table and views"},
     "table": {"type": table_name, "help": "DATABASE.TABLE"},
     "clean": {"type": table_name, "help": "DATABASE.TABLE for the good records"},
     "quarantine": {"type": table_name, "help": "DATABASE.TABLE for the bad records"},

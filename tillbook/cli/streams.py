@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.cli.reports import show_or_save
+from tillbook.operators.releases import CurationRules
 from tillbook.plans import figures
 from tillbook.schemas import FIGURES, SALE_TRANSACTIONS
 from tillbook.sinks.catalog import TableName
 from tillbook.sources.tables import read_parquet, stream_parquet
 from tillbook.sources.topics import Start, Topic
 from tillbook.streaming import compaction, ingest
-from tillbook.streaming.arrivals import CuratedOnArrival, CuratedTable
+from tillbook.streaming.arrivals import CuratedOnArrival, CuratedTable, TotalsOnArrival
 from tillbook.streaming.enrichment import EnrichedFigures
 from tillbook.streaming.ordered import OrderedJob
 from tillbook.streaming.revisions import LiveTotals
@@ -73,9 +74,21 @@ def curate_on_arrival(
     state: str,
     checkpoint: str,
     interval: str | None = None,
+    category: str | None = None,
 ) -> None:
     """Upsert the figures of the files that have landed since the last run into the curated table and its views."""
-    CuratedOnArrival(spark, state, CuratedTable(curated, table)).follow(raw, checkpoint, interval)
+    job = CuratedOnArrival(spark, state, CuratedTable(curated, table), rules=CurationRules(category=category))
+    job.follow(raw, checkpoint, interval)
+
+
+def totals_on_arrival(
+    spark: SparkSession, uploads: str, processed: str, database: str, interval: str | None = None
+) -> None:
+    """Add the sales files (*.csv) that have landed since the last run to the monthly totals and both marts.
+
+    The processed folder also keeps the job's progress and earlier totals, so read it through the database.
+    """
+    TotalsOnArrival(spark, processed, database).follow(uploads, f"{processed}/_checkpoint", interval)
 
 
 def live_totals(
@@ -106,4 +119,4 @@ def _keep_current(job: TableJob, rows: DataFrame, checkpoint: str, interval: str
     show_or_save(job.read(), save)
 
 
-COMMANDS = (stream, enrich, follow, curate_on_arrival, live_totals, publish, backfill, compact)
+COMMANDS = (stream, enrich, follow, curate_on_arrival, totals_on_arrival, live_totals, publish, backfill, compact)

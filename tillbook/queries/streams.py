@@ -6,20 +6,22 @@ replayed in several deliveries, and the job is stopped after each and started ag
 
 from collections.abc import Callable, Iterable
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import utc_midnight
 from tillbook.operators.figures import month_contents
+from tillbook.operators.releases import ingest_date_of
 from tillbook.queries.workspace import Workspace
 from tillbook.schemas import MONTH_PARTITIONS
 from tillbook.sources.replay import replay, replay_scattered, replay_topic
 from tillbook.sources.tables import BYTES_PER_BATCH, read_parquet, read_table, stream_table, table_location
 from tillbook.sources.topics import FolderTopic
+from tillbook.storage.scratch import materialize
 from tillbook.streaming import ingest
-from tillbook.streaming.arrivals import CuratedOnArrival
+from tillbook.streaming.arrivals import CuratedOnArrival, CuratedTable, TotalsOnArrival
 from tillbook.streaming.compaction import compact
 from tillbook.streaming.daily_counts import DailyCounts
 from tillbook.streaming.enrichment import EnrichedFigures
@@ -169,6 +171,38 @@ def survey_curate_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     return _catch_up(spark, CuratedOnArrival, files)
 
 
+def survey_arrival_to_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly growth view as SQL readers see it after each ``run`` of the job that curates arriving files.
+
+    The releases from before 2026 arrive for run 1 and all others for run 2. Each run upserts the registered table by
+    year and month, under views that are created once.
+    """
+    work = Workspace(spark)
+    curated = CuratedTable(work.folder("curated"), work.table("retail_sales"))
+    job = CuratedOnArrival(spark, work.folder("state"), curated)
+    job.register()
+    delivery = F.when(ingest_date_of(F.col("file_path")) < date(2026, 1, 1), 0).otherwise(1)
+    growth, readings = work.table("retail_sales_yoy_growth"), []
+    for run, files in enumerate(replay(read_table(spark, data_dir, "landing_lines"), delivery, 2), 1):
+        job.start(files, work.folder("checkpoint")).awaitTermination()
+        readings.append(materialize(growth.read(spark).select(F.lit(run).alias("run"), "*")))
+    return reduce(DataFrame.unionByName, readings)
+
+
+def uploads_arrival_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both marts, as views on monthly totals to which the files of ``upload_lines`` are added in three runs.
+
+    The ``mart`` ``by_category`` has a row per category, of any length, and ``over_time`` one per ``sale_month``. Nulls
+    form groups too, repeated records count, and the order in which the files arrive does not matter.
+    """
+    work = Workspace(spark)
+    job = TotalsOnArrival(spark, work.folder("processed"), work.table("sales_processed").database)
+    job.register()
+    for files in replay_scattered(read_table(spark, data_dir, "upload_lines"), 3, "file_path", batch_bytes=None):
+        job.start(files, work.folder("checkpoint")).awaitTermination()
+    return job.read()
+
+
 def _catch_up(
     spark: SparkSession, open_job: Callable[[SparkSession, str], TableJob], deliveries: Iterable[DataFrame]
 ) -> DataFrame:

@@ -8,7 +8,10 @@ from tillbook.queries.shared_sql import (
     SALES,
     monthly_totals,
     released_cells,
+    snapped,
+    yearly_growth,
 )
+from tillbook.queries.uploads_sql import UPLOADS_TO_PROCESSED
 
 _PRODUCED_DAY = "make_timestamp(epoch_us(produced_at))::DATE"
 
@@ -97,3 +100,20 @@ SELECT * REPLACE (round(total_revenue, 2) AS total_revenue) FROM ({monthly_total
 """
 
 SURVEY_CURATE_ON_ARRIVAL = f"WITH {released_cells()} SELECT * FROM curated"
+
+SURVEY_ARRIVAL_TO_VIEWS = f"""
+WITH {released_cells()}, early AS (
+    SELECT category, year, month, arg_max(sales, ingest_date) AS sales
+    FROM releases WHERE ingest_date < DATE '2026-01-01' GROUP BY category, year, month
+)
+SELECT 1 AS run, * FROM (WITH {yearly_growth("early")} SELECT * FROM yearly_growth)
+UNION ALL SELECT 2, * FROM (WITH {yearly_growth("curated")} SELECT * FROM yearly_growth)
+"""
+
+UPLOADS_ARRIVAL_TO_MARTS = f"""
+SELECT if(grouping(category) = 0, 'by_category', 'over_time') AS mart, category,
+       make_date(year, month, 1) AS sale_month, sum(total_quantity)::BIGINT AS total_quantity,
+       {snapped("sum(total_revenue)")} AS total_revenue,
+       if(grouping(category) = 0, sum(transaction_count), NULL)::BIGINT AS transaction_count
+FROM ({UPLOADS_TO_PROCESSED}) GROUP BY GROUPING SETS ((category), (year, month))
+"""

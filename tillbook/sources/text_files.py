@@ -5,9 +5,10 @@ A location is either a folder of text files, or a *line archive*: a Parquet tabl
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook import schemas
@@ -16,7 +17,7 @@ from tillbook.operators.lookups import join_lookup
 from tillbook.sources.listing import list_files
 from tillbook.sources.tables import ANY_AGE, BYTES_PER_BATCH, read_parquet, stream_parquet
 from tillbook.storage.folders import exists, make_folder
-from tillbook.storage.scratch import materialize, temporary_copies
+from tillbook.storage.scratch import cached, materialize, temporary_copies
 
 log = logging.getLogger(__name__)
 
@@ -45,8 +46,7 @@ def read_lines(spark: SparkSession, location: str, suffixes: Sequence[str], subf
     listing = list_files(spark, folder, suffixes)
     visible = _with_origin(spark.read.options(**_line_options(suffixes)).text(folder))
     lines = materialize(visible.unionByName(listing.read(listing.hidden())))
-    for file in listing.files.join(lines.select("file_path").distinct(), "file_path", "left_anti").toLocalIterator():
-        log.warning("skipped %s, which could not be read", file.file_path)
+    _report_unread(listing.files, lines)
     return lines
 
 
@@ -54,35 +54,60 @@ class ArrivingLines:
     """The lines of :func:`read_lines` as a stream. Each file is read once, however old its modification time.
 
     Spark's file source passes over names that start with a dot or an underscore. Such files reach the stream through a
-    line archive in the ``checkpoint`` folder, to which :meth:`look_for_hidden_files` adds them.
+    line archive in the ``checkpoint`` folder, to which :meth:`expecting_files` adds them.
+
+    With ``as_csv``, no file is parted from its header by the end of a batch, so all that is new in a line archive makes
+    one batch. A carriage return before a line feed then belongs to the line end.
     """
 
-    def __init__(self, spark: SparkSession, location: str, suffixes: Sequence[str], checkpoint: str):
+    def __init__(
+        self, spark: SparkSession, location: str, suffixes: Sequence[str], checkpoint: str, as_csv: bool = False
+    ):
         self._spark = spark
         self._location = location
         self._suffixes = suffixes
+        self._as_csv = as_csv
         self._archive = location if is_line_archive(location) else f"{checkpoint}/hidden_files.parquet"
-        for folder in (location, self._archive):
+        self._received = f"{checkpoint}/received_files"
+        for folder in (location, self._archive, self._received):
             make_folder(spark, folder)
 
     def stream(self) -> DataFrame:
-        """``file_path`` and ``line``, in batches of bounded size."""
-        archived = stream_parquet(self._spark, self._archive, schemas.TEXT_LINES).select("file_path", "line")
+        """The lines, in batches of bounded size. Pass each batch through :meth:`receiving`."""
+        batch_bytes = None if self._as_csv else BYTES_PER_BATCH
+        archived = stream_parquet(self._spark, self._archive, schemas.TEXT_LINES, batch_bytes)
         if is_line_archive(self._location):
             return archived
         options = _line_options(self._suffixes) | {"maxFileAge": ANY_AGE, "maxBytesPerTrigger": BYTES_PER_BATCH}
-        return _with_origin(self._spark.readStream.options(**options).text(self._location)).unionByName(archived)
-
-    def look_for_hidden_files(self) -> None:
-        """Hand the stream the hidden files that have arrived since the last look."""
+        line_no = F.when(F.col("_metadata.file_block_start") > 0, _AFTER_FIRST_SPLIT).alias("line_no")
+        lines = _with_origin(self._spark.readStream.options(**options).text(self._location), line_no)
+        lines = lines.unionByName(archived)
+        return lines.withColumn("line", F.rtrim("line", F.lit("\r"))) if self._as_csv else lines
+
+    @contextmanager
+    def receiving(self, batch: DataFrame) -> Iterator[DataFrame]:
+        """A batch's lines, read once, where each file's first has its least ``line_no``. Notes which files came."""
+        with cached(batch.withColumn("line_no", F.coalesce("line_no", F.monotonically_increasing_id()))) as lines:
+            yield lines
+            lines.select("file_path").distinct().write.parquet(self._received, mode="append")
+
+    @contextmanager
+    def expecting_files(self) -> Iterator[None]:
+        """Surround a block in which the stream catches up with the files that have arrived.
+
+        Before it, the stream is handed the new hidden files. After it, a warning names each file that gave no line.
+        """
         if is_line_archive(self._location):
+            yield
             return
         with temporary_copies(self._spark):
             listing = list_files(self._spark, self._location, self._suffixes)
-            seen = read_parquet(self._spark, self._archive, schemas.TEXT_LINES).select("file_path").distinct()
-            new = listing.hidden().join(seen, "file_path", "left_anti")
+            new = _without_lines(listing.hidden(), read_parquet(self._spark, self._archive, schemas.TEXT_LINES))
             if not new.isEmpty():
-                listing.read(new).write.parquet(self._archive, mode="append")
+                numbered = listing.read(new).withColumn("line_no", F.monotonically_increasing_id())
+                numbered.write.parquet(self._archive, mode="append")
+            yield
+            _report_unread(listing.files, read_parquet(self._spark, self._received, "file_path string"))
 
 
 def read_ordered_lines(
@@ -127,5 +152,14 @@ def _line_options(suffixes: Sequence[str]) -> dict[str, str]:
     }
 
 
-def _with_origin(files: DataFrame) -> DataFrame:
-    return files.select(source_file_path().alias("file_path"), F.col("value").alias("line"))
+def _with_origin(files: DataFrame, *more: Column) -> DataFrame:
+    return files.select(source_file_path().alias("file_path"), F.col("value").alias("line"), *more)
+
+
+def _without_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
+    return files.join(lines.select("file_path").distinct(), "file_path", "left_anti")
+
+
+def _report_unread(files: DataFrame, lines: DataFrame) -> None:
+    for file in _without_lines(files, lines).toLocalIterator():
+        log.warning("skipped %s, which could not be read", file.file_path)
