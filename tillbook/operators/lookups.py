@@ -25,10 +25,13 @@ class Lookup(NamedTuple):
 def as_lookup(table: DataFrame) -> Lookup:
     """Write the table to shared storage, and measure it against ``spark.tillbook.broadcastBytes`` on the way."""
     size = Observation()
-    row_bytes = sum(_field_bytes(table[field.name], field.dataType) for field in table.schema)
-    stored = materialize(table.observe(size, F.sum(row_bytes).alias("bytes")))
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    return Lookup(stored, (size.get["bytes"] or 0) <= limit)
+    stored = materialize(table.observe(size, _total_bytes(table)))
+    return _measured(stored, size.get["bytes"])
+
+
+def stored_lookup(stored: DataFrame) -> Lookup:
+    """:func:`as_lookup` for a table that is read straight from files, which is measured without being copied."""
+    return _measured(stored, stored.agg(_total_bytes(stored)).first()["bytes"])
 
 
 def join_lookup(rows: DataFrame, table: DataFrame | Lookup, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -91,6 +94,15 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _measured(stored: DataFrame, size: int | None) -> Lookup:
+    limit = int(stored.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    return Lookup(stored, (size or 0) <= limit)
+
+
+def _total_bytes(table: DataFrame) -> Column:
+    return F.sum(sum(_field_bytes(table[field.name], field.dataType) for field in table.schema)).alias("bytes")
+
+
 def _field_bytes(value: Column, data_type: DataType) -> Column:
     fixed = F.lit(_BYTES_PER_FIELD).cast("long")
     if _has_fixed_width(data_type):

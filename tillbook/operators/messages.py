@@ -11,7 +11,7 @@ from tillbook.functions import json_text
 from tillbook.functions.columns import evaluated_once, first_that_applies
 from tillbook.functions.numbers import growth_pct, is_finite
 from tillbook.operators.figures import finite_figures, greatest_sales, is_figure, names_a_month
-from tillbook.operators.lookups import join_lookup
+from tillbook.operators.lookups import Lookup, join_lookup
 from tillbook.operators.ordering import with_previous
 from tillbook.operators.releases import PUBLISHED, as_curated
 from tillbook.schemas import CATEGORY_MONTH, MESSAGE_FIELDS
@@ -107,7 +107,7 @@ def overlay(stored: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def with_context(valid: DataFrame, stored: DataFrame, tree: DataFrame) -> DataFrame:
+def with_context(valid: DataFrame, stored: DataFrame, tree: DataFrame | Lookup) -> DataFrame:
     """Add each message's ``parent_category``, the stored figure of a year before, and its growth over that."""
     year_after = F.try_add("year", F.lit(1)).alias("year")
     prior = finite_figures(stored).select("category", year_after, "month", F.col("sales").alias("prior_year_sales"))

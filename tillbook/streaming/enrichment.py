@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import month_number
+from tillbook.operators.lookups import stored_lookup
 from tillbook.operators.messages import valid_messages, with_context
 from tillbook.schemas import CATEGORY_MONTH, FIGURES, SERIES_TREE
 from tillbook.sinks.parquet import write_batch
@@ -38,7 +39,7 @@ class EnrichedFigures(TableJob):
     def apply(self, messages: DataFrame, batch: Batch) -> None:
         """Each batch has a folder of its own, so one that is repeated replaces what it wrote before."""
         figures = valid_messages(messages).select("topic_partition", "msg_offset", *CATEGORY_MONTH, "sales")
-        tree = read_parquet(self._spark, self._tree_location, SERIES_TREE)
+        tree = stored_lookup(read_parquet(self._spark, self._tree_location, SERIES_TREE))
         with cached(figures) as arrived:
             enriched = with_context(arrived, self._stored_a_year_before(arrived), tree)
             write_batch(enriched, self._folder, f"{batch.source}-{batch.number}")
