@@ -1,11 +1,11 @@
 """Removing repeated and nearly repeated lines from a corpus, in DataFrame operations only.
 
 A line is normalised to its lower-cased words of letters and digits. Equal lines become one *node*. Two nodes are linked
-if their SimHash fingerprints are close and their edit similarity confirms it. Of all the occurrences of the nodes that
-links connect, the first stays.
+if their edit similarity is high enough. Of all the occurrences of the nodes that links connect, the first stays.
 
-Only connection matters, so a large group never has all its pairs compared. Each node is first compared with the most
-frequent line of its buckets, which connects most of a group. Close pairs that are still apart are compared next.
+Only connection matters, so a large group need not have all its pairs compared. Each node is first compared with the
+most frequent line of its SimHash buckets, which connects much of a group. All pairs that are still apart and could be
+similar are compared next, whatever their fingerprints.
 """
 
 from dataclasses import dataclass
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import evaluated_once
 from tillbook.llm.components import connected_components, with_component
+from tillbook.llm.edit_join import allowed_edits, possibly_similar
 from tillbook.llm.row_keys import precedence, row_key
 from tillbook.llm.simhash import BlockIndex, simhashes
 from tillbook.operators.lookups import Lookup, as_lookup, join_lookup
@@ -22,22 +23,25 @@ from tillbook.session import shuffle_tasks
 from tillbook.storage.scratch import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
-_LINE = ["fingerprint", "line_hash"]
 _SIDES = ("line", "other")
 _PIECE_WORDS = 100
 
 
 @dataclass(frozen=True)
 class LineMatch:
-    """Lines are linked if at most ``max_distance`` fingerprint bits differ and their edit similarity is high enough.
+    """Lines are linked if their edit similarity is at least ``min_similarity``.
 
-    The similarity is 1 less the Levenshtein distance per character of the longer normalised line. One changed word
-    moves fewer bits the longer the line is, so a greater distance finds edits in shorter lines, and costs more.
+    The similarity is 1 less the Levenshtein distance per character of the longer normalised line. Lines that differ in
+    at most ``max_distance`` fingerprint bits are tried first, which changes the cost but never the result.
     """
 
     max_distance: int = 4
     min_similarity: float = 0.9
 
+    def __post_init__(self):
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError(f"min_similarity must be above 0 and at most 1, not {self.min_similarity}")
+
 
 def line_words(line: Column) -> Column:
     """The words of a normalised line."""
@@ -58,70 +62,58 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
     stays null and has no lines. Rows that repeat both id and text are one document, and each gets its result.
     """
     keyed = docs.select(row_key(), "text")
-    occurrences, doubtful = _possible_repeats(materialize(_occurrences(keyed)), match.max_distance)
-    nodes = occurrences.groupBy(*_LINE).agg(F.min(precedence("line_no")).alias("first"), F.count("*").alias("copies"))
-    nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
-
-    suspects = materialize(join_lookup(nodes, doubtful, "fingerprint", "left_semi"))
-    grouped = with_component(nodes, _connect(keyed, suspects, match))
+    occurrences = _occurrences(keyed)
+    nodes = occurrences.groupBy("line").agg(F.min(precedence("line_no")).alias("first"), F.count("*").alias("copies"))
+    nodes = materialize(nodes.withColumns({"node": F.monotonically_increasing_id(), "length": F.length("line")}))
+
+    digest = F.unhex(F.md5("line")).alias("digest")
+    linked = join_lookup(nodes.select("node", "first", "copies", digest), _connect(nodes, match), "node", "left")
+    repeated = linked.where(F.col("component").isNotNull() | (F.col("copies") > 1))
+    grouped = materialize(repeated.withColumn("component", F.coalesce("component", "node")))
     earliest = grouped.groupBy("component").agg(F.min("first").alias("keeper"))
-    keepers = join_lookup(grouped, earliest, "component").select(*_LINE, "keeper")
-    dropped = join_lookup(occurrences, keepers, _LINE).where(precedence("line_no") != F.col("keeper"))
+    keepers = join_lookup(grouped, earliest, "component").select("digest", "keeper")
+    places = occurrences.select("row_key", "line_no", digest)
+    dropped = join_lookup(places, keepers, "digest").where(precedence("line_no") != F.col("keeper"))
     by_document = dropped.groupBy("row_key").agg(F.sort_array(F.collect_set("line_no")).alias("dropped_lines"))
     return _rewritten(join_lookup(keyed, by_document, "row_key", "left"))
 
 
 def _occurrences(keyed: DataFrame) -> DataFrame:
+    """Each normalised ``line`` that has a word, with its place."""
     lines = keyed.select("row_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    worded = lines.select("row_key.*", "line_no", word_hashes(line_words(F.col("line"))).alias("hashes"))
-    # Each word votes once, or the commonest words would make all long lines look alike.
-    hashed = simhashes(worded.withColumns({"line_hash": F.xxhash64("hashes"), "hashes": F.array_distinct("hashes")}))
-    return hashed.select(F.struct("doc_id", "content_hash").alias("row_key"), "line_no", *_LINE)
-
+    normalised = evaluated_once(F.array_join(line_words(F.col("line")), " "))
+    return lines.select("row_key", "line_no", normalised.alias("line")).where(F.col("line") != "")
 
-def _possible_repeats(occurrences: DataFrame, max_distance: int) -> tuple[DataFrame, Lookup]:
-    """The occurrences that are close to another, and each ``fingerprint`` whose line is close to a different line."""
-    is_shared = (F.min("line_hash") != F.max("line_hash")).alias("is_shared")
-    prints = materialize(occurrences.groupBy("fingerprint").agg((F.count("*") > 1).alias("is_repeated"), is_shared))
-    neighboured = BlockIndex(prints.select("fingerprint"), max_distance).with_a_neighbour()
-    doubtful = as_lookup(neighboured.union(prints.where("is_shared").select("fingerprint")).distinct())
-    wanted = doubtful.rows.union(prints.where("is_repeated").select("fingerprint"))
-    return materialize(join_lookup(occurrences, wanted, "fingerprint", "left_semi")), doubtful
 
-
-def _connect(keyed: DataFrame, nodes: DataFrame, match: LineMatch) -> Lookup:
+def _connect(nodes: DataFrame, match: LineMatch) -> Lookup:
     """The ``component`` of each ``node`` that has a link."""
-    texts = as_lookup(_normalised_lines(keyed, nodes))
-    led = BlockIndex(nodes.select("fingerprint", "copies", "node"), match.max_distance).with_leaders("copies", "node")
-    followers = led.select("node", F.col("leader.node").alias("partner")).where(F.col("node") != F.col("partner"))
-    groups = connected_components(_verified(followers, texts, match))
-    links = materialize(_verified(_pairs_still_apart(with_component(nodes, groups), match.max_distance), texts, match))
+    groups = connected_components(_verified(_likely_pairs(nodes, match.max_distance), nodes, match))
+    lines = with_component(nodes.select("node", "line", "length"), groups)
+    links = materialize(_verified(possibly_similar(lines, match.min_similarity), nodes, match))
     return groups if links.isEmpty() else connected_components(links.union(groups.rows))
 
 
-def _normalised_lines(keyed: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The ``line`` of each ``node``, from its first occurrence."""
-    wanted = nodes.groupBy("first.row_key").agg(F.collect_list(F.struct("node", "first.line_no")).alias("wanted"))
-    split = join_lookup(keyed, wanted, "row_key").select(F.split("text", "\n").alias("lines"), "wanted")
-    line = F.array_join(line_words(F.get("lines", "line_no")), " ")
-    return split.select("lines", F.inline("wanted")).select("node", line.alias("line")).distinct()
-
-
-def _pairs_still_apart(nodes: DataFrame, max_distance: int) -> DataFrame:
-    """Each ``node`` with every close ``partner`` in a later component. Connected nodes are never paired."""
-    own, others = ["fingerprint", "component"], ["other_fingerprint", "other_component"]
-    members = as_lookup(nodes.select(*own, "node"))
-    apart = BlockIndex(materialize(members.rows.select(*own).distinct()), max_distance).pairs("component")
-    pairs = join_lookup(join_lookup(apart, members, own), _renamed(members, *others, "partner"), others)
-    return pairs.select("node", "partner")
+def _likely_pairs(nodes: DataFrame, max_distance: int) -> DataFrame:
+    """Each ``node`` whose fingerprint is close to that of a bucket's most frequent line, with that ``partner``."""
+    # Each word votes once, or the commonest words would make all long lines look alike.
+    hashes = F.array_distinct(word_hashes(F.split("line", " ")))
+    prints = materialize(simhashes(nodes.select("copies", "node", hashes.alias("hashes"))))
+    counted = materialize(prints.groupBy("fingerprint").count())
+    neighboured = BlockIndex(counted.select("fingerprint"), max_distance).with_a_neighbour()
+    doubtful = neighboured.union(counted.where(F.col("count") > 1).select("fingerprint")).distinct()
+    suspects = materialize(join_lookup(prints, doubtful, "fingerprint", "left_semi"))
+    led = BlockIndex(suspects, max_distance).with_leaders("copies", "node")
+    return led.select("node", F.col("leader.node").alias("partner")).where(F.col("node") != F.col("partner"))
 
 
-def _verified(pairs: DataFrame, texts: Lookup, match: LineMatch) -> DataFrame:
+def _verified(pairs: DataFrame, nodes: DataFrame, match: LineMatch) -> DataFrame:
     """The pairs that are similar enough. The exact distance is computed only where cheaper bounds leave that open."""
-    spread = pairs.repartition(shuffle_tasks(pairs.sparkSession), "node", "partner")
-    both = join_lookup(join_lookup(materialize(spread), texts, "node"), _renamed(texts, "partner", "other"), "partner")
+    spread = materialize(pairs.repartition(shuffle_tasks(pairs.sparkSession), "node", "partner"))
+    paired = spread.select(F.explode(F.array("node", "partner")).alias("node")).distinct()
+    texts = as_lookup(join_lookup(nodes.select("node", "line"), paired, "node", "left_semi"))
+    both = join_lookup(join_lookup(spread, texts, "node"), _renamed(texts, "partner", "other"), "partner")
     lengths = F.length("line"), F.length("other")
-    allowed = F.floor(F.greatest(*lengths) * (1 - match.min_similarity) + 1e-9).cast("int")
+    allowed = allowed_edits(F.greatest(*lengths), match.min_similarity)
     words = both.where(F.abs(lengths[0] - lengths[1]) <= allowed).select(
         "node", "partner", allowed.alias("allowed"), *(F.split(side, " ").alias(side) for side in _SIDES)
     )
