@@ -59,3 +59,15 @@ def test_templates_generalise_variable_segments_and_merge_similar_branches(eithe
         (None, "allow"),
         ("/ads/{n}", "allow"),
     ]
+
+
+def test_branches_are_told_apart_at_any_depth(either_join):
+    slugs = sorted(set(words_of(prose(0, 30, 30).lower().rstrip("."))))
+    expected = {"/a/b": ("/a/b", None)}
+    for stem in ("/a/b/c/d/e", "/a/b/c/d/e/ads" + "/f" * 500):
+        for section in ("ads", "news"):
+            expected |= {f"{stem}/{section}/{slug}": (f"{stem}/{section}/*", int(section == "ads")) for slug in slugs}
+    rows = [(at, f"http://site.example{path}", label) for at, (path, (_, label)) in enumerate(expected.items())]
+    pages = frame("page_id bigint, url string, label int", rows).withColumn("unwanted", F.col("label") == 1)
+    found = rows_of(judge_urls(pages, learn_templates(pages)), "page_id", "template", "verdict")
+    assert [row[1:] for row in found] == [(name, "block" if label else "allow") for name, label in expected.values()]

@@ -8,6 +8,7 @@ apart are merged, so that their subtrees share their evidence. A path through th
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -45,15 +46,13 @@ class TreeSettings:
 
     A segment with fewer than ``min_urls`` URLs is variable if its parent has ``min_fan_out`` children or more. A branch
     stands out if its unwanted share is ``min_z`` standard errors from that of its siblings. Shares are smoothed as by
-    ``prior_labels`` more labels at the host's share, and that at the share of all labels. The tree has ``levels``
-    levels, of which the last holds the whole rest of a path.
+    ``prior_labels`` more labels at the host's share, and that at the share of all labels.
     """
 
     min_urls: int = 3
     min_fan_out: int = 8
     min_z: float = 2.58
     prior_labels: float = 4.0
-    levels: int = 6
 
 
 def learn_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) -> DataFrame:
@@ -64,11 +63,14 @@ def learn_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) ->
     """
     counts = (F.count("*").alias("urls"), F.count("label").alias("labelled"), F.count_if("label").alias("unwanted"))
     parsed = _parsed(urls.select("url", F.col("unwanted").alias("label")))
-    shapes = materialize(parsed.groupBy("host", "shape").agg(*counts).withColumn("template", F.lit("")))
-    segments = F.array_remove(F.split("shape", "/+", settings.levels), "")
-    depth, overall = shapes.agg(F.max(F.size(segments)), F.try_divide(F.sum("unwanted"), F.sum("labelled"))).first()
-    for level in range(depth or 0):
-        shapes = _descend(shapes.withColumn("segment", F.get(segments, level)), settings)
+    roots = {"template": F.lit(""), "rest": F.array_remove(F.split("shape", "/+"), "")}
+    shapes = _stored(parsed.groupBy("host", "shape").agg(*counts).withColumns(roots))
+    (overall,) = shapes.agg(F.try_divide(F.sum("unwanted"), F.sum("labelled"))).first()
+    goes_on, ended = F.size("rest") > 0, []
+    while not shapes.where(goes_on).isEmpty():
+        ended.append(shapes.where(~goes_on))
+        shapes = _descend(shapes.where(goes_on), settings)
+    shapes = reduce(DataFrame.unionByName, ended, shapes)
 
     def smoothed(prior: Column) -> Column:
         return (F.sum("unwanted") + settings.prior_labels * prior) / (F.sum("labelled") + settings.prior_labels)
@@ -111,24 +113,44 @@ def _parsed(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"host": lower_host, "path": path}).withColumn("shape", shape)
 
 
+def _stored(shapes: DataFrame) -> DataFrame:
+    """Add ``parent``, a short key for host and template, so that a long path is not repeated for each segment."""
+    return materialize(shapes.withColumn("parent", F.unhex(F.sha2(F.concat(*_PARENT), 256))))
+
+
 def _descend(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Extend each ``template`` by the name of the merged branch that its ``segment``, if any, belongs to."""
-    branch = [*_PARENT, "segment"]
-    branches = shapes.dropna(subset="segment").groupBy(*branch).agg(*(F.sum(name).alias(name) for name in _COUNTS))
-    parents = branches.groupBy(*_PARENT).agg(
+    """Move segments from each ``rest`` to its ``template``, as the names of their merged branches, up to the next fork.
+
+    Paths keep a common parent for as long as all siblings merge. So all levels down to the first with several kinds are
+    judged at once, and a deep path takes a step per fork rather than per segment.
+    """
+    place = ["parent", "level"]
+    branch = [*place, "segment"]
+    segments = shapes.select("parent", *_COUNTS, F.posexplode("rest").alias("level", "segment"))
+    branches = segments.groupBy(*branch).agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    parents = branches.groupBy(*place).agg(
         F.count("*").alias("children"), F.sum("labelled").alias("all_labelled"), F.sum("unwanted").alias("all_unwanted")
     )
-    kinds = materialize(join_lookup(branches, parents, _PARENT).select(*branch, _kind(settings).alias("kind")))
+    kinds = materialize(join_lookup(branches, parents, place).select(*branch, _kind(settings).alias("kind")))
 
     name = (
         F.when(F.col("kind") == _VARIABLE, "*")
         .when(F.count("*") == 1, F.min("segment"))
         .otherwise(F.format_string("(%s+%d)", F.min("segment"), F.count("*") - 1))
     )
-    merged = kinds.groupBy(*_PARENT, "kind").agg(name.alias("name"))
-    names = join_lookup(kinds, merged, [*_PARENT, "kind"]).drop("kind")
-    extended = join_lookup(shapes, names, branch, "left").withColumn("template", F.concat_ws("/", "template", "name"))
-    return materialize(extended.drop("segment", "name"))
+    merged = kinds.groupBy(*place, "kind").agg(name.alias("name"))
+    names = join_lookup(kinds, merged, [*place, "kind"]).drop("kind")
+    levels = merged.groupBy(*place).agg((F.count("*") > 1).alias("forks"), F.min("name").alias("name"))
+    stops = levels.groupBy("parent").agg(
+        F.coalesce(F.min(F.when(F.col("forks"), F.col("level"))), F.max("level")).alias("level"),
+        F.sort_array(F.collect_list(F.struct("level", "name")))["name"].alias("stem"),
+    )
+    stopped = join_lookup(shapes, stops, "parent").withColumn("segment", F.get("rest", "level"))
+    moved = {
+        "template": F.concat_ws("/", "template", F.slice("stem", 1, F.least("level", F.size("rest"))), "name"),
+        "rest": F.slice("rest", F.col("level") + 2, F.size("rest")),
+    }
+    return _stored(join_lookup(stopped, names, branch, "left").withColumns(moved).select(shapes.columns))
 
 
 def _kind(settings: TreeSettings) -> Column:
