@@ -1,4 +1,4 @@
-"""The likelihood of the structural time-series model, for many series at once, and the variances that maximise it.
+"""The likelihood of the structural time-series model, for many series at once.
 
 The state is what a wandering trend and wandering seasons add to each calendar month. A Kalman filter runs over the
 whole series and over its regressors alike, after which the regression effects are integrated out (de Jong, 1991).
@@ -20,9 +20,6 @@ WAVES = sum(np.cos(2 * np.pi * wave * np.arange(12) / 12) / wave**2 for wave in
 
 _STATE_VARIANCES = 2
 _SEASON_STEPS = WAVES[np.abs(np.subtract.outer(np.arange(12), np.arange(12)))]
-# The search multiplies or divides one variance by each of these in turn, for as long as that gains enough deviance.
-_FACTORS = (10.0, 10 ** (1 / 3))
-_LEAST_GAIN = 0.05
 
 
 class Series(NamedTuple):
@@ -52,37 +49,15 @@ class Likelihood:
 
     def deviance(self, variances: np.ndarray) -> np.ndarray:
         """Minus twice each series' log likelihood, but for a constant, with the noise variance concentrated out."""
-        rows = np.arange(len(variances))
-        return self._deviance(rows, variances, *self._filter(rows, variances))
+        return self._deviance(variances, *self._filter(variances))
 
-    def likeliest_variances(self) -> np.ndarray:
-        """A compass search, which each series leaves only when no step improves its fit."""
-        everyone = np.arange(len(self._degrees))
-        best = np.tile(list(FIRST_VARIANCES.values()), (len(everyone), 1))
-        products, spread = self._filter(everyone, best)
-        least = self._deviance(everyone, best, products, spread)
-        for factor in _FACTORS:
-            rows = everyone
-            while len(rows):
-                before = least[rows]
-                for part, direction in np.ndindex(len(FIRST_VARIANCES), 2):
-                    trial = best[rows]
-                    trial[:, part] *= factor if direction else 1 / factor
-                    filtered = self._filter(rows, trial) if part < _STATE_VARIANCES else (products[rows], spread[rows])
-                    reached = self._deviance(rows, trial, *filtered)
-                    gained = reached < least[rows] - _LEAST_GAIN
-                    for kept, tried in zip((best, least, products, spread), (trial, reached, *filtered), strict=True):
-                        kept[rows[gained]] = tried[gained]
-                rows = rows[least[rows] < before]
-        return best
-
-    def _filter(self, rows: np.ndarray, variances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _filter(self, variances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The products of all columns' standardised surprises, and the summed log variances of the surprises."""
-        time, present, surprises = self._time[:, rows], self._present[:, rows], self._columns[:, rows]
-        elapsed, each = np.diff(time, axis=0, prepend=0) * present, np.arange(len(rows))
+        time, present, surprises = self._time, self._present, self._columns.copy()
+        elapsed, each = np.diff(time, axis=0, prepend=0) * present, np.arange(len(variances))
         per_month = variances[:, 0, None, None] + variances[:, 1, None, None] * _SEASON_STEPS
-        state, doubt = np.zeros((len(rows), 12, surprises.shape[-1])), np.zeros_like(per_month)
-        spread = np.zeros(len(rows))
+        state, doubt = np.zeros((len(variances), 12, surprises.shape[-1])), np.zeros_like(per_month)
+        spread = np.zeros(len(variances))
         for month, months_on, is_there, surprise in zip(time % 12, elapsed, present, surprises, strict=True):
             doubt += months_on[:, None, None] * per_month
             shared = doubt[each, month] * is_there[:, None]
@@ -95,11 +70,11 @@ class Likelihood:
             spread += np.log(variance)
         return surprises.transpose(1, 2, 0) @ surprises.transpose(1, 0, 2), spread
 
-    def _deviance(self, rows: np.ndarray, variances: np.ndarray, products: np.ndarray, spread: np.ndarray):
-        priors = np.column_stack([variances[:, _STATE_VARIANCES:], np.full(len(rows), FREE)])
+    def _deviance(self, variances: np.ndarray, products: np.ndarray, spread: np.ndarray):
+        priors = np.column_stack([variances[:, _STATE_VARIANCES:], np.full(len(variances), FREE)])
         scale = np.sqrt(priors).repeat(self._widths, axis=1)[:, :, None]
         information = np.eye(scale.shape[1]) + scale * products[:, :-1, :-1] * scale.transpose(0, 2, 1)
         evidence = scale * products[:, :-1, -1:]
         residual = products[:, -1, -1] - (evidence * np.linalg.solve(information, evidence)).sum(axis=(1, 2))
-        fit = self._degrees[rows] * np.log(np.maximum(residual, MIN_NOISE**2))
+        fit = self._degrees * np.log(np.maximum(residual, MIN_NOISE**2))
         return fit + spread + np.linalg.slogdet(information).logabsdet

@@ -8,8 +8,9 @@ covariance matrix over the series' months, of which the published years allow 46
 """
 
 import calendar
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date, timedelta
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -17,11 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import year_and_month
+from tillbook.models.compass import compass_search
 from tillbook.models.likelihood import FIRST_VARIANCES, FREE, MIN_NOISE, WAVES, Likelihood, Series
 from tillbook.operators.figures import as_series
 from tillbook.operators.series import MAD_TO_SIGMA
 from tillbook.schemas import FIRST_YEAR, LAST_YEAR
 from tillbook.session import shuffle_tasks
+from tillbook.storage.scratch import materialize
 
 # Seasons cannot be told from noise in less than three years.
 MIN_FIGURES = 36
@@ -31,6 +34,7 @@ _CRITICAL_T = 4.0
 # An outlier with less information than this cannot be told from the effects that the model has already.
 _LEAST_INFORMATION = 1e-6
 _SHOPPING_DAYS_BEFORE_EASTER = 8
+_POINTS = ["month_no", "sales"]
 _PARTS = ["trend", "season", "calendar", "spike", "shift"]
 
 
@@ -40,27 +44,13 @@ def model_based_adjustment(figures: DataFrame) -> DataFrame:
     As is usual, outliers stay in ``adjusted_sales`` and are only kept from distorting the factors. A series that is
     too short is passed on with factors of 1 and ``modelled`` false.
     """
-    regressors = calendar_regressors()
-
-    @F.pandas_udf(", ".join(f"{part} array<double>" for part in _PARTS))
-    def fitted(months: pd.Series, sales: pd.Series) -> pd.DataFrame:
-        logs = [np.log(values) for values in sales]
-        fits = [[values, *np.zeros((len(_PARTS) - 1, len(values)))] for values in logs]
-        long = [at for at, values in enumerate(logs) if len(values) >= MIN_FIGURES]
-        for start in range(0, len(long), _SERIES_AT_ONCE):
-            group = long[start : start + _SERIES_AT_ONCE]
-            series = [as_regression(months.iloc[at], logs[at], regressors) for at in group]
-            for at, (trend, *others) in zip(group, _fit(series), strict=True):
-                fits[at] = [logs[at].mean() + trend, *others]
-        return pd.DataFrame(fits, columns=_PARTS)
-
     sales = F.col("sales")
+    series = materialize(as_series(figures).withColumn("modelled", F.size(sales) >= MIN_FIGURES))
+    fitted = with_parts(with_outliers(with_variances(series.where("modelled"))))
+    plain = dict.fromkeys(_PARTS, F.array_repeat(F.lit(0.0), F.size(sales))) | {"trend": F.transform(sales, F.ln)}
     return (
-        # A series costs far more than its bytes suggest, so adaptive execution must not merge their partitions.
-        as_series(figures)
-        .repartition(shuffle_tasks(figures.sparkSession), F.hash("category"))
-        .select("*", fitted("month_no", sales).alias("fit"), (F.size(sales) >= MIN_FIGURES).alias("modelled"))
-        .select("category", "modelled", "month_no", sales, "fit.*")
+        fitted.drop("variances", "outliers")
+        .unionByName(series.where(~F.col("modelled")).withColumns(plain))
         .select("category", "modelled", F.inline(F.arrays_zip("month_no", "sales", *_PARTS)))
         .select(
             "category",
@@ -76,6 +66,49 @@ def model_based_adjustment(figures: DataFrame) -> DataFrame:
     )
 
 
+def with_variances(series: DataFrame) -> DataFrame:
+    """Add the likeliest ``variances`` to rows of :func:`as_series`, allowing for the outliers seen before the fit."""
+
+    @F.pandas_udf("double")
+    def deviance(months: pd.Series, sales: pd.Series, outliers: pd.Series, variances: pd.Series) -> pd.Series:
+        found = np.empty(len(months))
+        for start in range(0, len(months), _SERIES_AT_ONCE):
+            group = slice(start, start + _SERIES_AT_ONCE)
+            each = map(_freed, _regressions(months.iloc[group], sales.iloc[group]), outliers.iloc[group])
+            found[group] = Likelihood(list(each)).deviance(np.vstack(list(variances.iloc[group])))
+        return pd.Series(found)
+
+    first = list(FIRST_VARIANCES.values())
+    guarded = with_outliers(series.withColumn("variances", F.lit(first))).drop("variances")
+    searched = compass_search(guarded, "category", first, lambda trial: deviance(*_POINTS, "outliers", trial))
+    return searched.select(*series.columns, F.col("best").alias("variances"))
+
+
+def with_outliers(series: DataFrame) -> DataFrame:
+    """Add each series' ``outliers`` under its ``variances``, numbered as by :func:`_outlier_shapes`."""
+
+    @F.pandas_udf("array<int>")
+    def outliers(months: pd.Series, sales: pd.Series, variances: pd.Series) -> pd.Series:
+        each = zip(_regressions(months, sales), variances, strict=True)
+        return pd.Series([_find_outliers(sum(covariances(one, own)), one.values) for one, own in each])
+
+    # A series costs far more than its bytes suggest, so adaptive execution must not merge their partitions.
+    spread = series.repartition(shuffle_tasks(series.sparkSession), F.hash("category"))
+    return spread.withColumn("outliers", outliers(*_POINTS, "variances"))
+
+
+def with_parts(series: DataFrame) -> DataFrame:
+    """Add an array for each part of a series' logarithms, given its ``variances`` and ``outliers``."""
+
+    @F.pandas_udf(", ".join(f"{part} array<double>" for part in _PARTS))
+    def parts(months: pd.Series, sales: pd.Series, variances: pd.Series, outliers: pd.Series) -> pd.DataFrame:
+        each = zip(sales, map(_decompose, _regressions(months, sales), variances, outliers), strict=True)
+        return pd.DataFrame([[np.log(own).mean() + trend, *others] for own, (trend, *others) in each], columns=_PARTS)
+
+    return series.withColumn("fit", parts(*_POINTS, "variances", "outliers")).select(*series.columns, "fit.*")
+
+
+@cache
 def calendar_regressors() -> np.ndarray:
     """A row for each published month: its Mondays to Saturdays less its Sundays, its length, and its part of Easter.
 
@@ -114,19 +147,19 @@ def covariances(series: Series, variances: Sequence[float]) -> list[np.ndarray]:
     ]
 
 
-def _fit(group: list[Series]) -> list[list[np.ndarray]]:
-    """Each series' parts. Outliers are sought before the variances are fitted, and again under the fitted ones."""
-    guarded = []
-    for series in group:
-        outliers = _find_outliers(sum(covariances(series, list(FIRST_VARIANCES.values()))), series.values)
-        guarded.append(series._replace(free=np.hstack([series.free, _outlier_shapes(len(series.time), outliers)])))
-    return list(map(_decompose, group, Likelihood(guarded).likeliest_variances()))
+def _regressions(months: pd.Series, sales: pd.Series) -> Iterator[Series]:
+    for own_months, own_sales in zip(months, sales, strict=True):
+        yield as_regression(own_months, np.log(own_sales), calendar_regressors())
+
+
+def _freed(series: Series, outliers: np.ndarray) -> Series:
+    """The series with a free effect for each outlier."""
+    return series._replace(free=np.hstack([series.free, _outlier_shapes(len(series.time), outliers)]))
 
 
-def _decompose(series: Series, variances: np.ndarray) -> list[np.ndarray]:
+def _decompose(series: Series, variances: np.ndarray, outliers: np.ndarray) -> list[np.ndarray]:
     """The parts of one series, in the order of ``_PARTS``."""
     count, parts = len(series.time), covariances(series, variances)
-    outliers = _find_outliers(sum(parts), series.values)
     shapes = _outlier_shapes(count, outliers)
     weights = np.linalg.solve(np.eye(count) + sum(parts) + FREE * shapes @ shapes.T, series.values)
     trend, season, trading = (part @ weights for part in parts)
@@ -136,7 +169,7 @@ def _decompose(series: Series, variances: np.ndarray) -> list[np.ndarray]:
     return [trend + shift.cumsum(), season, trading, spike, shift]
 
 
-def _outlier_shapes(count: int, outliers: list[int]) -> np.ndarray:
+def _outlier_shapes(count: int, outliers: Sequence[int]) -> np.ndarray:
     """A column per outlier. Number i is a spike at figure i, and number ``count + i`` a level shift from it on."""
     figure, number = np.arange(count)[:, None], np.array(outliers, dtype=int)
     return np.where(number < count, figure == number, figure >= number - count).astype(float)
