@@ -86,6 +86,18 @@ def test_the_cells_that_pass_the_check_are_those_that_curation_keeps(spark, tmp_
     assert rows_of(verdicts, "verdict") == [("ok",)] * curation.curate(spark, raw, curated, table) == [("ok",)] * 24
 
 
+def test_cells_reach_their_verdicts_folders_without_being_sorted(spark, tmp_path):
+    archive, folder = str(tmp_path / "lines.parquet"), str(tmp_path / "cells")
+    lines = [("raw/ingest_date=2026-01-15/toys.csv", 1, "2024 n/a 5 1e9 2000 n/a")]
+    spark.createDataFrame(lines, "file_path string, line_no bigint, line string").write.parquet(archive)
+    verdicts = curation.store_cell_verdicts(spark, archive, folder)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "InsertIntoHadoopFsRelationCommand" in plan and "Sort" not in plan
+    expected = ["not_a_number", "too_small", "too_large", "short_year", "not_a_number"]
+    assert rows_of(verdicts, "month", "verdict") == list(enumerate(expected, 1))
+
+
 def test_the_daily_run_goes_on_past_failed_downloads_and_can_be_repeated(spark, tmp_path, curated, table):
     body = "\n".join([year_line(2023, 2000, rest=0), year_line(2024, 2500, rest=0)])
     attempts = downloads((1, "toys", 200, body), (1, "_total", 200, body), (1, "tea", 404, "Not found"))
