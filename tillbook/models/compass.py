@@ -1,4 +1,4 @@
-"""A compass search for many rows at once, in which every trial is a row."""
+"""A compass search for many rows at once, in which each Spark job makes one move of every row."""
 
 from collections.abc import Callable, Sequence
 from functools import reduce
@@ -14,37 +14,45 @@ _FACTORS = [10.0, 10 ** (1 / 3)]
 _LEAST_GAIN = 0.05
 
 
-def compass_search(rows: DataFrame, key: str, start: Sequence[float], cost: Callable[[Column], Column]) -> DataFrame:
+def compass_search(
+    rows: DataFrame,
+    key: str,
+    start: Sequence[float],
+    cost: Callable[[Column], Column],
+    costs_until: Callable[[Column, Column], Column] | None = None,
+) -> DataFrame:
     """Add each row's ``best`` array of positive values. A row leaves the search only when no move lowers its cost.
 
-    ``key`` identifies a row. ``cost`` is given the column of trial values, and may read the row's own columns.
+    ``key`` identifies a row. ``cost`` is given the column of trial values, and may read the row's own columns. Where
+    trials are dear, ``costs_until`` gives the costs of an array of them, and may stop at the first below a goal.
     """
+    costs_until = costs_until or (lambda trials, goal: F.transform(trials, cost))
     tasks, first = shuffle_tasks(rows.sparkSession), F.lit(list(start))
     begun = {"best": first, "least": cost(first), "scale": F.lit(0), "turn": F.lit(0)}
     state = materialize(rows.repartition(tasks, key).withColumns(begun))
     goes_on, ended = F.col("scale") < len(_FACTORS), []
     while not state.where(goes_on).isEmpty():
         ended.append(state.where(~goes_on))
-        state = materialize(_moved(state.where(goes_on).repartition(tasks, key), key, cost))
+        state = materialize(_moved(state.where(goes_on).repartition(tasks, key), costs_until))
     return reduce(DataFrame.unionByName, ended, state).select(*rows.columns, "best")
 
 
-def _moved(state: DataFrame, key: str, cost: Callable[[Column], Column]) -> DataFrame:
+def _moved(state: DataFrame, costs_until: Callable[[Column, Column], Column]) -> DataFrame:
     """Try each value down and up, and take the next move in turn that gains. If none does, go to the finer factor."""
-    move, size, factor = F.col("move"), F.size("best"), F.get(F.lit(_FACTORS), "scale")
-    step = F.when(move % 2 == 1, factor).otherwise(1 / factor)
-    trial = F.transform("best", lambda value, at: F.when(at == F.floor(move / 2) % size, value * step).otherwise(value))
-    moves = state.withColumn("move", F.explode(F.sequence("turn", F.col("turn") + 2 * size - 1)))
-    trials = moves.withColumn("trial", trial).withColumn("reached", cost(F.col("trial")))
-
-    gains = F.col("gains")
-    outcomes = trials.withColumn("gains", F.col("reached") < F.col("least") - _LEAST_GAIN).withColumns(
-        {
-            "best": F.when(gains, F.col("trial")).otherwise(F.col("best")),
-            "least": F.when(gains, F.col("reached")).otherwise(F.col("least")),
-            "scale": F.when(gains, F.col("scale")).otherwise(F.col("scale") + 1),
-            "turn": F.when(gains, move + 1).otherwise(0),
-        }
-    )
-    taken = F.min_by(F.struct(*state.columns), F.struct(~gains, move))
-    return outcomes.groupBy(key).agg(taken.alias("taken")).select("taken.*")
+    size, factor, goal = F.size("best"), F.get(F.lit(_FACTORS), "scale"), F.col("least") - _LEAST_GAIN
+
+    def trial(move: Column) -> Column:
+        step, moved = F.when(move % 2 == 1, factor).otherwise(1 / factor), F.floor(move / 2) % size
+        return F.transform("best", lambda value, at: F.when(at == moved, value * step).otherwise(value))
+
+    trials = state.withColumn("trials", F.transform(F.sequence("turn", F.col("turn") + 2 * size - 1), trial))
+    tried = trials.withColumn("reached", costs_until(F.col("trials"), goal))
+    first_gain = F.array_position(F.transform("reached", lambda reached: reached < goal), True).cast("int")
+    taken, gains = F.col("taken"), F.col("taken") > 0
+    outcome = {
+        "best": F.when(gains, F.get("trials", taken - 1)).otherwise(F.col("best")),
+        "least": F.when(gains, F.get("reached", taken - 1)).otherwise(F.col("least")),
+        "scale": F.when(gains, F.col("scale")).otherwise(F.col("scale") + 1),
+        "turn": F.when(gains, F.col("turn") + taken).otherwise(0),
+    }
+    return tried.withColumn("taken", first_gain).withColumns(outcome).select(state.columns)

@@ -5,7 +5,7 @@ whole series and over its regressors alike, after which the regression effects a
 All variances are relative to that of the noise.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -17,9 +17,13 @@ FREE = 1e6
 MIN_NOISE = 1e-4
 # How the seasons' monthly steps covary, by months apart. The slow waves move most, so the pattern does not turn ragged.
 WAVES = sum(np.cos(2 * np.pi * wave * np.arange(12) / 12) / wave**2 for wave in range(1, 7))
+SEASON_STEPS = WAVES[np.abs(np.subtract.outer(np.arange(12), np.arange(12)))]
+# The seasons with which a series starts are free, as is its level.
+FIRST_SEASONS = FREE * (np.eye(12) - 1 / 12)
 
+_SERIES_AT_ONCE = 128
 _STATE_VARIANCES = 2
-_SEASON_STEPS = WAVES[np.abs(np.subtract.outer(np.arange(12), np.arange(12)))]
+_FIRST_DOUBT = FREE + FIRST_SEASONS
 
 
 class Series(NamedTuple):
@@ -33,48 +37,107 @@ class Series(NamedTuple):
 
 
 class Likelihood:
-    """Series laid side by side, padded with zeros. ``variances`` have a row per series, as :data:`FIRST_VARIANCES`."""
+    """Series that are filtered side by side. ``variances`` have a row per series, as :data:`FIRST_VARIANCES`."""
 
     def __init__(self, series: Sequence[Series]):
+        self._series = series
         self._widths = [series[0].season_slope.shape[1], series[0].calendar.shape[1]]
         self._widths.append(max(one.free.shape[1] for one in series))
-        shape = (max(len(one.time) for one in series), len(series))
-        self._time, self._present = np.zeros(shape, int), np.zeros(shape)
-        self._columns = np.zeros((*shape, sum(self._widths) + 1))
-        for at, one in enumerate(series):
-            count, regressors = len(one.time), np.hstack([one.season_slope, one.calendar, one.free])
-            self._time[:count, at], self._present[:count, at] = one.time, 1
-            self._columns[:count, at, : regressors.shape[1]], self._columns[:count, at, -1] = regressors, one.values
-        self._degrees = np.array([max(1, len(one.time) - np.linalg.matrix_rank(one.free)) for one in series])
-
-    def deviance(self, variances: np.ndarray) -> np.ndarray:
-        """Minus twice each series' log likelihood, but for a constant, with the noise variance concentrated out."""
-        return self._deviance(variances, *self._filter(variances))
-
-    def _filter(self, variances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The products of all columns' standardised surprises, and the summed log variances of the surprises."""
-        time, present, surprises = self._time, self._present, self._columns.copy()
-        elapsed, each = np.diff(time, axis=0, prepend=0) * present, np.arange(len(variances))
-        per_month = variances[:, 0, None, None] + variances[:, 1, None, None] * _SEASON_STEPS
-        state, doubt = np.zeros((len(variances), 12, surprises.shape[-1])), np.zeros_like(per_month)
-        spread = np.zeros(len(variances))
-        for month, months_on, is_there, surprise in zip(time % 12, elapsed, present, surprises, strict=True):
-            doubt += months_on[:, None, None] * per_month
-            shared = doubt[each, month] * is_there[:, None]
-            variance = 1 + shared[each, month]
-            gain = (shared / variance[:, None])[:, :, None]
-            surprise -= state[each, month] * is_there[:, None]
-            state += gain * surprise[:, None, :]
-            doubt -= gain * shared[:, None, :]
-            surprise /= np.sqrt(variance)[:, None]
-            spread += np.log(variance)
-        return surprises.transpose(1, 2, 0) @ surprises.transpose(1, 0, 2), spread
-
-    def _deviance(self, variances: np.ndarray, products: np.ndarray, spread: np.ndarray):
-        priors = np.column_stack([variances[:, _STATE_VARIANCES:], np.full(len(variances), FREE)])
-        scale = np.sqrt(priors).repeat(self._widths, axis=1)[:, :, None]
-        information = np.eye(scale.shape[1]) + scale * products[:, :-1, :-1] * scale.transpose(0, 2, 1)
-        evidence = scale * products[:, :-1, -1:]
-        residual = products[:, -1, -1] - (evidence * np.linalg.solve(information, evidence)).sum(axis=(1, 2))
-        fit = self._degrees * np.log(np.maximum(residual, MIN_NOISE**2))
-        return fit + spread + np.linalg.slogdet(information).logabsdet
+        self._degrees = np.array([_degrees_of_freedom(one) for one in series])
+        self._filtered_with = np.full((len(series), _STATE_VARIANCES), np.nan)
+        self._products, self._spread = [np.empty(0)] * len(series), np.zeros(len(series))
+
+    def deviance(self, variances: np.ndarray, wanted: np.ndarray | bool = True) -> np.ndarray:
+        """Minus twice each series' log likelihood, but for a constant, with the noise variance concentrated out.
+
+        It is infinite where not ``wanted``. A series is filtered again only if the variances of its state have changed.
+        """
+        of_state, found = variances[:, :_STATE_VARIANCES], np.full(len(variances), np.inf)
+        for group in _of_like_length(self._series, np.flatnonzero(wanted & (of_state != self._filtered_with).any(1))):
+            steps, scales = _filter([self._series[at] for at in group], variances[group])
+            self._filtered_with[group] = of_state[group]
+            self._spread[group] = -2 * np.log(np.where(scales > 0, scales, 1)).sum(axis=0)
+            surprises = steps[:, :, 12:].swapaxes(0, 1)
+            for at, products in zip(group, surprises.mT @ surprises, strict=True):
+                width = 1 + sum(self._widths[:-1]) + self._series[at].free.shape[1]
+                self._products[at] = products[:width, :width].copy()
+        widths = np.where(wanted, [len(products) for products in self._products], 0)
+        for width in np.unique(widths[widths > 0]):
+            found[widths == width] = self._deviance(np.flatnonzero(widths == width), variances)
+        return found
+
+    def _deviance(self, group: np.ndarray, variances: np.ndarray) -> np.ndarray:
+        products = np.array([self._products[at] for at in group])
+        priors = np.column_stack([variances[group, _STATE_VARIANCES:], np.full(len(group), FREE)])
+        scale = np.sqrt(priors).repeat(self._widths, axis=1)[:, : products.shape[1] - 1, None]
+        information = np.eye(scale.shape[1]) + scale * products[:, 1:, 1:] * scale.transpose(0, 2, 1)
+        evidence = scale * products[:, 1:, :1]
+        residual = products[:, 0, 0] - (evidence * np.linalg.solve(information, evidence)).sum(axis=(1, 2))
+        fit = self._degrees[group] * np.log(np.maximum(residual, MIN_NOISE**2))
+        return fit + self._spread[group] + np.linalg.slogdet(information).logabsdet
+
+
+def smoothed(series: Sequence[Series], variances: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Per series, in any order: its number, its :func:`columns_of` times the precision matrix of state and noise, and
+    what that matrix knows of a spike at each figure and then of a level shift from each (de Jong and Penzer, 1998).
+    """
+    for group in _of_like_length(series, range(len(series))):
+        steps, scales = _filter([series[at] for at in group], variances[group])
+        steps *= scales[:, :, None]
+        later, information = np.zeros((len(group), 12, steps.shape[-1])), np.zeros((2, *scales.shape))
+        for time in reversed(range(len(steps))):
+            month, gain, weighted = time % 12, steps[time, :, :12], steps[time, :, 12:]
+            passed = (gain[:, None] @ later)[:, 0]
+            weighted -= passed[:, 12:]
+            spike = scales[time] ** 2 + np.vecdot(gain, passed[:, :12])
+            later[:, month, 12:] += weighted
+            later[:, month, :12] -= passed[:, :12]
+            later[:, :, month] -= passed[:, :12]
+            later[:, month, month] += spike
+            information[0, time], information[1, time] = spike, spike - 2 * passed[:, :12].sum(axis=1)
+        information[1] = information[1, ::-1].cumsum(axis=0)[::-1]
+        for place, at in enumerate(group):
+            yield at, steps[series[at].time, place, 12:], information[:, series[at].time, place].ravel()
+
+
+def columns_of(series: Series) -> np.ndarray:
+    """The values, and then all regressors."""
+    return np.concatenate([series.values[:, None], series.season_slope, series.calendar, series.free], axis=1)
+
+
+def _of_like_length(series: Sequence[Series], chosen: Sequence[int]) -> list[np.ndarray]:
+    ordered = sorted(chosen, key=lambda at: series[at].time[-1])
+    return np.array_split(ordered, -(-len(ordered) // _SERIES_AT_ONCE)) if ordered else []
+
+
+def _degrees_of_freedom(series: Series) -> int:
+    """What is left of the changes from year to year, in which level and seasons cancel, after the free effects."""
+    order = np.argsort(series.time % 12, kind="stable")
+    changes = np.diff(series.free[order], axis=0)[np.diff(series.time[order]) % 12 == 0]
+    return max(1, len(changes) - np.linalg.matrix_rank(changes)) if len(changes) else 1
+
+
+def _filter(series: Sequence[Series], variances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per month: the figure's covariance with the state and each column's surprise, standardised, and the scale used.
+
+    The axes are month, series and column. A month without a figure is all zero. A calendar month's row of the state is
+    needed only once a year, so it takes the twelve updates since then in one product.
+    """
+    months, width = max(one.time[-1] for one in series) + 1, max(one.free.shape[1] for one in series)
+    width += 13 + series[0].season_slope.shape[1] + series[0].calendar.shape[1]
+    steps, scales = np.zeros((12 + months, len(series), width)), np.zeros((months, len(series)))
+    for at, one in enumerate(series):
+        columns = columns_of(one)
+        steps[12 + one.time, at, 12 : 12 + columns.shape[1]], scales[one.time, at] = columns, 1
+    per_year = 12 * (variances[:, :1] + variances[:, 1:2] * SEASON_STEPS[:, None])
+    state = np.zeros((12, len(series), width))
+    state[:, :, :12] = _FIRST_DOUBT[:, None] + per_year * np.arange(12)[:, None, None] / 12
+    for time, (step, scale) in enumerate(zip(steps[12:], scales, strict=True)):
+        month, past = time % 12, steps[time : time + 12].swapaxes(0, 1)
+        own = state[month]
+        own -= (past[:, None, :, month].copy() @ past)[:, 0]
+        scale /= np.sqrt(1 + own[:, month])
+        step += own
+        step *= scale[:, None]
+        own[:, :12] += per_year[month]
+    return steps[12:], scales

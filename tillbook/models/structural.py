@@ -3,8 +3,8 @@
 The logarithm of a series is the sum of a trend (a random walk with drift), seasons that move slowly (Harvey's
 trigonometric form), calendar effects, outliers and noise. Gaps need no filling. How fast the trend and the seasons
 move, and how much the calendar matters, is fitted for each series by maximum likelihood. Outliers and level shifts are
-found one at a time, as by Chen and Liu (1993). For that, and to split a series into its parts, each part is a
-covariance matrix over the series' months, of which the published years allow 468 at most.
+found one at a time, as by Chen and Liu (1993). To split a series into its parts, each part is a covariance matrix over
+the series' months, of which the published years allow 468 at most.
 """
 
 import calendar
@@ -14,12 +14,22 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import year_and_month
 from tillbook.models.compass import compass_search
-from tillbook.models.likelihood import FIRST_VARIANCES, FREE, MIN_NOISE, WAVES, Likelihood, Series
+from tillbook.models.likelihood import (
+    FIRST_SEASONS,
+    FIRST_VARIANCES,
+    FREE,
+    MIN_NOISE,
+    SEASON_STEPS,
+    Likelihood,
+    Series,
+    columns_of,
+    smoothed,
+)
 from tillbook.operators.figures import as_series
 from tillbook.operators.series import MAD_TO_SIGMA
 from tillbook.schemas import FIRST_YEAR, LAST_YEAR
@@ -29,10 +39,13 @@ from tillbook.storage.scratch import materialize
 # Seasons cannot be told from noise in less than three years.
 MIN_FIGURES = 36
 
-_SERIES_AT_ONCE = 128
+# A task holds the regressors of so many series at a time.
+_SERIES_IN_MEMORY = 1024
 _CRITICAL_T = 4.0
 # An outlier with less information than this cannot be told from the effects that the model has already.
 _LEAST_INFORMATION = 1e-6
+# Outliers can explain the same, as do a level shift from a spike on and one just after it. The first of them is taken.
+_TIE = 1e-9
 _SHOPPING_DAYS_BEFORE_EASTER = 8
 _POINTS = ["month_no", "sales"]
 _PARTS = ["trend", "season", "calendar", "spike", "shift"]
@@ -69,18 +82,29 @@ def model_based_adjustment(figures: DataFrame) -> DataFrame:
 def with_variances(series: DataFrame) -> DataFrame:
     """Add the likeliest ``variances`` to rows of :func:`as_series`, allowing for the outliers seen before the fit."""
 
-    @F.pandas_udf("double")
-    def deviance(months: pd.Series, sales: pd.Series, outliers: pd.Series, variances: pd.Series) -> pd.Series:
-        found = np.empty(len(months))
-        for start in range(0, len(months), _SERIES_AT_ONCE):
-            group = slice(start, start + _SERIES_AT_ONCE)
-            each = map(_freed, _regressions(months.iloc[group], sales.iloc[group]), outliers.iloc[group])
-            found[group] = Likelihood(list(each)).deviance(np.vstack(list(variances.iloc[group])))
-        return pd.Series(found)
+    @F.pandas_udf("array<double>")
+    def deviances(
+        months: pd.Series, sales: pd.Series, outliers: pd.Series, trials: pd.Series, goal: pd.Series
+    ) -> pd.Series:
+        found = {}
+        for group, each in _in_groups(months, sales):
+            likelihood = Likelihood(list(map(_freed, each, outliers.iloc[group])))
+            goes_on, reached = np.ones(len(group), bool), []
+            for variances in np.array([list(own) for own in trials.iloc[group]]).swapaxes(0, 1):
+                reached.append(likelihood.deviance(variances, goes_on))
+                goes_on &= ~(reached[-1] < goal.to_numpy()[group])
+            found.update(zip(group, np.column_stack(reached), strict=True))
+        return pd.Series(found).sort_index()
+
+    def costs_until(trials: Column, goal: Column) -> Column:
+        return deviances(*_POINTS, "outliers", trials, goal)
+
+    def cost(trial: Column) -> Column:
+        return costs_until(F.array(trial), F.lit(0.0))[0]
 
     first = list(FIRST_VARIANCES.values())
     guarded = with_outliers(series.withColumn("variances", F.lit(first))).drop("variances")
-    searched = compass_search(guarded, "category", first, lambda trial: deviance(*_POINTS, "outliers", trial))
+    searched = compass_search(guarded, "category", first, cost, costs_until)
     return searched.select(*series.columns, F.col("best").alias("variances"))
 
 
@@ -89,8 +113,10 @@ def with_outliers(series: DataFrame) -> DataFrame:
 
     @F.pandas_udf("array<int>")
     def outliers(months: pd.Series, sales: pd.Series, variances: pd.Series) -> pd.Series:
-        each = zip(_regressions(months, sales), variances, strict=True)
-        return pd.Series([_find_outliers(sum(covariances(one, own)), one.values) for one, own in each])
+        found = {}
+        for group, each in _in_groups(months, sales):
+            found.update(zip(group, _find_outliers(each, np.vstack(list(variances.iloc[group]))), strict=True))
+        return pd.Series(found).sort_index()
 
     # A series costs far more than its bytes suggest, so adaptive execution must not merge their partitions.
     spread = series.repartition(shuffle_tasks(series.sparkSession), F.hash("category"))
@@ -127,22 +153,21 @@ def calendar_regressors() -> np.ndarray:
 
 
 def as_regression(months: np.ndarray, logs: np.ndarray, regressors: np.ndarray) -> Series:
-    """A series around its mean. A level, a slope and the seasons are free, and each month has a slope of its own."""
+    """A series around its mean. Its slope is free, and each month has a slope of its own."""
     time = months - months[0]
-    seasons = np.eye(12)[time % 12] - 1 / 12
-    free = np.column_stack([np.ones(len(time)), time / time[-1], seasons])
+    seasons, free = (np.eye(12) - 1 / 12)[time % 12], time[:, None] / time[-1]
     return Series(time, logs - logs.mean(), time[:, None] * seasons, regressors[months - FIRST_YEAR * 12], free)
 
 
 def covariances(series: Series, variances: Sequence[float]) -> list[np.ndarray]:
     """The covariances of the series' trend, seasons and calendar effects. That of its noise is the identity."""
     trend, season, season_slope, trading = variances
-    time, line, seasons = series.time, series.free[:, :2], series.free[:, 2:]
+    time, month, slopes = series.time.astype(float), series.time % 12, series.season_slope
     walk = np.minimum.outer(time, time)
-    waves = WAVES[np.abs(np.subtract.outer(time % 12, time % 12))]
+    first, steps = (by_month[:, month][month] for by_month in (FIRST_SEASONS, season * SEASON_STEPS))
     return [
-        FREE * line @ line.T + trend * walk,
-        FREE * seasons @ seasons.T + season * walk * waves + season_slope * series.season_slope @ series.season_slope.T,
+        FREE + FREE * series.free @ series.free.T + trend * walk,
+        first + walk * steps + season_slope * slopes @ slopes.T,
         trading * series.calendar @ series.calendar.T,
     ]
 
@@ -152,8 +177,18 @@ def _regressions(months: pd.Series, sales: pd.Series) -> Iterator[Series]:
         yield as_regression(own_months, np.log(own_sales), calendar_regressors())
 
 
+def _in_groups(months: pd.Series, sales: pd.Series) -> Iterator[tuple[np.ndarray, list[Series]]]:
+    """The places and regressions of a batch's series, those of like length together."""
+    order = np.argsort([len(own) for own in months], kind="stable")
+    for start in range(0, len(order), _SERIES_IN_MEMORY):
+        group = order[start : start + _SERIES_IN_MEMORY]
+        yield group, list(_regressions(months.iloc[group], sales.iloc[group]))
+
+
 def _freed(series: Series, outliers: np.ndarray) -> Series:
     """The series with a free effect for each outlier."""
+    if not len(outliers):
+        return series
     return series._replace(free=np.hstack([series.free, _outlier_shapes(len(series.time), outliers)]))
 
 
@@ -175,23 +210,34 @@ def _outlier_shapes(count: int, outliers: Sequence[int]) -> np.ndarray:
     return np.where(number < count, figure == number, figure >= number - count).astype(float)
 
 
-def _find_outliers(signal: np.ndarray, values: np.ndarray) -> list[int]:
-    """Take out the most significant spike or level shift until none is significant, given the signal's covariance."""
-    count, found = len(values), []
-    precision = np.linalg.inv(np.eye(count) + signal)
-    # Row j holds outlier j's shape times the precision matrix.
-    weighted = np.vstack([precision, precision[::-1].cumsum(axis=0)[::-1]])
-    information = np.concatenate([precision.diagonal(), np.triu(weighted[count:]).sum(axis=1)])
-    evidence, removed = weighted @ values, np.empty((0, 2 * count))
-    floor = _LEAST_INFORMATION * information.max()
-    while (is_open := information > floor)[:count].any():
-        ratios = np.where(is_open, np.abs(evidence) / np.sqrt(np.maximum(information, floor)), 0)
-        best = int(ratios.argmax())
-        if ratios[best] < _CRITICAL_T * max(MAD_TO_SIGMA * np.median(ratios[:count][is_open[:count]]), MIN_NOISE):
-            break
-        overlap = weighted @ _outlier_shapes(count, [best])[:, 0] - removed.T @ removed[:, best]
-        evidence = evidence - overlap * evidence[best] / information[best]
-        removed = np.vstack([removed, overlap / np.sqrt(information[best])])
-        information = information - removed[-1] ** 2
-        found.append(best)
+def _find_outliers(series: Sequence[Series], variances: np.ndarray) -> list[list[int]]:
+    """Take out each series' most significant spike or level shift until none is significant."""
+    found, floors, searching = [[] for _ in series], {}, list(range(len(series)))
+    while searching:
+        searched, freed, searching = searching, [_freed(series[at], found[at]) for at in searching], []
+        for place, weighted, information in smoothed(freed, variances[searched]):
+            at, count = searched[place], len(weighted)
+            evidence, information = _beside_regressors(freed[place], variances[at], weighted, information)
+            floor = floors.setdefault(at, _LEAST_INFORMATION * information.max())
+            information[found[at]] = 0
+            if (is_open := information > floor)[:count].any():
+                ratios = np.where(is_open, np.abs(evidence) / np.sqrt(np.maximum(information, floor)), 0)
+                best = int((ratios >= ratios.max() * (1 - _TIE)).argmax())
+                usual = MAD_TO_SIGMA * np.median(ratios[:count][is_open[:count]])
+                if ratios[best] >= _CRITICAL_T * max(usual, MIN_NOISE):
+                    found[at].append(best)
+                    searching.append(at)
     return found
+
+
+def _beside_regressors(
+    series: Series, variances: np.ndarray, weighted: np.ndarray, information: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The evidence for each outlier of a :func:`smoothed` series, and the information that its regressions leave."""
+    widths = [series.season_slope.shape[1], series.calendar.shape[1], 1, series.free.shape[1] - 1]
+    priors = np.repeat([*variances[-2:], FREE, np.inf], widths)
+    products = columns_of(series).T @ weighted
+    # Row j holds outlier j's shape times the precision matrix times the columns.
+    overlap = np.vstack([weighted, weighted[::-1].cumsum(axis=0)[::-1]])
+    explained = overlap[:, 1:] @ np.linalg.inv(products[1:, 1:] + np.diag(1 / priors))
+    return overlap[:, 0] - explained @ products[1:, 0], information - np.einsum("oc,oc->o", explained, overlap[:, 1:])
