@@ -5,6 +5,7 @@ import uuid
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
@@ -38,6 +39,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def shared_session_is_active(spark, monkeypatch):
+    """``createDataFrame`` activates its session, so an earlier test may have left one with other settings active."""
+    monkeypatch.setattr(SparkSession, "_activeSession", spark)
+
+
 def shared_tables(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder that holds the data folders sf0.001 and sf0.01", pytrace=False)
