@@ -91,6 +91,28 @@ def test_rows_are_offered_newest_first_with_null_categories_last(view):
     assert offered == [(year, category) for year in (2024, 2023) for category in ("a", "b", None)]
 
 
+def stored_growth(spark, folder, table, rows):
+    write_parquet(rows, str(folder), MONTH_PARTITIONS)
+    register_figures(spark, str(folder), table)
+    return create_view(spark, table, "retail_sales_yoy_growth").read(spark)
+
+
+def test_the_growth_view_scans_the_figures_once(spark, tmp_path, table):
+    growth = stored_growth(spark, tmp_path, table, figures(("a", 2023, 1, 4.0), ("a", 2024, 1, 5.0)))
+    assert final_plan(growth).count("FileScan") == 1
+    assert rows_of(growth.where("year = 2024")) == [(2024, "a", 5, 4, 25)]
+
+
+def test_the_growth_view_offers_the_rows_of_the_self_join_whatever_the_figures(spark, tmp_path, table):
+    years = [None, -(2**31), 2020, 2021, 2023, 2**31 - 2, 2**31 - 1]
+    series = {None: 1.0, "": 2.0, "empty": None, "endless": math.inf, "loss": -3.0, "nan": math.nan, "zero": 0.0}
+    once = [(name, year, 1, sales) for name, sales in series.items() for year in years]
+    rows = figures(*once, *once, ("empty", 2021, None, 7.0), ("loss", 2021, 13, 1.0))
+    growth, joined = stored_growth(spark, tmp_path, table, rows), views.yoy_growth(rows)
+    assert_same_rows(growth.toArrow(), joined.toArrow())
+    assert [row[:2] for row in growth.collect()] == [row[:2] for row in joined.collect()]
+
+
 @pytest.mark.parametrize("view", views.VIEWS)
 def test_a_filter_on_the_year_prunes_every_scan_of_a_stored_view(spark, tmp_path, table, view):
     rows = figures(*(("a", year, 1, 1.0) for year in (2022, 2023, 2024, 2024)))
