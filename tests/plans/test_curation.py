@@ -5,13 +5,15 @@ from pathlib import Path
 
 import pytest
 
-from tests.support.compare import rows_of
+from tests.support.compare import plans_run, rows_of
 from tests.support.faults import Stopped, stopping_at
 from tests.support.tables import downloads, frame, parquet_files, write_files, year_line
+from tillbook.operators.lookups import BROADCAST_SETTING
 from tillbook.operators.views import VIEWS
 from tillbook.plans import curation
 from tillbook.plans.figures import export_wide_text, restate_year
 from tillbook.schemas import FIGURES, MONTH_PARTITIONS
+from tillbook.session import using_settings
 from tillbook.sinks import parquet
 from tillbook.sinks.catalog import TableName
 from tillbook.sources.tables import read_parquet
@@ -72,6 +74,37 @@ def test_a_merge_leaves_the_folders_of_impossible_months_alone(spark, tmp_path,
     assert before < parquet_files(curated) and len(parquet_files(curated)) == 14
 
 
+def cells(*rows: tuple):
+    return frame("year int, month int, category string, sales double", list(rows))
+
+
+def test_an_upsert_makes_no_pass_to_find_its_months_and_no_join_to_an_empty_table(spark, curated):
+    with plans_run(spark) as first:
+        assert curation.upsert_figures(cells((2024, 1, "toys", 1.0), (2024, 2, "toys", 2.0)), curated) == 2
+    with plans_run(spark) as second:
+        assert curation.upsert_figures(cells((2024, 2, "toys", 3.0)), curated) == 1
+    assert len(first) == 2 and not any("Join" in plan for plan in first)
+    assert len(second) == 3 and all("InsertIntoHadoopFsRelationCommand" in plan for plan in second)
+    assert stored(spark, curated) == [(2024, 1, "toys", 1), (2024, 2, "toys", 3)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["1000", "0"])
+def test_an_upsert_keeps_repeated_cells_and_replaces_no_row_without_a_category(spark, curated, broadcast_bytes):
+    unnamed, toys = (2024, 1, None, 1.0), (2024, 1, "toys", 2.0)
+    with using_settings(spark, {BROADCAST_SETTING: broadcast_bytes}):
+        assert [curation.upsert_figures(cells(unnamed, toys, toys), curated) for _ in range(2)] == [3, 4]
+    assert stored(spark, curated) == [unnamed, unnamed, toys, toys]
+
+
+def test_an_upsert_without_cells_writes_no_figures(curated):
+    assert curation.upsert_figures(cells(), curated) == 0
+    assert parquet_files(curated) == set()
+    assert curation.upsert_figures(cells((2024, 1, "toys", 1.0)), curated) == 1
+    before = parquet_files(curated)
+    assert curation.upsert_figures(cells(), curated) == 0
+    assert parquet_files(curated) == before
+
+
 def test_series_with_hidden_names_outlast_a_day_on_which_they_are_not_landed(spark, tmp_path, curated, table):
     body, lake = year_line(2024, 2500, rest=0), str(tmp_path / "lake")
     for day, names in ((1, [".x", "_total", "toys"]), (2, ["toys"])):

@@ -2,13 +2,14 @@
 
 import io
 import math
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.sources.tables import TABLES, table_location
 
@@ -48,6 +49,21 @@ def final_plan(rows: DataFrame) -> str:
     return printed.getvalue().partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, once the block has ended, holds the physical plan that each of its queries started with."""
+    store, bus = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
+
+    def latest() -> int:
+        bus.waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    plans, before = [], latest()
+    yield plans
+    for number in range(before + 1, latest() + 1):
+        plans.append(store.execution(number).get().physicalPlanDescription().split("\n+- == Initial Plan ==")[-1])
+
+
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(actual.toArrow(), run_sql(sql, data_dir))
 

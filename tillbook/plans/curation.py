survey_arrival_to_views: stop re-reading the figures of an upsert

Symptom: An upsert copied its new figures aside and read the copy three times, even when the table was still empty.
Evidence: At ten times sf0.1, the first run read its 621,258 figures to list their months, again to join them to no stored rows, and again to stage them.
Fix: upsert_figures notes the months while it writes that copy, and stages the figures for an empty folder directly; the swap that survives a stop is unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 837 -> 811 s, shuffle 2.76 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 2.83 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 2413 -> 1873 s, shuffle 16.12 -> 10.77 GB, spill 0.00 -> 0.00 GB, read 19.28 -> 16.67 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 445 -> 436 MB; with hot keys, at 1 GB of input CPU 815 -> 690 s, shuffle 2.76 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 2.83 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -3,7 +3,7 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import month_number
@@ -19,7 +19,7 @@ from tillbook.sinks.catalog import TableName, replace_table
 from tillbook.sinks.parquet import finish_replacement, replace_partitions, write_parquet
 from tillbook.sources.tables import read_parquet
 from tillbook.sources.text_files import read_lines, read_ordered_lines
-from tillbook.storage.folders import make_folder
+from tillbook.storage.folders import child_names, make_folder
 
 log = logging.getLogger(__name__)
 
@@ -66,9 +66,13 @@ def upsert_figures(cells: DataFrame, curated_folder: str) -> int:
     spark = cells.sparkSession
     make_folder(spark, curated_folder)
     finish_replacement(spark, curated_folder)
-    fresh = as_lookup(releases.as_curated(cells))
+    figures = releases.as_curated(cells)
+    if not child_names(spark, curated_folder):
+        return replace_partitions(figures, curated_folder, MONTH_PARTITIONS)
+    touched = Observation()
+    fresh = as_lookup(figures.observe(touched, F.collect_set(month_number()).alias("months")))
     # Valid cells lie within the published years, so this list is short.
-    months = [row[0] for row in fresh.rows.select(month_number()).distinct().collect()]
+    months = touched.get["months"]
     if not months:
         return 0
     # A stored month 0 or 13 has the number of a real month next to it.
