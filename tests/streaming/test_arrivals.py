@@ -5,15 +5,22 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support.compare import rows_of
-from tests.support.faults import stopping_at
-from tests.support.tables import parquet_files, write_files, year_line
+from tests.support.compare import plans_run, rows_of
+from tests.support.faults import Stopped, stopping_at
+from tests.support.tables import frame, parquet_files, write_files, year_line
 from tillbook.cli.streams import curate_on_arrival, totals_on_arrival
+from tillbook.schemas import TEXT_LINES
 from tillbook.session import using_settings
 from tillbook.sinks.catalog import TableName
+from tillbook.sinks.versioned import Batch, VersionedTable
 from tillbook.streaming.arrivals import CuratedOnArrival, CuratedTable, TotalsOnArrival
 
 
+def released(month: int, *sales: object) -> tuple:
+    """The toy sales of 2024's first months, as released in a month of 2026."""
+    return f"raw/ingest_date=2026-{month:02d}-15/toys.csv", 1, year_line(2024, *sales, rest="(NA)")
+
+
 def test_a_new_file_reaches_the_views_and_writes_only_what_it_changes(spark, tmp_path, table):
     state, curated = tmp_path / "state", tmp_path / "curated"
 
@@ -34,6 +41,41 @@ def test_a_new_file_reaches_the_views_and_writes_only_what_it_changes(spark, tmp
     assert rows_of(spark.read.parquet(str(state / added)), "category") == [("_total",)]
 
 
+def test_a_batch_is_ranked_against_the_stored_lines_in_one_pass_over_them(spark, tmp_path):
+    job = CuratedOnArrival(spark, str(tmp_path), buckets=1)
+    job.apply(frame(TEXT_LINES, [released(1, 2000, 2000)]), Batch("files", 0))
+    with plans_run(spark) as plans:
+        job.apply(frame(TEXT_LINES, [released(2, 3000)]), Batch("files", 1))
+    scans = [step for plan in plans for step in plan.splitlines() if "FileScan" in step]
+    assert len(scans) == 2 and sum("origin#" in scan for scan in scans) == 1
+    assert rows_of(job.read(), "month", "sales") == [(1, 3000), (2, 2000)]
+
+
+def test_odd_repeated_and_outdated_lines_rewrite_no_figure_and_a_stop_loses_no_revision(spark, tmp_path, table):
+    state, curated = tmp_path / "state", tmp_path / "curated"
+    job = CuratedOnArrival(spark, str(state), CuratedTable(str(curated), table), buckets=1)
+
+    def arrive(number: int, *lines: tuple) -> list[tuple]:
+        job.apply(frame(TEXT_LINES, list(lines)), Batch("files", number))
+        return rows_of(table.read(spark), "month", "sales")
+
+    first, figures = released(2, 2000, 2500), [(1, 2000), (2, 2500)]
+    assert arrive(0, (None, 1, first[2]), (first[0], 2, None), released(9)) == []
+    assert arrive(1, first, first) == figures
+    lines_before, figures_before = parquet_files(state), parquet_files(curated)
+    assert arrive(2) == arrive(3, first, released(1, 9000), released(9)) == figures
+    assert parquet_files(state) == lines_before
+    assert arrive(4, released(3, 2000)) == figures
+    assert parquet_files(curated) == figures_before
+    assert rows_of(job.read(), "month", "ingest_date") == [(1, date(2026, 3, 15)), (2, date(2026, 2, 15))]
+
+    revisions = released(5, 3000), released(4, 4000, "(NA)", 4500)
+    with stopping_at(VersionedTable, "append"), pytest.raises(Stopped):
+        arrive(5, *revisions)
+    assert arrive(5, *revisions) == [(1, 3000), (2, 2500), (3, 4500)]
+    assert arrive(6, released(6, 2000)) == rows_of(job.read(), "month", "sales") == [*figures, (3, 4500)]
+
+
 def test_files_count_as_a_fixed_category_and_an_unreadable_one_is_named(spark, tmp_path, table, caplog):
     # The made-up checksum does not match, so reading c.csv fails.
     files = {f"{name}.csv": year_line(2024, sales, rest=0) for name, sales in (("a", 2000), ("b", 3000), ("c", 4000))}

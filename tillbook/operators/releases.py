@@ -142,21 +142,34 @@ def contending_lines(values: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return groups.agg(F.max(F.struct(*_LINE)).alias("line")).select("category", "year", "line.*")
 
 
-def winning_cells(values: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def winning_cells(values: DataFrame, per: Sequence[str] = (), known: DataFrame | None = None) -> DataFrame:
     """Of :func:`valid_values`, the ``sales`` of each category and month: those of the newest release that has any.
 
     A year's lines are ranked once, and each month takes the first that has a value for it. ``ingest_date`` and
     ``line_hash`` tell which line that was.
+
+    ``known`` lines are ranked along with the values. Only the months that a new line wins are then returned, each with
+    the ``known_sales`` that it had before. Neither side is reduced, so both must come from :func:`contending_lines`.
     """
-    ranked = F.sort_array(F.collect_list(F.struct(*_LINE, line_hash())), asc=False).alias("lines")
-    years = contending_lines(values, per).groupBy("category", "year", *per).agg(ranked)
+    if known is None:
+        lines, fields = contending_lines(values, per), _LINE
+    else:
+        lines = values.withColumn("is_known", F.lit(False)).unionByName(known.withColumn("is_known", F.lit(True)))
+        fields = (*_LINE, "is_known")
+    ranked = F.sort_array(F.collect_list(F.struct(*fields, line_hash())), asc=False).alias("lines")
+    years = lines.groupBy("category", "year", *per).agg(ranked)
     index = F.col("month") - 1
-    winner = F.slice(F.filter("lines", lambda line: F.isnotnull(F.get(line.sales, index))), 1, 1)
-    return (
+    cells = (
         years.withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
-        .select(*CATEGORY_MONTH, F.inline(winner))
-        .select(*CATEGORY_MONTH, F.get("sales", index).alias("sales"), "ingest_date", "line_hash")
+        .select(*CATEGORY_MONTH, "lines", F.inline(_first_with_value(F.col("lines"), index)))
+        .select(*CATEGORY_MONTH, "lines", F.get("sales", index).alias("sales"), "ingest_date", "line_hash")
     )
+    if known is not None:
+        before = F.filter("lines", lambda line: line.is_known)
+        known_sales = F.get(F.get(_first_with_value(before, index), 0).sales, index)
+        is_new = ~F.array_contains(before.line_hash, F.col("line_hash"))
+        cells = cells.where(is_new).withColumn("known_sales", known_sales)
+    return cells.drop("lines")
 
 
 def line_hash() -> Column:
@@ -255,6 +268,11 @@ def _in_partitions(rows: DataFrame) -> DataFrame:
     return located.where(F.col("ingest_date").isNotNull())
 
 
+def _first_with_value(lines: Column, index: Column) -> Column:
+    """An array of only the first of the lines that has sales at the index. It is empty if none has."""
+    return F.slice(F.filter(lines, lambda line: F.isnotnull(F.get(line.sales, index))), 1, 1)
+
+
 def _by_release() -> WindowSpec:
     return Window.partitionBy(CATEGORY_MONTH).orderBy("ingest_date")
 
