@@ -5,9 +5,9 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.compare import assert_matches_sql, plans_run, rows_of
 from tests.support.faults import Stopped, stopping_at
-from tests.support.tables import NOON, frame, message
+from tests.support.tables import NOON, frame, message, sale
 from tillbook.queries import streams_sql as sql
 from tillbook.schemas import SALE_TRANSACTIONS, TOPIC_MESSAGES
 from tillbook.sinks.versioned import Batch
@@ -87,3 +87,20 @@ def test_a_correction_takes_back_even_a_price_that_was_not_a_number(spark, tmp_p
     job.apply(frame(SALE_TRANSACTIONS, [(1, "Kite", "Tea", 1, float("nan"), "2024-01-05", NOON)]), Batch("uploads", 0))
     job.apply(frame(SALE_TRANSACTIONS, [(1, "Kite", "Toys", 2, 1.5, "2024-01-05", NOON)]), Batch("uploads", 1))
     assert rows_of(job.read()) == [("Toys", 2, 3.0, 1, 2024, 1)]
+
+
+def test_a_first_batch_of_sales_is_not_searched_for_stored_buckets(spark, tmp_path):
+    job = LiveTotals(spark, str(tmp_path))
+    with plans_run(spark) as plans:
+        job.apply(frame(SALE_TRANSACTIONS, [sale(2.0, id=number) for number in range(100)]), Batch("uploads", 0))
+    assert sum("InMemoryTableScan" in plan for plan in plans) == 4
+    assert rows_of(job.read()) == [("Toys", 100, 200, 100, 2024, 1)]
+
+
+def test_sales_without_an_id_all_count_and_a_repeated_id_once_around_empty_batches(spark, tmp_path):
+    job = LiveTotals(spark, str(tmp_path))
+    unnumbered = sale(None, None, id=None, category=None)
+    batches = [[], [unnumbered, unnumbered], [sale(2.0), sale(2.0), sale(5.0, id=2)], [], [sale(3.0)]]
+    for number, sales in enumerate(batches):
+        job.apply(frame(SALE_TRANSACTIONS, sales), Batch("uploads", number))
+    assert rows_of(job.read()) == [(None, 2, None, 2, None, None), ("Toys", 2, 8, 2, 2024, 1)]
